@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from fractions import Fraction
 
 
@@ -15,3 +15,8 @@ def require_choice(value: object, choices: Collection, what: str) -> None:
 def as_fraction(value: float | Fraction) -> Fraction:
     """Read a share as the simple fraction it stands for, so that 0.3 of 10 rows is exactly 3."""
     return Fraction(value).limit_denominator(10**6)
+
+
+def best_first(scores: Mapping[str, float | None]) -> list[str]:
+    """Order names by descending score, those without one last; ties keep their given order."""
+    return sorted(scores, key=lambda name: (scores[name] is None, -(scores[name] or 0)))

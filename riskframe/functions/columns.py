@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
-from riskframe.functions.expressions import array_of, finite, finite_number, quoted, text
+from riskframe.functions.expressions import double_array, finite, finite_number, pick, quoted, text
 
 ID_PREFIX = "sk_id_"
 CLIENT_ID = "sk_id_curr"
@@ -100,15 +101,21 @@ def keep(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.selectExpr(*map(quoted, names))
 
 
-def with_finite_numbers(df: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities into null throughout the table."""
-    return project(df, {name: finite(quoted(name)) for name in floating_columns(df)})
+def with_finite_numbers(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Turn NaN and the infinities into null, in ``columns`` or else throughout the table."""
+    chosen = set(df.columns if columns is None else present(df, columns))
+    return project(df, {name: finite(quoted(name)) for name in floating_columns(df) if name in chosen})
+
+
+def stack_tables(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """Put tables below each other, matching columns by name, with each table's name in front."""
+    parts = (df.selectExpr(f"{text(name)} AS {quoted(name_column)}", "*") for name, df in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """Stack the finite values of numeric columns into rows of ``ids, column_index, value``."""
-    values = array_of(f"DOUBLE({quoted(name)})" for name in columns)
-    stacked = df.selectExpr(*map(quoted, ids), f"posexplode({values}) AS (column_index, value)")
+    stacked = df.selectExpr(*map(quoted, ids), f"posexplode({double_array(columns)}) AS (column_index, value)")
     return stacked.where("abs(value) < DOUBLE('inf')")
 
 
@@ -126,10 +133,9 @@ def melt(
     if columns is None:
         columns = [name for name in df.columns if name not in present(df, ids)]
     labels = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    values = array_of(f"DOUBLE({quoted(name)})" for name in labels)
     id_columns = list(map(quoted, ids))
-    return df.selectExpr(*id_columns, f"posexplode({values}) AS (_index, _value)").selectExpr(
+    return df.selectExpr(*id_columns, f"posexplode({double_array(labels)}) AS (_index, _value)").selectExpr(
         *id_columns,
-        f"STRING({array_of(map(text, labels.values()))}[_index]) AS {quoted(name_column)}",
+        f"STRING({pick(map(text, labels.values()), '_index')}) AS {quoted(name_column)}",
         f"{finite_number('_value')} AS {quoted(value_column)}",
     )

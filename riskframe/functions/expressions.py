@@ -48,6 +48,21 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def double_array(columns: Iterable[str]) -> str:
+    """Gather numeric or boolean columns into an array of doubles."""
+    return f"CAST({array_of(f'DOUBLE({quoted(name)})' for name in columns)} AS array<double>)"
+
+
+def pick(expressions: Iterable[str], index: str = "column_index") -> str:
+    """Choose among expressions of one type by a 0-based index."""
+    return f"{array_of(expressions)}[{index}]"
+
+
+def exact_product(first: str, second: str) -> str:
+    """Multiply two row counts without overflow or rounding."""
+    return f"CAST({first} AS decimal(19)) * CAST({second} AS decimal(18))"
+
+
 def finite(expression: str) -> str:
     """Turn NaN and the infinities of a floating-point expression into null."""
     return f"IF(abs({expression}) < DOUBLE('inf'), {expression}, NULL)"

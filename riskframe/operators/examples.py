@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -23,19 +23,18 @@ def count_classes(df: DataFrame, label: str) -> dict[object, int]:
     return dict(map(tuple, rows))
 
 
-def feature_array(features: Sequence[str]) -> str:
-    """SQL for the features as one array of doubles."""
-    return array_of(f"DOUBLE({quoted(name)})" for name in features)
-
-
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """Rows with numeric ``features``, a class ``label`` and a unique ``row_id`` of any type."""
+    """Rows with numeric ``features``, a class ``label`` and a unique ``row_id`` of any type.
+
+    ``known_counts`` gives the class sizes where they are known, which saves counting them again.
+    """
 
     rows: DataFrame
     features: Sequence[str]
     label: str = LABEL
     row_id: str = "row_id"
+    known_counts: Mapping[object, int] | None = None
 
     @classmethod
     def complete(
@@ -55,6 +54,8 @@ class Examples:
     @cached_property
     def class_counts(self) -> dict[object, int]:
         """The size of each class, counted on first use."""
+        if self.known_counts is not None:
+            return {label: size for label, size in self.known_counts.items() if size}
         return count_classes(self.rows, self.label)
 
     @property
@@ -67,18 +68,19 @@ class Examples:
         """The rows reduced to id, label and features."""
         return keep(self.rows, [self.row_id, self.label, *self.features])
 
-    def with_rows(self, rows: DataFrame) -> Examples:
-        """The same columns over other rows."""
-        return replace(self, rows=rows)
+    def with_rows(self, rows: DataFrame, counts: Mapping[object, int] | None = None) -> Examples:
+        """The same columns over other rows, whose class sizes may be known."""
+        return replace(self, rows=rows, known_counts=counts)
 
     def with_features(self, features: Sequence[str]) -> Examples:
         """The same rows with other features."""
-        return replace(self, features=list(features))
+        return replace(self, features=list(features), known_counts=self.class_counts)
 
     def where(self, condition: Column | str) -> Examples:
         """The rows that meet a condition."""
         return self.with_rows(self.rows.where(condition))
 
-    def of_class(self, label: object) -> Examples:
-        """The rows of one class."""
-        return self.where(column(self.label).eqNullSafe(label))
+    def of_classes(self, *labels: object) -> Examples:
+        """The rows of the given classes."""
+        counts = {label: size for label, size in self.class_counts.items() if label in labels}
+        return self.with_rows(self.rows.where(column(self.label).isin(list(labels))), counts)

@@ -3,15 +3,18 @@
 A plain window sends a whole group, or a whole table, to one task. Here the sort order is first cut
 into slices of similar size at boundaries drawn from a sample. Windows run inside the slices, and a
 small summary per slice carries totals and edge rows across the cuts. The sample only affects how
-evenly the work is spread; results are exact for any boundaries.
+evenly the work is spread; results are exact for any boundaries. If it shows that no group is
+larger than a slice, nothing is cut and plain windows do the work.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from pyspark.sql.types import DataType
 from riskframe.functions.columns import keep, project
 from riskframe.functions.expressions import as_json, column, named, quoted, struct_array
 from riskframe.operators.joins import null_safe_join
-from riskframe.runtime import parallelism
+from riskframe.runtime import materialize, parallelism
 
 SLICE = "_slice"
 
@@ -70,6 +73,9 @@ class Ordering:
             .collect()
         )
         boundaries = tuple(row[0] for row in drawn[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])
+        owners = [json.loads(boundary)["group"] for boundary in boundaries]
+        if groups and all(first != second for first, second in pairwise(owners)):
+            boundaries = ()
         return cls(tuple(groups), tuple(keys), sort_keys.schema["key"].dataType, boundaries)
 
     @property
@@ -139,6 +145,8 @@ class Ordering:
             local |= {running: amount.over(so_far), total: amount.over(self.whole_slice)}
             combined[running] = f"{quoted(running)} + coalesce(_earlier{index}, 0)"
             combined[total] = f"coalesce(_all{index}, {quoted(total)})"
+        if not self.boundaries:
+            return sliced.withColumns(local)
         sums = self.summarize(source, {name: f"sum({quoted(name)})" for name in amounts})
         offsets = sums.withColumns(carried).drop(*amounts)
         return project(self.attach(sliced.withColumns(local), offsets), combined, drop=carried)
@@ -157,6 +165,11 @@ def with_position(
     )
 
 
+def with_row_numbers(df: DataFrame, output: str) -> DataFrame:
+    """Tell rows apart, even equal ones. The numbers are stored, so retried tasks see the same."""
+    return materialize(df.withColumn(output, F.monotonically_increasing_id()))
+
+
 def count_in_order(
     ordering: Ordering, df: DataFrame, value: str, counts: Mapping[str, str]
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact quantiles that never gather a column or a group in one place.
 
 Spark's ``percentile`` keeps all distinct values of a group in one task's memory, and
-``percentile_approx`` neither is exact nor interpolates. Both functions here interpolate linearly at
+``percentile_approx`` neither is exact nor interpolates. The functions here interpolate linearly at
 position p * (n - 1) among the n sorted finite values.
 """
 
@@ -90,6 +90,11 @@ def column_quantiles(
     }
 
 
+def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """Find the exact median of each column that has values."""
+    return {name: found.values[0] for name, found in column_quantiles(df, columns, [0.5]).items()}
+
+
 def _split_ranges(values: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
     """Count finer buckets inside the ranges, of which there are at most two per wanted quantile."""
     wanted = local_frame(

@@ -41,8 +41,6 @@ def with_shifts(
             "_rows_after": F.count("*").over(ordering.whole_slice) - F.row_number().over(within),
         }
     )
-    surroundings = _surroundings(ordering, local, names, carry, max(1, *map(abs, offsets)))
-
     inside, completed = {}, {name: f"coalesce({quoted(name)}, {carry[name]})" for name in filled}
     for offset in offsets:
         available, outside = ("_rows_before", "_before") if offset >= 0 else ("_rows_after", "_after")
@@ -52,6 +50,9 @@ def with_shifts(
             near = f"coalesce({quoted(output)}, {carry[name]})" if name in carry else quoted(output)
             far = f"get({outside}, INT({abs(offset) - 1} - {available})).v{index}"
             completed[output] = f"IF({available} >= {abs(offset)}, {near}, {far})"
+    if not ordering.boundaries:
+        return local.withColumns(inside).drop("_rows_before", "_rows_after")
+    surroundings = _surroundings(ordering, local, names, carry, max(1, *map(abs, offsets)))
     return project(
         ordering.attach(local.withColumns(inside), surroundings),
         completed,

@@ -80,7 +80,7 @@ def hold_out_latest(examples: Examples, time_column: str, val_size: float = 0.2)
     train = math.floor((1 - as_fraction(val_size)) * examples.size)
     order = _time_order(examples.rows, time_column, examples.row_id)
     runs = [("train", train), ("val", examples.size - train)]
-    return examples.with_rows(deal(examples.rows, order, runs, SPLIT))
+    return examples.with_rows(deal(examples.rows, order, runs, SPLIT), examples.class_counts)
 
 
 def with_folds(examples: Examples, folds: int = 5, seed: int | None = DEFAULT_SEED) -> Examples:
@@ -101,7 +101,8 @@ def with_folds(examples: Examples, folds: int = 5, seed: int | None = DEFAULT_SE
         dealt += size
     row_id = examples.row_id
     order = [quoted(row_id)] if seed is None else random_order(row_id, seed, FOLD)
-    return examples.with_rows(deal(examples.rows, [quoted(examples.label), *order], runs, FOLD))
+    dealt_rows = deal(examples.rows, [quoted(examples.label), *order], runs, FOLD)
+    return examples.with_rows(dealt_rows, examples.class_counts)
 
 
 def random_order(row_id: str, seed: int, purpose: str) -> list[str]:

@@ -7,11 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import array_of, quoted
+from riskframe.functions.expressions import array_of, pick, quoted, text
+from riskframe.operators.ordering import with_position
+from riskframe.runtime import materialize
 
 MAX_GENERATED_COLUMNS = 10_000
+MAX_SHORT_VOCABULARY = 100
+
+# What a missing category is called once it is filled or encoded, and what rare ones are merged into.
+UNKNOWN = "Unknown"
+OTHER = "Other"
 
 
 def stack_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,16 +35,42 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def list_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """List each column's sorted non-null values, for operators that make a column of each."""
-    categories: dict[str, list[str]] = {name: [] for name in columns}
     if not columns:
-        return categories
-    distinct = stack_categories(df, columns).where("category IS NOT NULL").distinct()
-    found = distinct.limit(MAX_GENERATED_COLUMNS + 1).collect()
+        return {}
+    found = _distinct(df, columns).limit(MAX_GENERATED_COLUMNS + 1).collect()
     if len(found) > MAX_GENERATED_COLUMNS:
         raise ValueError(
             f"{list(columns)} hold over {MAX_GENERATED_COLUMNS} categories, too many to make a column "
             "of each; group rare categories first, or use label or binary encoding"
         )
-    for index, category in sorted(found):
+    return _by_column(found, columns)
+
+
+def short_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Like :func:`list_categories` for the columns with few values; the others are left out."""
+    if not columns:
+        return {}
+    # Spark applies a limit on the rank before the shuffle, so no task receives a long vocabulary.
+    rank = F.row_number().over(Window.partitionBy("column_index").orderBy("category"))
+    first = _distinct(df, columns).withColumn("rank", rank).where(f"rank <= {MAX_SHORT_VOCABULARY + 1}")
+    found = _by_column(first.drop("rank").collect(), columns)
+    return {name: values for name, values in found.items() if len(values) <= MAX_SHORT_VOCABULARY}
+
+
+def number_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stored table of ``column_name, category, code``, for vocabularies of any length."""
+    numbered = with_position(materialize(_distinct(df, columns)), ["category"], ["column_index"])
+    return materialize(
+        numbered.selectExpr(f"{pick(map(text, columns))} AS column_name", "category", "position AS code")
+    )
+
+
+def _distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stack_categories(df, columns).where("category IS NOT NULL").distinct()
+
+
+def _by_column(rows: Sequence[tuple[int, str]], columns: Sequence[str]) -> dict[str, list[str]]:
+    categories: dict[str, list[str]] = {name: [] for name in columns}
+    for index, category in sorted(rows):
         categories[columns[index]].append(category)
     return categories

@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from types import ModuleType
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,19 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
+def local_session(cores: int = 8, memory: str = "8g", **settings: object) -> SparkSession:
+    """Start a session on this machine, for trials and tests. On a cluster, bring your own."""
+    defaults = {
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": False,
+        "spark.ui.showConsoleProgress": False,
+    }
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("riskframe")
+    return builder.config(map=defaults | settings).getOrCreate()
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -50,6 +64,9 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor storage for the passes made inside the ``with`` block."""
+    if df.storageLevel != StorageLevel.NONE:
+        yield df
+        return
     df.persist()
     try:
         yield df
@@ -71,6 +88,11 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def ship_with_tasks(module: ModuleType) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(module)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a short list of results, such as one row per column, into a DataFrame."""
     struct = StructType.fromDDL(schema)

@@ -7,14 +7,16 @@ needs a verdict and a reason per record, so the records are taken apart with bui
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from riskframe.functions.columns import LABEL, keep, project
 from riskframe.functions.expressions import finite, quoted, text
+from riskframe.runtime import materialize
 from riskframe.sources.csv_files import DECIMAL_PATTERN, INTEGER_PATTERN, without_markers
 from riskframe.sources.schemas import APPLICATION_FIELDS
+from riskframe.sources.sinks import store_tables
 
 # One field and its comma, straight after the last. Possessive quantifiers keep long text linear.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
@@ -50,6 +52,17 @@ class Intake:
         """The malformed lines, each with its file and the reason."""
         return self.records.where("NOT ok").select("line_id", "file_name", "reason", "rejected_line")
 
+    def save(self, folder: str) -> Intake:
+        """Write the three tables into a folder as Parquet, parsing the lines only once."""
+        parsed = replace(self, records=materialize(self.records))
+        tables = {
+            "application_train": parsed.train,
+            "application_test": parsed.test,
+            "rejected_lines": parsed.rejected,
+        }
+        store_tables(tables, folder)
+        return parsed
+
 
 def parse_application_records(lines: DataFrame, fields: Mapping[str, str] = APPLICATION_FIELDS) -> Intake:
     """Validate and type rows of ``line_id, file_name, raw_line`` against the declared fields.

@@ -1,9 +1,13 @@
-"""Writing tables and splits. An output is a folder of part files and replaces an earlier one."""
+"""Writing tables and splits.
+
+An output is a folder of part files. It replaces an earlier output, and refuses a path that holds
+anything else.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,12 +17,16 @@ from riskframe.functions.columns import CLIENT_ID, LABEL, has_columns, keep, wit
 from riskframe.functions.expressions import column
 from riskframe.operators.splits import SPLIT, SPLIT_NAMES
 from riskframe.runtime import map_concurrently
+from riskframe.sources import filesystem
 from riskframe.sources.csv_files import CSV_DIALECT
 
 log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("csv", "parquet")
 
+# How the names of the files that Spark's writers leave in an output folder begin.
+_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+
 # Name endings of the parts of a split, in the order in which they are passed.
 PART_SUFFIXES = ("_train", "_val", "_test", "_train_target", "_val_target", "_test_target")
 
@@ -31,6 +39,7 @@ def save_table(df: DataFrame, base_path: str, file_format: str = "csv") -> str:
     """
     require_choice(file_format, FILE_FORMATS, "file format")
     path = f"{base_path}.{file_format}"
+    _require_replaceable(df.sparkSession, path)
     if file_format == "csv":
         # An unquoted empty field alone on its line would be read as no record at all.
         empty = '""' if len(df.columns) == 1 else ""
@@ -42,6 +51,12 @@ def save_table(df: DataFrame, base_path: str, file_format: str = "csv") -> str:
     return path
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    foreign = [name for name in filesystem.list_names(spark, path) if not name.startswith(_OUTPUT_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output and will not be replaced: it holds {foreign[0]}")
+
+
 def load_saved_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`save_table` wrote."""
     reader = spark.read.schema(schema)
@@ -55,6 +70,13 @@ def store(df: DataFrame, base_path: str) -> DataFrame:
     return load_saved_table(df.sparkSession, save_table(df, base_path, "parquet"), df.schema)
 
 
+def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Like :func:`store` for several tables at once, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = map_concurrently(spark, lambda name: store(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, stored, strict=True))
+
+
 def deliver(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Like :func:`store` into ``output_dir``; without a folder nothing is written."""
     return df if output_dir is None else store(df, f"{output_dir}/{name}")
