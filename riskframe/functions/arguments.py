@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import inspect
+from collections.abc import Callable, Collection, Iterable, Mapping
 from fractions import Fraction
 
 
@@ -12,6 +13,13 @@ def require_choice(value: object, choices: Collection, what: str) -> None:
         raise ValueError(f"Unknown {what} {value!r}; choose from {list(choices)}")
 
 
+def require_options(function: Callable, options: Iterable[str], what: str) -> None:
+    """Raise ``ValueError`` unless ``function`` takes all the options after its first argument."""
+    known = list(inspect.signature(function).parameters)[1:]
+    for option in options:
+        require_choice(option, known, f"option of {what}")
+
+
 def as_fraction(value: float | Fraction) -> Fraction:
     """Read a share as the simple fraction it stands for, so that 0.3 of 10 rows is exactly 3."""
     return Fraction(value).limit_denominator(10**6)

@@ -1,0 +1,16 @@
+"""Conversions for the NumPy code that runs inside tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from riskframe.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Turn a column of equally long arrays of doubles into a matrix; null becomes NaN."""
+    return pc.list_flatten(arrays).to_numpy(zero_copy_only=False).reshape(-1, width)

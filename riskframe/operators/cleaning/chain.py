@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Mapping, Sequence
 from typing import Any, get_args
 
@@ -10,7 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
-from riskframe.functions.arguments import require_choice
+from riskframe.functions.arguments import require_choice, require_options
 from riskframe.operators.cleaning.categories import (
     CodeEncoding,
     OneHotEncoding,
@@ -46,9 +45,7 @@ class Cleaner(Estimator):
         super().__init__()
         for section, options in config.items():
             require_choice(section, SECTIONS, "cleaning step")
-            known = list(inspect.signature(SECTIONS[section]).parameters)[1:]
-            for option in options:
-                require_choice(option, known, f"option of {section}")
+            require_options(SECTIONS[section], options, section)
         self.config = config
 
     def _fit(self, dataset: DataFrame) -> CleanerModel:
@@ -72,6 +69,10 @@ class CleanerModel(Model, MLWritable, MLReadable):
             dataset = step.transform(dataset)
         return dataset
 
+    def without_trimming(self) -> CleanerModel:
+        """The chain for scoring, where no row may be dropped for being extreme."""
+        return CleanerModel([step for step in self.steps if getattr(step, "method", None) != "trim"])
+
     def titles(self, columns: Sequence[str]) -> dict[str, str]:
         """Map output columns to their names without the suffixes that keep clashing flags apart."""
         plain = next((step.titles for step in self.steps if isinstance(step, OneHotEncoding)), {})

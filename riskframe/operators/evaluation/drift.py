@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.columns import numeric_columns, project, stack_numbers
 from riskframe.functions.expressions import array_of, column, finite_number, named, number, pick, quoted, text
 from riskframe.operators.evaluation.bins import require_bins
-from riskframe.operators.joins import join_lookup
+from riskframe.operators.joins import Lookup
 from riskframe.operators.quantiles import column_quantiles, grouped_quantiles
 from riskframe.runtime import local_frame
 
@@ -58,7 +58,7 @@ class Baseline:
         edges = quantiles.selectExpr(
             *map(quoted, groups), f"IF(size({distinct}) < 3, {even}, {distinct}) AS edges"
         )
-        counted = _count_in_bins(expected, value, edges, groups, (), bins)
+        counted = _count_in_bins(expected, value, Lookup(edges, groups), (), bins)
         return cls(counted.selectExpr(*map(quoted, groups), "edges", "counts AS expected"), tuple(groups), bins)
 
     def count(self, actual: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +66,7 @@ class Baseline:
 
         The result goes to :func:`stability_index`. Groups without a baseline are left out.
         """
-        return _count_in_bins(actual, value, self.table, self.groups, by, self.bins)
+        return _count_in_bins(actual, value, Lookup(self.table, self.groups), by, self.bins)
 
 
 def _cut_points(bins: int) -> list[Fraction]:
@@ -74,21 +74,21 @@ def _cut_points(bins: int) -> list[Fraction]:
     return [Fraction(step, bins) for step in range(bins + 1)]
 
 
-def _count_in_bins(
-    df: DataFrame, value: str, lookup: DataFrame, groups: Sequence[str], by: Sequence[str], bins: int
-) -> DataFrame:
-    values = df.selectExpr(*map(quoted, [*groups, *by]), f"{finite_number(value)} AS _value")
+def _count_in_bins(df: DataFrame, value: str, edges: Lookup, by: Sequence[str], bins: int) -> DataFrame:
+    keys = [*edges.keys, *by]
+    values = df.selectExpr(*map(quoted, keys), f"{finite_number(value)} AS _value")
     passed = " + ".join(f"IF(_value >= get(edges, {edge}), 1, 0)" for edge in range(bins))
     binned = project(
-        join_lookup(values.where("_value IS NOT NULL"), lookup, groups),
+        edges.join(values.where("_value IS NOT NULL")),
         {"_bin": f"IF(_value > element_at(edges, -1), 0, least({passed}, size(edges) - 1))"},
     )
     counts = {
         "actual_rows": "count(1)",
-        "out_of_range": "sum(INT(_bin = 0))",
-        "counts": f"slice({array_of(f'sum(INT(_bin = {index + 1}))' for index in range(bins))}, 1, size(edges) - 1)",
+        "out_of_range": "count_if(_bin = 0)",
+        "counts": array_of(f"count_if(_bin = {index + 1})" for index in range(bins)),
     }
-    return binned.groupBy(*map(column, [*lookup.columns, *by])).agg(*named(counts))
+    counted = binned.groupBy(*map(column, keys)).agg(*named(counts)).where("actual_rows > 0")
+    return project(edges.join(counted), {"counts": "slice(counts, 1, size(edges) - 1)"})
 
 
 def _with_bin_shares(counted: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from riskframe.functions.columns import project
 from riskframe.functions.distributions import kolmogorov_tail
 from riskframe.functions.expressions import array_of, exact_product, number, quoted
 from riskframe.operators.evaluation.scores import Scores
-from riskframe.operators.joins import join_lookup
+from riskframe.operators.joins import Lookup
 from riskframe.operators.shifting import shifted, with_shifts
 
 BOTH_CLASSES = "all_positives > 0 AND all_negatives > 0"
@@ -76,7 +76,7 @@ def ks_table(scores: Scores) -> DataFrame:
     """
     stored = scores if scores.store_levels else replace(scores, store_levels=True)
     levels = stored.levels.where(BOTH_CLASSES)
-    marked = join_lookup(levels, scores.aggregate(levels, {"peak": f"{KS_PEAK}.score"}), scores.groups)
+    marked = Lookup(scores.aggregate(levels, {"peak": f"{KS_PEAK}.score"}), scores.groups).join(levels)
     effective_rows = "DOUBLE(all_positives) * all_negatives / (all_positives + all_negatives)"
     return scores.select(
         project(marked, {"scaled_gap": f"abs({KS_GAP}) * sqrt({effective_rows})"}),

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.functions.columns import LABEL, keep, require_columns
-from riskframe.functions.expressions import array_of, column, quoted
+from riskframe.functions.expressions import array_of, column, quoted, text
 
 MAX_CLASSES = 10_000
 
@@ -23,17 +23,28 @@ def count_classes(df: DataFrame, label: str) -> dict[object, int]:
     return dict(map(tuple, rows))
 
 
+def feature_array(features: Sequence[str]) -> str:
+    """SQL for the features as one array of doubles; a missing or non-finite value fails the job."""
+    return array_of(
+        f"IF(abs(DOUBLE({quoted(name)})) < DOUBLE('inf'), DOUBLE({quoted(name)}),"
+        f" raise_error({text(f'Feature {name} has missing values; impute them first')}))"
+        for name in features
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Examples:
     """Rows with numeric ``features``, a class ``label`` and a unique ``row_id`` of any type.
 
-    ``known_counts`` gives the class sizes where they are known, which saves counting them again.
+    ``weight`` may name a column of training weights. ``known_counts`` gives the class sizes where
+    they are known, which saves counting them again.
     """
 
     rows: DataFrame
     features: Sequence[str]
     label: str = LABEL
     row_id: str = "row_id"
+    weight: str | None = None
     known_counts: Mapping[object, int] | None = None
 
     @classmethod
@@ -65,8 +76,8 @@ class Examples:
 
     @property
     def table(self) -> DataFrame:
-        """The rows reduced to id, label and features."""
-        return keep(self.rows, [self.row_id, self.label, *self.features])
+        """The rows reduced to id, label, features and any weight."""
+        return keep(self.rows, [self.row_id, self.label, *self.features, *filter(None, [self.weight])])
 
     def with_rows(self, rows: DataFrame, counts: Mapping[object, int] | None = None) -> Examples:
         """The same columns over other rows, whose class sizes may be known."""

@@ -116,21 +116,28 @@ def _with_lanes(
     )
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a table that has one row per key, such as totals per model or per class.
+class Lookup:
+    """A table with one row per key, such as totals per model or per class, to be inner-joined.
 
     It is broadcast if it proves small, and otherwise joined with heavy keys split. Without keys
     its only row becomes constants.
     """
-    if not keys:
-        row = lookup.select(F.struct("*").alias("row"))
-        found = [entry[0] for entry in row.select(as_json(column("row"))).head(1)]
-        return df.select("*", F.inline(struct_array(found, row.schema[0].dataType)))
-    head = lookup.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOOKUP_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return skew_safe_join(df, lookup, keys, "inner", unique_right=True)
-    small = df.sparkSession.createDataFrame(head, lookup.schema)
-    return null_safe_join(df, F.broadcast(small), keys, "inner")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        head = table.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+        self.is_small = head.num_rows <= MAX_LOOKUP_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
+        self.table = table.sparkSession.createDataFrame(head, table.schema) if self.is_small else table
+        self.keys = list(keys)
+
+    def join(self, df: DataFrame) -> DataFrame:
+        """Add the looked-up columns to the rows of a table or stream whose key is known."""
+        if not self.keys:
+            row = self.table.select(F.struct("*").alias("row"))
+            found = [entry[0] for entry in row.select(as_json(column("row"))).head(1)]
+            return df.select("*", F.inline(struct_array(found, row.schema[0].dataType)))
+        if self.is_small:
+            return null_safe_join(df, F.broadcast(self.table), self.keys, "inner")
+        return skew_safe_join(df, self.table, self.keys, "inner", unique_right=True)
 
 
 def merge_tables(

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +19,7 @@ from riskframe.functions.draws import DEFAULT_SEED, random_key
 from riskframe.functions.expressions import quoted
 from riskframe.operators.dealing import deal
 from riskframe.operators.examples import Examples, count_classes
+from riskframe.runtime import materialize
 
 SPLIT = "split"
 FOLD = "fold"
@@ -83,26 +87,42 @@ def hold_out_latest(examples: Examples, time_column: str, val_size: float = 0.2)
     return examples.with_rows(deal(examples.rows, order, runs, SPLIT), examples.class_counts)
 
 
-def with_folds(examples: Examples, folds: int = 5, seed: int | None = DEFAULT_SEED) -> Examples:
-    """Add ``fold``, from 0; within each class the folds' sizes differ by at most one.
+class Fold(NamedTuple):
+    """The rows of one fold, and those of all the others to train on."""
+
+    train: Examples
+    held_out: Examples
+
+
+def make_folds(examples: Examples, folds: int = 5, seed: int | None = DEFAULT_SEED) -> list[Fold]:
+    """Deal the rows into folds, numbered in ``fold``, whose sizes per class differ by at most one.
 
     With a seed, rows are dealt at random and the overall sizes also differ by at most one. With
     ``None``, each class is cut into consecutive stretches in id order.
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    runs, dealt = [(0, 0)], 0
-    for size in examples.class_counts.values():
+    sizes, dealt = {}, 0
+    for label, size in examples.class_counts.items():
         if seed is None:
-            starts = [-(-fold * size // folds) for fold in range(folds + 1)]
-            runs += [(fold, starts[fold + 1] - starts[fold]) for fold in range(folds)]
+            starts = [math.ceil(Fraction(fold * size, folds)) for fold in range(folds + 1)]
+            sizes[label] = [end - start for start, end in pairwise(starts)]
         else:
-            runs += [(fold, len(range((fold - dealt) % folds, size, folds))) for fold in range(folds)]
+            sizes[label] = [len(range((fold - dealt) % folds, size, folds)) for fold in range(folds)]
         dealt += size
-    row_id = examples.row_id
-    order = [quoted(row_id)] if seed is None else random_order(row_id, seed, FOLD)
-    dealt_rows = deal(examples.rows, [quoted(examples.label), *order], runs, FOLD)
-    return examples.with_rows(dealt_rows, examples.class_counts)
+    runs = [(0, 0), *(run for per_fold in sizes.values() for run in enumerate(per_fold))]
+    order = [quoted(examples.row_id)] if seed is None else random_order(examples.row_id, seed, FOLD)
+    rows = materialize(deal(examples.table, [quoted(examples.label), *order], runs, FOLD))
+
+    def cut_out(fold: int) -> Fold:
+        inside = {label: per_fold[fold] for label, per_fold in sizes.items()}
+        outside = {label: sum(per_fold) - per_fold[fold] for label, per_fold in sizes.items()}
+        return Fold(
+            examples.with_rows(rows.where(f"{FOLD} <> {fold}"), outside),
+            examples.with_rows(rows.where(f"{FOLD} = {fold}"), inside),
+        )
+
+    return list(map(cut_out, range(folds)))
 
 
 def random_order(row_id: str, seed: int, purpose: str) -> list[str]:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from types import ModuleType
+from datetime import UTC, datetime
 from typing import TypeVar
 
 import pyarrow as pa
@@ -50,9 +51,14 @@ def shared_root(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def unique_name(stem: str) -> str:
+    """Name one version of something that is stored anew each time rather than overwritten."""
+    return f"{stem}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path below the shared folder."""
-    return f"{shared_root(spark)}/riskframe/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/riskframe/{unique_name(purpose)}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -88,9 +94,9 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
-def ship_with_tasks(module: ModuleType) -> None:
+def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(module)
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

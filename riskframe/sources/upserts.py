@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import column
-from riskframe.operators.joins import null_safe_join
+from riskframe.operators.joins import null_safe_join, skew_safe_join
+from riskframe.runtime import unique_name
 from riskframe.sources import filesystem
 
 _VERSION = "_version"
 
 
 class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
+    folder: str
     name: str
 
 
@@ -32,8 +32,8 @@ class UpsertTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20):
+        self.path = path
         self._spark = spark
-        self._path = path
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
@@ -45,38 +45,46 @@ class UpsertTable:
         """The current rows, optionally just those matching ``only`` on the key columns it has."""
         live = self._live(self._commits())
         if not live:
-            raise FileNotFoundError(f"Nothing has been stored in {self._path}")
-        rows = self._spark.read.parquet(*(self._data_path(commit.version) for commit in live))
-        if only is not None:
-            rows = null_safe_join(rows, only, only.columns, "left_semi")
-        if len(live) > 1:
-            newest_first = Window.partitionBy(*map(column, self._keys)).orderBy(F.desc(_VERSION))
-            rows = rows.withColumn(_VERSION, F.row_number().over(newest_first)).where(f"{_VERSION} = 1")
-        return rows.drop(_VERSION)
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+        rows = self._rows_of(live)
+        if only is not None and len(only.columns) == len(self._keys):
+            rows = null_safe_join(rows, only, self._keys, "left_semi")
+        elif only is not None:
+            rows = skew_safe_join(rows, only.distinct(), only.columns, "inner", unique_right=True)
+        return (self._newest(rows) if len(live) > 1 else rows).drop(_VERSION)
+
+    def written_by(self, name: str) -> DataFrame:
+        """The rows that one upsert wrote; those of a snapshot are the whole table at that time."""
+        return self._rows_of([commit for commit in self._commits() if commit.name == name]).drop(_VERSION)
 
     def upsert(self, rows: DataFrame, name: str) -> bool:
         """Insert or replace rows by key. A name seen before changes nothing and returns false."""
         commits = self._commits()
         if any(commit.name == name for commit in commits):
             return False
-        version = len(commits)
-        is_snapshot = not commits or len(self._live(commits)) >= self._snapshot_every
-        if commits and is_snapshot:
-            rows = null_safe_join(self.read(), rows, self._keys, "left_anti").unionByName(rows)
-        rows.withColumn(_VERSION, F.lit(version)).write.parquet(self._data_path(version), mode="overwrite")
-        kind = "snapshot" if is_snapshot else "changes"
-        marker = f"{self._path}/commits/{version:010d}.{kind}.{quote(name, safe='')}"
+        live = self._live(commits)
+        rows = rows.withColumn(_VERSION, F.lit(len(commits)))
+        is_full = len(live) >= self._snapshot_every
+        folder = unique_name("snapshot" if is_full else "changes")
+        written = self._newest(self._rows_of(live).unionByName(rows)) if is_full else rows
+        written.write.parquet(f"{self.path}/data/{folder}")
+        marker = f"{self.path}/commits/{len(commits):010d}.{folder}.{quote(name, safe='')}"
         filesystem.write_json(self._spark, marker, {"name": name})
         return True
 
     def _commits(self) -> list[_Commit]:
-        markers = filesystem.list_names(self._spark, f"{self._path}/commits")
+        markers = filesystem.list_names(self._spark, f"{self.path}/commits")
         fields = (marker.split(".", 2) for marker in markers if marker[0].isdigit())
-        return [_Commit(int(version), kind == "snapshot", unquote(name)) for version, kind, name in fields]
+        return [_Commit(folder, unquote(name)) for _, folder, name in fields]
 
     @staticmethod
     def _live(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-        return commits[max((commit.version for commit in commits if commit.is_snapshot), default=0) :]
+        snapshots = [at for at, commit in enumerate(commits) if commit.folder.startswith("snapshot")]
+        return commits[max(snapshots, default=0) :]
 
-    def _data_path(self, version: int) -> str:
-        return f"{self._path}/data/{version:010d}"
+    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self._spark.read.parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*map(column, self._keys)).orderBy(F.desc(_VERSION))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
