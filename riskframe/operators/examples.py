@@ -23,13 +23,15 @@ def count_classes(df: DataFrame, label: str) -> dict[object, int]:
     return dict(map(tuple, rows))
 
 
+def feature_value(name: str) -> str:
+    """SQL for a feature as a double; a missing or non-finite value fails the job."""
+    value, complaint = f"DOUBLE({quoted(name)})", text(f"Feature {name} has missing values; impute them first")
+    return f"IF(abs({value}) < DOUBLE('inf'), {value}, raise_error({complaint}))"
+
+
 def feature_array(features: Sequence[str]) -> str:
-    """SQL for the features as one array of doubles; a missing or non-finite value fails the job."""
-    return array_of(
-        f"IF(abs(DOUBLE({quoted(name)})) < DOUBLE('inf'), DOUBLE({quoted(name)}),"
-        f" raise_error({text(f'Feature {name} has missing values; impute them first')}))"
-        for name in features
-    )
+    """SQL for the features as one array of doubles."""
+    return array_of(map(feature_value, features))
 
 
 @dataclass(frozen=True, eq=False)

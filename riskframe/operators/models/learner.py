@@ -10,20 +10,21 @@ from typing import Any
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LogisticRegression,
     ProbabilisticClassifier,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.arguments import require_choice
+from riskframe.functions.arguments import require_choice, require_options
 from riskframe.functions.draws import DEFAULT_SEED
 from riskframe.functions.expressions import column
-from riskframe.operators.examples import Examples
-from riskframe.operators.models.risk_model import CLASSIFIER_COLUMNS, RiskModel, with_feature_vector
+from riskframe.operators.examples import Examples, feature_array
+from riskframe.operators.models.logistic import LogisticModel, fit_logistic
+from riskframe.operators.models.risk_model import CLASSIFIER_COLUMNS, RiskModel
 from riskframe.operators.sampling.weights import listed_weight
-from riskframe.runtime import shared_root
+from riskframe.runtime import cached, materialize
 
 MIN_VALUES_PER_TASK = 100_000
 MAX_VALUES_PER_TASK = 4_000_000
@@ -31,16 +32,14 @@ MAX_VALUES_PER_TASK = 4_000_000
 
 @dataclass(frozen=True, eq=False)
 class Learner:
-    """Any Spark ML classifier that gives probabilities, with its parameters.
+    """``LogisticModel`` or any Spark ML classifier that gives probabilities, with its parameters.
 
-    Besides the classifier's own there are two more. ``class_weight`` is ``"balanced"`` for equal
-    class totals, ``"odds"`` to weigh positives by negatives over positives, or maps classes to
-    weights. ``C`` makes a linear model minimize C times the summed loss plus half its squared
-    coefficients, which unlike ``regParam`` does not depend on the number of rows.
+    Besides the classifier's own parameters there is ``class_weight``: ``"balanced"`` for equal class
+    totals, ``"odds"`` to weigh positives by negatives over positives, or a weight per class.
     """
 
     model_type: str
-    classifier: type[ProbabilisticClassifier]
+    classifier: type[ProbabilisticClassifier] | type[LogisticModel]
     parameters: Mapping[str, Any] = field(default_factory=dict)
 
     @staticmethod
@@ -50,25 +49,33 @@ class Learner:
         preset = MODEL_TYPES[model_type]
         return replace(preset, parameters={**preset.parameters, **overrides})
 
-    def fit(self, examples: Examples) -> RiskModel:
-        """Train on rows labelled 0 and 1. The model does not depend on their order or partitioning."""
+    def fit(self, examples: Examples, similar: RiskModel | None = None) -> RiskModel:
+        """Train on rows labelled 0 and 1. The model does not depend on their order or partitioning.
+
+        A logistic fit needs fewer scans if it can start from a ``similar`` model.
+        """
         if set(examples.class_counts) != {0, 1}:
             raise ValueError(f"Training needs rows of both classes 0 and 1, but got {examples.class_counts}")
         if not examples.features:
             raise ValueError("Training needs at least one feature")
-        shared_root(examples.spark)  # Tree ensembles checkpoint their progress there.
-        settings = {**self.parameters, **CLASSIFIER_COLUMNS}
+        settings = dict(self.parameters)
         weights = _class_weights(settings.pop("class_weight", None), examples.class_counts)
-        rows = _training_rows(examples, weights)
-        if weights or examples.weight:
-            settings["weightCol"] = "_weight"
-        if "C" in settings:
-            settings.setdefault("regParam", 1 / (settings.pop("C") * _total_weight(examples, weights, rows)))
-        estimator = self.classifier()
-        for name, value in settings.items():
-            require_choice(name, [known.name for known in estimator.params], f"parameter of {self.model_type}")
-            estimator.set(estimator.getParam(name), value)
-        return RiskModel(estimator.fit(rows), list(examples.features), self.model_type, self.parameters)
+        if self.classifier is LogisticModel:
+            require_options(fit_logistic, settings, self.model_type)
+            with cached(_training_rows(examples, weights)) as rows:
+                start = _starting_point(examples, weights, similar)
+                fitted = fit_logistic(rows, _task_count(examples), start, **settings)
+        else:
+            estimator = self.classifier(**CLASSIFIER_COLUMNS)
+            if weights or examples.weight:
+                settings["weightCol"] = "_weight"
+            for name, value in settings.items():
+                require_choice(name, [known.name for known in estimator.params], f"option of {self.model_type}")
+                estimator.set(estimator.getParam(name), value)
+            # Each of a fit's hundreds of tasks carries the rows' lineage, so it is cut short first.
+            rows = _training_rows(examples, weights).withColumn("_features", array_to_vector("_features"))
+            fitted = estimator.fit(materialize(rows))
+        return RiskModel(fitted, list(examples.features), self.model_type, self.parameters)
 
 
 def _class_weights(rule: str | Mapping[int, float] | None, counts: Mapping[object, int]) -> Mapping[int, float]:
@@ -80,42 +87,44 @@ def _class_weights(rule: str | Mapping[int, float] | None, counts: Mapping[objec
     return {label: sum(counts.values()) / (2 * counts[label]) for label in (0, 1)}
 
 
-def _total_weight(examples: Examples, weights: Mapping[int, float], rows: DataFrame) -> float:
-    if examples.weight:
-        return rows.agg(F.sum("_weight")).first()[0]
-    return sum(size * weights.get(label, 1) for label, size in examples.class_counts.items())
+def _starting_point(examples: Examples, weights: Mapping[int, float], similar: RiskModel | None) -> LogisticModel:
+    if similar is not None:
+        known = similar.coefficients
+        return LogisticModel([known.get(name, 0.0) for name in examples.features], similar.classifier.intercept)
+    good, bad = (examples.class_counts[label] * weights.get(label, 1) for label in (0, 1))
+    return LogisticModel([0.0] * len(examples.features), math.log(bad / good))
+
+
+def _task_count(examples: Examples) -> int:
+    values = examples.size * len(examples.features)
+    return max(2, min(8, values // MIN_VALUES_PER_TASK), math.ceil(values / MAX_VALUES_PER_TASK))
 
 
 def _training_rows(examples: Examples, weights: Mapping[int, float]) -> DataFrame:
     """Lay the rows out by id alone, because Spark ML's seeded draws follow partitions and row order."""
-    values = examples.size * len(examples.features)
-    tasks = max(2, min(8, values // MIN_VALUES_PER_TASK), math.ceil(values / MAX_VALUES_PER_TASK))
     row_id = column(examples.row_id)
-    rows = examples.table.repartition(tasks, row_id).sortWithinPartitions(row_id)
+    rows = examples.table.repartition(_task_count(examples), row_id).sortWithinPartitions(row_id)
     weight = listed_weight("_label", weights) * (column(examples.weight) if examples.weight else 1)
-    labelled = rows.withColumn("_label", column(examples.label).cast("double"))
     classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}  # Saves Spark ML a scan to find them.
-    return with_feature_vector(labelled, examples.features).select(
-        F.col("_label").alias("_label", metadata=classes), "_features", weight.alias("_weight")
+    return rows.withColumn("_label", column(examples.label).cast("double")).select(
+        F.col("_label").alias("_label", metadata=classes),
+        weight.alias("_weight"),
+        F.expr(feature_array(examples.features)).alias("_features"),
     )
 
 
-_BALANCED_TREES = {"minInstancesPerNode": 5, "class_weight": "balanced", "seed": DEFAULT_SEED}
+_DEEP_TREES = {"minInstancesPerNode": 5, "class_weight": "balanced", "cacheNodeIds": True, "seed": DEFAULT_SEED}
 _BOOSTING = {"maxIter": 100, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": DEFAULT_SEED}
 
 MODEL_TYPES = {
     learner.model_type: learner
     for learner in (
-        Learner(
-            "logistic",
-            LogisticRegression,
-            {"C": 1.0, "standardization": False, "class_weight": "balanced", "maxIter": 1000, "tol": 1e-8},
-        ),
-        Learner("decision_tree", DecisionTreeClassifier, {"maxDepth": 10, **_BALANCED_TREES}),
+        Learner("logistic", LogisticModel, {"C": 1.0, "class_weight": "balanced", "maxIter": 1000}),
+        Learner("decision_tree", DecisionTreeClassifier, {"maxDepth": 10, **_DEEP_TREES}),
         Learner(
             "random_forest",
             RandomForestClassifier,
-            {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "sqrt", **_BALANCED_TREES},
+            {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "sqrt", **_DEEP_TREES},
         ),
         Learner(
             "boosted_depthwise",

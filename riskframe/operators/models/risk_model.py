@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
@@ -20,7 +20,8 @@ from riskframe.functions.columns import project
 from riskframe.functions.expressions import number
 from riskframe.operators.cleaning import CleanerModel
 from riskframe.operators.evaluation.classification import DEFAULT_THRESHOLD
-from riskframe.operators.examples import feature_array
+from riskframe.operators.examples import feature_array, feature_value
+from riskframe.operators.models.logistic import LogisticModel
 from riskframe.runtime import unique_name
 from riskframe.sources import filesystem
 
@@ -36,16 +37,11 @@ CLASSIFIER_COLUMNS = {
 }
 
 
-def with_feature_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the features as the vector column that classifiers read."""
-    return df.withColumn("_features", array_to_vector(F.expr(feature_array(features))))
-
-
 @dataclass(frozen=True, eq=False)
 class RiskModel:
     """A classifier, its features, the cleaning that produces them, and its decision threshold."""
 
-    classifier: classification.ProbabilisticClassificationModel
+    classifier: classification.ProbabilisticClassificationModel | LogisticModel
     features: Sequence[str]
     model_type: str
     parameters: Mapping[str, Any]
@@ -59,7 +55,10 @@ class RiskModel:
 
     def with_probability(self, df: DataFrame, output: str) -> DataFrame:
         """Add the probability of 1 to rows that are already clean."""
-        classified = self.classifier.transform(with_feature_vector(df, self.features))
+        if isinstance(self.classifier, LogisticModel):
+            return project(df, {output: self.classifier.probability(list(map(feature_value, self.features)))})
+        vectors = df.withColumn("_features", array_to_vector(F.expr(feature_array(self.features))))
+        classified = self.classifier.transform(vectors)
         probability = vector_to_array(F.col("_probability"))[1]
         return classified.withColumn(output, probability).drop(*CLASSIFIER_COLUMNS.values())
 
@@ -75,7 +74,7 @@ class RiskModel:
 
     def _per_feature(self, attribute: str) -> dict[str, float] | None:
         values = getattr(self.classifier, attribute, None)
-        return None if values is None else dict(zip(self.features, values.toArray().tolist(), strict=True))
+        return None if values is None else dict(zip(self.features, map(float, values), strict=True))
 
     def save(self, spark: SparkSession, base_path: str, **details: Any) -> dict[str, str]:
         """Store the model and ``{base_path}_metadata.json``, with ``details``; return both paths.
@@ -84,7 +83,10 @@ class RiskModel:
         therefore never disturbs a job that is scoring with the earlier version.
         """
         folder = unique_name(base_path)
-        self.classifier.save(f"{folder}/classifier")
+        if isinstance(self.classifier, LogisticModel):
+            filesystem.write_json(spark, f"{folder}/classifier", asdict(self.classifier))
+        else:
+            self.classifier.save(f"{folder}/classifier")
         if self.cleaner is not None:
             self.cleaner.save(f"{folder}/cleaner")
         metadata = {
@@ -117,8 +119,12 @@ class RiskModel:
         """Load the model last saved as ``base_path``; raise ``FileNotFoundError`` if there is none."""
         metadata = read_metadata(spark, base_path)
         folder = posixpath.join(posixpath.dirname(base_path), metadata["model_folder"])
+        if metadata["classifier_class"] == LogisticModel.__name__:
+            classifier = LogisticModel(**filesystem.read_json(spark, f"{folder}/classifier"))
+        else:
+            classifier = getattr(classification, metadata["classifier_class"]).load(f"{folder}/classifier")
         return cls(
-            classifier=getattr(classification, metadata["classifier_class"]).load(f"{folder}/classifier"),
+            classifier=classifier,
             features=metadata["feature_names"],
             model_type=metadata["model_type"],
             parameters=metadata["model_parameters"],

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from riskframe.functions.batches import as_matrix
 from riskframe.functions.columns import project
 from riskframe.functions.draws import random_index, random_unit
 from riskframe.functions.expressions import named, number, quoted
+from riskframe.operators.batches import as_matrix
 from riskframe.operators.examples import Examples, feature_array
 from riskframe.operators.joins import Lookup
 from riskframe.operators.sampling.geometry import Boxes, nearest

@@ -27,7 +27,8 @@ def smote_then_tomek(
 ) -> Resampled:
     """SMOTE, then remove both ends of every Tomek link in the enlarged set."""
     enlarged = _stored_smote(examples, over_strategy, seed, exact)
-    return replace(remove_tomek_links(enlarged, list(enlarged.class_counts), exact), before=examples.class_counts)
+    cleaned = remove_tomek_links(enlarged, list(enlarged.class_counts), exact)
+    return Resampled(cleaned.examples, examples.class_counts, cleaned.outcome.drop("nearest_id"))
 
 
 def smote_then_edit(

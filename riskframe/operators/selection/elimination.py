@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from riskframe.functions.arguments import require_choice
@@ -103,7 +103,7 @@ def _shrinking_models(
         for _ in range(min(per_fit, len(strengths) - smallest)):
             limit = min(strengths.values()) + TIE_TOLERANCE
             del strengths[next(name for name, strength in strengths.items() if strength <= limit)]
-        model = models[len(strengths)] = learner.fit(examples.with_features(list(strengths)))
+        model = models[len(strengths)] = learner.fit(examples.with_features(list(strengths)), similar=model)
     return models
 
 

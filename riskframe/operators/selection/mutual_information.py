@@ -10,8 +10,6 @@ class; those few get their reach from each other and are counted in a second sca
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,7 +45,7 @@ def mutual_information(
     sliced = ordering.slice(points)
     scanned = materialize(
         sliced.groupBy("column_index", SLICE).applyInPandas(
-            partial(_scan_slice, neighbours),
+            lambda points: _scan_slice(points, neighbours),
             "column_index int, label bigint, value double, noise double, open boolean, strangers bigint, rows bigint",
         )
     )
@@ -73,7 +71,7 @@ def mutual_information(
 def _reaches_by_slice(edges: DataFrame, ordering: Ordering, neighbours: int) -> DataFrame:
     """The reach of each open row, from ``low`` to ``high``, repeated for every slice it touches."""
     reaches = edges.groupBy("column_index", "label").applyInPandas(
-        partial(_reach_open_rows, neighbours),
+        lambda rows: _reach_open_rows(rows, neighbours),
         "column_index int, own_label bigint, centre double, low double, low_noise double, high double, high_noise double",
     )
     for end in ("low", "high"):
@@ -83,7 +81,7 @@ def _reaches_by_slice(edges: DataFrame, ordering: Ordering, neighbours: int) ->
     return reaches.selectExpr("column_index", "own_label", "centre", "low", "high", touched)
 
 
-def _scan_slice(neighbours: int, points: pd.DataFrame) -> pd.DataFrame:
+def _scan_slice(points: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     """How many inner ``rows`` have each number of ``strangers`` in reach, then the outer rows themselves."""
     points, places = _in_order(points)
     parts = []
@@ -99,7 +97,7 @@ def _scan_slice(neighbours: int, points: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(parts).drop(columns=SLICE)
 
 
-def _reach_open_rows(neighbours: int, edges: pd.DataFrame) -> pd.DataFrame:
+def _reach_open_rows(edges: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     edges, places = _in_order(edges)
     low, high = _reach(places, neighbours)
     ends = {"low": low.real, "low_noise": low.imag, "high": high.real, "high_noise": high.imag}

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.functions.batches import as_matrix
 from riskframe.functions.expressions import double_array, named
+from riskframe.operators.batches import as_matrix, sum_over_batches
 from riskframe.operators.selection.pairs import PairMatrices, for_each_pair
 from riskframe.operators.statistics import column_moments
 from riskframe.runtime import ship_with_tasks
@@ -19,8 +20,6 @@ ship_with_tasks(__name__)
 # A spread below this share of the squares it was computed from has lost too many digits to be trusted.
 _CANCELLATION_LIMIT = 1e-4
 
-_SUMS = ("rows", "total", "squares", "products")
-
 
 def pearson(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
     """Correlate hundreds of columns in two scans: one to standardize them, one of matrix products.
@@ -33,7 +32,8 @@ def pearson(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
     deviations = np.array([moments[name].deviation if name in moments else 0.0 for name in columns])
     varies = deviations > 0
     vectors = df.selectExpr(f"{double_array(columns)} AS vector")
-    rows, total, squares, products = _sum_products(vectors, means, np.where(varies, deviations, 1))
+    summand = partial(_pair_sums, means, np.where(varies, deviations, 1))
+    rows, total, squares, products = sum_over_batches(vectors, summand, (4, len(columns), len(columns)))
     with np.errstate(invalid="ignore", divide="ignore"):
         spread = squares - total * total / rows
         values = (products - total * total.T / rows) / np.sqrt(spread * spread.T)
@@ -54,26 +54,11 @@ def correlate_points(points: DataFrame) -> DataFrame:
     return points.where("abs(x) < DOUBLE('inf') AND abs(y) < DOUBLE('inf')").groupBy("a", "b").agg(*named(measures))
 
 
-def _sum_products(vectors: DataFrame, origins: np.ndarray, units: np.ndarray) -> np.ndarray:
+def _pair_sums(origins: np.ndarray, units: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Four matrices: over the rows that have columns a and b, the sums of 1, a, a * a and a * b."""
-    width = len(origins)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_SUMS), width, width))
-        for batch in batches:
-            values = (as_matrix(batch["vector"], width) - origins) / units
-            known = np.isfinite(values)
-            values[~known] = 0
-            partners = np.ones((len(values), 1)) if known.all() else known.astype(float)
-            sums[0] += known.T @ partners
-            sums[1] += values.T @ partners
-            sums[2] += (values * values).T @ partners
-            sums[3] += values.T @ values
-        if sums.any():
-            yield pa.record_batch([np.arange(width * width), *sums.reshape(len(_SUMS), -1)], ["cell", *_SUMS])
-
-    partial = vectors.mapInArrow(sum_partition, f"cell bigint, {', '.join(f'{name} double' for name in _SUMS)}")
-    cells, *totals = (values.to_numpy() for values in partial.groupBy("cell").sum(*_SUMS).toArrow().columns)
-    sums = np.zeros((len(_SUMS), width * width))
-    sums[:, cells] = totals
-    return sums.reshape(len(_SUMS), width, width)
+    values = (as_matrix(batch["vector"], len(origins)) - origins) / units
+    known = np.isfinite(values)
+    values[~known] = 0
+    partners = np.ones((len(values), 1)) if known.all() else known.astype(float)
+    sums = known.T @ partners, values.T @ partners, (values * values).T @ partners, values.T @ values
+    return np.stack(np.broadcast_arrays(*sums))

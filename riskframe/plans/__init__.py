@@ -8,8 +8,27 @@ they are given an ``output_dir``.
 ``sql/`` states the results of the deterministic jobs independently, as DuckDB SQL, for the tests.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Map the name of every job in this package to its function."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }
+
 
 def cross_check_sql() -> dict[str, str]:
     """Map job names to SQL that computes the same result from views named after the tables."""
