@@ -66,10 +66,10 @@ class Learner:
                 start = _starting_point(examples, weights, similar)
                 fitted = fit_logistic(rows, _task_count(examples), start, **settings)
         else:
-            estimator = self.classifier(**CLASSIFIER_COLUMNS)
+            estimator = self.classifier()
             if weights or examples.weight:
                 settings["weightCol"] = "_weight"
-            for name, value in settings.items():
+            for name, value in (settings | CLASSIFIER_COLUMNS).items():
                 require_choice(name, [known.name for known in estimator.params], f"option of {self.model_type}")
                 estimator.set(estimator.getParam(name), value)
             # Each of a fit's hundreds of tasks carries the rows' lineage, so it is cut short first.
@@ -113,7 +113,7 @@ def _training_rows(examples: Examples, weights: Mapping[int, float]) -> DataFram
     )
 
 
-_DEEP_TREES = {"minInstancesPerNode": 5, "class_weight": "balanced", "cacheNodeIds": True, "seed": DEFAULT_SEED}
+_DEEP_TREES = {"minInstancesPerNode": 5, "class_weight": "balanced", "seed": DEFAULT_SEED}
 _BOOSTING = {"maxIter": 100, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": DEFAULT_SEED}
 
 MODEL_TYPES = {
@@ -124,7 +124,7 @@ MODEL_TYPES = {
         Learner(
             "random_forest",
             RandomForestClassifier,
-            {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "sqrt", **_DEEP_TREES},
+            {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "sqrt", "cacheNodeIds": True, **_DEEP_TREES},
         ),
         Learner(
             "boosted_depthwise",

@@ -110,7 +110,8 @@ def borderline_smote(
         bases = surrounded.where(f"2 * strangers >= {m_neighbors} AND strangers < {m_neighbors}")
         if bases.size:
             quotas = _draw_uniformly(bases, shortfall, seed)
-            synthetic.append(_interpolate(bases, members, quotas, seed, k_neighbors, exact))
+            new_rows = _interpolate(bases, members, quotas, seed, k_neighbors, exact)
+            synthetic.append(project(new_rows, {"borderline": "false"}))
             flags.append(keep(bases.rows, [examples.row_id]))
             added[label] = shortfall
     borderline = project(reduce(DataFrame.union, flags), {"borderline": "true"})
