@@ -30,20 +30,20 @@ def deal(
     if not cuts:
         return df.withColumn(output, labels[0])
     ordering = Ordering.sample(df, order, rows=rows)
-    first_keys = struct_array(_keys_at(ordering, df, cuts), ordering.key_type)
+    first_keys = struct_array(_keys_at(ordering, df, cuts, rows), ordering.key_type)
     numbered = with_rank_among(df, ordering.sort_key, first_keys, len(cuts), output)
     return numbered.withColumn(output, labels[column(output)])
 
 
-def _keys_at(ordering: Ordering, df: DataFrame, positions: Sequence[int]) -> list[str]:
+def _keys_at(ordering: Ordering, df: DataFrame, positions: Sequence[int], rows: int) -> list[str]:
     """Fetch the serialized sort keys at 0-based positions, sorting only the slices holding them."""
     sliced = ordering.slice(df)
-    sizes = sorted(sliced.groupBy(SLICE).count().collect())
+    sizes = sorted(sliced.groupBy(SLICE).count().collect()) if ordering.boundaries else [(0, rows)]
     starts = [0, *accumulate(size for _, size in sizes)]
     places = []
     for position in positions:
         index = bisect_right(starts, position) - 1
-        places.append((sizes[index][SLICE], position - starts[index] + 1))
+        places.append((sizes[index][0], position - starts[index] + 1))
     found = (
         sliced.where(column(SLICE).isin([number for number, _ in places]))
         .select(

@@ -3,8 +3,8 @@
 A plain window sends a whole group, or a whole table, to one task. Here the sort order is first cut
 into slices of similar size at boundaries drawn from a sample. Windows run inside the slices, and a
 small summary per slice carries totals and edge rows across the cuts. The sample only affects how
-evenly the work is spread; results are exact for any boundaries. If it shows that no group is
-larger than a slice, nothing is cut and plain windows do the work.
+evenly the work is spread; results are exact for any boundaries. If the row count or the sample
+shows that no group is larger than a slice, nothing is cut and plain windows do the work.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from riskframe.runtime import materialize, parallelism
 
 SLICE = "_slice"
 
-ROWS_PER_SLICE = 1_000_000
+MIN_ROWS_PER_SLICE = 25_000
+MAX_ROWS_PER_SLICE = 1_000_000
 SLICES_PER_CORE = 8
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
@@ -63,16 +64,9 @@ class Ordering:
         """Choose slice boundaries from a bounded sample; ``rows`` saves a count when known."""
         sort_keys = df.selectExpr(f"{_sort_key(groups, keys)} AS key")
         rows = df.count() if rows is None else rows
-        wanted = max(SLICES_PER_CORE * parallelism(df.sparkSession), math.ceil(rows / ROWS_PER_SLICE))
-        draws = min(wanted, MAX_SLICES) * SAMPLES_PER_SLICE
-        drawn = (
-            sort_keys.sample(min(1.0, draws / max(rows, 1)), seed=0)
-            .orderBy("key")
-            .limit(2 * draws)
-            .select(as_json(column("key")))
-            .collect()
-        )
-        boundaries = tuple(row[0] for row in drawn[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])
+        to_fill_cores = min(SLICES_PER_CORE * parallelism(df.sparkSession), rows // MIN_ROWS_PER_SLICE)
+        slices = min(MAX_SLICES, max(to_fill_cores, math.ceil(rows / MAX_ROWS_PER_SLICE)))
+        boundaries = _draw_boundaries(sort_keys, rows, slices) if slices > 1 else ()
         owners = [json.loads(boundary)["group"] for boundary in boundaries]
         if groups and all(first != second for first, second in pairwise(owners)):
             boundaries = ()
@@ -185,6 +179,13 @@ def count_in_order(
     return ordering.running_totals(per_value, list(counts), detail=sliced)
 
 
+def _draw_boundaries(sort_keys: DataFrame, rows: int, slices: int) -> tuple[str, ...]:
+    draws = slices * SAMPLES_PER_SLICE
+    drawn = sort_keys.sample(min(1.0, draws / rows), seed=0).orderBy("key").limit(2 * draws)
+    ordered = drawn.select(as_json(column("key"))).collect()
+    return tuple(row[0] for row in ordered[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])
+
+
 def _group_key(groups: Sequence[str]) -> str:
     fields = ", ".join(f"'g{index}', {quoted(name)}" for index, name in enumerate(groups))
     return f"named_struct({fields})" if groups else "0"

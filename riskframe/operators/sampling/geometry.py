@@ -75,7 +75,9 @@ def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: i
     if not len(askers) or not len(points):
         return matches[0]
     boxes = Boxes(points, POINTS_PER_BOX)
-    members, limits = dict(boxes.holding(points)), limits.copy()
+    # Only copies of one point can overfill a box, and of those only the first few can win a tie.
+    members = {box: rows if len(rows) <= POINTS_PER_BOX else rows[:count] for box, rows in boxes.holding(points)}
+    limits = limits.copy()
 
     def compare(visits: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
         """Distances by matrix product: fast, short of ``offset``, and off by at most ``error``."""

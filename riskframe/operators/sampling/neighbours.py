@@ -15,7 +15,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -25,7 +25,6 @@ from riskframe.functions.draws import random_index, random_unit
 from riskframe.functions.expressions import named, number, quoted
 from riskframe.operators.batches import as_matrix
 from riskframe.operators.examples import Examples, feature_array
-from riskframe.operators.joins import Lookup
 from riskframe.operators.sampling.geometry import Boxes, nearest
 from riskframe.runtime import local_frame, materialize, parallelism, ship_with_tasks
 
@@ -54,17 +53,16 @@ def find_neighbours(
     # One more than wanted, since a row may find itself.
     search = _Search(len(askers.features), count + 1, 1.0 if exact else APPROXIMATE_REACH, with_points)
     visitors = _points(askers).selectExpr("id", "point", "DOUBLE('inf') AS radius")
-    # Spark applies a limit on the rank before the shuffle, so a mass of copies never meets in a task.
-    copy = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    hosts = _points(candidates).withColumn("copy", copy).where(f"copy <= {search.count}").drop("copy")
     if candidates.size <= search.rows_per_cell:
         only = {"cell": "0L"}
-        found = search.visit(project(visitors, only), project(hosts, only), {0: askers.size})
+        found = search.visit(project(visitors, only), project(_points(candidates), only), {0: askers.size})
     else:
-        found = search.across_cells(visitors, hosts, _Cells.draw(candidates, search.rows_per_cell))
-    others = "filter(sort_array(flatten(collect_list(neighbours))), other -> other.id <> id)"
-    merged = {"neighbours": f"slice({others}, 1, {count})"} | ({"point": "first(point)"} if with_points else {})
-    return found.groupBy("id").agg(*named(merged)).withColumnRenamed("id", askers.row_id)
+        found = search.across_cells(visitors, _points(candidates), _Cells.draw(candidates, search.rows_per_cell))
+    return found.selectExpr(
+        f"id AS {quoted(askers.row_id)}",
+        f"slice(filter(neighbours, other -> other.id <> id), 1, {count}) AS neighbours",
+        *(["point"] if with_points else []),
+    )
 
 
 def _points(examples: Examples) -> DataFrame:
@@ -127,12 +125,16 @@ class _Search:
 
     def across_cells(self, visitors: DataFrame, hosts: DataFrame, cells: _Cells) -> DataFrame:
         """Search each visitor's own cell, then the others that could hold something nearer."""
-        hosts = materialize(hosts.withColumn("cell", cells.home()))
+        # Spark applies a limit on the rank before the shuffle, so a mass of copies never meets in a task.
+        copy = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
+        winnable = hosts.withColumn("copy", copy).where(f"copy <= {self.count}").drop("copy")
+        hosts = materialize(winnable.withColumn("cell", cells.home()))
         at_home = materialize(self.visit(visitors.withColumn("cell", cells.home()), hosts))
         farthest = f"coalesce(get(neighbours, {self.count - 1}).squared_distance, DOUBLE('inf'))"
         leaving = at_home.selectExpr("id", "point", f"{farthest} AS radius", "cell AS home")
         away = cells.within(leaving, F.col("radius") * self.reach**2).where("cell <> home").drop("home")
-        return at_home.unionByName(self.visit(away, hosts))
+        merged = {"point": "first(point)", "neighbours": "sort_array(flatten(collect_list(neighbours)))"}
+        return at_home.unionByName(self.visit(away, hosts)).groupBy("id").agg(*named(merged))
 
     def visit(self, visitors: DataFrame, hosts: DataFrame, loads: dict[int, int] | None = None) -> DataFrame:
         """Match visitors with their cell's hosts, in blocks of one cell and some of its visitors."""
@@ -141,11 +143,11 @@ class _Search:
         per_block = max(1, min(2 * self.rows_per_cell, sum(loads.values()) / parallelism(spark)))
         copies = [max(1, math.ceil(load / per_block)) for load in loads.values()]
         *firsts, total = accumulate(copies, initial=0)
-        layout = local_frame(spark, zip(loads, firsts, copies, strict=True), "cell bigint, first int, copies int")
-        blocks = Lookup(layout, ["cell"])
+        layout = zip(loads, firsts, copies, strict=True)
+        blocks = F.broadcast(local_frame(spark, layout, "cell bigint, first int, copies int"))
 
-        def grouped(rows: DataFrame, block: str) -> DataFrame:
-            placed = blocks.join(rows).selectExpr(*rows.columns, f"{block} AS block")
+        def grouped(rows: DataFrame, block: str) -> GroupedData:
+            placed = rows.join(blocks, "cell").selectExpr(*rows.columns, f"{block} AS block")
             return placed.repartitionById(max(total, 1), "block").groupBy("block")
 
         dealt = grouped(visitors, f"first + INT({random_index('copies', 0, 'blocks', 'id')})")

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from riskframe.operators import ordering
 from riskframe.runtime import local_session
 
 
@@ -12,6 +13,12 @@ def spark():
     return session
 
 
+@pytest.fixture
+def small_slices(monkeypatch):
+    """Make small tables take the paths that large ones do, across many slices."""
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

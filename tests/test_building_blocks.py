@@ -14,6 +14,8 @@ from riskframe.operators.quantiles import column_quantiles, grouped_quantiles
 from riskframe.operators.splits import make_folds, split_at_random, split_out_of_time
 from tests.builders import INF, NAN, examples_of, numbers, planted_signal
 
+pytestmark = pytest.mark.usefixtures("small_slices")
+
 
 @pytest.fixture(scope="module")
 def skewed():

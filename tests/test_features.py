@@ -74,6 +74,7 @@ def test_relative_changes_bridge_gaps(spark):
     assert values_of(lagged, "x_pct_change_1") == [None, 0, 1, -1, None]
 
 
+@pytest.mark.usefixtures("small_slices")
 def test_lags_cross_slices_long_gaps_and_masses_of_copies(spark):
     random = np.random.default_rng(3)
     table = pd.DataFrame({"loan": np.where(random.random(900) < 0.7, 0, random.integers(1, 30, 900))})

@@ -53,6 +53,7 @@ def test_random_undersampling(examples):
     assert (kept[MINORITY].sum(), kept[MAJORITY].sum()) == (len(MINORITY), 2 * len(MINORITY))
 
 
+@pytest.mark.usefixtures("small_slices")
 def test_near_miss(examples):
     outcome = outcome_of(examples, "undersample", "nearmiss")
     nearest = POINTS[nearest_by_brute_force(POINTS, MAJORITY, MINORITY, 3)]
@@ -83,6 +84,7 @@ def test_random_oversampling_varies_like_independent_draws(examples):
     assert copies[MINORITY].var() == pytest.approx(copies[MINORITY].mean(), rel=0.5)
 
 
+@pytest.mark.usefixtures("small_slices")
 def test_smote(examples, monkeypatch):
     monkeypatch.setattr(oversampling, "COPIES_PER_BATCH", 2)
     assert len(checked_synthetic_rows(outcome_of(examples, "oversample", "smote"), examples.features)) == SHORTFALL

@@ -20,6 +20,8 @@ from riskframe.plans import selection
 from riskframe.sources.tables import read_table
 from tests.builders import examples_of, logistic_optimum, planted_signal
 
+pytestmark = pytest.mark.usefixtures("small_slices")
+
 METHODS = ["pearson", "spearman", "kendall"]
 
 
