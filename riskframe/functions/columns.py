@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -101,6 +101,15 @@ def keep(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.selectExpr(*map(quoted, names))
 
 
+def where_all(df: DataFrame, conditions: Iterable[str]) -> DataFrame:
+    """Keep the rows that meet every one of many conditions, each about one column.
+
+    They must stay separate terms. Spark restates a single condition on n columns for every subset
+    of them that a projection aliases, and would never finish planning a wide table.
+    """
+    return df.where(" AND ".join(f"({condition})" for condition in conditions) or "true")
+
+
 def with_finite_numbers(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Turn NaN and the infinities into null, in ``columns`` or else throughout the table."""
     chosen = set(df.columns if columns is None else present(df, columns))
@@ -113,10 +122,18 @@ def stack_tables(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
+def stack_cells(df: DataFrame, columns: Collection[str], ids: Sequence[str] = ()) -> DataFrame:
+    """Stack numeric columns, gaps included, into rows of ``ids, column_index, value``."""
+    # Packing first keeps the generator in whole-stage code, which Spark turns off for wide inputs.
+    # The outer form keeps Spark from deriving a filter on the array; see ``where_all`` for the harm.
+    generator = "posexplode_outer" if columns else "posexplode"
+    packed = df.selectExpr(*map(quoted, ids), f"{double_array(columns)} AS _packed")
+    return packed.selectExpr(*map(quoted, ids), f"{generator}(_packed) AS (column_index, value)")
+
+
 def stack_numbers(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
-    """Stack the finite values of numeric columns into rows of ``ids, column_index, value``."""
-    stacked = df.selectExpr(*map(quoted, ids), f"posexplode({double_array(columns)}) AS (column_index, value)")
-    return stacked.where("abs(value) < DOUBLE('inf')")
+    """Like :func:`stack_cells` for the finite values only."""
+    return stack_cells(df, columns, ids).where("abs(value) < DOUBLE('inf')")
 
 
 def melt(
@@ -133,9 +150,8 @@ def melt(
     if columns is None:
         columns = [name for name in df.columns if name not in present(df, ids)]
     labels = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    id_columns = list(map(quoted, ids))
-    return df.selectExpr(*id_columns, f"posexplode({double_array(labels)}) AS (_index, _value)").selectExpr(
-        *id_columns,
-        f"STRING({pick(map(text, labels.values()), '_index')}) AS {quoted(name_column)}",
-        f"{finite_number('_value')} AS {quoted(value_column)}",
+    return stack_cells(df, labels, ids).selectExpr(
+        *map(quoted, ids),
+        f"STRING({pick(map(text, labels.values()))}) AS {quoted(name_column)}",
+        f"{finite_number('value')} AS {quoted(value_column)}",
     )

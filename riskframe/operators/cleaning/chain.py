@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any, get_args
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
 from riskframe.functions.arguments import require_choice, require_options
@@ -20,6 +20,7 @@ from riskframe.operators.cleaning.categories import (
 from riskframe.operators.cleaning.imputation import Imputation, fit_imputation
 from riskframe.operators.cleaning.outliers import OutlierTreatment, fit_outlier_treatment
 from riskframe.operators.cleaning.scaling import Binarization, Scaling, fit_binarization, fit_scaling
+from riskframe.sources import filesystem
 
 Step = Imputation | OutlierTreatment | RareGrouping | OneHotEncoding | CodeEncoding | Scaling | Binarization
 
@@ -101,14 +102,16 @@ class _Writer(MLWriter):
                 table.write.parquet(f"{path}/step{number}_{name}")
             values = {name: value for name, value in vars(step).items() if name not in tables}
             entries.append({"kind": type(step).__name__, "values": values, "tables": list(tables)})
-        DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession, {"steps": entries})
+        # One line with the class name is what Spark ML needs to load this as a stage of a pipeline.
+        metadata = {"class": f"{__name__}.{CleanerModel.__name__}", "steps": entries}
+        filesystem.write_json(self.sparkSession, f"{path}/metadata", metadata, indent=None)
 
 
 class _Reader(MLReader):
     def load(self, path: str) -> CleanerModel:
         kinds = {kind.__name__: kind for kind in get_args(Step)}
         spark, steps = self.sparkSession, []
-        for number, entry in enumerate(DefaultParamsReader.loadMetadata(path, spark)["steps"]):
+        for number, entry in enumerate(filesystem.read_json(spark, f"{path}/metadata")["steps"]):
             tables = {name: spark.read.parquet(f"{path}/step{number}_{name}") for name in entry["tables"]}
             steps.append(kinds[entry["kind"]](**entry["values"], **tables))
         return CleanerModel(steps)

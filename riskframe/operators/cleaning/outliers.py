@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskframe.functions.arguments import require_choice
-from riskframe.functions.columns import numeric_columns, project, require_columns, stack_numbers
-from riskframe.functions.expressions import array_of, finite_number, number, pick, quoted, text
+from riskframe.functions.columns import numeric_columns, project, require_columns, stack_numbers, where_all
+from riskframe.functions.expressions import finite_number, number, pick, quoted, text
 from riskframe.operators.quantiles import column_quantiles
 from riskframe.operators.statistics import column_moments
 
@@ -37,7 +37,7 @@ class OutlierTreatment:
         if self.method == "winsorize":
             return project(values, clipped)
         if self.method == "trim":
-            return values.where(f"array_max({array_of(['false', *outside.values()])}) = false")
+            return where_all(values, (f"{test} IS NOT TRUE" for test in outside.values()))
         return project(values, {name: f"IF({test}, NULL, {quoted(name)})" for name, test in outside.items()})
 
 

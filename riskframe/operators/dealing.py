@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import as_json, column, struct_array
-from riskframe.operators.ordering import SLICE, Ordering, with_rank_among
+from riskframe.operators.ordering import SLICE, Ordering
 
 
 def deal(
@@ -26,13 +26,13 @@ def deal(
     """
     runs = [run for run in runs if run[1] > 0] or runs[:1]
     *cuts, rows = accumulate(size for _, size in runs)
-    labels = F.array(*(F.lit(label) for label, _ in runs))
+    labels = [F.lit(label) for label, _ in runs]
     if not cuts:
         return df.withColumn(output, labels[0])
     ordering = Ordering.sample(df, order, rows=rows)
-    first_keys = struct_array(_keys_at(ordering, df, cuts, rows), ordering.key_type)
-    numbered = with_rank_among(df, ordering.sort_key, first_keys, len(cuts), output)
-    return numbered.withColumn(output, labels[column(output)])
+    ends = (struct_array([key], ordering.key_type)[0] for key in _keys_at(ordering, df, cuts, rows))
+    earlier = (F.when(F.expr(ordering.sort_key) < end, label) for end, label in zip(ends, labels, strict=False))
+    return df.withColumn(output, F.coalesce(*earlier, labels[-1]))
 
 
 def _keys_at(ordering: Ordering, df: DataFrame, positions: Sequence[int], rows: int) -> list[str]:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskframe.functions.columns import LABEL, keep, require_columns
+from riskframe.functions.columns import LABEL, keep, require_columns, where_all
 from riskframe.functions.expressions import array_of, column, quoted, text
+from riskframe.operators.statistics import Moments, column_moments
 
-MAX_CLASSES = 10_000
+MAX_CLASSES = 1000
 
 
 def count_classes(df: DataFrame, label: str) -> dict[object, int]:
@@ -38,8 +38,8 @@ def feature_array(features: Sequence[str]) -> str:
 class Examples:
     """Rows with numeric ``features``, a class ``label`` and a unique ``row_id`` of any type.
 
-    ``weight`` may name a column of training weights. ``known_counts`` gives the class sizes where
-    they are known, which saves counting them again.
+    ``weight`` may name a column of training weights. Class sizes and the features' moments are
+    measured on first use, and handed on in the ``known_`` fields for as long as they hold.
     """
 
     rows: DataFrame
@@ -47,7 +47,8 @@ class Examples:
     label: str = LABEL
     row_id: str = "row_id"
     weight: str | None = None
-    known_counts: Mapping[object, int] | None = None
+    known_counts: dict[object, int] = field(default_factory=dict, repr=False)
+    known_moments: dict[str, Moments] = field(default_factory=dict, repr=False)
 
     @classmethod
     def complete(
@@ -55,21 +56,27 @@ class Examples:
     ) -> Examples:
         """Take the rows that a model can learn from: labelled 0 or 1, with all features finite."""
         require_columns(df, [row_id, label, *features])
-        magnitudes = array_of(f"coalesce(abs(DOUBLE({quoted(name)})), DOUBLE('inf'))" for name in features)
-        usable = df.where(f"{quoted(label)} IN (0, 1) AND array_max({magnitudes}) < DOUBLE('inf')")
-        return cls(usable, list(features), label, row_id)
+        finite = (f"abs(DOUBLE({quoted(name)})) < DOUBLE('inf')" for name in features)
+        return cls(where_all(df, [f"{quoted(label)} IN (0, 1)", *finite]), list(features), label, row_id)
 
     @property
     def spark(self) -> SparkSession:
         """The session that the rows belong to."""
         return self.rows.sparkSession
 
-    @cached_property
+    @property
     def class_counts(self) -> dict[object, int]:
-        """The size of each class, counted on first use."""
-        if self.known_counts is not None:
-            return {label: size for label, size in self.known_counts.items() if size}
-        return count_classes(self.rows, self.label)
+        """The size of each class, in ascending label order."""
+        if not self.known_counts:
+            self.known_counts.update(count_classes(self.rows, self.label))
+        return {label: size for label, size in self.known_counts.items() if size}
+
+    @property
+    def moments(self) -> dict[str, Moments]:
+        """The moments of each feature that has values."""
+        unknown = [name for name in self.features if name not in self.known_moments]
+        self.known_moments.update(column_moments(self.rows, unknown))
+        return {name: self.known_moments[name] for name in self.features if name in self.known_moments}
 
     @property
     def size(self) -> int:
@@ -83,11 +90,11 @@ class Examples:
 
     def with_rows(self, rows: DataFrame, counts: Mapping[object, int] | None = None) -> Examples:
         """The same columns over other rows, whose class sizes may be known."""
-        return replace(self, rows=rows, known_counts=counts)
+        return replace(self, rows=rows, known_counts=dict(counts or {}), known_moments={})
 
     def with_features(self, features: Sequence[str]) -> Examples:
         """The same rows with other features."""
-        return replace(self, features=list(features), known_counts=self.class_counts)
+        return replace(self, features=list(features))
 
     def where(self, condition: Column | str) -> Examples:
         """The rows that meet a condition."""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
+    ProbabilisticClassificationModel,
     ProbabilisticClassifier,
     RandomForestClassifier,
 )
@@ -26,7 +28,7 @@ from riskframe.operators.models.risk_model import CLASSIFIER_COLUMNS, RiskModel
 from riskframe.operators.sampling.weights import listed_weight
 from riskframe.runtime import cached, materialize
 
-MIN_VALUES_PER_TASK = 100_000
+MIN_VALUES_PER_TASK = 250_000
 MAX_VALUES_PER_TASK = 4_000_000
 
 
@@ -52,7 +54,7 @@ class Learner:
     def fit(self, examples: Examples, similar: RiskModel | None = None) -> RiskModel:
         """Train on rows labelled 0 and 1. The model does not depend on their order or partitioning.
 
-        A logistic fit needs fewer scans if it can start from a ``similar`` model.
+        A logistic fit that starts from a ``similar`` model needs so few scans that it caches nothing.
         """
         if set(examples.class_counts) != {0, 1}:
             raise ValueError(f"Training needs rows of both classes 0 and 1, but got {examples.class_counts}")
@@ -62,21 +64,28 @@ class Learner:
         weights = _class_weights(settings.pop("class_weight", None), examples.class_counts)
         if self.classifier is LogisticModel:
             require_options(fit_logistic, settings, self.model_type)
-            with cached(_training_rows(examples, weights)) as rows:
-                start = _starting_point(examples, weights, similar)
-                fitted = fit_logistic(rows, _task_count(examples), start, **settings)
+            tasks = _task_count(examples)
+            rows = _training_rows(examples, examples.table.coalesce(tasks), weights)
+            with nullcontext() if similar else cached(rows):
+                fitted = fit_logistic(rows, tasks, _starting_point(examples, weights, similar), **settings)
         else:
-            estimator = self.classifier()
-            if weights or examples.weight:
-                settings["weightCol"] = "_weight"
-            for name, value in (settings | CLASSIFIER_COLUMNS).items():
-                require_choice(name, [known.name for known in estimator.params], f"option of {self.model_type}")
-                estimator.set(estimator.getParam(name), value)
-            # Each of a fit's hundreds of tasks carries the rows' lineage, so it is cut short first.
-            rows = _training_rows(examples, weights).withColumn("_features", array_to_vector("_features"))
-            fitted = estimator.fit(materialize(rows))
+            fitted = self._fit_with_spark_ml(examples, weights, settings)
         return RiskModel(fitted, list(examples.features), self.model_type, self.parameters)
 
+    def _fit_with_spark_ml(
+        self, examples: Examples, weights: Mapping[int, float], settings: Mapping[str, Any]
+    ) -> ProbabilisticClassificationModel:
+        estimator = self.classifier()
+        weighting = {"weightCol": "_weight"} if weights or examples.weight else {}
+        for name, value in {**settings, **CLASSIFIER_COLUMNS, **weighting}.items():
+            require_choice(name, [known.name for known in estimator.params], f"option of {self.model_type}")
+            estimator.set(estimator.getParam(name), value)
+        # Seeded draws follow partitions and row order, so the rows are laid out by id alone.
+        row_id, tasks = column(examples.row_id), _task_count(examples, settings.get("numTrees", 1))
+        rows = _training_rows(examples, examples.table.repartition(tasks, row_id).sortWithinPartitions(row_id), weights)
+        # Each of a fit's hundreds of tasks carries the rows' lineage, so that is cut short first.
+        return estimator.fit(materialize(rows.withColumn("_features", array_to_vector("_features"))))
+
 
 def _class_weights(rule: str | Mapping[int, float] | None, counts: Mapping[object, int]) -> Mapping[int, float]:
     if rule is None or isinstance(rule, Mapping):
@@ -95,15 +104,14 @@ def _starting_point(examples: Examples, weights: Mapping[int, float], similar: R
     return LogisticModel([0.0] * len(examples.features), math.log(bad / good))
 
 
-def _task_count(examples: Examples) -> int:
+def _task_count(examples: Examples, models_per_scan: int = 1) -> int:
+    """Few tasks for a small table, whose many short scans cost mostly scheduling, and more as it grows."""
     values = examples.size * len(examples.features)
-    return max(2, min(8, values // MIN_VALUES_PER_TASK), math.ceil(values / MAX_VALUES_PER_TASK))
+    worthwhile = min(8, values * models_per_scan // MIN_VALUES_PER_TASK)
+    return max(2, worthwhile, math.ceil(values / MAX_VALUES_PER_TASK))
 
 
-def _training_rows(examples: Examples, weights: Mapping[int, float]) -> DataFrame:
-    """Lay the rows out by id alone, because Spark ML's seeded draws follow partitions and row order."""
-    row_id = column(examples.row_id)
-    rows = examples.table.repartition(_task_count(examples), row_id).sortWithinPartitions(row_id)
+def _training_rows(examples: Examples, rows: DataFrame, weights: Mapping[int, float]) -> DataFrame:
     weight = listed_weight("_label", weights) * (column(examples.weight) if examples.weight else 1)
     classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}  # Saves Spark ML a scan to find them.
     return rows.withColumn("_label", column(examples.label).cast("double")).select(

@@ -43,7 +43,7 @@ def oversample_at_random(
         parts.append(drawn.fillna({"copies": 0}))
     copied = [project(parts[0], {"_copy": "1L"}), *(_expand_copies(part, examples.row_id) for part in parts[1:])]
     rows = project(reduce(DataFrame.unionByName, copied), _sample_id(examples), drop=["copies", "_copy"])
-    enlarged = replace(examples, rows=rows, row_id=SAMPLE_ID, known_counts=examples.class_counts | sizes)
+    enlarged = replace(examples.with_rows(rows, examples.class_counts | sizes), row_id=SAMPLE_ID)
     return Resampled(enlarged, examples.class_counts, reduce(DataFrame.unionByName, parts))
 
 
@@ -186,4 +186,4 @@ def _enlarge(examples: Examples, synthetic: list[DataFrame], added: Mapping[obje
         rows = rows.unionByName(part, allowMissingColumns=True)
     before = examples.class_counts
     after = {label: size + added.get(label, 0) for label, size in before.items()}
-    return Resampled(replace(examples, rows=rows, row_id=SAMPLE_ID, known_counts=after), before, rows)
+    return Resampled(replace(examples.with_rows(rows, after), row_id=SAMPLE_ID), before, rows)

@@ -58,7 +58,7 @@ def _stored_smote(examples: Examples, strategy: Strategy, seed: int, exact: bool
 
 def _weigh_classes(examples: Examples) -> Resampled:
     rows, counts = with_sample_weights(examples.rows, label=examples.label), examples.class_counts
-    return Resampled(replace(examples, rows=rows, weight="weight", known_counts=counts), counts, rows)
+    return Resampled(replace(examples.with_rows(rows, counts), weight="weight"), counts, rows)
 
 
 def _leave_unchanged(examples: Examples) -> Resampled:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,7 @@ from riskframe.operators.selection.kendall import kendall
 from riskframe.operators.selection.pairs import PairMatrices
 from riskframe.operators.selection.pearson import pearson
 from riskframe.operators.selection.spearman import spearman
-
-METHODS = {"pearson": pearson, "spearman": spearman, "kendall": kendall}
+from riskframe.operators.statistics import Moments
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,10 +44,19 @@ class Correlations:
         return self.spark.createDataFrame(pa.table(pairs))
 
 
-def correlate(df: DataFrame, columns: Sequence[str] | None = None, method: str = "pearson") -> Correlations:
-    """Correlate numeric or boolean columns, each pair over the rows where both are finite."""
-    require_choice(method, METHODS, "correlation method")
+def correlate(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    method: str = "pearson",
+    moments: Mapping[str, Moments] | None = None,
+) -> Correlations:
+    """Correlate numeric or boolean columns, each pair over the rows where both are finite.
+
+    Passing the columns' ``moments``, where they are known, saves Pearson's method a scan.
+    """
+    methods = {"pearson": partial(pearson, moments=moments), "spearman": spearman, "kendall": kendall}
+    require_choice(method, methods, "correlation method")
     columns = numeric_columns(df) if columns is None else list(columns)
     require_columns(df, columns)
-    rows, values = METHODS[method](df, columns) if len(columns) > 1 else PairMatrices.empty(len(columns))
+    rows, values = methods[method](df, columns) if len(columns) > 1 else PairMatrices.empty(len(columns))
     return Correlations(df.sparkSession, columns, rows, values.clip(-1, 1))

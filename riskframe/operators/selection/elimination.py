@@ -14,7 +14,7 @@ from riskframe.operators.models import Learner, RiskModel
 from riskframe.operators.selection.importance import ranking_trees
 from riskframe.operators.selection.ranking import Ranking, wanted_count
 from riskframe.operators.splits import make_folds
-from riskframe.runtime import map_concurrently
+from riskframe.runtime import cached, map_concurrently
 
 # Features this close in strength are tied, and the earliest in the table goes first.
 TIE_TOLERANCE = 1e-6
@@ -96,17 +96,24 @@ def _shrinking_models(
         raise ValueError(f"The step must be positive, not {step}")
     smallest = max(1, wanted_count(examples, n_features))
     per_fit = int(step) if step >= 1 else max(1, int(step * len(examples.features)))
-    model = learner.fit(examples)
-    models = {len(model.features): model}
-    while len(model.features) > smallest:
-        strengths = {name: abs(value) for name, value in (model.coefficients or model.importances).items()}
-        for _ in range(min(per_fit, len(strengths) - smallest)):
-            limit = min(strengths.values()) + TIE_TOLERANCE
-            del strengths[next(name for name, strength in strengths.items() if strength <= limit)]
-        model = models[len(strengths)] = learner.fit(examples.with_features(list(strengths)), similar=model)
+    with cached(examples.table) as rows:
+        examples = examples.with_rows(rows, examples.class_counts)
+        model = learner.fit(examples)
+        models = {len(model.features): model}
+        while len(model.features) > smallest:
+            stronger = _strongest(model, max(smallest, len(model.features) - per_fit))
+            model = models[len(stronger)] = learner.fit(examples.with_features(stronger), similar=model)
     return models
 
 
+def _strongest(model: RiskModel, count: int) -> list[str]:
+    strengths = {name: abs(value) for name, value in (model.coefficients or model.importances).items()}
+    while len(strengths) > count:
+        limit = min(strengths.values()) + TIE_TOLERANCE
+        del strengths[next(name for name, strength in strengths.items() if strength <= limit)]
+    return list(strengths)
+
+
 def _accuracies(models: Mapping[int, RiskModel], held_out: Examples) -> dict[int, float]:
     rows = held_out.rows
     for size, model in models.items():

@@ -7,12 +7,11 @@ import numpy as np
 from riskframe.operators.examples import Examples
 from riskframe.operators.selection.correlation import correlate
 from riskframe.operators.selection.ranking import Ranking
-from riskframe.operators.statistics import column_moments
 
 
 def drop_low_variance(examples: Examples, threshold: float = 0.01) -> Ranking:
     """Keep the features whose population variance, their score, is above ``threshold``."""
-    moments = column_moments(examples.rows, examples.features)
+    moments = examples.moments
     kept = [name for name, found in moments.items() if found.variance > threshold]
     if not kept:
         raise ValueError(f"No feature has a variance above {threshold}")
@@ -25,6 +24,7 @@ def drop_correlated(examples: Examples, threshold: float = 0.9, method: str = "p
 
     A feature's score is its largest absolute correlation with an earlier feature.
     """
-    strengths = np.nan_to_num(np.abs(correlate(examples.rows, examples.features, method).values))
+    correlations = correlate(examples.rows, examples.features, method, examples.moments)
+    strengths = np.nan_to_num(np.abs(correlations.values))
     scores = dict(zip(examples.features, np.triu(strengths, 1).max(axis=0, initial=0).tolist(), strict=True))
     return Ranking(examples.with_features([name for name, score in scores.items() if score <= threshold]), scores)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 from riskframe.functions.arguments import require_choice
@@ -12,7 +11,7 @@ from riskframe.operators.examples import Examples
 from riskframe.operators.models import Learner
 from riskframe.operators.selection.mutual_information import mutual_information
 from riskframe.operators.selection.ranking import Ranking, wanted_count
-from riskframe.operators.statistics import Moments, moments_table
+from riskframe.operators.statistics import Moments, moments_by_group
 
 # Fully grown trees would grow with the table; ten levels are enough to rank features.
 RANKING_FOREST_DEPTH = 10
@@ -20,10 +19,8 @@ RANKING_FOREST_DEPTH = 10
 
 def select_by_anova(examples: Examples, n_features: int | None = None) -> Ranking:
     """Select by the one-way ANOVA F statistic, which is ``None`` where it is undefined or infinite."""
-    classes = defaultdict(list)
-    for index, _, *fields in moments_table(examples.rows, examples.features, [examples.label]).collect():
-        classes[index].append(Moments(*fields))
-    scores = {name: _f_statistic(classes[index]) for index, name in enumerate(examples.features)}
+    by_class = moments_by_group(examples.rows, examples.features, [examples.label])
+    scores = {name: _f_statistic(by_class.get(name, [])) for name in examples.features}
     return Ranking.top(examples, scores, wanted_count(examples, n_features))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.expressions import double_array, named
 from riskframe.operators.batches import as_matrix, sum_over_batches
 from riskframe.operators.selection.pairs import PairMatrices, for_each_pair
-from riskframe.operators.statistics import column_moments
+from riskframe.operators.statistics import Moments, column_moments
 from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,13 +21,13 @@ ship_with_tasks(__name__)
 _CANCELLATION_LIMIT = 1e-4
 
 
-def pearson(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
+def pearson(df: DataFrame, columns: Sequence[str], moments: Mapping[str, Moments] | None = None) -> PairMatrices:
     """Correlate hundreds of columns in two scans: one to standardize them, one of matrix products.
 
     Where a column is constant, or nearly so, on just the rows it shares with another, sums of
     products cannot tell; such pairs are measured again one by one.
     """
-    moments = column_moments(df, columns)
+    moments = moments or column_moments(df, columns)
     means = np.array([moments[name].mean if name in moments else 0.0 for name in columns])
     deviations = np.array([moments[name].deviation if name in moments else 0.0 for name in columns])
     varies = deviations > 0

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.columns import stack_numbers
+from riskframe.functions.columns import stack_cells, with_finite_numbers
 from riskframe.functions.expressions import column, named
 
 # Rounding must not give a constant column a mean beside its value or a tiny spread to divide by.
@@ -37,15 +38,18 @@ class Moments:
         return math.sqrt(self.variance)
 
 
-def moments_table(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """One row of :class:`Moments` fields per ``column_index`` and group that has values."""
-    stacked = stack_numbers(df, columns, groups)
-    return stacked.groupBy("column_index", *map(column, groups)).agg(*named(_MOMENTS))
-
-
 def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """Summarize each column, in the order given; columns without values are left out."""
+    return {name: moments for name, (moments,) in moments_by_group(df, columns).items()}
+
+
+def moments_by_group(df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> dict[str, list[Moments]]:
+    """Like :func:`column_moments` within each of a few groups, such as the classes."""
     if not columns:
         return {}
-    rows = sorted(moments_table(df, columns).collect())
-    return {columns[index]: Moments(*fields) for index, *fields in rows}
+    values = with_finite_numbers(stack_cells(df, columns, groups), ["value"])
+    summaries = values.groupBy("column_index", *map(column, groups)).agg(*named(_MOMENTS))
+    found = defaultdict(list)
+    for index, *fields in sorted(row for row in summaries.select("column_index", *_MOMENTS).collect() if row["count"]):
+        found[columns[index]].append(Moments(*fields))
+    return dict(found)

@@ -33,7 +33,7 @@ from riskframe.operators.cleaning import (
 )
 from riskframe.operators.cleaning.scaling import flag_name
 from riskframe.operators.quantiles import Quantiles, column_quantiles
-from riskframe.runtime import local_frame, map_concurrently, new_folder
+from riskframe.runtime import local_frame, map_concurrently, new_folder, unique_name
 from riskframe.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
 from riskframe.sources.sinks import deliver, store
 from riskframe.sources.tables import read_table, read_tables
@@ -214,8 +214,9 @@ def preprocess_fit_apply(spark: SparkSession, data_dir: str, output_dir: str | N
     """Learn the cleaning chain on labelled applications, store it, and prepare the new ones with it."""
     folder = output_dir or new_folder(spark, "prepared")
     labelled, new = read_tables(spark, data_dir, APPLICATION_TABLES).values()
-    Cleaner(CODED_CLEANING).fit(labelled).save(f"{folder}/cleaner")
-    prepared = CleanerModel.load(f"{folder}/cleaner").transform(new.drop("app_date"))
+    cleaner_path = unique_name(f"{folder}/cleaner")
+    Cleaner(CODED_CLEANING).fit(labelled).save(cleaner_path)
+    prepared = CleanerModel.load(cleaner_path).transform(new.drop("app_date"))
     return store(prepared, f"{folder}/prepared_new_applications")
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +22,12 @@ from riskframe.operators.features.client_table import SOURCE_TABLE
 from riskframe.operators.models import Learner, TrainingRun, score_table
 from riskframe.operators.sampling import rebalance
 from riskframe.operators.selection import SelectionReport, select_features
-from riskframe.operators.splits import SPLIT, SPLIT_NAMES, split_at_random
+from riskframe.operators.splits import SPLIT, split_at_random
 from riskframe.plans.features import AS_OF
 from riskframe.plans.selection import FILTER_STAGES
-from riskframe.runtime import materialize, new_folder
+from riskframe.runtime import map_concurrently, new_folder
 from riskframe.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
-from riskframe.sources.sinks import store, store_tables
+from riskframe.sources.sinks import store, store_partitioned
 from riskframe.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -34,9 +36,13 @@ WIDE_CLEANING = {
     "missing_values": {"strategy": "median"},
     "rare_categories": {"threshold": 0.01},
     "categorical_encoding": {"method": "one-hot"},
-    "normalization": {"method": "standard"},
 }
-WIDE_SELECTION = FILTER_STAGES | {"feature_importance": {"method": "tree_based", "n_features": 50}}
+# Trees need no scaling, so the variance limit is set low enough to spare ratios that are small by nature.
+WIDE_SELECTION = FILTER_STAGES | {
+    "variance_threshold": {"threshold": 1e-4},
+    "feature_importance": {"method": "tree_based", "n_features": 50},
+}
+NEW = "new"
 
 
 @dataclass(frozen=True)
@@ -60,33 +66,44 @@ def raw_tables_to_scores(
     """Build a risk model from the raw tables and return every applicant's split and score.
 
     Everything is learned from the training split alone. The output folder receives the client
-    table, the three splits, the selection audit, the model, its evaluation on the validation and test
-    splits, the new applicants' scores, and their stability against the test scores.
+    table with a subfolder per split, the selection audit, the model, its evaluation on the validation
+    and test splits, the new applicants' scores, and their stability against the test scores.
     """
     folder = output_dir or new_folder(spark, "modelling")
     learner = Learner.of(**config.model)
+    clients = store_partitioned(_split_client_table(spark, data_dir, config), f"{folder}/client_features", SPLIT)
+    training = clients.where(f"{SPLIT} = 'train'").drop(SOURCE_TABLE, SPLIT)
+    cleaner, selection = _clean_and_select(training, config)
+    fitted = learner.fit(rebalance(selection.examples, **config.rebalancing).examples)
+    model = replace(fitted, cleaner=cleaner.without_trimming(), threshold=config.threshold)
+    run = TrainingRun.of(model, selection.examples.with_rows(clients.where(f"{SPLIT} <> '{NEW}'")))
+
+    def report() -> None:
+        store(selection.audit(), f"{folder}/feature_selection")
+        held_out = Scores.of(run.scored.where(f"{SPLIT} <> 'train'"), groups=[SPLIT], row_id=CLIENT_ID)
+        evaluate(held_out, config.threshold).save(f"{folder}/evaluation")
+
+    deploy = partial(_deploy, run, clients.where(f"{SPLIT} = '{NEW}'"), folder)
+    _, new_scores = map_concurrently(spark, operator.call, [report, deploy])
+    return stack_tables(dict(zip(APPLICATION_TABLES, (run.scored, new_scores), strict=True)), SOURCE_TABLE)
+
+
+def _split_client_table(spark: SparkSession, data_dir: str, config: ModellingConfig) -> DataFrame:
+    """The client table with ``split``, assigned while the applications are still narrow."""
     tables = read_tables(spark, data_dir, [*APPLICATION_TABLES, *HISTORY_TABLES])
-    clients = store(build_client_table(tables, config.as_of), f"{folder}/client_features")
-    labelled, new = (clients.where(f"{SOURCE_TABLE} = '{name}'").drop(SOURCE_TABLE) for name in APPLICATION_TABLES)
+    labelled, new = (tables[name] for name in APPLICATION_TABLES)
+    dealt = split_at_random(labelled.where(f"{LABEL} IN (0, 1)"), **config.split), project(new, {SPLIT: f"'{NEW}'"})
+    return build_client_table(tables | dict(zip(APPLICATION_TABLES, dealt, strict=True)), config.as_of)
 
-    dealt = split_at_random(labelled.where(f"{LABEL} IN (0, 1)"), **config.split)
-    parts = {name: dealt.where(f"{SPLIT} = '{name}'").drop(SPLIT) for name in SPLIT_NAMES}
-    cleaner, selection = _clean_and_select(store_tables(parts, f"{folder}/splits")["train"], config)
-    store(selection.audit(), f"{folder}/feature_selection")
 
-    fitted = learner.fit(rebalance(selection.examples, **config.rebalancing).examples)
-    model = replace(fitted, cleaner=cleaner.without_trimming(), threshold=config.threshold)
-    run = TrainingRun.of(model, selection.examples.with_rows(dealt))
+def _deploy(run: TrainingRun, new_applicants: DataFrame, folder: str) -> DataFrame:
+    """Store the model, score the new applicants with it as reloaded, and check their scores for drift."""
     run.save(f"{folder}/model")
-    held_out = run.scored.where(f"{SPLIT} <> 'train'")
-    evaluate(Scores.of(held_out, groups=[SPLIT], row_id=CLIENT_ID), config.threshold).save(f"{folder}/evaluation")
-
-    scored = project(score_table(f"{folder}/model", new), {SPLIT: "'new'"}).select(*run.scored.columns)
-    new_scores = store(scored, f"{folder}/new_scores")
-    baseline = Baseline.learn(held_out.where(f"{SPLIT} = 'test'"), "score")
-    stability = store(stability_index(baseline.count(new_scores, "score")), f"{folder}/score_stability")
+    scores = store(score_table(f"{folder}/model", new_applicants).select(*run.scored.columns), f"{folder}/new_scores")
+    baseline = Baseline.learn(run.scored.where(f"{SPLIT} = 'test'"), "score")
+    stability = store(stability_index(baseline.count(scores, "score")), f"{folder}/score_stability")
     log.info("Stability of the new applicants' scores: %s", stability.first())
-    return stack_tables(dict(zip(APPLICATION_TABLES, (run.scored, new_scores), strict=True)), SOURCE_TABLE)
+    return scores
 
 
 def select_wide_client_features(
@@ -95,14 +112,15 @@ def select_wide_client_features(
     """Reduce the labelled applicants' 500 and more features to at most 50, store them, and audit each."""
     tables = read_tables(spark, data_dir, ["application_train", *HISTORY_TABLES])
     clients = build_client_table(tables, config.as_of).where(f"{LABEL} IN (0, 1)").drop(SOURCE_TABLE)
-    _, selection = _clean_and_select(materialize(clients), config)
-    store(selection.examples.table, f"{output_dir or new_folder(spark, 'selection')}/selected_features")
+    folder = output_dir or new_folder(spark, "selection")
+    _, selection = _clean_and_select(store(clients, f"{folder}/labelled_client_features"), config)
+    store(selection.examples.table, f"{folder}/selected_features")
     return selection.audit().withColumnsRenamed({"score": "importance", "score_rank": "importance_rank"})
 
 
 def _clean_and_select(training: DataFrame, config: ModellingConfig) -> tuple[CleanerModel, SelectionReport]:
     cleaner = Cleaner(config.cleaning).fit(training)
-    prepared = materialize(cleaner.transform(training))
+    prepared = cleaner.transform(training)
     flags = [name for name, data_type in prepared.dtypes if data_type == "boolean"]
     examples = Examples(prepared, [*numeric_columns(prepared), *flags], row_id=CLIENT_ID)
     return cleaner, select_features(examples, config.selection)

@@ -79,13 +79,11 @@ def parse_application_records(lines: DataFrame, fields: Mapping[str, str] = APPL
             "_parts": f"regexp_extract_all(raw_line || ',', {text(_NEXT_FIELD)}, 1)",
         },
     )
-    label_at = list(fields).index(LABEL)
-    raw = {name: f"_field{index}" for index, name in enumerate(fields)}
-    picked = project(
-        cut, {raw[name]: f"get(_parts, {_place(index, label_at)})" for index, name in enumerate(fields)}
-    )
-    unquoted = project(picked, {field: _unquote(field) for field in raw.values()})
-    cleaned = project(unquoted, {field: without_markers(field) for field in raw.values()})
+    # Unlabelled records get an empty label, so that every field has one place in all records.
+    texts = f"transform(transform(_parts, part -> {_unquote('part')}), part -> {without_markers('part')})"
+    aligned = f"IF(labelled, _texts, array_insert(_texts, {list(fields).index(LABEL) + 1}, STRING(NULL)))"
+    cleaned = project(project(cut, {"_texts": texts}), {"_texts": aligned})
+    raw = {name: f"get(_texts, {index})" for index, name in enumerate(fields)}
     typed = project(cleaned, {name: _convert(raw[name], kind) for name, kind in fields.items()})
 
     unreadable = " ".join(
@@ -109,11 +107,6 @@ def parse_application_records(lines: DataFrame, fields: Mapping[str, str] = APPL
     return Intake(records, tuple(fields))
 
 
-def _place(index: int, label_at: int) -> str:
-    unlabelled = "NULL" if index == label_at else index - (index > label_at)
-    return f"IF(labelled, {index}, {unlabelled})"
-
-
 def _unquote(field: str) -> str:
     inner = f"substr({field}, 2, length({field}) - 2)"
     return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""

@@ -22,12 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write one JSON file, creating its folder and replacing an earlier file."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(json.dumps(document, indent=indent).encode())
     finally:
         stream.close()
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.functions.arguments import require_choice
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("csv", "parquet")
 
+# Building a Parquet dictionary for each of hundreds of columns doubles the writing time and saves little.
+MAX_DICTIONARY_COLUMNS = 100
+
 # How the names of the files that Spark's writers leave in an output folder begin.
 _OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
@@ -46,15 +49,19 @@ def save_table(df: DataFrame, base_path: str, file_format: str = "csv") -> str:
         writer = with_finite_numbers(df).write.options(**CSV_DIALECT, emptyValue=empty, nullValue=empty)
         writer.csv(path, mode="overwrite")
     else:
-        df.write.parquet(path, mode="overwrite")
+        _parquet_writer(df).parquet(path, mode="overwrite")
     log.info("Wrote %s", path)
     return path
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    foreign = [name for name in filesystem.list_names(spark, path) if not name.startswith(_OUTPUT_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier output and will not be replaced: it holds {foreign[0]}")
+def _parquet_writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.option("parquet.enable.dictionary", len(df.columns) <= MAX_DICTIONARY_COLUMNS)
+
+
+def _require_replaceable(spark: SparkSession, path: str, *subfolders: str) -> None:
+    for name in filesystem.list_names(spark, path):
+        if not name.startswith((*_OUTPUT_PREFIXES, *subfolders)):
+            raise FileExistsError(f"{path} holds {name}, so it is no earlier output and will not be replaced")
 
 
 def load_saved_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -70,6 +77,15 @@ def store(df: DataFrame, base_path: str) -> DataFrame:
     return load_saved_table(df.sparkSession, save_table(df, base_path, "parquet"), df.schema)
 
 
+def store_partitioned(df: DataFrame, base_path: str, by: str) -> DataFrame:
+    """Like :func:`store` with a subfolder ``{by}={value}`` per value, each readable as a table of its own."""
+    path = f"{base_path}.parquet"
+    _require_replaceable(df.sparkSession, path, f"{by}=")
+    _parquet_writer(df).partitionBy(by).parquet(path, mode="overwrite")
+    log.info("Wrote %s", path)
+    return load_saved_table(df.sparkSession, path, df.schema)
+
+
 def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Like :func:`store` for several tables at once, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession

@@ -8,6 +8,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.functions.expressions import column
 from riskframe.operators.joins import null_safe_join, skew_safe_join
@@ -36,6 +37,7 @@ class UpsertTable:
         self._spark = spark
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._schema: StructType | None = None
 
     def upsert_names(self) -> list[str]:
         """The names of the finished upserts, oldest first."""
@@ -68,6 +70,7 @@ class UpsertTable:
         folder = unique_name("snapshot" if is_full else "changes")
         written = self._newest(self._rows_of(live).unionByName(rows)) if is_full else rows
         written.write.parquet(f"{self.path}/data/{folder}")
+        self._schema = written.schema
         marker = f"{self.path}/commits/{len(commits):010d}.{folder}.{quote(name, safe='')}"
         filesystem.write_json(self._spark, marker, {"name": name})
         return True
@@ -83,7 +86,8 @@ class UpsertTable:
         return commits[max(snapshots, default=0) :]
 
     def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._spark.read.parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
+        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
+        return reader.parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*map(column, self._keys)).orderBy(F.desc(_VERSION))

@@ -14,6 +14,7 @@ from riskframe.operators.cleaning import (
     missing_value_summary,
 )
 from riskframe.plans.cleaning import approx_column_quantiles
+from riskframe.runtime import materialize
 from riskframe.sources.tables import read_table
 from tests.builders import INF, NAN, numbers, values_of, words
 
@@ -112,6 +113,13 @@ def test_every_step_takes_an_empty_table(spark):
     assert all(find_anomalies(empty, ["sk_id_curr"], method).isEmpty() for method in ("iqr", "zscore"))
 
 
+def test_a_chain_over_a_wide_table_can_be_planned(spark):
+    wide = spark.range(100).selectExpr("id AS sk_id_curr", *(f"DOUBLE(id + {index}) AS x{index}" for index in range(120)))
+    wide = materialize(wide)
+    cleaner = Cleaner({"missing_values": {}, "outliers": {"method": "trim"}, "normalization": {"method": "robust"}})
+    assert len(cleaner.fit(wide).transform(wide).where("x0 IS NOT NULL").collect()) == 90
+
+
 def test_estimated_quantiles_of_the_histories(spark, data_dir):
     estimates = approx_column_quantiles(spark, data_dir).toPandas()
     for name, rows in estimates.groupby("table_name"):

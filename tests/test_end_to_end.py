@@ -18,8 +18,9 @@ def test_raw_tables_become_a_stored_model_and_scores(spark, data_dir, tmp_path):
     features = read_metadata(spark, f"{tmp_path}/model")["feature_names"]
     assert {row.feature for row in selected} == set(features)
     assert len(features) <= 50 and not {"sk_id_curr", "target"} & set(features)
-    sizes = {"client_features": 1800, "splits/val": 300, "evaluation/summary": 2, "new_scores": 300, "score_stability": 1}
+    sizes = {"client_features": 1800, "evaluation/summary": 2, "new_scores": 300, "score_stability": 1}
     assert {name: read_table(spark, str(tmp_path), name).count() for name in sizes} == sizes
+    assert spark.read.parquet(f"{tmp_path}/client_features.parquet/split=val").count() == 300
 
 
 def test_the_wide_table_is_reduced_to_at_most_fifty_features(spark, small_data_dir, tmp_path):
