@@ -23,6 +23,7 @@ from riskframe.operators.vocabulary import (
 )
 
 ENCODINGS = ("one-hot", "label", "binary")
+MIN_RARE_THRESHOLD = 1e-5
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,10 @@ def fit_rare_grouping(
     A column whose values are all rare is left alone. Only the frequent values are fetched, at most
     1 / ``threshold`` per column, so free text with millions of values is no burden.
     """
+    if threshold and not MIN_RARE_THRESHOLD <= threshold <= 1:
+        raise ValueError(f"The threshold must be 0 or lie between {MIN_RARE_THRESHOLD} and 1: {threshold}")
     columns = categorical_columns(df, columns)
-    if not columns or as_fraction(threshold) <= 0:
+    if not columns or not threshold:
         return RareGrouping({})
     rows = df.count()
     counts = category_counts(df, columns).where(f"count >= {math.ceil(as_fraction(threshold) * rows)}")

@@ -72,7 +72,8 @@ class CleanerModel(Model, MLWritable, MLReadable):
 
     def without_trimming(self) -> CleanerModel:
         """The chain for scoring, where no row may be dropped for being extreme."""
-        return CleanerModel([step for step in self.steps if getattr(step, "method", None) != "trim"])
+        trims = [step for step in self.steps if isinstance(step, OutlierTreatment) and step.method == "trim"]
+        return CleanerModel([step for step in self.steps if step not in trims])
 
     def titles(self, columns: Sequence[str]) -> dict[str, str]:
         """Map output columns to their names without the suffixes that keep clashing flags apart."""

@@ -17,6 +17,8 @@ from riskframe.operators.evaluation.scores import Scores
 from riskframe.operators.joins import Lookup
 from riskframe.operators.shifting import shifted, with_shifts
 
+SKETCHES_PER_CLASS = 128
+
 BOTH_CLASSES = "all_positives > 0 AND all_negatives > 0"
 TRUE_POSITIVE_RATE = "try_divide(tp, all_positives)"
 FALSE_POSITIVE_RATE = "try_divide(fp, all_negatives)"
@@ -94,30 +96,23 @@ def ks_table(scores: Scores) -> DataFrame:
 def estimate_ranking_measures(scores: Scores, max_error: float = 0.001) -> DataFrame:
     """Exact class sizes with ``roc_auc``, ``gini`` and ``ks_abs`` from one scan and no sort.
 
-    Each class is summarized by a mergeable quantile sketch, read at evenly spaced ranks. That puts
+    Each class is summarized by mergeable quantile sketches, read at evenly spaced ranks. That puts
     its distribution within ``max_error`` / 2 however the scores crowd or tie, and both AUC and KS
-    within ``max_error``.
+    within ``max_error``. A class has several sketches, so that no one task merges all of its parts.
     """
     if not 0 < max_error < 1:
         raise ValueError(f"The allowed error must lie between 0 and 1: {max_error}")
     points = math.ceil(2 / max_error)
     ranks = array_of(number((point + 0.5) / points) for point in range(points))
     sketches = scores.aggregate(
-        scores.rows,
+        project(scores.rows, {"lane": f"spark_partition_id() % {SKETCHES_PER_CLASS}"}),
         {"rows": "count(1)", "sketch": f"percentile_approx(score, {ranks}, {5 * points})"},
-        by=["label"],
-    )
-    counted = scores.aggregate(
-        sketches.selectExpr("*", "explode(sketch) AS score"),
-        {
-            "positives": "sum(label)",
-            "negatives": "sum(1 - label)",
-            "positive_rows": "max(label * rows)",
-            "negative_rows": "max((1 - label) * rows)",
-        },
-        by=["score"],
+        by=["label", "lane"],
     )
-    # A group now has at most twice ``points`` rows, few enough for a plain window.
+    # Each point weighs as much as all the rows of its sketch, so every count is ``points`` times too high.
+    weights = {"positives": "sum(label * rows)", "negatives": "sum((1 - label) * rows)"}
+    counted = scores.aggregate(sketches.selectExpr("*", "explode(sketch) AS score"), weights, by=["score"])
+    # A group now has a bounded number of rows, few enough for a plain window.
     group = f"PARTITION BY {', '.join(map(quoted, scores.groups)) or 'isnotnull(score)'}"
     levels = project(
         counted,
@@ -131,8 +126,8 @@ def estimate_ranking_measures(scores: Scores, max_error: float = 0.001) -> DataF
     return scores.aggregate(
         levels,
         {
-            "positives": "max(positive_rows)",
-            "negatives": "max(negative_rows)",
+            "positives": f"max(all_positives) DIV {points}",
+            "negatives": f"max(all_negatives) DIV {points}",
             "roc_auc": ROC_AUC,
             "gini": f"2 * {ROC_AUC} - 1",
             "ks_abs": f"max(abs({KS_GAP}))",

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
+import numpy as np
 from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +66,19 @@ class RiskModel:
     @cached_property
     def coefficients(self) -> dict[str, float] | None:
         """A linear model's coefficient for each feature."""
-        return self._per_feature("coefficients")
+        return self._per_feature(getattr(self.classifier, "coefficients", None))
 
     @cached_property
     def importances(self) -> dict[str, float] | None:
-        """Each feature's share of a tree model's decrease in impurity."""
-        return self._per_feature("featureImportances")
-
-    def _per_feature(self, attribute: str) -> dict[str, float] | None:
-        values = getattr(self.classifier, attribute, None)
+        """Each feature's share of a tree's decrease in impurity, averaged over the trees by their weight."""
+        if not isinstance(self.classifier, classification.GBTClassificationModel):
+            return self._per_feature(getattr(self.classifier, "featureImportances", None))
+        # Spark's own figure ignores that the first tree, which takes the strongest effects, is not shrunk.
+        trees = self.classifier.trees
+        shares = np.array(self.classifier.treeWeights) @ [tree.featureImportances.toArray() for tree in trees]
+        return self._per_feature(shares / (shares.sum() or 1))
+
+    def _per_feature(self, values: Iterable[float] | None) -> dict[str, float] | None:
         return None if values is None else dict(zip(self.features, map(float, values), strict=True))
 
     def save(self, spark: SparkSession, base_path: str, **details: Any) -> dict[str, str]:

@@ -10,7 +10,7 @@ from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-POINTS_PER_BOX = 384
+POINTS_PER_BOX = 512
 ROWS_PER_PRODUCT = 512
 
 # Widens every pruning test beyond the reach of rounding errors.
@@ -79,36 +79,46 @@ def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: i
     members = {box: rows if len(rows) <= POINTS_PER_BOX else rows[:count] for box, rows in boxes.holding(points)}
     limits = limits.copy()
 
-    def compare(visits: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Distances by matrix product: fast, short of ``offset``, and off by at most ``error``."""
-        for box, visitors in visits:
-            origin = points[members[box][0]]
-            local = points[members[box]] - origin
-            norms = np.einsum("ij,ij->i", local, local)
-            factors = np.vstack([-2 * local.T, norms])
-            for start in range(0, len(visitors), ROWS_PER_PRODUCT):
-                rows = visitors[start : start + ROWS_PER_PRODUCT]
-                shifted = askers[rows] - origin
-                offset = np.einsum("ij,ij->i", shifted, shifted)
-                rough = np.column_stack([shifted, np.ones(len(rows))]) @ factors
-                yield rows, members[box], rough, offset, _SLACK * (offset + norms.max())
-
-    for rows, inside, rough, offset, error in compare(boxes.holding(askers)):
-        if len(inside) >= count:
-            farthest = np.partition(rough, count - 1, axis=1)[:, count - 1]
-            limits[rows] = np.minimum(limits[rows], farthest + offset + error)
+    for box, visitors in boxes.holding(askers):
+        if len(members[box]) >= count:
+            for rows, rough, offset, error in _rough_distances(askers, visitors, points[members[box]]):
+                farthest = np.partition(rough, count - 1, axis=1)[:, count - 1]
+                limits[rows] = np.minimum(limits[rows], farthest + offset + error)
 
     held = 0
-    for rows, inside, rough, offset, error in compare(boxes.near(askers, limits * reach**2)):
-        row, place = np.divmod(np.flatnonzero(rough <= (limits[rows] - offset + error)[:, None]), len(inside))
-        gaps = askers[rows[row]] - points[inside[place]]
-        matches.append((rows[row], inside[place], (gaps * gaps).sum(axis=1)))
-        held += len(row)
-        if held > 8 * count * len(askers):
-            matches, held = [_closest(matches, count)], 0
+    for box, visitors in boxes.near(askers, limits * reach**2):
+        inside, visiting = points[members[box]], askers[visitors]
+        to_hull = _squares(visiting - visiting.clip(inside.min(axis=0), inside.max(axis=0)))
+        visitors = visitors[to_hull <= limits[visitors] * (1 + _SLACK)]
+        for rows, rough, offset, error in _rough_distances(askers, visitors, inside):
+            bounds = (limits[rows] * (1 + _SLACK) - offset + error).clip(max=np.finfo(rough.dtype).max)
+            row, place = np.divmod(np.flatnonzero(rough <= bounds.astype(rough.dtype)[:, None]), len(inside))
+            matches.append((rows[row], members[box][place], _squares(askers[rows[row]] - inside[place])))
+            held += len(row)
+            if held > 8 * count * len(askers):
+                matches, held = [_closest(matches, count)], 0
     return _closest(matches, count)
 
 
+def _rough_distances(askers: np.ndarray, visitors: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some visitors at a time, distances by matrix product: short of ``offset`` and off by at most ``error``."""
+    local = points - points[0]
+    norms = _squares(local)
+    factors = np.vstack([-2 * local.T, norms])
+    for start in range(0, len(visitors), ROWS_PER_PRODUCT):
+        rows = visitors[start : start + ROWS_PER_PRODUCT]
+        shifted = askers[rows] - points[0]
+        offset = _squares(shifted)
+        magnitude = offset + norms.max()
+        kind = np.finfo(np.float32 if magnitude.max() < 1e30 else np.float64)
+        rough = np.hstack([shifted, np.ones((len(rows), 1))], dtype=kind.dtype) @ factors.astype(kind.dtype)
+        yield rows, rough, offset, 2 * (len(factors) + 4) * (magnitude * kind.eps + kind.tiny)
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
 def _closest(matches: list[Matches], count: int) -> Matches:
     rows, found, distances = map(np.concatenate, zip(*matches, strict=True))
     order = np.lexsort((found, distances, rows))

@@ -33,6 +33,7 @@ ship_with_tasks(__name__)
 VALUES_PER_CELL = 1_000_000
 SAMPLES_PER_BOX = 32
 MAX_SAMPLED_VALUES = 8_000_000
+MAX_TASKS = 100_000
 
 # The share of its search radius that an approximate search covers in full.
 APPROXIMATE_REACH = 0.5
@@ -54,8 +55,8 @@ def find_neighbours(
     search = _Search(len(askers.features), count + 1, 1.0 if exact else APPROXIMATE_REACH, with_points)
     visitors = _points(askers).selectExpr("id", "point", "DOUBLE('inf') AS radius")
     if candidates.size <= search.rows_per_cell:
-        only = {"cell": "0L"}
-        found = search.visit(project(visitors, only), project(_points(candidates), only), {0: askers.size})
+        only = {"box": "0L", "shard": "0"}
+        found = search.visit(project(visitors, only), project(_points(candidates), only), 1, {0: askers.size})
     else:
         found = search.across_cells(visitors, _points(candidates), _Cells.draw(candidates, search.rows_per_cell))
     return found.selectExpr(
@@ -90,16 +91,15 @@ class _Cells:
         sample = as_matrix(_points(candidates).where(drawn).select("point").toArrow()["point"], width)
         return cls(Boxes(np.unique(sample, axis=0), SAMPLES_PER_BOX), shards, width)
 
-    def home(self) -> Column:
-        """The cell of ``point``. Identical points share it."""
-        box = self._boxes_within(F.lit(-math.inf))[0]
-        return box * self.shards + F.expr(random_index(self.shards, 0, "shards", "point"))
+    def home(self, rows: DataFrame) -> DataFrame:
+        """Add the ``box`` and ``shard`` of each row's ``point``. Identical points share them."""
+        shard = F.expr(f"INT({random_index(self.shards, 0, 'shards', 'point')})")
+        return rows.withColumns({"box": self._boxes_within(F.lit(-math.inf))[0], "shard": shard})
 
     def within(self, rows: DataFrame, radius: Column) -> DataFrame:
-        """Repeat each row for every ``cell`` within a squared radius of its ``point``."""
-        boxes = rows.withColumn("cell", F.explode(self._boxes_within(radius)))
-        first = F.col("cell") * self.shards
-        return boxes.withColumn("cell", F.explode(F.sequence(first, first + self.shards - 1)))
+        """Repeat each row for every ``box`` and ``shard`` within a squared radius of its ``point``."""
+        boxes = rows.withColumn("box", F.explode(self._boxes_within(radius)))
+        return boxes.selectExpr("*", f"explode(sequence(0, {self.shards - 1})) AS shard")
 
     def _boxes_within(self, radius: Column) -> Column:
         def list_boxes(points: pa.Array, radii: pa.Array) -> pa.Array:
@@ -128,33 +128,36 @@ class _Search:
         # Spark applies a limit on the rank before the shuffle, so a mass of copies never meets in a task.
         copy = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
         winnable = hosts.withColumn("copy", copy).where(f"copy <= {self.count}").drop("copy")
-        hosts = materialize(winnable.withColumn("cell", cells.home()))
-        at_home = materialize(self.visit(visitors.withColumn("cell", cells.home()), hosts))
+        hosts = materialize(cells.home(winnable))
+        at_home = materialize(self.visit(cells.home(visitors), hosts, cells.shards))
         farthest = f"coalesce(get(neighbours, {self.count - 1}).squared_distance, DOUBLE('inf'))"
-        leaving = at_home.selectExpr("id", "point", f"{farthest} AS radius", "cell AS home")
-        away = cells.within(leaving, F.col("radius") * self.reach**2).where("cell <> home").drop("home")
+        leaving = at_home.selectExpr("id", "point", f"{farthest} AS radius", "struct(box, shard) AS home")
+        away = cells.within(leaving, F.col("radius") * self.reach**2).where("struct(box, shard) <> home").drop("home")
         merged = {"point": "first(point)", "neighbours": "sort_array(flatten(collect_list(neighbours)))"}
-        return at_home.unionByName(self.visit(away, hosts)).groupBy("id").agg(*named(merged))
+        return at_home.unionByName(self.visit(away, hosts, cells.shards)).groupBy("id").agg(*named(merged))
 
-    def visit(self, visitors: DataFrame, hosts: DataFrame, loads: dict[int, int] | None = None) -> DataFrame:
+    def visit(
+        self, visitors: DataFrame, hosts: DataFrame, shards: int, loads: dict[int, int] | None = None
+    ) -> DataFrame:
         """Match visitors with their cell's hosts, in blocks of one cell and some of its visitors."""
         spark = visitors.sparkSession
-        loads = loads or dict(map(tuple, visitors.groupBy("cell").count().collect()))
+        loads = loads or dict(map(tuple, visitors.groupBy("box").count().collect()))
         per_block = max(1, min(2 * self.rows_per_cell, sum(loads.values()) / parallelism(spark)))
-        copies = [max(1, math.ceil(load / per_block)) for load in loads.values()]
-        *firsts, total = accumulate(copies, initial=0)
-        layout = zip(loads, firsts, copies, strict=True)
-        blocks = F.broadcast(local_frame(spark, layout, "cell bigint, first int, copies int"))
-
-        def grouped(rows: DataFrame, block: str) -> GroupedData:
-            placed = rows.join(blocks, "cell").selectExpr(*rows.columns, f"{block} AS block")
-            return placed.repartitionById(max(total, 1), "block").groupBy("block")
-
-        dealt = grouped(visitors, f"first + INT({random_index('copies', 0, 'blocks', 'id')})")
-        copied = grouped(hosts, "explode(sequence(first, first + copies - 1))")
+        copies = [max(1, math.ceil(load / shards / per_block)) for load in loads.values()]
+        *firsts, total = accumulate((shards * each for each in copies), initial=0)
+        # One row per box, and the size of the sample bounds the number of boxes.
+        layout = local_frame(spark, zip(loads, firsts, copies, strict=True), "box bigint, first int, copies int")
+
+        def grouped(rows: DataFrame, copy: str) -> GroupedData:
+            placed = rows.join(F.broadcast(layout), "box").selectExpr("*", f"{copy} AS copy")
+            blocks = placed.selectExpr(*rows.columns, "first + shard * copies + copy AS block")
+            return blocks.repartitionById(min(max(total, 1), MAX_TASKS), "block").groupBy("block")
+
+        dealt = grouped(visitors, f"INT({random_index('copies', 0, 'blocks', 'id')})")
+        copied = grouped(hosts, "explode(sequence(0, copies - 1))")
         described = hosts.select("id", "label", *(["point"] if self.with_points else [])).schema
         entry = StructType([StructField("squared_distance", DoubleType()), *described])
-        schema = visitors.select("id", "point", "cell").schema.add("neighbours", ArrayType(entry)).toNullable()
+        schema = visitors.drop("radius").schema.add("neighbours", ArrayType(entry)).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
         def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -164,7 +167,7 @@ class _Search:
             entries = offered.select(described.names).take(found).add_column(0, "squared_distance", [distances])
             matched, owners = np.unique(rows, return_inverse=True)
             lists = _grouped(entries.to_struct_array().combine_chunks(), owners, len(matched))
-            result = asking.select(["id", "point", "cell"]).take(matched).append_column("neighbours", lists)
+            result = asking.drop_columns(["radius", "block"]).take(matched).append_column("neighbours", lists)
             return result.cast(arrow_schema)
 
         return dealt.cogroup(copied).applyInArrow(match, schema)

@@ -16,7 +16,7 @@ from riskframe.operators.joins import Lookup
 def class_weight_table(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Each class's ``class_rows`` and the ``balanced_weight`` that gives all classes equal totals."""
     require_columns(df, [label])
-    classes = df.groupBy(column(label)).agg(*named({"class_rows": "count(1)"}))
+    classes = Lookup(df.groupBy(column(label)).agg(*named({"class_rows": "count(1)"})), [label]).table
     rows, count = classes.selectExpr("coalesce(sum(class_rows), 0)", "count(1)").first()
     return project(classes, {"balanced_weight": f"{rows} / ({count}D * class_rows)"})
 

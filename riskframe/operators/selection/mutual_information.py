@@ -72,7 +72,8 @@ def _reaches_by_slice(edges: DataFrame, ordering: Ordering, neighbours: int) ->
     """The reach of each open row, from ``low`` to ``high``, repeated for every slice it touches."""
     reaches = edges.groupBy("column_index", "label").applyInPandas(
         lambda rows: _reach_open_rows(rows, neighbours),
-        "column_index int, own_label bigint, centre double, low double, low_noise double, high double, high_noise double",
+        "column_index int, own_label bigint, centre double,"
+        " low double, low_noise double, high double, high_noise double",
     )
     for end in ("low", "high"):
         located = ordering.slice(project(reaches, {"value": end, "noise": f"{end}_noise"}))

@@ -94,11 +94,8 @@ class SelectionReport:
             + (by_score.scores.get(name), ranks.get(name), self.reduction_percentage)
             for name in self.before.features
         ]
-        return local_frame(
-            self.before.spark,
-            rows,
-            "feature string, variance double, outcome string, score double, score_rank int, reduction_percentage double",
-        )
+        fields = "feature string, variance double, outcome string, score double, score_rank int"
+        return local_frame(self.before.spark, rows, f"{fields}, reduction_percentage double")
 
 
 def select_features(examples: Examples, config: Mapping[str, Mapping[str, Any]]) -> SelectionReport:

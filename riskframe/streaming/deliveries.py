@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.columns import CLIENT_ID, LOAN_ID, require_columns
-from riskframe.functions.expressions import named, quoted
+from riskframe.functions.columns import CLIENT_ID, LOAN_ID, project, require_columns
+from riskframe.functions.expressions import quoted
 from riskframe.operators.features.aggregates import aggregate_sql, with_keys
 from riskframe.operators.features.histories import COMPLETION_RATIO, CONTRACT_STATUS, IS_COMPLETED
 from riskframe.operators.features.recipes import POS
@@ -16,8 +14,15 @@ from riskframe.sources.upserts import UpsertTable
 
 _LOAN = [CLIENT_ID, LOAN_ID]
 
-# How a loan's stored partial aggregates are merged with those of a delivery, by their names' endings.
-_MERGED_BY = {"min": "min", "max": "max", "sum": "sum", "count": "sum", "size": "sum", "completed": "max"}
+# A loan's mean is stored as a total and a count. Each aggregate is merged with a delivery's as follows.
+_STORED_MEAN = "struct(sum({0}) AS total, count({0}) AS count)"
+_MERGES = {
+    "mean": "struct(sum({0}.total) AS total, sum({0}.count) AS count)",
+    "min": "min({0})",
+    "max": "max({0})",
+    "sum": "sum({0})",
+    "size": "sum({0})",
+}
 
 
 class IncrementalPosFeatures:
@@ -51,29 +56,22 @@ class IncrementalPosFeatures:
     def _merged_loans(self, delivery: DataFrame) -> DataFrame:
         require_columns(delivery, [CONTRACT_STATUS], "The delivery")
         months = with_keys(delivery, _LOAN, "The delivery")
-        partials = _partial_aggregates(POS.choose(months, _LOAN)) | {"completed": IS_COMPLETED}
+        partials, merges = {"completed": IS_COMPLETED}, {"completed": "bool_or(completed)"}
+        for output, (function, name) in POS.choose(months, _LOAN).items():
+            is_mean = function == "mean"
+            partials[output] = _STORED_MEAN.format(quoted(name)) if is_mean else aggregate_sql(function, name)
+            merges[output] = _MERGES[function].format(quoted(output))
         delivered = summarize(POS.prepare(months, _LOAN), _LOAN, partials)
         if not self.loans.upsert_names():
             return delivered
-        merges = {name: aggregate_sql(_MERGED_BY[name.rsplit("_", 1)[-1]], name) for name in partials}
         earlier = self.loans.read(only=delivered.select(*_LOAN))
         return summarize(earlier.unionByName(delivered), _LOAN, merges)
 
 
-def _partial_aggregates(chosen: Mapping[str, tuple[str, str]]) -> dict[str, str]:
-    """The per-loan features, with each mean kept as ``{mean}:_sum`` and ``{mean}:_count``."""
-    partials = {}
-    for output, (function, name) in chosen.items():
-        parts = {f"{output}:_sum": "sum", f"{output}:_count": "count"} if function == "mean" else {output: function}
-        partials |= {part: aggregate_sql(aggregate, name) for part, aggregate in parts.items()}
-    return partials
-
-
 def _client_features(loans: DataFrame) -> DataFrame:
-    features = {}
-    for stored in loans.drop(*_LOAN, "completed").columns:
-        name, is_mean, _ = stored.partition(":")
-        mean = f"try_divide({quoted(f'{name}:_sum')}, {quoted(f'{name}:_count')})"
-        features[name] = mean if is_mean else quoted(name)
+    features = loans.drop(*_LOAN, "completed").columns
+    means = {
+        name: f"try_divide({quoted(name)}.total, {quoted(name)}.count)" for name in features if name.endswith("_mean")
+    }
     per_client = {"loan_count": "count(1)", **across_loans(features), "pos_completion_ratio": COMPLETION_RATIO}
-    return summarize(loans.select(CLIENT_ID, "completed", *named(features)), [CLIENT_ID], per_client)
+    return summarize(project(loans, means), [CLIENT_ID], per_client)

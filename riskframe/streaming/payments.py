@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.functions.columns import LOAN_ID
@@ -23,8 +26,18 @@ def stream_payment_features(payments: DataFrame) -> DataFrame:
     for output, (function, name) in INSTALMENTS.choose(known, [LOAN_ID]).items():
         if function == "nunique":
             # Adding zero turns a negative zero into the plain one that it equals.
-            first_seen = prepared.selectExpr(LOAN_ID, f"{quoted(name)} + 0D AS {quoted(output)}").distinct()
+            first_seen = _first_sightings(prepared.selectExpr(LOAN_ID, f"{quoted(name)} + 0D AS {quoted(output)}"))
             rows = rows.unionByName(first_seen, allowMissingColumns=True)
             function, name = "count", output
         features[output] = aggregate_sql(function, name)
     return summarize(rows, [LOAN_ID], features)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Drop repeated rows, first within each batch: a stream's ``distinct`` would shuffle them all."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).distinct()

@@ -19,6 +19,11 @@ def small_slices(monkeypatch):
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_SLICE", 1)
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

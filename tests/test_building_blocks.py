@@ -104,14 +104,14 @@ def test_merge_matches_null_keys_multiplies_repeats_and_suffixes_clashes(spark):
 @pytest.fixture(scope="module")
 def applications(spark):
     start = datetime(2022, 1, 1)
-    rows = [(index, int(index % 10 == 0), start + timedelta(index % 37) if index % 50 else None) for index in range(203)]
+    rows = [(key, int(key % 10 == 0), start + timedelta(key % 37) if key % 50 else None) for key in range(203)]
     return spark.createDataFrame(rows, "sk_id_curr bigint, target int, app_date timestamp_ntz")
 
 
 def test_random_split_has_exact_stratified_sizes_whatever_the_row_order(applications):
     split = split_at_random(applications).collect()
     sizes = Counter((row.split, row.target) for row in split)
-    assert sizes == {("test", 0): 37, ("test", 1): 4, ("val", 0): 37, ("val", 1): 4, ("train", 0): 108, ("train", 1): 13}
+    assert [(sizes[name, 0], sizes[name, 1]) for name in ("train", "val", "test")] == [(108, 13), (37, 4), (37, 4)]
     assert set(split_at_random(applications.repartition(5, "app_date")).collect()) == set(split)
     assert set(split_at_random(applications, seed=1).collect()) != set(split)
 

@@ -114,8 +114,7 @@ def test_every_step_takes_an_empty_table(spark):
 
 
 def test_a_chain_over_a_wide_table_can_be_planned(spark):
-    wide = spark.range(100).selectExpr("id AS sk_id_curr", *(f"DOUBLE(id + {index}) AS x{index}" for index in range(120)))
-    wide = materialize(wide)
+    wide = materialize(spark.range(100).selectExpr(*(f"DOUBLE(id + {index}) AS x{index}" for index in range(120))))
     cleaner = Cleaner({"missing_values": {}, "outliers": {"method": "trim"}, "normalization": {"method": "robust"}})
     assert len(cleaner.fit(wide).transform(wide).where("x0 IS NOT NULL").collect()) == 90
 

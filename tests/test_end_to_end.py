@@ -6,21 +6,24 @@ from riskframe.sources.tables import read_table
 from tests.builders import auc
 
 
-def test_raw_tables_become_a_stored_model_and_scores(spark, data_dir, tmp_path):
-    scores = raw_tables_to_scores(spark, data_dir, str(tmp_path)).toPandas()
-    assert Counter(scores["split"]) == {"train": 900, "val": 300, "test": 300, "new": 300}
+def test_raw_tables_become_a_stored_model_and_scores(spark, large_data_dir, tmp_path):
+    scores = raw_tables_to_scores(spark, large_data_dir, str(tmp_path)).toPandas()
+    assert Counter(scores["split"]) == {"train": 9000, "val": 3000, "test": 3000, "new": 3000}
     assert scores["score"].between(0, 1).all()
     assert (scores["target"].isna() == (scores["source_table"] == "application_test")).all()
     held_out = scores[scores["split"].isin(["val", "test"])]
-    assert auc(held_out["target"], held_out["score"]) > 0.7
+    applications = read_table(spark, large_data_dir, "application_train").toPandas().set_index("sk_id_curr")
+    numbers = applications.loc[held_out["sk_id_curr"]].select_dtypes("float64").fillna(0)
+    singles = [abs(auc(held_out["target"], numbers[name]) - 0.5) + 0.5 for name in numbers]
+    assert auc(held_out["target"], held_out["score"]) > max(0.7, *singles)
 
     selected = read_table(spark, str(tmp_path), "feature_selection").where("outcome = 'selected'").collect()
     features = read_metadata(spark, f"{tmp_path}/model")["feature_names"]
     assert {row.feature for row in selected} == set(features)
     assert len(features) <= 50 and not {"sk_id_curr", "target"} & set(features)
-    sizes = {"client_features": 1800, "evaluation/summary": 2, "new_scores": 300, "score_stability": 1}
+    sizes = {"client_features": 18000, "evaluation/summary": 2, "new_scores": 3000, "score_stability": 1}
     assert {name: read_table(spark, str(tmp_path), name).count() for name in sizes} == sizes
-    assert spark.read.parquet(f"{tmp_path}/client_features.parquet/split=val").count() == 300
+    assert spark.read.parquet(f"{tmp_path}/client_features.parquet/split=val").count() == 3000
 
 
 def test_the_wide_table_is_reduced_to_at_most_fifty_features(spark, small_data_dir, tmp_path):

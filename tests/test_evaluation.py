@@ -61,7 +61,7 @@ def test_bin_edges_are_unrounded_products(spark):
 def test_report_without_groups_is_stored_whole(spark, tmp_path):
     report = evaluate(scores_of(spark, [0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8]), bins=2).save(str(tmp_path))
     sizes = {name: table.count() for name, table in vars(report).items()}
-    assert sizes == {"summary": 1, "roc": 5, "precision_recall": 5, "lift": 2, "ks": 4, "thresholds": 9, "calibration": 2}
+    assert sizes == dict(summary=1, roc=5, precision_recall=5, lift=2, ks=4, thresholds=9, calibration=2)
 
 
 def test_estimates_hold_for_tied_crowded_and_tiny_groups(spark):

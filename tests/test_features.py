@@ -43,7 +43,8 @@ def test_text_dates_are_read_and_days_are_rounded_down(spark):
 
 def test_products_keep_gaps_and_polynomials_fill_them(spark):
     table = spark.createDataFrame([(1, 2.0, NAN, 3.0)], "target int, a double, b double, c double")
-    assert add_pairwise_products(table).drop(*table.columns).first().asDict() == {"a_x_b": None, "a_x_c": 6, "b_x_c": None}
+    products = add_pairwise_products(table).drop(*table.columns)
+    assert products.first().asDict() == {"a_x_b": None, "a_x_c": 6, "b_x_c": None}
     terms = add_polynomial_terms(table, degree=3, interaction_only=True).drop(*table.columns)
     assert terms.first().asDict() == {"a b": 0, "a c": 6, "b c": 0, "a b c": 0}
     assert add_pairwise_products(table, ["a", "absent"]).columns == table.columns
@@ -129,5 +130,6 @@ def test_client_table_holds_every_application_once_with_all_features(spark, smal
     tables = read_tables(spark, small_data_dir, [*APPLICATION_TABLES, *HISTORY_TABLES])
     clients = build_client_table(tables, AS_OF)
     assert len({name.lower() for name in clients.columns}) == len(clients.columns) > 500
-    assert {*tables["application_train"].columns, "app_date_year", "bureau_credit_active_Active_count"} <= {*clients.columns}
+    expected = {*tables["application_train"].columns, "app_date_year", "bureau_credit_active_Active_count"}
+    assert expected <= set(clients.columns)
     assert clients.count() == sum(tables[name].count() for name in APPLICATION_TABLES)

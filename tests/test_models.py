@@ -124,8 +124,9 @@ def test_unusable_requests_are_refused(spark, examples, tmp_path):
         Learner.of("logistic").fit(examples.of_classes(0))
     with pytest.raises(FileNotFoundError, match="No model"):
         RiskModel.load(spark, f"{tmp_path}/absent")
+    model = RiskModel(LogisticModel([1.0], 0.0), ["f0"], "logistic", {})
     with pytest.raises(SparkRuntimeException, match="f0 has missing values"):
-        RiskModel(LogisticModel([1.0], 0.0), ["f0"], "logistic", {}).score(spark.sql("SELECT DOUBLE(NULL) f0")).collect()
+        model.score(spark.sql("SELECT DOUBLE(NULL) f0")).collect()
 
 
 def test_out_of_fold_scores_come_from_the_other_folds(examples):

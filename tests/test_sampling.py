@@ -132,7 +132,8 @@ def test_cleaning_after_smote(spark, variant):
 
 def test_sizes_can_be_given_per_class_for_any_labels_and_ids(spark):
     three = examples_of(spark, POINTS, np.minimum(EVERYONE % 10, 2))
-    named = three.with_rows(three.rows.selectExpr("'r' || row_id AS row_id", "'c' || target AS target", *three.features))
+    as_text = ("'r' || row_id AS row_id", "'c' || target AS target")
+    named = three.with_rows(three.rows.selectExpr(*as_text, *three.features))
     for method, variant, sizes in [
         ("oversample", "smote", {"c0": 50, "c1": 70}),
         ("oversample", "random", {"c1": 90}),
@@ -169,4 +170,4 @@ def test_configured_rebalancing_stores_equal_classes(spark, small_data_dir, tmp_
     outcome = sampling.rebalance_by_config(spark, small_data_dir, str(tmp_path)).toPandas()
     size = (outcome["target"] == 0).sum() // 2
     assert Counter(outcome.loc[outcome["kept"], "target"]) == {0: size, 1: size}
-    assert Counter(row.target for row in read_table(spark, str(tmp_path), "training_set").collect()) == {0: size, 1: size}
+    assert Counter(read_table(spark, str(tmp_path), "training_set").toPandas()["target"]) == {0: size, 1: size}

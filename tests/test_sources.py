@@ -42,7 +42,8 @@ def test_records_are_typed_or_rejected(spark):
     lines += [(200, "in/application_test.csv", "13,2022-03-04,2,new")]
     table = spark.createDataFrame(lines, "line_id bigint, file_name string, raw_line string")
     intake = parse_application_records(table, FIELDS)
-    found = {row.line_id: tuple(row[name] for name in FIELDS) if row.ok else REJECTED for row in intake.records.collect()}
+    records = intake.records.collect()
+    found = {row.line_id: tuple(row[name] for name in FIELDS) if row.ok else REJECTED for row in records}
     assert found == dict(enumerate(cases.values())) | {200: (13, None, day, 2.0, "new")}
     assert intake.test.collect() == [(13, day, 2.0, "new")]
     assert Counter(row.reason for row in intake.rejected.collect()) == {
