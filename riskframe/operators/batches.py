@@ -22,6 +22,11 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(arrays).to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def as_lists(values: pa.Array, owners: np.ndarray, size: int) -> pa.Array:
+    """Gather values, sorted by their owners' positions, into a list for each of ``size`` owners."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(size + 1)).astype(np.int32), values)
+
+
 def sum_over_batches(
     df: DataFrame,
     summand: Callable[[pa.RecordBatch], np.ndarray],

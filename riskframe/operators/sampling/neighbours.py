@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from riskframe.functions.columns import project
 from riskframe.functions.draws import random_index, random_unit
 from riskframe.functions.expressions import named, number, quoted
-from riskframe.operators.batches import as_matrix
+from riskframe.operators.batches import as_lists, as_matrix
 from riskframe.operators.examples import Examples, feature_array
 from riskframe.operators.sampling.geometry import Boxes, nearest
 from riskframe.runtime import local_frame, materialize, parallelism, ship_with_tasks
@@ -33,6 +33,7 @@ ship_with_tasks(__name__)
 VALUES_PER_CELL = 1_000_000
 SAMPLES_PER_BOX = 32
 MAX_SAMPLED_VALUES = 8_000_000
+MIN_VISITORS_PER_TASK = 1000
 MAX_TASKS = 100_000
 
 # The share of its search radius that an approximate search covers in full.
@@ -51,19 +52,17 @@ def find_neighbours(
     """
     if count < 1:
         raise ValueError(f"At least one neighbour is needed, not {count}")
+    carried = ["point"] if with_points else []
     # One more than wanted, since a row may find itself.
-    search = _Search(len(askers.features), count + 1, 1.0 if exact else APPROXIMATE_REACH, with_points)
-    visitors = _points(askers).selectExpr("id", "point", "DOUBLE('inf') AS radius")
+    search = _Search(len(askers.features), count + 1, 1.0 if exact else APPROXIMATE_REACH, ["id", "label", *carried])
+    visitors, hosts = _points(askers).selectExpr("id", "point", "DOUBLE('inf') AS radius"), _points(candidates)
     if candidates.size <= search.rows_per_cell:
-        only = {"box": "0L", "shard": "0"}
-        found = search.visit(project(visitors, only), project(_points(candidates), only), 1, {0: askers.size})
+        only_cell = {"box": "0L", "shard": "0"}
+        found = _visit(search, project(visitors, only_cell), project(hosts, only_cell), 1, {0: askers.size})
     else:
-        found = search.across_cells(visitors, _points(candidates), _Cells.draw(candidates, search.rows_per_cell))
-    return found.selectExpr(
-        f"id AS {quoted(askers.row_id)}",
-        f"slice(filter(neighbours, other -> other.id <> id), 1, {count}) AS neighbours",
-        *(["point"] if with_points else []),
-    )
+        found = _search_across_cells(search, visitors, hosts, _draw_cells(search, hosts, candidates.size))
+    others = f"slice(filter(neighbours, other -> other.id <> id), 1, {count})"
+    return found.selectExpr(f"id AS {quoted(askers.row_id)}", f"{others} AS neighbours", *carried)
 
 
 def _points(examples: Examples) -> DataFrame:
@@ -75,104 +74,104 @@ def _points(examples: Examples) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """Boxes of the feature space, each dealt into ``shards`` cells where the sample is too coarse."""
+class _Search:
+    """What tasks look for: the ``fields`` of the ``count`` nearest hosts within a visitor's squared radius."""
 
-    boxes: Boxes
-    shards: int
     width: int
+    count: int
+    reach: float
+    fields: list[str]
 
-    @classmethod
-    def draw(cls, candidates: Examples, rows_per_cell: int) -> _Cells:
-        width = len(candidates.features)
-        wanted = SAMPLES_PER_BOX * candidates.size / rows_per_cell
-        shards = math.ceil(wanted * width / MAX_SAMPLED_VALUES)
-        drawn = f"{random_unit(0, 'cells', 'id')} < {number(wanted / shards / candidates.size)}"
-        sample = as_matrix(_points(candidates).where(drawn).select("point").toArrow()["point"], width)
-        return cls(Boxes(np.unique(sample, axis=0), SAMPLES_PER_BOX), shards, width)
+    @property
+    def rows_per_cell(self) -> int:
+        return math.ceil(VALUES_PER_CELL / self.width)
 
-    def home(self, rows: DataFrame) -> DataFrame:
-        """Add the ``box`` and ``shard`` of each row's ``point``. Identical points share them."""
-        shard = F.expr(f"INT({random_index(self.shards, 0, 'shards', 'point')})")
-        return rows.withColumns({"box": self._boxes_within(F.lit(-math.inf))[0], "shard": shard})
+    def match(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        """The visitors of one block that found something, with their ``neighbours`` there."""
+        hosts = hosts.sort_by("id")
+        askers, points = (as_matrix(table["point"], self.width) for table in (visitors, hosts))
+        rows, found, distances = nearest(askers, visitors["radius"].to_numpy(), points, self.count, self.reach)
+        entries = hosts.select(self.fields).take(found).add_column(0, "squared_distance", [distances])
+        matched, owners = np.unique(rows, return_inverse=True)
+        lists = as_lists(entries.to_struct_array().combine_chunks(), owners, len(matched))
+        return visitors.drop_columns(["radius", "block"]).take(matched).append_column("neighbours", lists)
 
-    def within(self, rows: DataFrame, radius: Column) -> DataFrame:
-        """Repeat each row for every ``box`` and ``shard`` within a squared radius of its ``point``."""
-        boxes = rows.withColumn("box", F.explode(self._boxes_within(radius)))
-        return boxes.selectExpr("*", f"explode(sequence(0, {self.shards - 1})) AS shard")
 
-    def _boxes_within(self, radius: Column) -> Column:
-        def list_boxes(points: pa.Array, radii: pa.Array) -> pa.Array:
-            visits = dict(self.boxes.near(as_matrix(points, self.width), radii.to_numpy()))
-            rows = np.concatenate(list(visits.values()))
-            boxes = np.repeat(list(visits), list(map(len, visits.values())))
-            order = np.argsort(rows)
-            return _grouped(pa.array(boxes[order]), rows[order], len(points))
+@dataclass(frozen=True)
+class _Cells:
+    """Boxes of the feature space, each dealt into ``shards`` cells where the sample is too coarse."""
+
+    boxes: Boxes
+    shards: int
+    width: int
 
-        return F.arrow_udf(list_boxes, "array<bigint>")("point", radius)
+    def near(self, points: pa.Array, radii: pa.Array) -> pa.Array:
+        """For each point, the boxes within its squared radius."""
+        visits = dict(self.boxes.near(as_matrix(points, self.width), radii.to_numpy()))
+        rows = np.concatenate(list(visits.values()))
+        boxes = np.repeat(list(visits), list(map(len, visits.values())))
+        order = np.argsort(rows)
+        return as_lists(pa.array(boxes[order]), rows[order], len(points))
+
+
+def _draw_cells(search: _Search, hosts: DataFrame, rows: int) -> _Cells:
+    wanted = SAMPLES_PER_BOX * rows / search.rows_per_cell
+    shards = math.ceil(wanted * search.width / MAX_SAMPLED_VALUES)
+    drawn = hosts.where(f"{random_unit(0, 'cells', 'id')} < {number(wanted / shards / rows)}")
+    sample = as_matrix(drawn.select("point").toArrow()["point"], search.width)
+    return _Cells(Boxes(np.unique(sample, axis=0), SAMPLES_PER_BOX), shards, search.width)
+
+
+def _search_across_cells(search: _Search, visitors: DataFrame, hosts: DataFrame, cells: _Cells) -> DataFrame:
+    """Search each visitor's own cell, then the others that could hold something nearer."""
+
+    def boxes_within(radius: Column) -> Column:
+        return F.arrow_udf(lambda points, radii: cells.near(points, radii), "array<bigint>")("point", radius)
+
+    shard = F.expr(f"INT({random_index(cells.shards, 0, 'shards', 'point')})")
+    home = {"box": boxes_within(F.lit(-math.inf))[0], "shard": shard}
+    hosts = materialize(_without_surplus_copies(hosts, search.count).withColumns(home))
+    at_home = materialize(_visit(search, visitors.withColumns(home), hosts, cells.shards))
+
+    farthest = f"coalesce(get(neighbours, {search.count - 1}).squared_distance, DOUBLE('inf'))"
+    away = (
+        at_home.selectExpr("id", "point", f"{farthest} AS radius", "struct(box, shard) AS home")
+        .withColumn("box", F.explode(boxes_within(F.col("radius") * search.reach**2)))
+        .selectExpr("*", f"explode(sequence(0, {cells.shards - 1})) AS shard")
+        .where("struct(box, shard) <> home")
+        .drop("home")
+    )
+    merged = {"point": "first(point)", "neighbours": "sort_array(flatten(collect_list(neighbours)))"}
+    return at_home.unionByName(_visit(search, away, hosts, cells.shards)).groupBy("id").agg(*named(merged))
 
 
-@dataclass(frozen=True)
-class _Search:
-    width: int
-    count: int
-    reach: float
-    with_points: bool
+def _without_surplus_copies(hosts: DataFrame, count: int) -> DataFrame:
+    # Spark applies a limit on the rank before the shuffle, so a mass of copies never meets in a task.
+    # The hash in front spares its sort from comparing arrays.
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
+    return hosts.withColumn("copy", copy).where(f"copy <= {count}").drop("copy")
 
-    @property
-    def rows_per_cell(self) -> int:
-        return math.ceil(VALUES_PER_CELL / self.width)
 
-    def across_cells(self, visitors: DataFrame, hosts: DataFrame, cells: _Cells) -> DataFrame:
-        """Search each visitor's own cell, then the others that could hold something nearer."""
-        # Spark applies a limit on the rank before the shuffle, so a mass of copies never meets in a task.
-        copy = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
-        winnable = hosts.withColumn("copy", copy).where(f"copy <= {self.count}").drop("copy")
-        hosts = materialize(cells.home(winnable))
-        at_home = materialize(self.visit(cells.home(visitors), hosts, cells.shards))
-        farthest = f"coalesce(get(neighbours, {self.count - 1}).squared_distance, DOUBLE('inf'))"
-        leaving = at_home.selectExpr("id", "point", f"{farthest} AS radius", "struct(box, shard) AS home")
-        away = cells.within(leaving, F.col("radius") * self.reach**2).where("struct(box, shard) <> home").drop("home")
-        merged = {"point": "first(point)", "neighbours": "sort_array(flatten(collect_list(neighbours)))"}
-        return at_home.unionByName(self.visit(away, hosts, cells.shards)).groupBy("id").agg(*named(merged))
-
-    def visit(
-        self, visitors: DataFrame, hosts: DataFrame, shards: int, loads: dict[int, int] | None = None
-    ) -> DataFrame:
-        """Match visitors with their cell's hosts, in blocks of one cell and some of its visitors."""
-        spark = visitors.sparkSession
-        loads = loads or dict(map(tuple, visitors.groupBy("box").count().collect()))
-        per_block = max(1, min(2 * self.rows_per_cell, sum(loads.values()) / parallelism(spark)))
-        copies = [max(1, math.ceil(load / shards / per_block)) for load in loads.values()]
-        *firsts, total = accumulate((shards * each for each in copies), initial=0)
-        # One row per box, and the size of the sample bounds the number of boxes.
-        layout = local_frame(spark, zip(loads, firsts, copies, strict=True), "box bigint, first int, copies int")
-
-        def grouped(rows: DataFrame, copy: str) -> GroupedData:
-            placed = rows.join(F.broadcast(layout), "box").selectExpr("*", f"{copy} AS copy")
-            blocks = placed.selectExpr(*rows.columns, "first + shard * copies + copy AS block")
-            return blocks.repartitionById(min(max(total, 1), MAX_TASKS), "block").groupBy("block")
-
-        dealt = grouped(visitors, f"INT({random_index('copies', 0, 'blocks', 'id')})")
-        copied = grouped(hosts, "explode(sequence(0, copies - 1))")
-        described = hosts.select("id", "label", *(["point"] if self.with_points else [])).schema
-        entry = StructType([StructField("squared_distance", DoubleType()), *described])
-        schema = visitors.drop("radius").schema.add("neighbours", ArrayType(entry)).toNullable()
-        arrow_schema = to_arrow_schema(schema)
-
-        def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            offered = offered.sort_by("id")
-            askers, points = (as_matrix(table["point"], self.width) for table in (asking, offered))
-            rows, found, distances = nearest(askers, asking["radius"].to_numpy(), points, self.count, self.reach)
-            entries = offered.select(described.names).take(found).add_column(0, "squared_distance", [distances])
-            matched, owners = np.unique(rows, return_inverse=True)
-            lists = _grouped(entries.to_struct_array().combine_chunks(), owners, len(matched))
-            result = asking.drop_columns(["radius", "block"]).take(matched).append_column("neighbours", lists)
-            return result.cast(arrow_schema)
-
-        return dealt.cogroup(copied).applyInArrow(match, schema)
-
-
-def _grouped(values: pa.Array, owners: np.ndarray, size: int) -> pa.Array:
-    """Gather values, sorted by their owners' positions, into one list per owner."""
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(size + 1)).astype(np.int32), values)
+def _visit(
+    search: _Search, visitors: DataFrame, hosts: DataFrame, shards: int, loads: dict[int, int] | None = None
+) -> DataFrame:
+    """Match visitors with their cell's hosts, in blocks of one cell and a bounded share of its visitors."""
+    spark = visitors.sparkSession
+    loads = loads or dict(map(tuple, visitors.groupBy("box").count().collect()))
+    per_block = min(2 * search.rows_per_cell, max(MIN_VISITORS_PER_TASK, sum(loads.values()) / parallelism(spark)))
+    copies = [max(1, math.ceil(load / shards / per_block)) for load in loads.values()]
+    *firsts, total = accumulate((shards * each for each in copies), initial=0)
+    # One row per box, and the size of the sample bounds the number of boxes.
+    layout = local_frame(spark, zip(loads, firsts, copies, strict=True), "box bigint, first int, copies int")
+
+    def in_blocks(rows: DataFrame, copy: str) -> GroupedData:
+        placed = rows.join(F.broadcast(layout), "box").selectExpr("*", f"{copy} AS copy")
+        blocks = placed.selectExpr(*rows.columns, "first + shard * copies + copy AS block")
+        return blocks.repartitionById(min(max(total, 1), MAX_TASKS), "block").groupBy("block")
+
+    dealt = in_blocks(visitors, f"INT({random_index('copies', 0, 'blocks', 'id')})")
+    copied = in_blocks(hosts, "explode(sequence(0, copies - 1))")
+    entry = StructType([StructField("squared_distance", DoubleType()), *hosts.select(*search.fields).schema])
+    schema = StructType([*visitors.drop("radius").schema, StructField("neighbours", ArrayType(entry))]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+    return dealt.cogroup(copied).applyInArrow(lambda some, cell: search.match(some, cell).cast(arrow_schema), schema)

@@ -8,7 +8,8 @@ from riskframe.runtime import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    # As on a cluster, Python workers cannot import the library from the working directory.
+    session = local_session(**{"spark.executorEnv.PYTHONSAFEPATH": "1"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

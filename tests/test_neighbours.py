@@ -45,6 +45,15 @@ def test_neighbours_equal_brute_force(spark, crowded, monkeypatch, limits):
     assert across == nearest_by_brute_force(crowded, everyone[~labels], everyone[labels], 3)
 
 
+def test_cells_that_are_far_apart_or_all_one_point(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VALUES_PER_CELL", 100)
+    everyone = np.arange(300)
+    for values in (np.zeros(300), everyone % 3 * 1e6 + everyone, 1.1 ** everyone):
+        points = values.reshape(-1, 1)
+        examples = examples_of(spark, points, np.zeros(300))
+        assert ids_found(examples, examples, 2) == nearest_by_brute_force(points, everyone, everyone, 2)
+
+
 def test_fewer_candidates_than_wanted(spark):
     examples = examples_of(spark, np.array([[0.0], [1.0], [3.0]]), [0, 0, 1])
     assert ids_found(examples, examples, 5) == [[1, 2], [0, 2], [1, 0]]
