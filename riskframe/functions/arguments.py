@@ -1,4 +1,4 @@
-"""Checks and conversions of the arguments that operators share."""
+"""Checks and conversions of the plain Python values that operators take and return."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import as_json, column, struct_array
+from riskframe.functions.expressions import as_json, column
 from riskframe.operators.ordering import SLICE, Ordering
 
 
@@ -30,7 +30,7 @@ def deal(
     if not cuts:
         return df.withColumn(output, labels[0])
     ordering = Ordering.sample(df, order, rows=rows)
-    ends = (struct_array([key], ordering.key_type)[0] for key in _keys_at(ordering, df, cuts, rows))
+    ends = (ordering.key_array([key])[0] for key in _keys_at(ordering, df, cuts, rows))
     earlier = (F.when(F.expr(ordering.sort_key) < end, label) for end, label in zip(ends, labels, strict=False))
     return df.withColumn(output, F.coalesce(*earlier, labels[-1]))
 

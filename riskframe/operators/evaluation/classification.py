@@ -77,7 +77,7 @@ def threshold_table(scores: Scores, thresholds: Sequence[float] = COARSE_THRESHO
     cuts = list(map(number, sorted(set(thresholds))))
     if not cuts:
         raise ValueError("At least one threshold is needed")
-    reached = with_rank_among(scores.rows, "score", F.expr(array_of(cuts)), len(cuts), "bin")
+    reached = with_rank_among(scores.rows, "score", cuts, lambda some: F.expr(array_of(some)), "bin")
     classes = {"positives": "sum(label)", "negatives": "sum(1 - label)"}
     counts = scores.aggregate(reached, classes, by=["bin"])
     grid = with_empty_bins(counts, scores.groups, list(classes), 0, len(cuts))

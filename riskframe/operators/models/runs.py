@@ -15,7 +15,7 @@ from riskframe.operators.examples import Examples
 from riskframe.operators.models.learner import Learner
 from riskframe.operators.models.risk_model import RiskModel, read_metadata
 from riskframe.operators.splits import SPLIT
-from riskframe.runtime import local_frame, materialize
+from riskframe.runtime import local_frame, materialize, spread
 
 _COUNTS = ("row_count", "positives")
 RUN_MEASURES = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
@@ -57,7 +57,8 @@ def fit_on_training_split(examples: Examples, learner: Learner) -> RiskModel:
 
 def score_splits(model: RiskModel, examples: Examples) -> DataFrame:
     """Each row's id, ``split`` and label with its ``score`` and ``predicted``."""
-    return keep(model.score(examples.rows), [examples.row_id, SPLIT, examples.label, "score", "predicted"])
+    rows = examples.rows if model.coefficients else spread(examples.rows, examples.size)
+    return keep(model.score(rows), [examples.row_id, SPLIT, examples.label, "score", "predicted"])
 
 
 def train_and_measure(examples: Examples, learner: Learner, threshold: float = DEFAULT_THRESHOLD) -> TrainingRun:

@@ -21,7 +21,7 @@ from riskframe.operators.models.learner import Learner
 from riskframe.operators.models.risk_model import RiskModel
 from riskframe.operators.sampling import rebalance
 from riskframe.operators.splits import FOLD, Fold, make_folds
-from riskframe.runtime import local_frame, map_concurrently, materialize
+from riskframe.runtime import local_frame, map_by_item, map_concurrently, materialize
 
 
 class Spread(NamedTuple):
@@ -89,8 +89,7 @@ def compare_rebalancing(
         training = rebalance(dealt[fold].train, **{"seed": seed, **methods[name]}).examples
         return training.size, _score_held_out(learner.fit(training), dealt[fold])
 
-    trials = list(product(methods, range(folds)))
-    outcomes = dict(zip(trials, map_concurrently(examples.spark, run, trials), strict=True))
+    outcomes = map_by_item(examples.spark, run, list(product(methods, range(folds))))
     by_method = {name: reduce(DataFrame.union, (outcomes[name, fold][1] for fold in range(folds))) for name in methods}
     scores = Scores.of(materialize(stack_tables(by_method, "method")), examples.label, groups=["method", FOLD])
     values = {(name, fold): value for name, fold, value in measure(scores, [metric]).collect()}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from riskframe.functions.columns import keep, project
+from riskframe.functions.columns import project
 from riskframe.functions.expressions import as_json, column, named, quoted, struct_array
 from riskframe.operators.joins import null_safe_join
 from riskframe.runtime import materialize, parallelism
@@ -34,16 +34,19 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
 
-def with_rank_among(df: DataFrame, value: str, ascending: Column, size: int, output: str) -> DataFrame:
-    """Add how many of the up to ``size`` elements of a sorted array are at most ``value``.
+def with_rank_among(
+    df: DataFrame, value: str, ascending: Sequence[str], as_array: Callable[[Sequence[str]], Column], output: str
+) -> DataFrame:
+    """Add how many of the ``ascending`` constants, which ``as_array`` can read, are at most ``value``.
 
-    The binary search is unrolled into one projection per step, which stays in generated code.
+    The binary search is unrolled into one projection per step, which stays in generated code. Each
+    step holds only the constants that it can probe, so the plan carries every constant once.
     """
     found = df.withColumns({"_needle": F.expr(value), output: F.lit(0)})
     needle, rank = column("_needle"), column(output)
-    for bit in reversed(range(size.bit_length())):
-        passed = F.get(ascending, F.expr(f"{quoted(output)} + {2**bit - 1}")) <= needle
-        found = found.withColumn(output, F.when(passed, rank + 2**bit).otherwise(rank))
+    for bit in reversed(range(len(ascending).bit_length())):
+        probe = F.get(as_array(ascending[2**bit - 1 :: 2 ** (bit + 1)]), rank)
+        found = found.withColumn(output, 2 * rank + F.when(probe <= needle, 1).otherwise(0))
     # Passing through a generator keeps later filters from inlining every step into the next.
     return found.drop("_needle").withColumn(output, F.explode(F.array(rank)))
 
@@ -82,9 +85,9 @@ class Ordering:
         """Whether rows equal in all groups and keys fill more than a slice."""
         return len(set(self.boundaries)) < len(self.boundaries)
 
-    @cached_property
-    def _boundary_array(self) -> Column:
-        return struct_array(self.boundaries, self.key_type)
+    def key_array(self, keys: Sequence[str]) -> Column:
+        """A constant array of serialized sort keys."""
+        return struct_array(keys, self.key_type)
 
     @property
     def _slice_columns(self) -> list[str]:
@@ -108,12 +111,12 @@ class Ordering:
 
     def slice(self, df: DataFrame) -> DataFrame:
         """Add each row's slice number."""
-        return with_rank_among(df, self.sort_key, self._boundary_array, len(self.boundaries), SLICE)
+        return with_rank_among(df, self.sort_key, self.boundaries, self.key_array, SLICE)
 
     def summarize(self, sliced: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
         """Aggregate the groups that touch a boundary, of which a slice has at most two."""
-        group = F.expr(_group_key(self.groups))
-        lower, upper = (F.get(self._boundary_array, column(SLICE) - back)["group"] for back in (1, 0))
+        group, owners = F.expr(_group_key(self.groups)), self.key_array(self.boundaries)["group"]
+        lower, upper = (F.get(owners, column(SLICE) - back) for back in (1, 0))
         cut = sliced.where((lower == group) | (upper == group)) if self.groups else sliced
         return cut.groupBy(*map(column, self._slice_columns)).agg(*named(aggregates))
 
@@ -121,14 +124,8 @@ class Ordering:
         """Hand slice summaries, bounded in number by ``MAX_SLICES``, back to their rows."""
         return null_safe_join(sliced, F.broadcast(summaries), self._slice_columns, "left")
 
-    def running_totals(
-        self, sliced: DataFrame, amounts: Sequence[str], detail: DataFrame | None = None
-    ) -> DataFrame:
-        """Add ``{amount}_running``, this row included, and the group's ``{amount}_total``.
-
-        Where ``sliced`` is an aggregate, passing its input as ``detail`` saves a shuffle.
-        """
-        source = sliced if detail is None else detail
+    def running_totals(self, sliced: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        """Add ``{amount}_running``, this row included, and the group's ``{amount}_total``."""
         earlier = self.across_slices.rowsBetween(Window.unboundedPreceding, -1)
         every = self.across_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         so_far = self.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -141,7 +138,7 @@ class Ordering:
             combined[total] = f"coalesce(_all{index}, {quoted(total)})"
         if not self.boundaries:
             return sliced.withColumns(local)
-        sums = self.summarize(source, {name: f"sum({quoted(name)})" for name in amounts})
+        sums = self.summarize(sliced, {name: f"sum({quoted(name)})" for name in amounts})
         offsets = sums.withColumns(carried).drop(*amounts)
         return project(self.attach(sliced.withColumns(local), offsets), combined, drop=carried)
 
@@ -171,12 +168,9 @@ def count_in_order(
 
     Ties are merged before the shuffle, so a value held by most of the table is no burden.
     """
-    flags = {name: f"INT({condition})" for name, condition in counts.items()}
-    sliced = ordering.slice(keep(project(df, flags), [*ordering.groups, value, *counts]))
-    per_value = sliced.groupBy(*map(column, [*ordering.groups, SLICE, value])).agg(
-        *named({name: f"sum({quoted(name)})" for name in counts})
-    )
-    return ordering.running_totals(per_value, list(counts), detail=sliced)
+    totals = {name: f"count_if({condition})" for name, condition in counts.items()}
+    per_value = df.groupBy(*map(column, [*ordering.groups, value])).agg(*named(totals))
+    return ordering.running_totals(ordering.slice(per_value), list(counts))
 
 
 def _draw_boundaries(sort_keys: DataFrame, rows: int, slices: int) -> tuple[str, ...]:

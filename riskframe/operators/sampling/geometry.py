@@ -80,10 +80,10 @@ def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: i
     limits = limits.copy()
 
     for box, visitors in boxes.holding(askers):
-        if len(members[box]) >= count:
-            for rows, rough, offset, error in _rough_distances(askers, visitors, points[members[box]]):
-                farthest = np.partition(rough, count - 1, axis=1)[:, count - 1]
-                limits[rows] = np.minimum(limits[rows], farthest + offset + error)
+        if len(inside := points[members[box]]) >= count:
+            for rows, rough, _, _ in _rough_distances(askers, visitors, inside):
+                likely = inside[np.argpartition(rough, count - 1, axis=1)[:, :count]]
+                limits[rows] = np.minimum(limits[rows], _squares(likely - askers[rows, None]).max(axis=1))
 
     held = 0
     for box, visitors in boxes.near(askers, limits * reach**2):
@@ -116,7 +116,7 @@ def _rough_distances(askers: np.ndarray, visitors: np.ndarray, points: np.ndarra
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+    return np.einsum("...j,...j->...", vectors, vectors)
 
 
 def _closest(matches: list[Matches], count: int) -> Matches:

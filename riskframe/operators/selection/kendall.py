@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.expressions import array_of, finite_number, named
 from riskframe.operators.selection.pairs import PairMatrices, for_each_pair
-from riskframe.runtime import parallelism, ship_with_tasks
+from riskframe.runtime import parallelism, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -27,6 +28,10 @@ ROWS_PER_STRIP = 500_000
 MAX_STRIPS = 20_000
 SAMPLES_PER_STRIP = 20
 
+# Pair of columns, strip, level of the grid and axis are packed into one key, which Spark can radix-sort.
+_LEVELS = 32
+_KEYS_PER_PAIR = (2 * MAX_STRIPS + 1) * _LEVELS * 2
+
 
 def kendall(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
     """Correlate all columns, each pair over the rows that have both."""
@@ -35,25 +40,29 @@ def kendall(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
     wanted = min(MAX_STRIPS, math.ceil(max(4, to_fill_cores, rows / ROWS_PER_STRIP)))
     points = (
         for_each_pair(_with_strips(df, columns, rows, wanted), pairs)
-        .selectExpr("a", "b", "vector[a] x", "vector[b] y", "strips[a] x_strip", "strips[b] y_strip", "1D weight")
+        .selectExpr(f"BIGINT(a * {len(columns)} + b)", "vector[a]", "vector[b]", "strips[a]", "strips[b]", "1D")
+        .toDF("pair", "x", "y", "x_strip", "y_strip", "weight")
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
-    side = 2 * wanted + 1
-    strips = _both_ways(points, side)
+    grids, side = [points], 2 * wanted + 1
     while side > 1:
         merged = max(4, ROWS_PER_STRIP // side)
+        grids.append(_coarser_grid(grids[-1], merged))
         side = 2 * ((side - 1) // merged) + 1
-        points = _coarser_grid(points, merged)
-        strips = strips.union(_both_ways(points, side))
-    compared = strips.groupBy("a", "b", "side", "along_x", "strip").applyInArrow(
-        _compare_strip, "a int, b int, side int, along_x boolean, balance double, untied double, weight double"
+    strips = reduce(DataFrame.union, (_both_ways(grid, level) for level, grid in enumerate(reversed(grids))))
+    compared = strips.groupBy("key").applyInArrow(
+        _compare_strip, "key bigint, balance double, untied double, weight double"
     )
-    untied = "sqrt(sum(IF(along_x, untied, 0D))) * sqrt(sum(IF(along_x, 0D, untied)))"
+    along_y, level = "key % 2 = 1", f"key DIV 2 % {_LEVELS}"
+    untied = f"sqrt(sum(IF({along_y}, untied, 0D))) * sqrt(sum(IF({along_y}, 0D, untied)))"
     measures = {
-        "rows": "BIGINT(sum(IF(along_x AND side = 1, weight, 0D)))",
+        "a": f"pair DIV {len(columns)}",
+        "b": f"pair % {len(columns)}",
+        "rows": f"BIGINT(sum(IF({along_y} AND {level} = 0, weight, 0D)))",
         "correlation": f"try_divide(sum(balance), {untied})",
     }
-    return PairMatrices.empty(len(columns)).filled_from(compared.groupBy("a", "b").agg(*named(measures)))
+    by_pair = compared.selectExpr("*", f"key DIV {_KEYS_PER_PAIR} AS pair").groupBy("pair")
+    return PairMatrices.empty(len(columns)).filled_from(by_pair.agg(*named(measures)))
 
 
 def _with_strips(df: DataFrame, columns: Sequence[str], rows: int, wanted: int) -> DataFrame:
@@ -73,23 +82,24 @@ def _with_strips(df: DataFrame, columns: Sequence[str], rows: int, wanted: int)
         outputCols=[f"{name}_{cuts}" for name in names for cuts in ("reached", "passed")],
     )
     strips = array_of(f"INT({name}_reached + {name}_passed)" for name in names)
-    return bucketizer.transform(values).selectExpr(f"{array_of(names)} AS vector", f"{strips} AS strips")
+    return bucketizer.transform(spread(values, rows)).selectExpr(f"{array_of(names)} AS vector", f"{strips} AS strips")
 
 
-def _both_ways(points: DataFrame, side: int) -> DataFrame:
+def _both_ways(points: DataFrame, level: int) -> DataFrame:
     """List each point in its x strip and its y strip. In the latter, rows of one x strip count as tied."""
-    along_x = "struct(true AS along_x, x_strip AS strip, x AS along, y AS across)"
-    along_y = "struct(false AS along_x, y_strip AS strip, y AS along, DOUBLE(x_strip) AS across)"
-    listed = points.selectExpr("a", "b", f"{side} AS side", f"inline(array({along_x}, {along_y}))", "weight")
-    return listed.where("strip % 2 = 0")
+    along_x = "struct(0 AS axis, x_strip AS strip, x AS along, y AS across)"
+    along_y = "struct(1 AS axis, y_strip AS strip, y AS along, DOUBLE(x_strip) AS across)"
+    listed = points.selectExpr("pair", "weight", f"inline(array({along_x}, {along_y}))").where("strip % 2 = 0")
+    key = f"pair * {_KEYS_PER_PAIR} + (strip * {_LEVELS} + {level}) * 2 + axis"
+    return listed.selectExpr(f"{key} AS key", "along", "across", "weight")
 
 
 def _coarser_grid(points: DataFrame, merged: int) -> DataFrame:
     """One weighted point per crossing of two strips, in new strips of ``merged`` old ones."""
-    cells = points.groupBy("a", "b", "x_strip", "y_strip").agg(*named({"weight": "sum(weight)"}))
+    cells = points.groupBy("pair", "x_strip", "y_strip").agg(*named({"weight": "sum(weight)"}))
     positions = (f"DOUBLE({axis}_strip) AS {axis}" for axis in "xy")
     strips = (f"2 * INT({axis}_strip DIV {merged}) AS {axis}_strip" for axis in "xy")
-    return cells.selectExpr("a", "b", *positions, *strips, "weight")
+    return cells.selectExpr("pair", *positions, *strips, "weight")
 
 
 def _compare_strip(strip: pa.Table) -> pa.Table:
@@ -105,8 +115,8 @@ def _compare_strip(strip: pa.Table) -> pa.Table:
 
     untied_in_both = differing(along) + differing(across) - differing(place)
     balance = untied_in_both - 2 * _inversions(points % width, np.bincount(place, weights))
-    keys = {name: strip[name][:1] for name in ("a", "b", "side", "along_x")}
-    return pa.table(keys | {"balance": [balance], "untied": [differing(along)], "weight": [weights.sum()]})
+    totals = {"balance": [balance], "untied": [differing(along)], "weight": [weights.sum()]}
+    return pa.table({"key": strip["key"][:1], **totals})
 
 
 def _inversions(ranks: np.ndarray, weights: np.ndarray) -> float:

@@ -5,7 +5,7 @@ neighbour of the same class. Ties are broken by infinitely small noise: a row's
 followed by a random draw, held in NumPy as a complex number, which sorts in just that order.
 
 Each feature is cut into slices. A task settles all rows of its slice but the k outermost of each
-class; those few get their reach from each other and are counted in a second scan.
+class; those few open rows get their reach from each other and are counted in a second scan.
 """
 
 from __future__ import annotations
@@ -21,45 +21,33 @@ from riskframe.functions.draws import DEFAULT_SEED, random_unit
 from riskframe.functions.expressions import column, named, quoted
 from riskframe.operators.examples import Examples
 from riskframe.operators.ordering import SLICE, Ordering
-from riskframe.runtime import materialize, ship_with_tasks
+from riskframe.runtime import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 MAX_BROADCAST_REACHES = 500_000
 
+_SCANNED = "column_index int, label bigint, value double, noise double, open boolean, strangers bigint, rows bigint"
+_REACHES = (
+    "column_index int, own_label bigint, own_noise double, low double, low_noise double, high double, high_noise double"
+)
 
-def mutual_information(
-    examples: Examples, neighbours: int = 3, seed: int = DEFAULT_SEED
-) -> dict[str, float | None]:
+
+def mutual_information(examples: Examples, neighbours: int = 3, seed: int = DEFAULT_SEED) -> dict[str, float | None]:
     """Estimate each feature's information in nats; ``None`` unless all classes have enough rows."""
     counts, features = examples.class_counts, examples.features
     if len(counts) < 2 or min(counts.values()) <= neighbours:
         return dict.fromkeys(features)
-    points = stack_numbers(examples.rows, features, [examples.row_id, examples.label]).select(
-        "column_index",
-        F.array_position(F.lit(list(counts)), column(examples.label)).alias("label"),
-        "value",
-        F.expr(random_unit(seed, "tiebreak", quoted(examples.row_id))).alias("noise"),
+    rows = spread(examples.table, examples.size).withColumns(
+        {
+            "_label": F.array_position(F.lit(list(counts)), column(examples.label)),
+            "_noise": F.expr(random_unit(seed, "tiebreak", quoted(examples.row_id))),
+        }
     )
+    points = stack_numbers(rows, features, ["_label", "_noise"]).toDF("label", "noise", "column_index", "value")
     ordering = Ordering.sample(points, ["value", "noise"], ["column_index"], examples.size * len(features))
-    sliced = ordering.slice(points)
-    scanned = materialize(
-        sliced.groupBy("column_index", SLICE).applyInPandas(
-            lambda points: _scan_slice(points, neighbours),
-            "column_index int, label bigint, value double, noise double, open boolean, strangers bigint, rows bigint",
-        )
-    )
-    reaches = _reaches_by_slice(scanned.where("rows = 0"), ordering, neighbours)
-    if 4 * neighbours * len(counts) * (len(ordering.boundaries) + len(features)) <= MAX_BROADCAST_REACHES:
-        reaches = F.broadcast(reaches)
-    place = "struct(value, noise)"
-    late = (
-        sliced.join(reaches, ["column_index", SLICE])
-        .where(f"{place} > low AND {place} < high")
-        .groupBy("column_index", "centre")
-        .agg(*named({"strangers": "count_if(label <> own_label)", "rows": "1L"}))
-    )
-    tallies = scanned.where("rows > 0").select("column_index", "strangers", "rows").union(late.drop("centre"))
+    most_reaches = 4 * neighbours * len(counts) * (len(ordering.boundaries) + len(features))
+    tallies = _count_strangers(ordering, points, neighbours, most_reaches <= MAX_BROADCAST_REACHES)
 
     class_term = " + ".join(f"{size} * {digamma(f'{size}L')}" for size in counts.values())
     constant = f"{digamma(f'{examples.size}L')} + {digamma(str(neighbours))} - ({class_term}) / {examples.size}"
@@ -68,18 +56,31 @@ def mutual_information(
     return {name: found.get(index) for index, name in enumerate(features)}
 
 
+def _count_strangers(ordering: Ordering, points: DataFrame, neighbours: int, few_reaches: bool) -> DataFrame:
+    """Per ``column_index``, how many ``rows`` have a number of ``strangers``, rows of other classes, in reach."""
+    sliced = ordering.slice(points)
+    # Both numbers rise along the order, so their sum tells a feature's slices apart, and one key sorts fastest.
+    by_slice = project(sliced, {SLICE: f"column_index + {SLICE}"}).groupBy(SLICE)
+    scanned = materialize(by_slice.applyInPandas(lambda rows: _scan_slice(rows, neighbours), _SCANNED))
+    reaches = _reaches_by_slice(scanned.where("rows = 0"), ordering, neighbours)
+    of_open_rows = (
+        sliced.join(F.broadcast(reaches) if few_reaches else reaches, ["column_index", SLICE])
+        .where("value BETWEEN low AND high AND (value > low OR noise > low_noise)")
+        .where("value < high OR noise < high_noise")
+        .groupBy("column_index", "own_noise")
+        .agg(*named({"strangers": "count_if(label <> own_label)", "rows": "1L"}))
+    )
+    return scanned.where("rows > 0").select("column_index", "strangers", "rows").union(of_open_rows.drop("own_noise"))
+
+
 def _reaches_by_slice(edges: DataFrame, ordering: Ordering, neighbours: int) -> DataFrame:
     """The reach of each open row, from ``low`` to ``high``, repeated for every slice it touches."""
-    reaches = edges.groupBy("column_index", "label").applyInPandas(
-        lambda rows: _reach_open_rows(rows, neighbours),
-        "column_index int, own_label bigint, centre double,"
-        " low double, low_noise double, high double, high_noise double",
-    )
+    by_class = edges.groupBy("column_index", "label")
+    reaches = by_class.applyInPandas(lambda rows: _reach_open_rows(rows, neighbours), _REACHES)
     for end in ("low", "high"):
         located = ordering.slice(project(reaches, {"value": end, "noise": f"{end}_noise"}))
-        reaches = project(located, {end: "struct(value, noise)", f"{end}_slice": SLICE}, drop=["value", "noise", SLICE])
-    touched = f"explode(sequence(low_slice, high_slice)) AS {SLICE}"
-    return reaches.selectExpr("column_index", "own_label", "centre", "low", "high", touched)
+        reaches = project(located, {f"{end}_slice": SLICE}, drop=["value", "noise", SLICE])
+    return reaches.selectExpr("*", f"explode(sequence(low_slice, high_slice)) AS {SLICE}")
 
 
 def _scan_slice(points: pd.DataFrame, neighbours: int) -> pd.DataFrame:
@@ -102,7 +103,7 @@ def _reach_open_rows(edges: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     edges, places = _in_order(edges)
     low, high = _reach(places, neighbours)
     ends = {"low": low.real, "low_noise": low.imag, "high": high.real, "high_noise": high.imag}
-    return edges[["column_index"]].assign(own_label=edges["label"], centre=edges["noise"], **ends)[edges["open"]]
+    return edges[["column_index"]].assign(own_label=edges["label"], own_noise=edges["noise"], **ends)[edges["open"]]
 
 
 def _in_order(points: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:

@@ -13,7 +13,7 @@ from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.ordering import Ordering, count_in_order, with_row_numbers
 from riskframe.operators.selection.pairs import PairMatrices, for_each_pair
 from riskframe.operators.selection.pearson import correlate_points, pearson
-from riskframe.runtime import materialize
+from riskframe.runtime import materialize, spread
 
 
 def spearman(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
@@ -22,8 +22,8 @@ def spearman(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
     Each value is ranked among all rows, and once more among the rows that have each column with gaps.
     """
     width = len(columns)
-    rows = with_row_numbers(keep(df, columns), "_row")
-    size, *filled = rows.selectExpr("count(1)", *(f"count({finite_number(name)})" for name in columns)).first()
+    size, *filled = df.selectExpr("count(1)", *(f"count({finite_number(name)})" for name in columns)).first()
+    rows = with_row_numbers(spread(keep(df, columns), size), "_row")
     gappy = [index for index, count in enumerate(filled) if count < size]
     populations = {"_all": "true"} | {f"_with{index}": f"isnotnull({finite_number(columns[index])})" for index in gappy}
     ranked = _rank_rows(project(rows, populations), columns, list(populations), sum(filled))
@@ -45,7 +45,7 @@ def _rank_rows(rows: DataFrame, columns: Sequence[str], populations: Sequence[st
     counted = count_in_order(ordering, cells, "value", {name: name for name in populations})
     keys = ["column_index", "value"]
     ranks = array_of(f"{name}_running - ({name} - 1) / 2" for name in populations)
-    ranked = skew_safe_join(
-        cells.drop(*populations), counted.selectExpr(*keys, f"{ranks} AS ranks"), keys, "inner", unique_right=True
-    )
+    by_value = counted.selectExpr(*keys, f"{ranks} AS ranks")
+    # Every cell matches, but a left join keeps Spark from broadcasting the cells, whose number it underrates.
+    ranked = skew_safe_join(cells.drop(*populations), by_value, keys, "left", unique_right=True)
     return ranked.groupBy("_row").agg(*named({"entries": "sort_array(collect_list(struct(column_index, ranks)))"}))

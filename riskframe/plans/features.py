@@ -24,7 +24,7 @@ from riskframe.operators.features import (
 from riskframe.operators.features.aggregates import with_keys
 from riskframe.operators.features.client_table import SOURCE_TABLE
 from riskframe.operators.features.interactions import pairwise_terms, polynomial_terms
-from riskframe.runtime import map_concurrently, new_folder
+from riskframe.runtime import map_by_item, new_folder
 from riskframe.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
 from riskframe.sources.sinks import deliver, store
 from riskframe.sources.tables import read_table, read_tables
@@ -91,7 +91,7 @@ def history_category_counts(spark: SparkSession, data_dir: str, output_dir: str
         wide = deliver(counts.wide(rows, [CLIENT_ID]), output_dir, f"{name}_category_counts")
         return counts.long(wide, [CLIENT_ID])
 
-    return stack_tables(dict(zip(prefixes, map_concurrently(spark, count, prefixes))), SOURCE_TABLE)
+    return stack_tables(map_by_item(spark, count, prefixes), SOURCE_TABLE)
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
@@ -24,7 +24,7 @@ from riskframe.operators.models import (
 from riskframe.operators.models.runs import RUN_MEASURES, fit_on_training_split, score_splits
 from riskframe.operators.selection import drop_low_variance
 from riskframe.operators.splits import SPLIT, hold_out_latest
-from riskframe.runtime import local_frame, map_concurrently, new_folder
+from riskframe.runtime import local_frame, map_by_item, map_concurrently, new_folder
 from riskframe.sources.sinks import store
 from riskframe.sources.tables import read_feature_matrix, read_table
 
@@ -58,7 +58,7 @@ def train_boosted(spark: SparkSession, data_dir: str, **overrides: Any) -> DataF
     def score(preset: str) -> DataFrame:
         return score_splits(fit_on_training_split(examples, Learner.of(f"boosted_{preset}", **overrides)), examples)
 
-    return stack_tables(dict(zip(BOOSTING_PRESETS, map_concurrently(spark, score, BOOSTING_PRESETS))), "preset")
+    return stack_tables(map_by_item(spark, score, BOOSTING_PRESETS), "preset")
 
 
 def train_and_validate(
@@ -81,7 +81,12 @@ def train_and_validate(
     return project(run.scored, measures)
 
 
-def compare_model_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_model_types(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_types: Sequence[str] = COMPARED_MODEL_TYPES,
+) -> DataFrame:
     """Train and store all five model types on the same loans, and pick the best from their metadata."""
     examples = _earlier_and_later_loans(spark, data_dir)
     folder = output_dir or new_folder(spark, "models")
@@ -90,7 +95,7 @@ def compare_model_types(spark: SparkSession, data_dir: str, output_dir: str | No
         train_and_measure(examples, Learner.of(model_type)).save(f"{folder}/{model_type}")
         return f"{folder}/{model_type}"
 
-    return run_table(spark, map_concurrently(spark, train, COMPARED_MODEL_TYPES))
+    return run_table(spark, map_concurrently(spark, train, model_types))
 
 
 def cross_validate(spark: SparkSession, data_dir: str, model_type: str = "logistic", folds: int = 5) -> DataFrame:

@@ -18,7 +18,7 @@ from riskframe.operators.selection import (
     select_by_mutual_information,
     select_features,
 )
-from riskframe.runtime import local_frame, map_concurrently, new_folder
+from riskframe.runtime import local_frame, map_by_item, new_folder
 from riskframe.sources.sinks import deliver, save_table
 from riskframe.sources.tables import read_feature_matrix, read_table
 
@@ -95,13 +95,22 @@ def select_rfe_cv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return local_frame(spark, rows, "feature_count int, mean_accuracy double, features array<string>, chosen boolean")
 
 
-def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by their importance in a random forest and in boosted trees."""
+def tree_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int | None = None
+) -> DataFrame:
+    """Rank the features by their importance in a random forest and in boosted trees.
+
+    Given an ``output_dir``, each model's ``top_n`` features are written there.
+    """
     examples = read_feature_matrix(spark, data_dir)
-    models = {"forest": "rf", "boosting": "gb"}
-    rankings = map_concurrently(spark, lambda kind: rank_by_tree_importance(examples, model_type=kind), models.values())
-    tables = {name: ranking.table("importance") for name, ranking in zip(models, rankings, strict=True)}
-    return stack_tables(tables, "model_type").drop("selected")
+    model_types = {"forest": "rf", "boosting": "gb"}
+
+    def rank(name: str) -> DataFrame:
+        ranking = rank_by_tree_importance(examples, top_n, model_types[name])
+        deliver(ranking.examples.table, output_dir, f"{name}_features")
+        return ranking.table("importance").drop("selected")
+
+    return stack_tables(map_by_item(spark, rank, model_types), "model_type")
 
 
 def _select_and_store(

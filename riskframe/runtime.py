@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -21,6 +21,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+MIN_SPREAD_ROWS = 5000
+MAX_SPREAD_ROWS = 2_000_000
+
+# Nothing depends on these, but they speed up wide feature tables and tree ensembles.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": 8000,  # The JVM only interprets longer methods.
+    "spark.sql.codegen.cache.maxEntries": 1000,
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+}
 
 
 def local_session(cores: int = 8, memory: str = "8g", **settings: object) -> SparkSession:
@@ -33,7 +42,7 @@ def local_session(cores: int = 8, memory: str = "8g", **settings: object) -> Spa
         "spark.ui.showConsoleProgress": False,
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("riskframe")
-    return builder.config(map=defaults | settings).getOrCreate()
+    return builder.config(map=RECOMMENDED_SETTINGS | defaults | settings).getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -85,6 +94,15 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(df: DataFrame, rows: int) -> DataFrame:
+    """Share a table of known size among the cores, ahead of work that costs far more than a shuffle.
+
+    A tiny table is not worth it, and a huge one already comes in more pieces than there are cores.
+    """
+    tasks = min(parallelism(df.sparkSession), rows // MIN_SPREAD_ROWS)
+    return df.repartition(tasks) if 1 < tasks and rows < tasks * MAX_SPREAD_ROWS else df
+
+
 def map_concurrently(
     spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -94,6 +112,11 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def map_by_item(spark: SparkSession, function: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
+    """Like :func:`map_concurrently`, with each result under its item."""
+    return dict(zip(items, map_concurrently(spark, function, items), strict=True))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

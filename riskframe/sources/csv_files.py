@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from riskframe.functions.columns import project
 from riskframe.functions.expressions import named, quoted, text
 from riskframe.operators.vocabulary import stack_categories
-from riskframe.runtime import local_frame, map_concurrently
+from riskframe.runtime import local_frame, map_by_item
 from riskframe.sources import filesystem
 from riskframe.sources.schemas import SOURCE_TABLES
 
@@ -132,7 +132,7 @@ def load_catalog(
             return error
 
     catalog = Catalog(spark, {}, {}, {})
-    for name, outcome in zip(files, map_concurrently(spark, load, files), strict=True):
+    for name, outcome in map_by_item(spark, load, files).items():
         if isinstance(outcome, Exception):
             catalog.failures[name] = str(outcome)
             log.warning("Skipped %s: %s", files[name], outcome)

@@ -16,7 +16,7 @@ from riskframe.functions.arguments import require_choice
 from riskframe.functions.columns import CLIENT_ID, LABEL, has_columns, keep, with_finite_numbers
 from riskframe.functions.expressions import column
 from riskframe.operators.splits import SPLIT, SPLIT_NAMES
-from riskframe.runtime import map_concurrently
+from riskframe.runtime import map_by_item, map_concurrently
 from riskframe.sources import filesystem
 from riskframe.sources.csv_files import CSV_DIALECT
 
@@ -89,8 +89,7 @@ def store_partitioned(df: DataFrame, base_path: str, by: str) -> DataFrame:
 def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Like :func:`store` for several tables at once, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
-    stored = map_concurrently(spark, lambda name: store(tables[name], f"{folder}/{name}"), tables)
-    return dict(zip(tables, stored, strict=True))
+    return map_by_item(spark, lambda name: store(tables[name], f"{folder}/{name}"), tables)
 
 
 def deliver(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:

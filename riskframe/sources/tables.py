@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.examples import Examples
-from riskframe.runtime import map_concurrently
+from riskframe.runtime import map_by_item
 
 FEATURE_PREFIX = "x_"
 
@@ -19,8 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Read several tables, by name."""
-    tables = map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
-    return dict(zip(names, tables, strict=True))
+    return map_by_item(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
 def read_feature_matrix(spark: SparkSession, data_dir: str) -> Examples:

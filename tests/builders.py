@@ -30,6 +30,16 @@ def examples_of(spark, points, labels):
     return Examples(spark.createDataFrame(table.reset_index(names="row_id")), features)
 
 
+def write_feature_matrix(folder, points, labels):
+    """Store the rows shuffled, booked in id order with the last undated, beside three rows that no job may use."""
+    table = pd.DataFrame(points).add_prefix("x_").assign(target=np.asarray(labels, "int32"))
+    table["booked_on"] = [*(pd.Timestamp("2020-01-01") + pd.to_timedelta(table.index[:-1] // 7, "D")).date, None]
+    odd = [table[:1].assign(x_0=NAN), table[:1].assign(x_1=INF), table[:1].assign(target=np.int32(2))]
+    rows = pd.concat([table, *odd], ignore_index=True).reset_index(names="row_id")
+    rows.sample(frac=1, random_state=0).to_parquet(folder / "feature_matrix.parquet", index=False)
+    return str(folder)
+
+
 def planted_signal(rows, seed=0):
     """Features of which the first two decide a rare label and the other four are noise."""
     random = np.random.default_rng(seed)

@@ -11,7 +11,8 @@ from riskframe.operators import joins, quantiles
 from riskframe.operators.joins import Lookup, merge_tables, null_safe_join, skew_safe_join
 from riskframe.operators.ordering import SLICE, Ordering, with_position
 from riskframe.operators.quantiles import column_quantiles, grouped_quantiles
-from riskframe.operators.splits import make_folds, split_at_random, split_out_of_time
+from riskframe.operators.splits import make_folds, split_at_random
+from riskframe.plans import loading
 from tests.builders import INF, NAN, examples_of, numbers, planted_signal
 
 pytestmark = pytest.mark.usefixtures("small_slices")
@@ -117,12 +118,14 @@ def test_random_split_has_exact_stratified_sizes_whatever_the_row_order(applicat
 
 
 @pytest.mark.parametrize(("rows", "sizes"), [(0, {}), (1, {"test": 1}), (100, {"train": 60, "val": 20, "test": 20})])
-def test_random_split_without_labels(spark, rows, sizes):
-    assert Counter(row.split for row in split_at_random(spark.range(rows), "id").collect()) == sizes
+def test_random_split_without_labels(spark, tmp_path, rows, sizes):
+    spark.range(rows).toDF("sk_id_curr").write.parquet(f"{tmp_path}/application_test.parquet")
+    assert Counter(row.split for row in loading.split_random(spark, str(tmp_path)).collect()) == sizes
 
 
-def test_time_split_holds_out_the_latest_and_the_undated(applications):
-    split = split_out_of_time(applications, "app_date").toPandas().sort_values(["app_date", "sk_id_curr"])
+def test_time_split_holds_out_the_latest_and_the_undated(spark, applications, tmp_path):
+    applications.write.parquet(f"{tmp_path}/application_train.parquet")
+    split = loading.split_by_time(spark, str(tmp_path)).toPandas().sort_values(["app_date", "sk_id_curr"])
     assert set(split["split"].iloc[162:]) == {"test"}
     assert Counter(split["split"].iloc[:162]) == {"train": 111, "val": 51}
 

@@ -9,7 +9,6 @@ from riskframe.operators.evaluation import (
     Baseline,
     Scores,
     calibration_table,
-    estimate_ranking_measures,
     evaluate,
     ks_table,
     lift_table,
@@ -19,6 +18,7 @@ from riskframe.operators.evaluation import (
     stability_index,
     threshold_table,
 )
+from riskframe.plans.evaluation import approx_ranking_metrics
 from tests.builders import INF, NAN, numbers, values_of
 
 
@@ -64,15 +64,18 @@ def test_report_without_groups_is_stored_whole(spark, tmp_path):
     assert sizes == dict(summary=1, roc=5, precision_recall=5, lift=2, ks=4, thresholds=9, calibration=2)
 
 
-def test_estimates_hold_for_tied_crowded_and_tiny_groups(spark):
+def test_estimates_hold_for_tied_crowded_and_tiny_groups(spark, tmp_path):
     random = np.random.default_rng(0)
     labels = (random.random(120_000) < 0.1).astype(int)
     risk = 1 / (1 + np.exp(-labels - random.normal(size=len(labels))))
     shapes = {"tied": risk.round(1), "crowded": 0.5 + risk * 1e-9, "tiny": risk[:37], "one class": risk[:2]}
-    log = pd.concat(pd.DataFrame({"model": name, "target": labels[: len(s)], "score": s}) for name, s in shapes.items())
-    scores = Scores.of(spark.createDataFrame(log), groups=["model"])
+    parts = [pd.DataFrame({"model_name": name, "y_true": labels[: len(s)], "y_score": s}) for name, s in shapes.items()]
+    log = spark.createDataFrame(pd.concat(parts, ignore_index=True).reset_index(names="score_id"))
+    log.write.parquet(f"{tmp_path}/score_log.parquet")
+    scores = Scores.of(log, "y_true", "y_score", ["model_name"])
     exact = sorted(measure(scores, ["positives", "negatives", "roc_auc", "ks_abs"]).collect())
-    for estimated, wanted in zip(sorted(estimate_ranking_measures(scores).drop("gini").collect()), exact, strict=True):
+    estimates = sorted(approx_ranking_metrics(spark, str(tmp_path)).drop("gini").collect())
+    for estimated, wanted in zip(estimates, exact, strict=True):
         assert tuple(estimated) == pytest.approx(tuple(wanted), abs=0.001)
 
 

@@ -10,16 +10,14 @@ from riskframe.operators.models import (
     RiskModel,
     compare_rebalancing,
     read_metadata,
-    run_table,
     score_table,
     train_and_measure,
-    validate_across_folds,
 )
 from riskframe.operators.models.logistic import LogisticModel
 from riskframe.operators.splits import hold_out_latest
 from riskframe.plans import models
 from riskframe.sources.tables import read_table
-from tests.builders import auc, examples_of, logistic_optimum, planted_signal
+from tests.builders import auc, examples_of, logistic_optimum, planted_signal, values_of, write_feature_matrix
 
 POINTS, LABELS = planted_signal(1500)
 BALANCED = len(LABELS) / (2 * np.bincount(LABELS)[LABELS])
@@ -35,12 +33,17 @@ def split(examples):
     return hold_out_latest(examples, "row_id")
 
 
+@pytest.fixture(scope="module")
+def loans(tmp_path_factory):
+    return write_feature_matrix(tmp_path_factory.mktemp("loans"), POINTS, LABELS)
+
+
 def terms_of(model):
     return [model.classifier.intercept, *model.coefficients.values()]
 
 
-def test_logistic_fit_is_the_optimum_that_spark_ml_approaches(examples):
-    found = terms_of(Learner.of("logistic").fit(examples))
+def test_logistic_fit_is_the_optimum_that_spark_ml_approaches(spark, loans, examples):
+    found = values_of(models.train_logistic(spark, loans), "coefficient", "term")
     assert found == pytest.approx(logistic_optimum(POINTS, LABELS, BALANCED), abs=1e-8)
     equivalent = {"regParam": 1 / len(LABELS), "standardization": False, "class_weight": "balanced"}
     assert terms_of(Learner("lbfgs", LogisticRegression, equivalent).fit(examples)) == pytest.approx(found, abs=1e-4)
@@ -56,8 +59,8 @@ def test_logistic_fit_recovers_from_a_bad_start_on_separable_unscaled_rows(spark
     assert terms_of(learner.fit(examples, similar=misleading)) == pytest.approx(terms_of(model), abs=1e-6)
 
 
-def test_a_leaf_scores_the_weighted_bad_share_of_its_training_rows(split):
-    train = train_and_measure(split, Learner.of("decision_tree")).scored.where("split = 'train'").toPandas()
+def test_a_leaf_scores_the_weighted_bad_share_of_its_training_rows(spark, loans):
+    train = models.train_decision_tree(spark, loans).where("split = 'train'").toPandas()
     train["weight"] = 1 / train.groupby("target")["target"].transform("size")
     for score, leaf in train.groupby("score"):
         assert len(leaf) >= 5
@@ -94,6 +97,20 @@ def test_a_run_beats_single_features_and_reloads_identically(spark, split, learn
         assert [entry["feature"] for entry in metadata["feature_importance"][:2]] == ["f0", "f1"]
 
 
+def test_the_default_forest_is_stored_with_measures_that_agree_with_its_scores(spark, loans, tmp_path):
+    for _, rows in models.train_and_validate(spark, loans, str(tmp_path)).toPandas().groupby("split"):
+        assert rows["roc_auc"].tolist() == pytest.approx([auc(rows["target"], rows["score"])] * len(rows))
+        assert rows["accuracy"].iloc[0] == pytest.approx((rows["target"] == rows["predicted"]).mean())
+        assert rows["roc_auc"].iloc[0] > 0.8
+    assert read_metadata(spark, f"{tmp_path}/random_forest")["model_parameters"]["numTrees"] == 100
+
+
+def test_weighted_boosting_presets_score_higher_than_the_plain_one(spark, loans):
+    by_preset = models.train_boosted(spark, loans, maxIter=8).where("split = 'val'").toPandas().groupby("preset")
+    assert by_preset["score"].mean().idxmin() == "plain"
+    assert all(auc(rows["target"], rows["score"]) > 0.7 for _, rows in by_preset)
+
+
 def test_scores_depend_neither_on_row_order_nor_on_validation_labels(split):
     def scores(rows):
         run = train_and_measure(split.with_rows(rows), Learner.of("random_forest", numTrees=5))
@@ -103,11 +120,8 @@ def test_scores_depend_neither_on_row_order_nor_on_validation_labels(split):
     assert scores(flipped.repartition(7, "f3")) == scores(split.rows)
 
 
-def test_the_run_table_marks_the_best_stored_model(spark, split, tmp_path):
-    learners = [Learner.of("decision_tree", maxDepth=1), Learner.of("logistic")]
-    for learner in learners:
-        train_and_measure(split, learner).save(f"{tmp_path}/{learner.model_type}")
-    table = run_table(spark, [f"{tmp_path}/{learner.model_type}" for learner in learners])
+def test_the_run_table_marks_the_best_stored_model(spark, loans):
+    table = models.compare_model_types(spark, loans, model_types=["decision_tree", "logistic"])
     assert sorted(table.where("is_best").select("model_type", "split", "row_count").collect()) == [
         ("logistic", "train", 1200),
         ("logistic", "val", 300),
@@ -129,28 +143,35 @@ def test_unusable_requests_are_refused(spark, examples, tmp_path):
         model.score(spark.sql("SELECT DOUBLE(NULL) f0")).collect()
 
 
-def test_out_of_fold_scores_come_from_the_other_folds(examples):
-    result = validate_across_folds(examples, Learner.of("logistic"), folds=3)
-    scored = result.scored.toPandas().sort_values("row_id", ignore_index=True)
-    for fold, value in enumerate(result.fold_values):
+def test_out_of_fold_scores_come_from_the_other_folds(spark, loans):
+    scored = models.cross_validate(spark, loans).toPandas().sort_values("row_id", ignore_index=True)
+    fold_values = scored.groupby("fold")["fold_auc"].first()
+    for fold, value in fold_values.items():
         held = (scored["fold"] == fold).to_numpy()
         weights = (~held).sum() / (2 * np.bincount(LABELS[~held])[LABELS[~held]])
         fit = logistic_optimum(POINTS[~held], LABELS[~held], weights)
         np.testing.assert_allclose(scored["score"][held], 1 / (1 + np.exp(-fit[0] - POINTS[held] @ fit[1:])), atol=1e-7)
         assert value == pytest.approx(auc(LABELS[held], scored["score"][held]))
-    assert result.spread.std == pytest.approx(np.std(result.fold_values))
+    assert scored["std_auc"][0] == pytest.approx(np.std(fold_values))
 
 
-def test_rebalancing_methods_are_compared_on_untouched_folds(examples):
-    learner = Learner.of("logistic", class_weight=None)
-    table = compare_rebalancing(examples, learner, models.COMPARED_REBALANCING, 2, "recall").toPandas()
-    assert len(table[["fold", "test_rows", "test_positives"]].drop_duplicates()) == 2
+def test_rebalancing_methods_are_compared_on_untouched_folds(spark, loans):
+    table = models.compare_sampling(spark, loans).toPandas()
+    assert len(table[["fold", "test_rows", "test_positives"]].drop_duplicates()) == 5
     for row in table.itertuples():
         bad = LABELS.sum() - row.test_positives
         good = len(LABELS) - row.test_rows - bad
         sizes = {"undersample": 3 * bad, "oversample": good + good // 2, "smote": good + good // 2}
         assert row.train_rows == sizes.get(row.method, good + bad)
-    assert set(table.loc[table["method_rank"] == 5, "method"]) == {"none"}
+    of_one_fit = auc(LABELS, POINTS @ logistic_optimum(POINTS, LABELS)[1:])
+    assert table["mean_auc"].to_numpy() == pytest.approx(of_one_fit, abs=0.02)
+
+
+@pytest.mark.parametrize(("metric", "best"), [("recall", "weights"), ("log_loss", "none")])
+def test_methods_are_ranked_by_the_chosen_metric(examples, metric, best):
+    learner = Learner.of("logistic", class_weight=None)
+    table = compare_rebalancing(examples, learner, {"weights": {"method": "weights"}}, 2, metric)
+    assert table.where("method_rank = 1").first().method == best
 
 
 def test_the_saved_scorecard_equals_a_plain_computation(spark, data_dir):

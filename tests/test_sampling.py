@@ -1,17 +1,20 @@
+import logging
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskframe.operators.sampling import oversampling, rebalance, with_sample_weights
 from riskframe.plans import sampling
 from riskframe.sources.tables import read_table
-from tests.builders import examples_of, nearest_by_brute_force, planted_signal
+from tests.builders import examples_of, nearest_by_brute_force, planted_signal, write_feature_matrix
 
 POINTS, LABELS = planted_signal(400)
 POINTS[:12] = POINTS[12]
 EVERYONE, MINORITY, MAJORITY = np.arange(400), np.flatnonzero(LABELS == 1), np.flatnonzero(LABELS == 0)
+FEATURES = [f"x_{axis}" for axis in range(6)]
 SHORTFALL = len(MAJORITY) // 2 - len(MINORITY)
 
 
@@ -20,42 +23,48 @@ def examples(spark):
     return examples_of(spark, POINTS, LABELS)
 
 
-def outcome_of(examples, method, variant, **options):
-    """Rebalance, check that the reported sizes are the true ones, and return the outcome in id order."""
-    result = rebalance(examples, method, **{f"{method}_method": variant}, **options)
-    kept = result.examples.table.collect()
-    assert result.before == examples.class_counts
-    assert result.after == Counter(row.target for row in kept)
-    assert len({row[0] for row in kept}) == len(kept)
-    return result.outcome.toPandas().sort_values("row_id", ignore_index=True)
+@pytest.fixture
+def outcome_of(spark, tmp_path, caplog):
+    """Run a job, check that it reports the class sizes it wrote, and return its result in id order."""
+
+    def run(job, points=POINTS, labels=LABELS):
+        with caplog.at_level(logging.INFO, "riskframe"):
+            outcome = job(spark, write_feature_matrix(tmp_path, points, labels), str(tmp_path))
+        written = read_table(spark, str(tmp_path), "training_set").toPandas()
+        before, after = (pd.Series(each).value_counts().sort_index().to_dict() for each in (labels, written["target"]))
+        assert f"from {before} to {after}" in caplog.text
+        assert written.get("sample_id", written["row_id"]).map(str).is_unique
+        return outcome.toPandas().sort_values("row_id", ignore_index=True)
+
+    return run
 
 
 def strangers(count):
     return (LABELS[nearest_by_brute_force(POINTS, MINORITY, EVERYONE, count)] == 0).sum(axis=1)
 
 
-def checked_synthetic_rows(outcome, features):
+def checked_synthetic_rows(outcome):
     original, synthetic = outcome[outcome["row_id"].notna()], outcome[outcome["row_id"].isna()]
-    assert (original[features].to_numpy() == POINTS).all()
+    assert (original[FEATURES].to_numpy() == POINTS).all()
     assert original[["base_id", "neighbour_id", "gap"]].isna().all(axis=None)
     allowed = dict(zip(MINORITY, nearest_by_brute_force(POINTS, MINORITY, MINORITY, 5), strict=True))
     bases, partners = (synthetic[name].to_numpy(int) for name in ("base_id", "neighbour_id"))
     assert all(partner in allowed[base] for base, partner in zip(bases, partners, strict=True))
     assert len({allowed[base].index(partner) for base, partner in zip(bases, partners, strict=True)}) == 5
     between = POINTS[bases] + synthetic[["gap"]].to_numpy() * (POINTS[partners] - POINTS[bases])
-    np.testing.assert_allclose(synthetic[features], between, atol=1e-12)
+    np.testing.assert_allclose(synthetic[FEATURES], between, atol=1e-12)
     assert synthetic["gap"].between(0, 1).all() and synthetic["gap"].is_unique and (synthetic["target"] == 1).all()
     return synthetic
 
 
-def test_random_undersampling(examples):
-    kept = outcome_of(examples, "undersample", "random")["kept"]
+def test_random_undersampling(outcome_of):
+    kept = outcome_of(sampling.undersample_random)["kept"]
     assert (kept[MINORITY].sum(), kept[MAJORITY].sum()) == (len(MINORITY), 2 * len(MINORITY))
 
 
 @pytest.mark.usefixtures("small_slices")
-def test_near_miss(examples):
-    outcome = outcome_of(examples, "undersample", "nearmiss")
+def test_near_miss(outcome_of):
+    outcome = outcome_of(sampling.undersample_nearmiss)
     nearest = POINTS[nearest_by_brute_force(POINTS, MAJORITY, MINORITY, 3)]
     distances = np.linalg.norm(nearest - POINTS[MAJORITY, None], axis=2).mean(axis=1)
     np.testing.assert_allclose(outcome["mean_distance"][MAJORITY], distances)
@@ -63,8 +72,8 @@ def test_near_miss(examples):
     assert set(np.flatnonzero(outcome["kept"])) == {*MINORITY, *closest}
 
 
-def test_tomek_links(examples):
-    outcome = outcome_of(examples, "undersample", "tomek")
+def test_tomek_links(outcome_of):
+    outcome = outcome_of(sampling.undersample_tomek)
     nearest = np.ravel(nearest_by_brute_force(POINTS, EVERYONE, EVERYONE, 1))
     linked = (nearest[nearest] == EVERYONE) & (LABELS[nearest] != LABELS)
     assert linked.any()
@@ -72,22 +81,38 @@ def test_tomek_links(examples):
     assert (outcome["kept"] == ~(linked & (LABELS == 0))).all()
 
 
-def test_a_lone_row_has_no_nearest_row(spark):
-    lone = outcome_of(examples_of(spark, POINTS[:1], [0]), "undersample", "tomek")
+def test_approximate_tomek_links(outcome_of):
+    points, labels = planted_signal(3000)
+    outcome = outcome_of(sampling.approx_undersample_tomek, points, labels)
+    nearest, everyone = outcome["nearest_id"].to_numpy(), outcome.index
+    assert (nearest == np.ravel(nearest_by_brute_force(points, everyone, everyone, 1))).mean() >= 0.9
+    assert (outcome["kept"] == ~((nearest[nearest] == everyone) & (labels[nearest] > labels))).all()
+
+
+def test_a_lone_row_has_no_nearest_row(outcome_of):
+    lone = outcome_of(sampling.undersample_tomek, POINTS[:1], [0])
     assert lone["nearest_id"].isna().all() and lone["kept"].all()
 
 
-def test_random_oversampling_varies_like_independent_draws(examples):
-    copies = outcome_of(examples, "oversample", "random")["copies"]
+def test_random_oversampling_varies_like_independent_draws(outcome_of):
+    copies = outcome_of(sampling.oversample_random)["copies"]
     assert (copies[MAJORITY] == 1).all()
     assert copies[MINORITY].sum() == len(MAJORITY) // 2
     assert copies[MINORITY].var() == pytest.approx(copies[MINORITY].mean(), rel=0.5)
 
 
 @pytest.mark.usefixtures("small_slices")
-def test_smote(examples, monkeypatch):
+def test_smote(outcome_of, monkeypatch):
     monkeypatch.setattr(oversampling, "COPIES_PER_BATCH", 2)
-    assert len(checked_synthetic_rows(outcome_of(examples, "oversample", "smote"), examples.features)) == SHORTFALL
+    assert len(checked_synthetic_rows(outcome_of(sampling.oversample_smote))) == SHORTFALL
+
+
+def test_approximate_smote(outcome_of):
+    points, labels = planted_signal(8000)
+    synthetic = outcome_of(sampling.approx_oversample_smote, points, labels).dropna(subset="gap")
+    allowed = nearest_by_brute_force(points, synthetic["base_id"].astype(int), np.flatnonzero(labels), 5)
+    assert len(synthetic) == (labels == 0).sum() // 2 - labels.sum()
+    assert (synthetic[["neighbour_id"]].to_numpy() == allowed).any(axis=1).mean() >= 0.9
 
 
 def test_smote_depends_on_the_seed_but_not_on_row_order(examples):
@@ -97,37 +122,36 @@ def test_smote_depends_on_the_seed_but_not_on_row_order(examples):
     assert gaps(examples.rows, 42) == gaps(examples.rows.repartition(3, "f2"), 42) != gaps(examples.rows, 7)
 
 
-def test_adasyn(examples):
-    synthetic = checked_synthetic_rows(outcome_of(examples, "oversample", "adasyn"), examples.features)
+def test_adasyn(outcome_of):
+    synthetic = checked_synthetic_rows(outcome_of(sampling.oversample_adasyn))
     shares = [round(Fraction(int(count) * SHORTFALL, int(strangers(5).sum()))) for count in strangers(5)]
     assert Counter(synthetic["base_id"]) == Counter(dict(zip(MINORITY, shares, strict=True)))
 
 
-def test_borderline_smote(examples):
-    outcome = outcome_of(examples, "oversample", "borderline_smote")
-    synthetic = checked_synthetic_rows(outcome, examples.features)
+def test_borderline_smote(outcome_of):
+    outcome = outcome_of(sampling.oversample_borderline)
+    synthetic = checked_synthetic_rows(outcome)
     borderline = set(MINORITY[(strangers(10) >= 5) & (strangers(10) <= 9)])
     assert outcome["borderline"].tolist() == [row_id in borderline for row_id in outcome["row_id"]]
     assert len(synthetic) == SHORTFALL and set(synthetic["base_id"]) <= borderline
 
 
-def test_classes_that_never_touch(spark):
-    apart = examples_of(spark, POINTS + 100 * LABELS[:, None], LABELS)
-    assert len(outcome_of(apart, "oversample", "borderline_smote")) == len(POINTS)
+def test_classes_that_never_touch(outcome_of):
+    apart = POINTS + 100 * LABELS[:, None]
+    assert len(outcome_of(sampling.oversample_borderline, apart)) == len(POINTS)
     with pytest.raises(ValueError, match="another class"):
-        rebalance(apart, "oversample", oversample_method="adasyn")
+        outcome_of(sampling.oversample_adasyn, apart)
 
 
-@pytest.mark.parametrize("variant", ["smote_tomek", "smote_enn"])
-def test_cleaning_after_smote(spark, variant):
-    examples = examples_of(spark, *planted_signal(400, seed=8))
-    outcome = outcome_of(examples, "combined", variant)
-    points, labels, everyone = outcome[examples.features].to_numpy(), outcome["target"].to_numpy(), outcome.index
+@pytest.mark.parametrize("job", [sampling.smote_tomek, sampling.smote_enn])
+def test_cleaning_after_smote(outcome_of, job):
+    outcome = outcome_of(job, *planted_signal(400, seed=8))
+    points, labels, everyone = outcome[FEATURES].to_numpy(), outcome["target"].to_numpy(), outcome.index
     nearest = np.array(nearest_by_brute_force(points, everyone, everyone, 3))
     agreed = labels[nearest] == labels[:, None]
     unlinked = agreed[:, 0] | (nearest[nearest[:, 0], 0] != everyone)
     assert not outcome["kept"].all()
-    assert (outcome["kept"] == (unlinked if variant == "smote_tomek" else agreed.all(axis=1))).all()
+    assert (outcome["kept"] == (unlinked if job is sampling.smote_tomek else agreed.all(axis=1))).all()
 
 
 def test_sizes_can_be_given_per_class_for_any_labels_and_ids(spark):
@@ -166,8 +190,7 @@ def test_weights(spark):
     assert set(with_sample_weights(table, {1: 3}).collect()) == {(0, 1), (1, 3)}
 
 
-def test_configured_rebalancing_stores_equal_classes(spark, small_data_dir, tmp_path):
-    outcome = sampling.rebalance_by_config(spark, small_data_dir, str(tmp_path)).toPandas()
-    size = (outcome["target"] == 0).sum() // 2
-    assert Counter(outcome.loc[outcome["kept"], "target"]) == {0: size, 1: size}
-    assert Counter(read_table(spark, str(tmp_path), "training_set").toPandas()["target"]) == {0: size, 1: size}
+def test_configured_rebalancing_gives_equal_classes(outcome_of):
+    outcome = outcome_of(sampling.rebalance_by_config)
+    assert checked_synthetic_rows(outcome)["kept"].all()
+    assert Counter(outcome.loc[outcome["kept"], "target"]) == dict.fromkeys([0, 1], len(MAJORITY) // 2)

@@ -6,19 +6,14 @@ import pytest
 
 from riskframe.operators.selection import (
     correlate,
-    correlate_with_label,
     drop_correlated,
-    eliminate_features,
-    eliminate_with_validation,
     kendall,
-    rank_by_tree_importance,
-    select_by_forest,
     select_by_mutual_information,
     select_features,
 )
 from riskframe.plans import selection
 from riskframe.sources.tables import read_table
-from tests.builders import examples_of, logistic_optimum, planted_signal
+from tests.builders import examples_of, logistic_optimum, planted_signal, values_of, write_feature_matrix
 
 pytestmark = pytest.mark.usefixtures("small_slices")
 
@@ -81,9 +76,18 @@ def test_an_empty_table_has_no_correlations(spark, method):
     assert correlate(empty, method=method).table().collect() == [("a", "b", 0, None)]
 
 
-def test_correlation_with_the_label(spark, awkward):
+def test_concordance_of_amounts_and_ratings(spark, small_data_dir):
+    found = selection.corr_kendall(spark, small_data_dir).collect()
+    table = read_table(spark, small_data_dir, "application_train").toPandas()
+    assert len(found) == 21
+    for a, b, _, correlation in found:
+        assert correlation == pytest.approx(by_brute_force(table[a], table[b], "kendall"))
+
+
+def test_correlation_with_the_label(spark, awkward, tmp_path):
     table = awkward.assign(target=(awkward["offset"] > 1e6 + 1).astype(int))
-    found = correlate_with_label(spark.createDataFrame(table), METHODS).toPandas()
+    table.to_parquet(tmp_path / "application_train.parquet")
+    found = selection.rank_by_target_correlation(spark, str(tmp_path)).toPandas()
     filled = table.replace(np.inf, 0).fillna(0)
     expected = [by_brute_force(filled[row.feature], filled["target"], row.method) for row in found.itertuples()]
     np.testing.assert_allclose(found["correlation"], expected, rtol=0, atol=1e-9)
@@ -108,14 +112,14 @@ def information_by_brute_force(values, labels):
     return max(0, digamma(len(values)) + digamma(3) - digamma(same.sum(axis=1)).mean() - digamma(closer).mean())
 
 
-def test_mutual_information_equals_brute_force(spark):
+def test_mutual_information_equals_brute_force(spark, tmp_path):
     random = np.random.default_rng(9)
     points = random.normal(size=(1200, 3))
     labels = (np.abs(points[:, 0]) + 0.5 * points[:, 1] + random.normal(0, 0.3, 1200) > 1.8).astype(int)
-    ranking = select_by_mutual_information(examples_of(spark, points, labels))
+    ranking = selection.select_mutual_info(spark, write_feature_matrix(tmp_path, points, labels))
     expected = [information_by_brute_force(values, labels) for values in points.T]
-    assert list(ranking.scores.values()) == pytest.approx(expected, abs=1e-9)
-    assert ranking.selected == ["f0"]
+    assert values_of(ranking, "mutual_info", "feature") == pytest.approx(expected, abs=1e-9)
+    assert values_of(ranking, "selected", "feature") == [True, False, False]
 
 
 def test_mutual_information_of_tied_values(spark):
@@ -134,42 +138,44 @@ def shrinking_fits(points, labels, smallest):
     return fits
 
 
-def test_elimination_equals_brute_force_and_drops_the_earlier_constant_first(spark):
+def test_elimination_equals_brute_force_and_drops_the_earlier_constant_first(spark, tmp_path):
     points, labels = planted_signal(600)
     points[:, [2, 4]] = 3, 1
-    found = eliminate_features(examples_of(spark, points, labels), n_features=2)
-    fits = shrinking_fits(points, labels, 2)
-    assert found.ranks == {f"f{axis}": 1 + sum(axis not in left for left, _ in fits.values()) for axis in range(6)}
-    assert (found.ranks["f2"], found.ranks["f4"]) == (5, 4)
-    assert list(found.model.coefficients.values()) == pytest.approx(fits[2][1][1:], abs=1e-7)
+    found = selection.select_rfe(spark, write_feature_matrix(tmp_path, points, labels))
+    fits, ranks = shrinking_fits(points, labels, 3), values_of(found, "ranking", "feature")
+    assert ranks == [1 + sum(axis not in left for left, _ in fits.values()) for axis in range(6)]
+    assert (ranks[2], ranks[4]) == (4, 3)
+    assert values_of(found.where("selected"), "coefficient", "feature") == pytest.approx(fits[3][1][1:], abs=1e-7)
 
 
-def test_cross_validated_elimination_equals_brute_force(spark):
+def test_cross_validated_elimination_equals_brute_force(spark, tmp_path):
     points, labels = planted_signal(300)
-    found = eliminate_with_validation(examples_of(spark, points, labels), n_features=4, cv=3)
+    found = sorted(selection.select_rfe_cv(spark, write_feature_matrix(tmp_path, points, labels)).collect())
     by_class = pd.Series(labels).groupby(labels)
-    folds = (3 * by_class.cumcount() // by_class.transform("size")).to_numpy()
-    accuracies = dict.fromkeys([4, 5, 6], 0)
-    for held in (folds == fold for fold in range(3)):
-        for size, (columns, fit) in shrinking_fits(points[~held], labels[~held], 4).items():
-            accuracies[size] += ((fit[0] + points[held][:, columns] @ fit[1:] > 0) == labels[held]).mean() / 3
-    assert found.accuracies == pytest.approx(accuracies)
-    assert len(found.selected) == max(found.accuracies, key=lambda size: (found.accuracies[size], -size))
+    folds = (5 * by_class.cumcount() // by_class.transform("size")).to_numpy()
+    accuracies = dict.fromkeys([3, 4, 5, 6], 0)
+    for held in (folds == fold for fold in range(5)):
+        for size, (columns, fit) in shrinking_fits(points[~held], labels[~held], 3).items():
+            accuracies[size] += ((fit[0] + points[held][:, columns] @ fit[1:] > 0) == labels[held]).mean() / 5
+    assert {row.feature_count: row.mean_accuracy for row in found} == pytest.approx(accuracies)
+    assert [row for row in found if row.chosen] == [max(found, key=lambda row: row.mean_accuracy)]
+    assert found[0].features == [f"x_{axis}" for axis in shrinking_fits(points, labels, 3)[3][0]]
 
 
-@pytest.mark.parametrize("model_type", ["rf", "gb"])
-def test_trees_find_the_planted_signal(spark, model_type):
+def test_trees_find_the_planted_signal(spark, tmp_path):
     points, labels = planted_signal(1500)
     points[:, 5] = 1
-    ranking = rank_by_tree_importance(examples_of(spark, points, labels), 2, model_type, n_estimators=10)
-    assert ranking.selected == ["f0", "f1"]
-    assert (sum(ranking.scores.values()), ranking.scores["f5"]) == pytest.approx((1, 0))
+    ranked = selection.tree_importance(spark, write_feature_matrix(tmp_path, points, labels), str(tmp_path), top_n=2)
+    for name in ("forest", "boosting"):
+        importances = values_of(ranked.where(f"model_type = '{name}'"), "importance", "feature")
+        assert (sum(importances), importances[5]) == pytest.approx((1, 0))
+        assert read_table(spark, str(tmp_path), f"{name}_features").columns == ["row_id", "target", "x_0", "x_1"]
 
 
-def test_the_forest_selects_only_features_of_at_least_average_importance(spark):
-    ranking = select_by_forest(examples_of(spark, *planted_signal(800)), n_features=6)
-    assert ranking.selected == [name for name in ranking.ranks if ranking.scores[name] >= 1 / 6]
-    assert {"f0"} <= set(ranking.selected) <= {"f0", "f1"}
+def test_the_forest_selects_only_features_of_at_least_average_importance(spark, tmp_path):
+    found = selection.select_features_forest(spark, write_feature_matrix(tmp_path, *planted_signal(800))).collect()
+    assert all(row.selected == (row.importance >= 1 / 6) for row in found)
+    assert {"x_0"} <= {row.feature for row in found if row.selected} <= {"x_0", "x_1"}
 
 
 def test_configured_selection_keeps_the_signal(spark):
