@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from riskframe.plans import find_jobs
+from riskframe.runtime import local_session
 from riskframe.sources.sinks import FILE_FORMATS, save_table
 
 
@@ -24,11 +25,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="the folder that holds the tables as {name}.parquet")
     parser.add_argument("output_dir", help="the folder to write to")
     parser.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="format of the job's result")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of as Spark is set up")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"riskframe {options.job}").getOrCreate()
+    spark = local_session(options.local) if options.local else SparkSession.builder.appName(options.job).getOrCreate()
     job = jobs[options.job]
     outputs = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
     save_table(job(spark, options.data_dir, **outputs), f"{options.output_dir}/{options.job}_result", options.format)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from typing import Any, get_args
 
@@ -22,6 +23,8 @@ from riskframe.operators.cleaning.outliers import OutlierTreatment, fit_outlier_
 from riskframe.operators.cleaning.scaling import Binarization, Scaling, fit_binarization, fit_scaling
 from riskframe.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 Step = Imputation | OutlierTreatment | RareGrouping | OneHotEncoding | CodeEncoding | Scaling | Binarization
 
 # The sections of a cleaning configuration, in the order in which they run.
@@ -106,6 +109,7 @@ class _Writer(MLWriter):
         # One line with the class name is what Spark ML needs to load this as a stage of a pipeline.
         metadata = {"class": f"{__name__}.{CleanerModel.__name__}", "steps": entries}
         filesystem.write_json(self.sparkSession, f"{path}/metadata", metadata, indent=None)
+        log.info("Saved the cleaning chain as %s", path)
 
 
 class _Reader(MLReader):

@@ -39,7 +39,8 @@ class Examples:
     """Rows with numeric ``features``, a class ``label`` and a unique ``row_id`` of any type.
 
     ``weight`` may name a column of training weights. Class sizes and the features' moments are
-    measured on first use, and handed on in the ``known_`` fields for as long as they hold.
+    measured on first use, and handed on in the ``known_`` fields for as long as they hold;
+    so change the rows through :meth:`with_rows` or :meth:`where`.
     """
 
     rows: DataFrame

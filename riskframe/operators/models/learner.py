@@ -25,7 +25,7 @@ from riskframe.functions.expressions import column
 from riskframe.operators.examples import Examples, feature_array
 from riskframe.operators.models.logistic import LogisticModel, fit_logistic
 from riskframe.operators.models.risk_model import CLASSIFIER_COLUMNS, RiskModel
-from riskframe.operators.sampling.weights import listed_weight
+from riskframe.operators.sampling.weights import balanced_weights, listed_weight
 from riskframe.runtime import cached, materialize
 
 MIN_VALUES_PER_TASK = 250_000
@@ -91,9 +91,7 @@ def _class_weights(rule: str | Mapping[int, float] | None, counts: Mapping[objec
     if rule is None or isinstance(rule, Mapping):
         return rule or {}
     require_choice(rule, ("balanced", "odds"), "class weight")
-    if rule == "odds":
-        return {1: counts[0] / counts[1]}
-    return {label: sum(counts.values()) / (2 * counts[label]) for label in (0, 1)}
+    return balanced_weights(counts) if rule == "balanced" else {1: counts[0] / counts[1]}
 
 
 def _starting_point(examples: Examples, weights: Mapping[int, float], similar: RiskModel | None) -> LogisticModel:

@@ -161,9 +161,7 @@ def with_row_numbers(df: DataFrame, output: str) -> DataFrame:
     return materialize(df.withColumn(output, F.monotonically_increasing_id()))
 
 
-def count_in_order(
-    ordering: Ordering, df: DataFrame, value: str, counts: Mapping[str, str]
-) -> DataFrame:
+def count_in_order(ordering: Ordering, df: DataFrame, value: str, counts: Mapping[str, str]) -> DataFrame:
     """Count the rows meeting each condition per group and distinct value, with running totals.
 
     Ties are merged before the shuffle, so a value held by most of the table is no burden.

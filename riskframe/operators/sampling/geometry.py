@@ -41,9 +41,6 @@ class Boxes:
             pending.append((2 * node + 1, inside[inside[:, axis] > cut], sides | {axis: (cut, high)}))
             pending.append((2 * node, inside[inside[:, axis] <= cut], sides | {axis: (low, cut)}))
 
-    def __len__(self) -> int:
-        return len(self._numbers)
-
     def near(self, points: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each box with the positions of the points that lie in it or within their limit of it."""
         pending = [(1, np.arange(len(points)), limits * (1 + _SLACK))]

@@ -18,24 +18,32 @@ from riskframe.operators.sampling.undersampling import (
     remove_tomek_links,
     undersample_at_random,
 )
-from riskframe.operators.sampling.weights import with_sample_weights
+from riskframe.operators.sampling.weights import balanced_weights, with_sample_weights
 from riskframe.runtime import materialize
 
 
 def smote_then_tomek(
-    examples: Examples, over_strategy: Strategy = DEFAULT_RATIO, seed: int = DEFAULT_SEED, exact: bool = True
+    examples: Examples,
+    over_strategy: Strategy = DEFAULT_RATIO,
+    seed: int = DEFAULT_SEED,
+    k_neighbors: int = 5,
+    exact: bool = True,
 ) -> Resampled:
     """SMOTE, then remove both ends of every Tomek link in the enlarged set."""
-    enlarged = _stored_smote(examples, over_strategy, seed, exact)
+    enlarged = _stored(smote(examples, over_strategy, seed, k_neighbors, exact))
     cleaned = remove_tomek_links(enlarged, list(enlarged.class_counts), exact)
     return Resampled(cleaned.examples, examples.class_counts, cleaned.outcome.drop("nearest_id"))
 
 
 def smote_then_edit(
-    examples: Examples, over_strategy: Strategy = DEFAULT_RATIO, seed: int = DEFAULT_SEED, exact: bool = True
+    examples: Examples,
+    over_strategy: Strategy = DEFAULT_RATIO,
+    seed: int = DEFAULT_SEED,
+    k_neighbors: int = 5,
+    exact: bool = True,
 ) -> Resampled:
     """SMOTE, then keep only the rows whose three nearest rows share their class."""
-    enlarged = _stored_smote(examples, over_strategy, seed, exact)
+    enlarged = _stored(smote(examples, over_strategy, seed, k_neighbors, exact))
     return replace(edit_by_neighbours(enlarged, exact=exact), before=examples.class_counts)
 
 
@@ -44,20 +52,21 @@ def smote_then_undersample(
     over_strategy: Strategy = DEFAULT_RATIO,
     under_strategy: Strategy = DEFAULT_RATIO,
     seed: int = DEFAULT_SEED,
+    k_neighbors: int = 5,
     exact: bool = True,
 ) -> Resampled:
     """SMOTE to ``over_strategy``, then undersample at random to ``under_strategy``."""
-    enlarged = _stored_smote(examples, over_strategy, seed, exact)
+    enlarged = _stored(smote(examples, over_strategy, seed, k_neighbors, exact))
     return replace(undersample_at_random(enlarged, under_strategy, seed), before=examples.class_counts)
 
 
-def _stored_smote(examples: Examples, strategy: Strategy, seed: int, exact: bool) -> Examples:
-    enlarged = smote(examples, strategy, seed, exact=exact).examples
-    return enlarged.with_rows(materialize(enlarged.rows), enlarged.class_counts)
+def _stored(result: Resampled) -> Examples:
+    return result.examples.with_rows(materialize(result.examples.rows), result.after)
 
 
 def _weigh_classes(examples: Examples) -> Resampled:
-    rows, counts = with_sample_weights(examples.rows, label=examples.label), examples.class_counts
+    counts = examples.class_counts
+    rows = with_sample_weights(examples.rows, balanced_weights(counts), examples.label)
     return Resampled(replace(examples.with_rows(rows, counts), weight="weight"), counts, rows)
 
 

@@ -21,6 +21,11 @@ def class_weight_table(df: DataFrame, label: str = LABEL) -> DataFrame:
     return project(classes, {"balanced_weight": f"{rows} / ({count}D * class_rows)"})
 
 
+def balanced_weights(counts: Mapping[object, int]) -> dict[object, float]:
+    """Like :func:`class_weight_table` for class sizes that are already known."""
+    return {label: sum(counts.values()) / (len(counts) * size) for label, size in counts.items()}
+
+
 def listed_weight(label: str, weights: Mapping[object, float]) -> Column:
     """The weight listed for a row's class, or 1 if there is none."""
     listed = (F.when(column(label) == value, float(weight)) for value, weight in weights.items())

@@ -28,9 +28,8 @@ def read_feature_matrix(spark: SparkSession, data_dir: str) -> Examples:
     return Examples.complete(table, [name for name in table.columns if name.startswith(FEATURE_PREFIX)])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, **options: object
-) -> DataFrame:
-    """Read a table's present and future files as a stream, with Spark's file-source options."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int = 2**38) -> DataFrame:
+    """Read a table's present and future files as a stream. A backlog is taken ``batch_bytes`` at a time."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # As a pattern, the path may match a single file as well as a folder.
-    return spark.readStream.schema(schema).options(**options).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

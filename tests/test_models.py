@@ -130,7 +130,7 @@ def test_the_run_table_marks_the_best_stored_model(spark, loans):
 
 def test_unusable_requests_are_refused(spark, examples, tmp_path):
     with pytest.raises(ValueError, match="Unknown model type"):
-        Learner.of("oracle")
+        Learner.of("guesswork")
     for model_type in ("logistic", "boosted_plain"):
         with pytest.raises(ValueError, match="Unknown option"):
             Learner.of(model_type, depth=3).fit(examples)
