@@ -16,6 +16,7 @@ from riskframe.operators.evaluation.lift import lift_table
 from riskframe.operators.evaluation.ranking import ks_table, precision_recall_table, roc_table
 from riskframe.operators.evaluation.scores import Scores
 from riskframe.operators.evaluation.summary import measure
+from riskframe.runtime import materialize
 from riskframe.sources.sinks import store_tables
 
 SUMMARY_MEASURES = (
@@ -43,8 +44,8 @@ class EvaluationReport:
 
 
 def evaluate(scores: Scores, threshold: float = DEFAULT_THRESHOLD, bins: int = 10) -> EvaluationReport:
-    """Build the report. The scores are ranked once, for the summary and all three curves."""
-    scores = replace(scores, store_levels=True)
+    """Build the report. The scores are computed once, and ranked once for the summary and all three curves."""
+    scores = replace(scores, rows=materialize(scores.rows), store_levels=True)
     return EvaluationReport(
         summary=measure(scores, SUMMARY_MEASURES, threshold, bins),
         roc=roc_table(scores),

@@ -19,7 +19,7 @@ MAX_LOOKUP_ROWS = 10_000
 
 KEY_SAMPLE_FRACTION = 0.002
 ROWS_PER_LANE = 20_000
-MAX_LANES = 4096
+MAX_LANES = 50_000
 MAX_SPLIT_KEYS = 50
 
 JoinKey = str | list[str] | tuple[str, str]

@@ -122,6 +122,7 @@ def _training_rows(examples: Examples, rows: DataFrame, weights: Mapping[int, fl
 _DEEP_TREES = {"minInstancesPerNode": 5, "class_weight": "balanced", "seed": DEFAULT_SEED}
 _BOOSTING = {"maxIter": 100, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": DEFAULT_SEED}
 
+# Each model type with its default parameters.
 MODEL_TYPES = {
     learner.model_type: learner
     for learner in (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.columns import CLIENT_ID, LABEL, LOAN_ID, stack_tables, with_finite_numbers
 from riskframe.operators.joins import merge_tables
 from riskframe.operators.splits import SPLIT, SPLIT_NAMES, split_at_random, split_out_of_time
-from riskframe.runtime import new_folder
+from riskframe.runtime import new_folder, spread
 from riskframe.sources.csv_records import parse_application_records
 from riskframe.sources.sinks import load_saved_table, save_parts, save_table, split_parts
 from riskframe.sources.tables import read_table, read_tables
@@ -18,7 +18,8 @@ def load_application_csv(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Returns every record with ``ok`` and its typed fields.
     """
-    intake = parse_application_records(read_table(spark, data_dir, "application_csv"))
+    lines = read_table(spark, data_dir, "application_csv")
+    intake = parse_application_records(spread(lines, lines.count()))
     stored = intake.save(output_dir or new_folder(spark, "intake"))
     return stored.records.select("line_id", "ok", *stored.fields)
 
