@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from riskframe.functions.arguments import require_choice
 from riskframe.functions.columns import has_columns, present, require_columns
 from riskframe.functions.expressions import as_json, column, quoted, struct_array
+from riskframe.runtime import materialize, parallelism
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_KEYS = 500_000
 MAX_LOOKUP_ROWS = 10_000
 
 KEY_SAMPLE_FRACTION = 0.002
 ROWS_PER_LANE = 20_000
-MAX_LANES = 50_000
-MAX_SPLIT_KEYS = 50
+STREAM_LANES = 16
 
 JoinKey = str | list[str] | tuple[str, str]
 
 
-class _HotKey(NamedTuple):
-    key: str
-    on_left: bool
-    lanes: int
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys, null matching null, and keep the left side's copy of them."""
     aliases = {key: f"_right_key{index}" for index, key in enumerate(keys)}
@@ -47,73 +40,83 @@ def skew_safe_join(
     left_keys: DataFrame | None = None,
     unique_right: bool = False,
 ) -> DataFrame:
-    """Like :func:`null_safe_join`, with the heaviest keys of either side spread over many tasks.
+    """Like :func:`null_safe_join`, with every heavy key of either side spread over many tasks.
 
     A heavy key's rows are dealt into lanes, and the other side's rows for it are copied into each
     lane. Lighter keys are joined as they are. ``left_keys`` is a cheaper table to find the left
-    side's heavy keys in, and ``unique_right`` promises that the right side has none.
+    side's heavy keys in, and ``unique_right`` promises that the right side has none. A stream
+    cannot be sampled, so without ``left_keys`` all its keys get ``STREAM_LANES`` lanes.
     """
     require_choice(how, ("left", "inner"), "join type")
-    if left.isStreaming:
-        return null_safe_join(left, right, keys, how)
+    left_keys = left if left_keys is None else left_keys
+    if left_keys.isStreaming:
+        dealt = left.withColumn("_lane", F.pmod(_row_hash(left), F.lit(STREAM_LANES)))
+        copied = right.withColumn("_lane", F.explode(F.lit(list(range(STREAM_LANES)))))
+        return null_safe_join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
     key = F.struct(*(column(name).alias(f"k{index}") for index, name in enumerate(keys)))
-    key_type = left.select(key).union(right.select(key)).schema[0].dataType
-    key = key.cast(key_type)
-    sides = {True: left if left_keys is None else left_keys} | ({} if unique_right else {False: right})
-    hot = _hot_keys(sides, key)
-    if not hot:
+    key = key.cast(left_keys.select(key).union(right.select(key)).schema[0].dataType)
+    sides = {True: left_keys} | ({} if unique_right else {False: right})
+    lanes = _Lanes(_heavy_keys(sides, key), key)
+    if lanes.is_empty:
         return null_safe_join(left, right, keys, how)
-    left_lanes = _with_lanes(left, key, key_type, hot, is_left=True)
-    right_lanes = _with_lanes(right, key, key_type, hot, is_left=False)
-    joined = null_safe_join(
-        left_lanes, right_lanes.withColumnRenamed("_copied", "_matched"), [*keys, "_lane"], how
-    )
+    right = lanes.deal(right, is_left=False).withColumnRenamed("_copied", "_matched")
+    joined = null_safe_join(lanes.deal(left, is_left=True), right, [*keys, "_lane"], how)
     # A copied left row is known to match in some lane, so its unmatched copies are surplus.
     return joined.where("_matched IS NOT NULL OR NOT _copied").drop("_lane", "_copied", "_matched")
 
 
-def _hot_keys(sides: dict[bool, DataFrame], key: Column) -> list[_HotKey]:
-    samples = [
-        side.select(key.alias("key"), F.lit(on_left).alias("on_left")).sample(KEY_SAMPLE_FRACTION, seed=0)
+def _heavy_keys(sides: dict[bool, DataFrame], key: Column) -> DataFrame:
+    """From a sample: each heavy ``_key``, whether it is heavier ``_on_left``, and the ``_lanes`` it needs."""
+    samples = (
+        side.select(key.alias("_key"), F.lit(on_left).alias("on_left")).sample(KEY_SAMPLE_FRACTION, seed=0)
         for on_left, side in sides.items()
-    ]
-    sampled_per_lane = ROWS_PER_LANE * KEY_SAMPLE_FRACTION
-    heaviest = (
-        (samples[0] if len(samples) == 1 else samples[0].union(samples[1]))
-        .groupBy("key")
+    )
+    lanes = f"INT(ceil(greatest(lefts, rights) / {ROWS_PER_LANE * KEY_SAMPLE_FRACTION}D))"
+    return (
+        reduce(DataFrame.union, samples)
+        .groupBy("_key")
         .agg(F.expr("count_if(on_left) AS lefts"), F.expr("count_if(NOT on_left) AS rights"))
-        .withColumn("rows", F.greatest("lefts", "rights"))
-        .where(column("rows") > sampled_per_lane)
-        .orderBy(F.desc("rows"))
-        .limit(MAX_SPLIT_KEYS)
-        .select(as_json(column("key")), F.expr("lefts >= rights"), "rows")
+        .selectExpr("_key", "lefts >= rights AS _on_left", f"{lanes} AS _lanes")
+        .where("_lanes > 1")
     )
-    return [
-        _HotKey(key, on_left, min(MAX_LANES, math.ceil(rows / sampled_per_lane)))
-        for key, on_left, rows in heaviest.collect()
-    ]
 
 
-def _with_lanes(
-    df: DataFrame, key: Column, key_type: DataType, hot: Sequence[_HotKey], is_left: bool
-) -> DataFrame:
-    """Add ``_lane``, and ``_copied`` for the rows that are repeated in all lanes of their key."""
-    place = column("_place")
-    lanes = F.lit([1, *(entry.lanes for entry in hot)])[place]
-    copied = F.lit([False, *(entry.on_left != is_left for entry in hot)])[place]
-    # Row contents and partition number repeat when a task is retried; the latter parts equal rows.
+def _row_hash(df: DataFrame) -> Column:
+    """Row contents and partition number repeat when a task is retried; the latter parts equal rows."""
     hashable = [name for name, data_type in df.dtypes if "map<" not in data_type]
-    own_lane = F.pmod(F.hash(F.spark_partition_id(), *map(column, hashable)), lanes)
-    hot_keys = struct_array((entry.key for entry in hot), key_type)
-    return (
-        df.withColumn("_place", F.array_position(hot_keys, key))
-        .withColumns({"_copied": copied, "_lane": own_lane})
-        .withColumn(
-            "_lane",
-            F.explode(F.when(copied, F.sequence(F.lit(0), lanes - 1)).otherwise(F.array("_lane"))),
-        )
-        .drop("_place")
-    )
+    return F.hash(F.spark_partition_id(), *map(column, hashable))
+
+
+def _small_copy(table: DataFrame, max_rows: int) -> tuple[DataFrame | None, int]:
+    """Fetch a table if it proves small enough to broadcast; also tell how many rows were seen."""
+    head = table.limit(max_rows + 1).toArrow()
+    is_small = head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES
+    return table.sparkSession.createDataFrame(head, table.schema) if is_small else None, head.num_rows
+
+
+class _Lanes:
+    """The lane counts of a join's heavy keys: broadcast if they are few, and otherwise stored and joined."""
+
+    def __init__(self, heavy: DataFrame, key: Column):
+        self.small, seen = _small_copy(heavy, MAX_BROADCAST_KEYS)
+        self.stored = materialize(heavy) if self.small is None else None
+        self.is_empty, self.key = seen == 0, key
+
+    def deal(self, df: DataFrame, is_left: bool) -> DataFrame:
+        """Add ``_lane``, and ``_copied`` for the rows that are repeated in all lanes of their key."""
+        lanes, copied = F.expr("coalesce(_lanes, 1)"), F.expr(f"_on_left <=> {not is_left}")
+        places = F.when(copied, F.sequence(F.lit(0), lanes - 1)).otherwise(F.array(F.pmod("_draw", lanes)))
+        counted = self._with_counts(df.withColumn("_draw", _row_hash(df)))
+        return counted.select(*map(column, df.columns), copied.alias("_copied"), F.explode(places).alias("_lane"))
+
+    def _with_counts(self, df: DataFrame) -> DataFrame:
+        same_key = self.key == column("_key")
+        if self.stored is None:
+            return df.join(F.broadcast(self.small), same_key, "left")
+        # Looking up the counts must not gather a heavy key either, so each count waits in many places.
+        places = parallelism(df.sparkSession)
+        copies = self.stored.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
+        return df.join(copies, same_key & (F.pmod("_draw", F.lit(places)) == column("_place")), "left")
 
 
 class Lookup:
@@ -124,9 +127,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        head = table.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-        self.is_small = head.num_rows <= MAX_LOOKUP_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
-        self.table = table.sparkSession.createDataFrame(head, table.schema) if self.is_small else table
+        small, _ = _small_copy(table, MAX_LOOKUP_ROWS)
+        self.is_small = small is not None
+        self.table = small if self.is_small else table
         self.keys = list(keys)
 
     def join(self, df: DataFrame) -> DataFrame:
