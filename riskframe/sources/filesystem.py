@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """Return the number of bytes in a file, named as by ``DataFrame.inputFiles``."""
+    filesystem, location = _locate(spark, unquote(uri))
+    return filesystem.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the sorted names in a folder; a missing folder is empty."""
     filesystem, location = _locate(spark, folder)

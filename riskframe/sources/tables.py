@@ -7,16 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.examples import Examples
-from riskframe.runtime import map_by_item
+from riskframe.runtime import map_by_item, parallelism
+from riskframe.sources import filesystem
 
 FEATURE_PREFIX = "x_"
 
+# Per task. Less is not worth a task, and more comes in enough row groups for Spark to split it.
+MIN_SPREAD_BYTES, MAX_SPREAD_BYTES = 2**19, 2**27
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows cost far more to process than to shuffle, sharing a few small files among the cores."""
+    table, cores = read_table(spark, data_dir, name), parallelism(spark)
+    files = table.inputFiles()
+    if len(files) >= cores:
+        return table
+    size = sum(filesystem.size(spark, path) for path in files)
+    tasks = min(cores, size // MIN_SPREAD_BYTES)
+    return table.repartition(tasks) if len(files) < tasks and size < cores * MAX_SPREAD_BYTES else table
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Read several tables, by name."""
     return map_by_item(spark, lambda name: read_table(spark, data_dir, name), names)
