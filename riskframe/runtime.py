@@ -24,8 +24,9 @@ MAX_CONCURRENT_JOBS = 8
 MIN_SPREAD_ROWS = 5000
 MAX_SPREAD_ROWS = 2_000_000
 
-# Nothing depends on these, but they speed up wide feature tables and tree ensembles.
+# No result depends on these. They release unused checkpoints, and speed up wide tables and tree ensembles.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
     "spark.sql.codegen.hugeMethodLimit": 8000,  # The JVM only interprets longer methods.
     "spark.sql.codegen.cache.maxEntries": 1000,
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -71,7 +72,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
+    """Compute ``df`` once into the shared folder, where it survives the loss of executors.
+
+    Under ``RECOMMENDED_SETTINGS``, Spark deletes the files once nothing refers to the result.
+    """
     shared_root(df.sparkSession)
     return df.checkpoint()
 

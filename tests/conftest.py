@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,12 @@ from riskframe.runtime import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # As on a cluster, Python workers cannot import the library from the working directory.
-    session = local_session(**{"spark.executorEnv.PYTHONSAFEPATH": "1"})
+    # As on a cluster, Python workers can import the library neither from the working directory nor by our path.
+    with pytest.MonkeyPatch.context() as environment:
+        inherited = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+        others = [folder for folder in inherited if folder and not Path(folder, "riskframe").exists()]
+        environment.setenv("PYTHONPATH", os.pathsep.join(others))
+        session = local_session(**{"spark.executorEnv.PYTHONSAFEPATH": "1"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

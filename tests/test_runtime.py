@@ -1,21 +1,23 @@
 """What running on a cluster relies on: shared storage, self-contained tasks and plans that spread work."""
 
-import contextlib
-import io
+import gc
+import os
 import re
+import subprocess
+import sys
+import time
+from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
+from riskframe.operators.sampling import geometry
 from riskframe.plans import cleaning, evaluation, features
-from riskframe.runtime import cached, map_concurrently, new_folder, shared_root
-
-
-def plan_of(df):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+from riskframe.runtime import cached, map_concurrently, materialize, new_folder, shared_root, ship_with_tasks
+from tests.plans import plan_of
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -38,6 +40,35 @@ def test_workers_of_the_test_session_cannot_import_the_library(spark):
         spark.range(1, numPartitions=1).mapInArrow(needs_library, "id bigint").collect()
 
 
+def test_task_code_runs_without_the_library_only_because_it_is_shipped(tmp_path):
+    def run_elsewhere():
+        task = cloudpickle.dumps((geometry.nearest, np.zeros((1, 1)), np.ones(1), np.ones((1, 1)), 1, 1.0))
+        script = "import pickle, sys; find, *given = pickle.load(sys.stdin.buffer); find(*given)"
+        return subprocess.run([sys.executable, "-I", "-c", script], input=task, cwd=tmp_path, capture_output=True)
+
+    assert run_elsewhere().returncode == 0
+    cloudpickle.unregister_pickle_by_value(geometry)
+    try:
+        assert b"No module named 'riskframe'" in run_elsewhere().stderr
+    finally:
+        ship_with_tasks(geometry.__name__)
+
+
+def test_a_checkpoint_is_released_with_its_table(spark):
+    shared_root(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before, table = set(os.listdir(folder)), materialize(spark.range(5))
+    (stored,) = set(os.listdir(folder)) - before
+    del table
+    deadline = time.monotonic() + 60
+    while (folder / stored).exists() and time.monotonic() < deadline:
+        spark.range(1).count()
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+    assert not (folder / stored).exists()
+
+
 def test_caching_leaves_the_callers_own_cache_alone(spark):
     table = spark.range(7)
     with cached(table):
