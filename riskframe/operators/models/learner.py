@@ -26,6 +26,7 @@ from riskframe.operators.examples import Examples, feature_array
 from riskframe.operators.models.logistic import LogisticModel, fit_logistic
 from riskframe.operators.models.risk_model import CLASSIFIER_COLUMNS, RiskModel
 from riskframe.operators.sampling.weights import balanced_weights, listed_weight
+from riskframe.operators.splits import stratified_sample
 from riskframe.runtime import cached, materialize
 
 MIN_VALUES_PER_TASK = 250_000
@@ -38,6 +39,9 @@ class Learner:
 
     Besides the classifier's own parameters there is ``class_weight``: ``"balanced"`` for equal class
     totals, ``"odds"`` to weigh positives by negatives over positives, or a weight per class.
+    ``max_rows`` fits to a stratified sample of about that size if there are more rows, and ``tasks`` is
+    the number of tasks that share them. Random draws follow that number, so by default it depends on
+    the size of the table alone and not on the cluster.
     """
 
     model_type: str
@@ -61,19 +65,26 @@ class Learner:
         if not examples.features:
             raise ValueError("Training needs at least one feature")
         settings = dict(self.parameters)
+        examples = stratified_sample(examples, settings.pop("max_rows", None), settings.get("seed", DEFAULT_SEED))
+        tasks = settings.pop("tasks", None) or _task_count(examples, settings.get("numTrees", 1))
         weights = _class_weights(settings.pop("class_weight", None), examples.class_counts)
         if self.classifier is LogisticModel:
             require_options(fit_logistic, settings, self.model_type)
-            tasks = _task_count(examples)
             rows = _training_rows(examples, examples.table.coalesce(tasks), weights)
             with nullcontext() if similar else cached(rows):
                 fitted = fit_logistic(rows, tasks, _starting_point(examples, weights, similar), **settings)
         else:
-            fitted = self._fit_with_spark_ml(examples, weights, settings)
+            fitted = self._fit_with_spark_ml(examples, weights, tasks, settings)
         return RiskModel(fitted, list(examples.features), self.model_type, self.parameters)
 
+    def fit_base_rate(self, examples: Examples) -> RiskModel:
+        """The model for rows without a usable feature, which gives each the weighted share of class 1."""
+        weights = _class_weights(self.parameters.get("class_weight"), examples.class_counts)
+        intercept_only = _starting_point(examples.with_features([]), weights, None)
+        return RiskModel(intercept_only, [], self.model_type, self.parameters)
+
     def _fit_with_spark_ml(
-        self, examples: Examples, weights: Mapping[int, float], settings: Mapping[str, Any]
+        self, examples: Examples, weights: Mapping[int, float], tasks: int, settings: Mapping[str, Any]
     ) -> ProbabilisticClassificationModel:
         estimator = self.classifier()
         weighting = {"weightCol": "_weight"} if weights or examples.weight else {}
@@ -81,7 +92,7 @@ class Learner:
             require_choice(name, [known.name for known in estimator.params], f"option of {self.model_type}")
             estimator.set(estimator.getParam(name), value)
         # Seeded draws follow partitions and row order, so the rows are laid out by id alone.
-        row_id, tasks = column(examples.row_id), _task_count(examples, settings.get("numTrees", 1))
+        row_id = column(examples.row_id)
         rows = _training_rows(examples, examples.table.repartition(tasks, row_id).sortWithinPartitions(row_id), weights)
         # Each of a fit's hundreds of tasks carries the rows' lineage, so that is cut short first.
         return estimator.fit(materialize(rows.withColumn("_features", array_to_vector("_features"))))
@@ -102,10 +113,10 @@ def _starting_point(examples: Examples, weights: Mapping[int, float], similar: R
     return LogisticModel([0.0] * len(examples.features), math.log(bad / good))
 
 
-def _task_count(examples: Examples, models_per_scan: int = 1) -> int:
+def _task_count(examples: Examples, models_per_scan: int) -> int:
     """Few tasks for a small table, whose many short scans cost mostly scheduling, and more as it grows."""
     values = examples.size * len(examples.features)
-    worthwhile = min(8, values * models_per_scan // MIN_VALUES_PER_TASK)
+    worthwhile = math.isqrt(values * models_per_scan // MIN_VALUES_PER_TASK)
     return max(2, worthwhile, math.ceil(values / MAX_VALUES_PER_TASK))
 
 

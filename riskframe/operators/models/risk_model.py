@@ -10,7 +10,6 @@ from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
-import numpy as np
 from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +69,8 @@ class RiskModel:
 
     @cached_property
     def importances(self) -> dict[str, float] | None:
-        """Each feature's share of a tree's decrease in impurity, averaged over the trees by their weight."""
-        if not isinstance(self.classifier, classification.GBTClassificationModel):
-            return self._per_feature(getattr(self.classifier, "featureImportances", None))
-        # Spark's own figure ignores that the first tree, which takes the strongest effects, is not shrunk.
-        trees = self.classifier.trees
-        shares = np.array(self.classifier.treeWeights) @ [tree.featureImportances.toArray() for tree in trees]
-        return self._per_feature(shares / (shares.sum() or 1))
+        """Each feature's share of the decrease in impurity: pooled over boosted trees, averaged over a forest's."""
+        return self._per_feature(getattr(self.classifier, "featureImportances", None))
 
     def _per_feature(self, values: Iterable[float] | None) -> dict[str, float] | None:
         return None if values is None else dict(zip(self.features, map(float, values), strict=True))

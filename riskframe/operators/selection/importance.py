@@ -13,8 +13,10 @@ from riskframe.operators.selection.mutual_information import mutual_information
 from riskframe.operators.selection.ranking import Ranking, wanted_count
 from riskframe.operators.statistics import Moments, moments_by_group
 
-# Fully grown trees would grow with the table; ten levels are enough to rank features.
-RANKING_FOREST_DEPTH = 10
+# Ranking forests are grown in full, as far as Spark ML allows. Such a forest has nodes in proportion to its
+# rows and is held in one process, so it learns from a bounded number of them.
+MAX_TREE_DEPTH = 30
+FOREST_ROWS = 100_000
 
 
 def select_by_anova(examples: Examples, n_features: int | None = None) -> Ranking:
@@ -41,13 +43,24 @@ def select_by_mutual_information(
     return Ranking.top(examples, mutual_information(examples, seed=seed), wanted_count(examples, n_features))
 
 
-def ranking_trees(model_type: str = "rf", n_estimators: int = 100, seed: int = DEFAULT_SEED) -> Learner:
-    """The unweighted random forest (``rf``) or boosted trees (``gb``) that features are ranked with."""
+def ranking_trees(
+    model_type: str = "rf",
+    n_estimators: int = 100,
+    seed: int = DEFAULT_SEED,
+    max_depth: int | None = None,
+    max_rows: int | None = FOREST_ROWS,
+) -> Learner:
+    """The unweighted random forest (``rf``) or boosted trees (``gb``) that features are ranked with.
+
+    ``max_depth`` defaults to 30 for the forest and 3 for boosting. The forest is fitted to a stratified
+    sample of about ``max_rows`` if there are more, or with ``None`` to all; boosting always takes all.
+    """
     require_choice(model_type, ("rf", "gb"), "tree model")
     if model_type == "gb":
-        return Learner.of("boosted_plain", maxIter=n_estimators, maxDepth=3, subsamplingRate=1.0, seed=seed)
-    shape = {"numTrees": n_estimators, "maxDepth": RANKING_FOREST_DEPTH, "minInstancesPerNode": 1}
-    return Learner.of("random_forest", **shape, class_weight=None, seed=seed)
+        shape = {"maxIter": n_estimators, "maxDepth": max_depth or 3, "subsamplingRate": 1.0}
+        return Learner.of("boosted_plain", **shape, seed=seed)
+    shape = {"numTrees": n_estimators, "maxDepth": max_depth or MAX_TREE_DEPTH, "minInstancesPerNode": 1}
+    return Learner.of("random_forest", **shape, max_rows=max_rows, class_weight=None, seed=seed)
 
 
 def rank_by_tree_importance(
@@ -56,15 +69,24 @@ def rank_by_tree_importance(
     model_type: str = "rf",
     n_estimators: int = 100,
     seed: int = DEFAULT_SEED,
+    max_depth: int | None = None,
+    max_rows: int | None = FOREST_ROWS,
 ) -> Ranking:
-    """Score features by their share of the trees' decrease in impurity; by default all of them stay."""
+    """Score features by their share of the decrease in impurity of :func:`ranking_trees`; by default all stay."""
     count = len(examples.features) if n_features is None else wanted_count(examples, n_features)
-    return Ranking.top(examples, ranking_trees(model_type, n_estimators, seed).fit(examples).importances, count)
+    learner = ranking_trees(model_type, n_estimators, seed, max_depth, max_rows)
+    return Ranking.top(examples, learner.fit(examples).importances, count)
 
 
-def select_by_forest(examples: Examples, n_features: int | None = None, seed: int = DEFAULT_SEED) -> Ranking:
-    """Select at most ``n_features``, all at least as important to a random forest as the average."""
+def select_by_forest(
+    examples: Examples,
+    n_features: int | None = None,
+    seed: int = DEFAULT_SEED,
+    max_depth: int = MAX_TREE_DEPTH,
+    max_rows: int | None = FOREST_ROWS,
+) -> Ranking:
+    """Select at most ``n_features``, each of at least average importance to the forest of :func:`ranking_trees`."""
     count = wanted_count(examples, n_features)
-    importances = ranking_trees(seed=seed).fit(examples).importances
+    importances = ranking_trees(seed=seed, max_depth=max_depth, max_rows=max_rows).fit(examples).importances
     above_average = sum(importance >= 1 / len(importances) for importance in importances.values())
     return Ranking.top(examples, importances, min(count, above_average))

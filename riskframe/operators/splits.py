@@ -125,6 +125,17 @@ def make_folds(examples: Examples, folds: int = 5, seed: int | None = DEFAULT_SE
     return list(map(cut_out, range(folds)))
 
 
+def stratified_sample(examples: Examples, max_rows: int | None, seed: int = DEFAULT_SEED) -> Examples:
+    """Draw ``max_rows`` rows if there are more, each class in proportion, rounded up."""
+    if max_rows is None or examples.size <= max_rows:
+        return examples
+    counts = examples.class_counts
+    drawn = {label: math.ceil(Fraction(size * max_rows, examples.size)) for label, size in counts.items()}
+    runs = [run for label, size in drawn.items() for run in ((True, size), (False, counts[label] - size))]
+    order = [quoted(examples.label), *random_order(examples.row_id, seed, "sample")]
+    return examples.with_rows(deal(examples.rows, order, runs, "_drawn").where("_drawn").drop("_drawn"), drawn)
+
+
 def random_order(row_id: str, seed: int, purpose: str) -> list[str]:
     """Sort keys that shuffle the rows repeatably."""
     return [random_key(seed, purpose, quoted(row_id)), quoted(row_id)]

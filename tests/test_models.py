@@ -106,7 +106,7 @@ def test_the_default_forest_is_stored_with_measures_that_agree_with_its_scores(s
 
 
 def test_weighted_boosting_presets_score_higher_than_the_plain_one(spark, loans):
-    by_preset = models.train_boosted(spark, loans, maxIter=8).where("split = 'val'").toPandas().groupby("preset")
+    by_preset = models.train_boosted(spark, loans).where("split = 'val'").toPandas().groupby("preset")
     assert by_preset["score"].mean().idxmin() == "plain"
     assert all(auc(rows["target"], rows["score"]) > 0.7 for _, rows in by_preset)
 
@@ -128,6 +128,17 @@ def test_the_run_table_marks_the_best_stored_model(spark, loans):
     ]
 
 
+def test_all_five_model_types_are_compared_at_their_defaults(spark, loans):
+    validated = models.compare_model_types(spark, loans).where("split = 'val'").collect()
+    assert {row.model_type for row in validated if row.roc_auc > 0.7} == set(models.COMPARED_MODEL_TYPES)
+    assert [row for row in validated if row.is_best] == [max(validated, key=lambda row: row.roc_auc)]
+
+
+def test_the_number_of_tasks_is_a_parameter(examples):
+    few, many = (Learner.of("logistic", tasks=tasks).fit(examples) for tasks in (1, 8))
+    assert few.coefficients == pytest.approx(many.coefficients) and many.parameters["tasks"] == 8
+
+
 def test_unusable_requests_are_refused(spark, examples, tmp_path):
     with pytest.raises(ValueError, match="Unknown model type"):
         Learner.of("guesswork")
