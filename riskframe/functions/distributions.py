@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-_NEARLY_NORMAL_DEGREES = 100_000
+import numpy as np
 
 
 def digamma(x: str) -> str:
@@ -34,26 +34,18 @@ def kolmogorov_tail(x: str) -> str:
 
 
 def correlation_p_value(correlation: float, rows: int) -> float:
-    """Two-sided p-value of a Pearson correlation under Student's t with ``rows`` - 2 degrees."""
-    degrees = rows - 2
-    explained = correlation * correlation
-    if explained >= 1:
+    """Two-sided p-value of a Pearson correlation under Student's t with ``rows`` - 2 degrees.
+
+    Fisher's z of the correlation then has a density proportional to ``cosh(z) ** -degrees``. Integrating that
+    stays precise for any number of rows, where the gamma functions of the textbook formula cancel out.
+    """
+    if abs(correlation) >= 1:
         return 0.0
-    if degrees > _NEARLY_NORMAL_DEGREES:
-        return math.erfc(math.sqrt(-(degrees - 0.5) * math.log1p(-explained) / 2))
-    if explained < 3 / (degrees + 5):
-        return 1 - _incomplete_beta(0.5, degrees / 2, explained)
-    return _incomplete_beta(degrees / 2, 0.5, 1 - explained)
+    return min(1.0, _area_beyond(math.atanh(abs(correlation)), rows - 2) / _area_beyond(0, rows - 2))
 
 
-def _incomplete_beta(a: float, b: float, x: float) -> float:
-    """The regularized incomplete beta function left of its bulk (DLMF 8.17.22)."""
-    if x == 0:
-        return 0.0
-    tail = 1.0
-    for m in range(300, -1, -1):
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        tail = 1 + odd / (1 + even / tail)
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / (a * tail)
+def _area_beyond(start: float, degrees: int) -> float:
+    """The trapezoidal rule, up to its step, on a logarithmic grid that is scaled to the density's decay."""
+    offsets = np.exp(np.arange(-40, 5, 0.1)) / (math.sqrt(degrees) + degrees * math.tanh(start))
+    log_cosh = np.log1p(2 * np.sinh((start + offsets) / 2) ** 2)
+    return float(offsets @ np.exp(-degrees * log_cosh))

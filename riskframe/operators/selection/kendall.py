@@ -18,29 +18,38 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from riskframe.functions.expressions import array_of, finite_number, named
+from riskframe.functions.expressions import array_of, finite_number, named, pick
 from riskframe.operators.selection.pairs import PairMatrices, for_each_pair
 from riskframe.runtime import parallelism, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 ROWS_PER_STRIP = 500_000
-MAX_STRIPS = 20_000
 SAMPLES_PER_STRIP = 20
+# Each pair of columns shuffles up to two rows per input row, so only so many are worked on at a time.
+PAIRS_PER_PASS = 24
 
 # Pair of columns, strip, level of the grid and axis are packed into one key, which Spark can radix-sort.
 _LEVELS = 32
-_KEYS_PER_PAIR = (2 * MAX_STRIPS + 1) * _LEVELS * 2
 
 
 def kendall(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
     """Correlate all columns, each pair over the rows that have both."""
     pairs, rows = list(combinations(range(len(columns)), 2)), df.count()
-    to_fill_cores = 2 * parallelism(df.sparkSession) / len(pairs)
-    wanted = min(MAX_STRIPS, math.ceil(max(4, to_fill_cores, rows / ROWS_PER_STRIP)))
+    found = PairMatrices.empty(len(columns))
+    for start in range(0, len(pairs), PAIRS_PER_PASS):
+        found.filled_from(_correlate_pairs(df, columns, pairs[start : start + PAIRS_PER_PASS], rows))
+    return found
+
+
+def _correlate_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], rows: int) -> DataFrame:
+    used = sorted({place for pair in pairs for place in pair})
+    wanted = math.ceil(max(4, 2 * parallelism(df.sparkSession) / len(pairs), rows / ROWS_PER_STRIP))
+    keys_per_pair = (2 * wanted + 1) * _LEVELS * 2
+    cut = _with_strips(df, [columns[place] for place in used], rows, wanted)
     points = (
-        for_each_pair(_with_strips(df, columns, rows, wanted), pairs)
-        .selectExpr(f"BIGINT(a * {len(columns)} + b)", "vector[a]", "vector[b]", "strips[a]", "strips[b]", "1D")
+        for_each_pair(cut, [(used.index(a), used.index(b)) for a, b in pairs])
+        .selectExpr(f"BIGINT(a * {len(used)} + b)", "vector[a]", "vector[b]", "strips[a]", "strips[b]", "1D")
         .toDF("pair", "x", "y", "x_strip", "y_strip", "weight")
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
@@ -49,20 +58,20 @@ def kendall(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
         merged = max(4, ROWS_PER_STRIP // side)
         grids.append(_coarser_grid(grids[-1], merged))
         side = 2 * ((side - 1) // merged) + 1
-    strips = reduce(DataFrame.union, (_both_ways(grid, level) for level, grid in enumerate(reversed(grids))))
+    strips = reduce(DataFrame.union, (_both_ways(*leveled, keys_per_pair) for leveled in enumerate(reversed(grids))))
     compared = strips.groupBy("key").applyInArrow(
         _compare_strip, "key bigint, balance double, untied double, weight double"
     )
     along_y, level = "key % 2 = 1", f"key DIV 2 % {_LEVELS}"
     untied = f"sqrt(sum(IF({along_y}, untied, 0D))) * sqrt(sum(IF({along_y}, 0D, untied)))"
     measures = {
-        "a": f"pair DIV {len(columns)}",
-        "b": f"pair % {len(columns)}",
+        "a": pick(map(str, used), f"INT(pair DIV {len(used)})"),
+        "b": pick(map(str, used), f"INT(pair % {len(used)})"),
         "rows": f"BIGINT(sum(IF({along_y} AND {level} = 0, weight, 0D)))",
         "correlation": f"try_divide(sum(balance), {untied})",
     }
-    by_pair = compared.selectExpr("*", f"key DIV {_KEYS_PER_PAIR} AS pair").groupBy("pair")
-    return PairMatrices.empty(len(columns)).filled_from(by_pair.agg(*named(measures)))
+    by_pair = compared.selectExpr("*", f"key DIV {keys_per_pair} AS pair").groupBy("pair")
+    return by_pair.agg(*named(measures))
 
 
 def _with_strips(df: DataFrame, columns: Sequence[str], rows: int, wanted: int) -> DataFrame:
@@ -85,12 +94,12 @@ def _with_strips(df: DataFrame, columns: Sequence[str], rows: int, wanted: int)
     return bucketizer.transform(spread(values, rows)).selectExpr(f"{array_of(names)} AS vector", f"{strips} AS strips")
 
 
-def _both_ways(points: DataFrame, level: int) -> DataFrame:
+def _both_ways(level: int, points: DataFrame, keys_per_pair: int) -> DataFrame:
     """List each point in its x strip and its y strip. In the latter, rows of one x strip count as tied."""
     along_x = "struct(0 AS axis, x_strip AS strip, x AS along, y AS across)"
     along_y = "struct(1 AS axis, y_strip AS strip, y AS along, DOUBLE(x_strip) AS across)"
     listed = points.selectExpr("pair", "weight", f"inline(array({along_x}, {along_y}))").where("strip % 2 = 0")
-    key = f"pair * {_KEYS_PER_PAIR} + (strip * {_LEVELS} + {level}) * 2 + axis"
+    key = f"pair * {keys_per_pair} + (strip * {_LEVELS} + {level}) * 2 + axis"
     return listed.selectExpr(f"{key} AS key", "along", "across", "weight")
 
 

@@ -4,12 +4,18 @@ For every row the estimate counts the rows that are closer, along the feature, t
 neighbour of the same class. Ties are broken by infinitely small noise: a row's place is its value
 followed by a random draw, held in NumPy as a complex number, which sorts in just that order.
 
-Each feature is cut into slices. A task settles all rows of its slice but the k outermost of each
-class; those few open rows get their reach from each other and are counted in a second scan.
+Each feature is cut into slices, which Spark sorts and a task then takes in stretches of bounded length.
+It settles all rows of a stretch but the k outermost of each class; those few open rows get their reach
+from each other and are counted in a second scan.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +31,7 @@ from riskframe.runtime import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
+ROWS_PER_STRETCH = 1_000_000
 MAX_BROADCAST_REACHES = 500_000
 
 _SCANNED = "column_index int, label bigint, value double, noise double, open boolean, strangers bigint, rows bigint"
@@ -46,7 +53,8 @@ def mutual_information(examples: Examples, neighbours: int = 3, seed: int = DEFA
     )
     points = stack_numbers(rows, features, ["_label", "_noise"]).toDF("label", "noise", "column_index", "value")
     ordering = Ordering.sample(points, ["value", "noise"], ["column_index"], examples.size * len(features))
-    most_reaches = 4 * neighbours * len(counts) * (len(ordering.boundaries) + len(features))
+    stretches = len(ordering.boundaries) + len(features) * (1 + examples.size // ROWS_PER_STRETCH)
+    most_reaches = 4 * neighbours * len(counts) * stretches
     tallies = _count_strangers(ordering, points, neighbours, most_reaches <= MAX_BROADCAST_REACHES)
 
     class_term = " + ".join(f"{size} * {digamma(f'{size}L')}" for size in counts.values())
@@ -60,8 +68,8 @@ def _count_strangers(ordering: Ordering, points: DataFrame, neighbours: int, few
     """Per ``column_index``, how many ``rows`` have a number of ``strangers``, rows of other classes, in reach."""
     sliced = ordering.slice(points)
     # Both numbers rise along the order, so their sum tells a feature's slices apart, and one key sorts fastest.
-    by_slice = project(sliced, {SLICE: f"column_index + {SLICE}"}).groupBy(SLICE)
-    scanned = materialize(by_slice.applyInPandas(lambda rows: _scan_slice(rows, neighbours), _SCANNED))
+    numbered = project(sliced, {SLICE: f"column_index + {SLICE}"})
+    scanned = materialize(_map_stretches(numbered, [SLICE], partial(_scan_stretch, neighbours), _SCANNED))
     reaches = _reaches_by_slice(scanned.where("rows = 0"), ordering, neighbours)
     of_open_rows = (
         sliced.join(F.broadcast(reaches) if few_reaches else reaches, ["column_index", SLICE])
@@ -75,17 +83,46 @@ def _count_strangers(ordering: Ordering, points: DataFrame, neighbours: int, few
 
 def _reaches_by_slice(edges: DataFrame, ordering: Ordering, neighbours: int) -> DataFrame:
     """The reach of each open row, from ``low`` to ``high``, repeated for every slice it touches."""
-    by_class = edges.groupBy("column_index", "label")
-    reaches = by_class.applyInPandas(lambda rows: _reach_open_rows(rows, neighbours), _REACHES)
+    reach = partial(_reach_open_rows, neighbours)
+    reaches = _map_stretches(edges, ["column_index", "label"], reach, _REACHES, margin=neighbours)
     for end in ("low", "high"):
         located = ordering.slice(project(reaches, {"value": end, "noise": f"{end}_noise"}))
         reaches = project(located, {f"{end}_slice": SLICE}, drop=["value", "noise", SLICE])
     return reaches.selectExpr("*", f"explode(sequence(low_slice, high_slice)) AS {SLICE}")
 
 
-def _scan_slice(points: pd.DataFrame, neighbours: int) -> pd.DataFrame:
+def _map_stretches(
+    points: DataFrame, groups: Sequence[str], work: Callable[[pd.DataFrame], pd.DataFrame], schema: str, margin: int = 0
+) -> DataFrame:
+    """Apply ``work`` to consecutive stretches of each group's rows, in order of value and noise.
+
+    A stretch comes with up to ``margin`` further rows on either side, which are marked as not ``inside``.
+    """
+    length = ROWS_PER_STRETCH
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (part for batch in batches for part in batch.groupby(list(groups), sort=False))
+        for _, group in groupby(parts, key=lambda part: part[0]):
+            held, start = [], 0
+            for _, rows in group:
+                held.append(rows)
+                while sum(map(len, held)) > start + length + margin:
+                    rows = pd.concat(held)
+                    yield work(_marked(rows[: start + length + margin], start, start + length))
+                    held, start = [rows[start + length - margin :]], margin
+            yield work(_marked(pd.concat(held), start, math.inf))
+
+    return points.repartition(*groups).sortWithinPartitions(*groups, "value", "noise").mapInPandas(run, schema)
+
+
+def _marked(rows: pd.DataFrame, start: int, end: float) -> pd.DataFrame:
+    places = np.arange(len(rows))
+    return rows.assign(inside=(start <= places) & (places < end))
+
+
+def _scan_stretch(neighbours: int, points: pd.DataFrame) -> pd.DataFrame:
     """How many inner ``rows`` have each number of ``strangers`` in reach, then the outer rows themselves."""
-    points, places = _in_order(points)
+    places = _places(points)
     parts = []
     for label in points["label"].unique():
         own = (points["label"] == label).to_numpy()
@@ -96,20 +133,18 @@ def _scan_slice(points: pd.DataFrame, neighbours: int) -> pd.DataFrame:
         parts.append(points.iloc[[0] * len(rows)].assign(open=False, strangers=strangers, rows=rows))
         outer = depth < 2 * neighbours
         parts.append(points[own][outer].assign(open=depth[outer] < neighbours, strangers=0, rows=0))
-    return pd.concat(parts).drop(columns=SLICE)
+    return pd.concat(parts).drop(columns=[SLICE, "inside"])
 
 
-def _reach_open_rows(edges: pd.DataFrame, neighbours: int) -> pd.DataFrame:
-    edges, places = _in_order(edges)
-    low, high = _reach(places, neighbours)
+def _reach_open_rows(neighbours: int, edges: pd.DataFrame) -> pd.DataFrame:
+    low, high = _reach(_places(edges), neighbours)
     ends = {"low": low.real, "low_noise": low.imag, "high": high.real, "high_noise": high.imag}
-    return edges[["column_index"]].assign(own_label=edges["label"], own_noise=edges["noise"], **ends)[edges["open"]]
+    own = edges[["column_index", "label", "noise"]].rename(columns={"label": "own_label", "noise": "own_noise"})
+    return own.assign(**ends)[(edges["open"] & edges["inside"]).to_numpy()]
 
 
-def _in_order(points: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    places = points["value"].to_numpy() + 1j * points["noise"].to_numpy()
-    order = np.argsort(places)
-    return points.iloc[order], places[order]
+def _places(points: pd.DataFrame) -> np.ndarray:
+    return points["value"].to_numpy() + 1j * points["noise"].to_numpy()
 
 
 def _reach(places: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,13 @@
+import importlib
+import math
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.functions.distributions import correlation_p_value
+from riskframe.operators import ordering
 from riskframe.operators.selection import (
     correlate,
     drop_correlated,
@@ -11,6 +15,8 @@ from riskframe.operators.selection import (
     select_by_mutual_information,
     select_features,
 )
+from riskframe.operators.selection.importance import ranking_trees
+from riskframe.operators.splits import stratified_sample
 from riskframe.plans import selection
 from riskframe.sources.tables import read_table
 from tests.builders import examples_of, logistic_optimum, planted_signal, values_of, write_feature_matrix
@@ -67,6 +73,15 @@ def test_correlations_equal_brute_force(spark, awkward, method, columns):
 
 def test_kendall_over_several_levels_of_strips(spark, awkward, monkeypatch):
     monkeypatch.setattr(kendall, "ROWS_PER_STRIP", 25)
+    monkeypatch.setattr(kendall, "PAIRS_PER_PASS", 4)
+    compare = kendall._compare_strip
+
+    def within_budget(strip):
+        if len(strip) > 4 * 25:
+            raise MemoryError(f"A strip has {len(strip)} rows")
+        return compare(strip)
+
+    monkeypatch.setattr(kendall, "_compare_strip", within_budget)
     assert_correlations(spark, awkward.iloc[:, :4], "kendall")
 
 
@@ -97,6 +112,15 @@ def test_correlation_with_the_label(spark, awkward, tmp_path):
     assert (found["p_value"].notna() == (found["method"] == "pearson") & found["correlation"].notna()).all()
 
 
+def test_p_values_equal_the_closed_forms_for_few_rows_and_the_normal_limit_for_many():
+    for r in (0, 1e-9, 0.3, -0.9, 0.999999):
+        assert correlation_p_value(r, 3) == pytest.approx(2 * math.acos(abs(r)) / math.pi, rel=1e-10)
+        assert correlation_p_value(r, 4) == pytest.approx(1 - abs(r), rel=1e-10)
+    for rows, deviations in (10**8, 0.1), (10**10, 2), (10**13, 9):
+        r = deviations / math.sqrt(rows - 2.5)
+        assert correlation_p_value(r, rows) == pytest.approx(math.erfc(deviations / math.sqrt(2)), rel=1e-8, abs=0)
+
+
 def test_a_feature_is_dropped_for_resembling_one_that_was_itself_dropped(spark):
     a, b = np.random.default_rng(0).normal(size=(2, 2000))
     chain = np.column_stack([a, a + 0.35 * b, a + 0.8 * b, b])
@@ -112,7 +136,19 @@ def information_by_brute_force(values, labels):
     return max(0, digamma(len(values)) + digamma(3) - digamma(same.sum(axis=1)).mean() - digamma(closer).mean())
 
 
-def test_mutual_information_equals_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("max_slices, budget", [(20_000, 10**6), (2, 40)])
+def test_mutual_information_equals_brute_force(spark, tmp_path, monkeypatch, max_slices, budget):
+    module = importlib.import_module("riskframe.operators.selection.mutual_information")
+    places = module._places
+
+    def within_budget(points):
+        if len(points) > budget + 6:
+            raise MemoryError(f"A stretch has {len(points)} rows")
+        return places(points)
+
+    monkeypatch.setattr(ordering, "MAX_SLICES", max_slices)
+    monkeypatch.setattr(module, "ROWS_PER_STRETCH", budget)
+    monkeypatch.setattr(module, "_places", within_budget)
     random = np.random.default_rng(9)
     points = random.normal(size=(1200, 3))
     labels = (np.abs(points[:, 0]) + 0.5 * points[:, 1] + random.normal(0, 0.3, 1200) > 1.8).astype(int)
@@ -172,6 +208,37 @@ def test_trees_find_the_planted_signal(spark, tmp_path):
         assert read_table(spark, str(tmp_path), f"{name}_features").columns == ["row_id", "target", "x_0", "x_1"]
 
 
+def test_boosting_importance_is_the_pooled_gain_of_all_nodes(spark, tmp_path):
+    model = ranking_trees("gb", n_estimators=12).fit(examples_of(spark, *planted_signal(800)))
+    model.classifier.save(f"{tmp_path}/trees")
+    splits = spark.read.parquet(f"{tmp_path}/trees/data").select("nodeData.*").where("leftChild >= 0")
+    features, gains = zip(*splits.selectExpr("split.featureIndex", "gain * impurityStats[0]").collect())
+    assert list(model.importances.values()) == pytest.approx(np.bincount(features, gains, 6) / sum(gains))
+
+
+def test_the_most_correlated_feature_is_among_the_top_five_of_both_models(spark, large_data_dir):
+    loans = read_table(spark, large_data_dir, "feature_matrix").toPandas()
+    varying = loans.filter(like="x_").loc[:, lambda table: table.std() > 0]
+    strongest = varying.corrwith(loans["target"]).abs().idxmax()
+    ranks = selection.tree_importance(spark, large_data_dir).where(f"feature = '{strongest}'").collect()
+    assert [row.feature_rank <= 5 for row in ranks] == [True, True]
+
+
+def test_ranking_forests_grow_in_full_unless_told_otherwise(spark):
+    random = np.random.default_rng(0)
+    examples = examples_of(spark, random.normal(size=(1500, 4)), random.random(1500) < 0.5)
+    full, shallow = (ranking_trees(n_estimators=2, max_depth=depth).fit(examples).classifier for depth in (None, 4))
+    assert full.trees[0].depth > 10 and shallow.trees[0].depth <= 4
+
+
+def test_a_bounded_sample_keeps_the_class_shares_whatever_the_row_order(spark):
+    examples = examples_of(spark, np.zeros((1000, 1)), np.arange(1000) % 10 == 0)
+    drawn = sorted(stratified_sample(examples, 200).rows.collect())
+    assert np.bincount([row.target for row in drawn]).tolist() == [180, 20]
+    assert sorted(stratified_sample(examples.with_rows(examples.rows.repartition(3)), 200).rows.collect()) == drawn
+    assert stratified_sample(examples, 1000) is examples
+
+
 def test_the_forest_selects_only_features_of_at_least_average_importance(spark, tmp_path):
     found = selection.select_features_forest(spark, write_feature_matrix(tmp_path, *planted_signal(800))).collect()
     assert all(row.selected == (row.importance >= 1 / 6) for row in found)
