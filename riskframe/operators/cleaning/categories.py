@@ -14,6 +14,7 @@ from riskframe.functions.columns import categorical_columns, distinct_names, pro
 from riskframe.functions.expressions import array_of, quoted, text
 from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.vocabulary import (
+    MAX_GENERATED_COLUMNS,
     OTHER,
     UNKNOWN,
     category_counts,
@@ -21,6 +22,7 @@ from riskframe.operators.vocabulary import (
     number_categories,
     short_vocabularies,
 )
+from riskframe.runtime import cached
 
 ENCODINGS = ("one-hot", "label", "binary")
 MIN_RARE_THRESHOLD = 1e-5
@@ -55,10 +57,11 @@ def fit_rare_grouping(
     columns = categorical_columns(df, columns)
     if not columns or not threshold:
         return RareGrouping({})
-    rows = df.count()
-    counts = category_counts(df, columns).where(f"count >= {math.ceil(as_fraction(threshold) * rows)}")
+    with cached(category_counts(df, columns)) as counts:
+        rows = counts.where("column_index = 0").selectExpr("coalesce(sum(count), 0)").first()[0]
+        common = counts.where(f"count >= {math.ceil(as_fraction(threshold) * rows)}").collect()
     frequent, covered = defaultdict(list), Counter()
-    for index, category, count in counts.collect():
+    for index, category, count in common:
         frequent[columns[index]].append(category)
         covered[columns[index]] += count
     return RareGrouping({name: sorted(frequent[name], key=repr) for name in columns if 0 < covered[name] < rows})
@@ -121,18 +124,23 @@ class CodeEncoding:
 
 
 def fit_encoding(
-    df: DataFrame, method: str = "one-hot", columns: Sequence[str] | None = None, drop_first: bool = True
+    df: DataFrame,
+    method: str = "one-hot",
+    columns: Sequence[str] | None = None,
+    drop_first: bool = True,
+    max_columns: int = MAX_GENERATED_COLUMNS,
 ) -> OneHotEncoding | CodeEncoding:
     """Learn the columns' categories, in code-point order.
 
-    ``one-hot`` makes a flag ``{column}_{value}`` of each, except the first if ``drop_first``.
+    ``one-hot`` makes a flag ``{column}_{value}`` of each, except the first if ``drop_first``, and
+    refuses more than ``max_columns`` categories.
     ``label`` numbers them from 0, null counting as "Unknown". ``binary`` spells that number as
     ``{column}_bit0`` and up; a column with a single value stays in place as 0.
     """
     require_choice(method, ENCODINGS, "encoding")
     columns = categorical_columns(df, columns)
     if method == "one-hot":
-        return _fit_one_hot(df, columns, drop_first)
+        return _fit_one_hot(df, list_categories(df, columns, max_columns), drop_first)
     filled = _fill_unknown(df, columns)
     listed = short_vocabularies(filled, columns)
     sizes = {name: len(values) for name, values in listed.items()}
@@ -143,9 +151,9 @@ def fit_encoding(
     return CodeEncoding({name: sizes[name] for name in columns}, listed, table, method == "binary")
 
 
-def _fit_one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool) -> OneHotEncoding:
+def _fit_one_hot(df: DataFrame, categories: Mapping[str, Sequence[str]], drop_first: bool) -> OneHotEncoding:
     flags, taken = {}, list(df.columns)
-    for name, values in list_categories(df, columns).items():
+    for name, values in categories.items():
         flagged = values[1:] if drop_first else values
         names = distinct_names((f"{name}_{value}" for value in flagged), taken)
         flags[name] = dict(zip(flagged, names, strict=True))

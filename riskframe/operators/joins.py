@@ -143,6 +143,17 @@ class Lookup:
         return skew_safe_join(df, self.table, self.keys, "inner", unique_right=True)
 
 
+def full_grid(rows: DataFrame, options: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Repeat each row for every option with its keys, for reports that must also list their empty cells.
+
+    The rows are dealt into lanes and the options copied into each, so no task builds more than its share.
+    """
+    lanes = parallelism(rows.sparkSession)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*map(column, rows.columns)), F.lit(lanes)))
+    copied = options.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return dealt.repartition(lanes, *keys, "_lane").join(copied, [*keys, "_lane"]).drop("_lane")
+
+
 def merge_tables(
     main: DataFrame,
     others: Sequence[DataFrame],

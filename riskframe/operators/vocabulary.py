@@ -22,10 +22,10 @@ UNKNOWN = "Unknown"
 OTHER = "Other"
 
 
-def stack_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Stack string columns into rows of ``column_index, category``, nulls included."""
+def stack_categories(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
+    """Stack string columns into rows of ``ids, column_index, category``, nulls included."""
     values = f"CAST({array_of(map(quoted, columns))} AS array<string>)"
-    return df.selectExpr(f"posexplode({values}) AS (column_index, category)")
+    return df.selectExpr(*map(quoted, ids), f"posexplode({values}) AS (column_index, category)")
 
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,15 +33,21 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_categories(df, columns).groupBy("column_index", "category").count()
 
 
-def list_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """List each column's sorted non-null values, for operators that make a column of each."""
+class TooManyCategories(ValueError):
+    """Raised instead of making more columns than was allowed."""
+
+
+def list_categories(
+    df: DataFrame, columns: Sequence[str], max_columns: int = MAX_GENERATED_COLUMNS
+) -> dict[str, list[str]]:
+    """List each column's sorted non-null values, for operators that make up to ``max_columns`` columns of them."""
     if not columns:
         return {}
-    found = _distinct(df, columns).limit(MAX_GENERATED_COLUMNS + 1).collect()
-    if len(found) > MAX_GENERATED_COLUMNS:
-        raise ValueError(
-            f"{list(columns)} hold over {MAX_GENERATED_COLUMNS} categories, too many to make a column "
-            "of each; group rare categories first, or use label or binary encoding"
+    found = _distinct(df, columns).limit(max_columns + 1).collect()
+    if len(found) > max_columns:
+        raise TooManyCategories(
+            f"{list(columns)} hold over {max_columns} categories, too many to make a column of each; "
+            "raise max_columns, group rare categories first, or use label or binary encoding"
         )
     return _by_column(found, columns)
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from riskframe.operators.ordering import SLICE, Ordering, with_position
 from riskframe.operators.quantiles import column_quantiles, grouped_quantiles
 from riskframe.operators.splits import make_folds, split_at_random
 from riskframe.plans import loading
+from riskframe.streaming import append_stream
 from tests.builders import INF, NAN, examples_of, numbers, planted_signal
 
 pytestmark = pytest.mark.usefixtures("small_slices")
@@ -73,8 +75,10 @@ def test_grouped_quantiles_are_exact(spark, skewed):
         assert (count, values) == (len(own), pytest.approx(np.quantile(own, [0.1, 0.5])))
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, 2])
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_splitting_heavy_keys_does_not_change_a_join(spark, monkeypatch, how):
+def test_splitting_heavy_keys_does_not_change_a_join(spark, monkeypatch, how, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 40)
     monkeypatch.setattr(joins, "KEY_SAMPLE_FRACTION", 1.0)
     left_keys = [1] * 300 + [None] * 200 + [9] * 100 + [2, 2, 3, 4]
@@ -85,6 +89,28 @@ def test_splitting_heavy_keys_does_not_change_a_join(spark, monkeypatch, how):
     assert Counter(split.collect()) == Counter(null_safe_join(left, right, ["key"], how).collect())
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, 10])
+def test_all_of_eighty_heavy_keys_are_split(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 50)
+    monkeypatch.setattr(joins, "KEY_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "null_safe_join", join := Mock(wraps=null_safe_join))
+    left, right = spark.range(40_000).selectExpr("id", "id % 80 AS key"), spark.range(80).toDF("key")
+    assert skew_safe_join(left, right, ["key"]).count() == 40_000
+    lanes = join.call_args.args[0].groupBy("key", "_lane").count().collect()
+    assert Counter(lane.key for lane in lanes) == dict.fromkeys(range(80), 10)
+    assert max(lane["count"] for lane in lanes) < 100
+
+
+def test_a_stream_is_joined_in_lanes(spark, tmp_path):
+    spark.range(100).selectExpr("id", "nullif(id % 3, 0) AS key").write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("id long, key long").parquet(f"{tmp_path}/in")
+    codes = spark.range(2).selectExpr("id AS key", "7 AS code")
+    append_stream(skew_safe_join(stream, codes, ["key"]), f"{tmp_path}/out").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out").select("key", "code").collect()
+    assert Counter(found) == {(None, None): 34, (1, 7): 33, (2, None): 33}
+
+
 def test_a_large_lookup_is_joined_without_being_fetched(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", 5)
     lookup = Lookup(spark.range(20).selectExpr("id", "2 * id AS twice"), ["id"])
