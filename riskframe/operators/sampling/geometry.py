@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -20,12 +21,18 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Boxes:
-    """Boxes that tile the feature space, halved until each holds at most ``size`` of the points."""
+    """Boxes that tile the feature space, halved until each holds at most ``size`` of the points.
 
-    def __init__(self, points: np.ndarray, size: int):
+    With a ``seed``, the space is first turned at random, so that each seed parts other neighbours.
+    """
+
+    def __init__(self, points: np.ndarray, size: int, seed: int | None = None):
         self._cuts: dict[int, tuple[int, float, float, float]] = {}
         self._numbers: dict[int, int] = {}
-        pending = [(1, points, {})]
+        self._turn = None
+        if seed is not None:
+            self._turn = np.linalg.qr(np.random.default_rng(seed).normal(size=2 * points.shape[1:])).Q
+        pending = [(1, self._turned(points), {})]
         while pending:
             node, inside, sides = pending.pop()
             if len(inside) <= size or (inside == inside[0]).all():
@@ -41,9 +48,27 @@ class Boxes:
             pending.append((2 * node + 1, inside[inside[:, axis] > cut], sides | {axis: (cut, high)}))
             pending.append((2 * node, inside[inside[:, axis] <= cut], sides | {axis: (low, cut)}))
 
+    def __len__(self) -> int:
+        return len(self._numbers)
+
+    def to_bytes(self) -> bytes:
+        """Describe the boxes for :meth:`from_bytes`."""
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, description: bytes) -> Boxes:
+        """Restore boxes that another task drew."""
+        boxes = cls.__new__(cls)
+        vars(boxes).update(pickle.loads(description))
+        return boxes
+
+    def _turned(self, points: np.ndarray) -> np.ndarray:
+        # Unlike a matrix product, this rounds equal points alike wherever they stand.
+        return points if self._turn is None else np.einsum("ij,kj->ik", points, self._turn)
+
     def near(self, points: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each box with the positions of the points that lie in it or within their limit of it."""
-        pending = [(1, np.arange(len(points)), limits * (1 + _SLACK))]
+        points, pending = self._turned(points), [(1, np.arange(len(points)), limits * (1 + _SLACK))]
         while pending:
             node, rows, budget = pending.pop()
             if node in self._numbers:
@@ -62,7 +87,9 @@ class Boxes:
         return self.near(points, np.full(len(points), -np.inf))
 
 
-def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int, reach: float) -> Matches:
+def nearest(
+    askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int, reach: float, seed: int | None = None
+) -> Matches:
     """Find each asker's ``count`` nearest points within its limit, ties going to the earlier point.
 
     Returns asker positions, point positions and distances, sorted by asker and then nearness. A
@@ -71,7 +98,7 @@ def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: i
     matches = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if not len(askers) or not len(points):
         return matches[0]
-    boxes = Boxes(points, POINTS_PER_BOX)
+    boxes = Boxes(points, POINTS_PER_BOX, seed)
     # Only copies of one point can overfill a box, and of those only the first few can win a tie.
     members = {box: rows if len(rows) <= POINTS_PER_BOX else rows[:count] for box, rows in boxes.holding(points)}
     limits = limits.copy()
@@ -83,7 +110,7 @@ def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: i
                 limits[rows] = np.minimum(limits[rows], _squares(likely - askers[rows, None]).max(axis=1))
 
     held = 0
-    for box, visitors in boxes.near(askers, limits * reach**2):
+    for box, visitors in boxes.near(askers, limits * reach**2) if reach else boxes.holding(askers):
         inside, visiting = points[members[box]], askers[visitors]
         to_hull = _squares(visiting - visiting.clip(inside.min(axis=0), inside.max(axis=0)))
         visitors = visitors[to_hull <= limits[visitors] * (1 + _SLACK)]
@@ -97,6 +124,16 @@ def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: i
     return _closest(matches, count)
 
 
+def nearest_in_own_boxes(
+    askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int, seeds: Iterable[int]
+) -> Matches:
+    """Like :func:`nearest` among the points that share an asker's box under any seed, at a fixed cost per asker."""
+    matches = [nearest(askers, limits, points, count, 0.0, seed) for seed in seeds]
+    rows, found, distances = map(np.concatenate, zip(*matches, strict=True))
+    firsts = np.unique(rows * len(points) + found, return_index=True)[1]
+    return _closest([(rows[firsts], found[firsts], distances[firsts])], count)
+
+
 def _rough_distances(askers: np.ndarray, visitors: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For some visitors at a time, distances by matrix product: short of ``offset`` and off by at most ``error``."""
     local = points - points[0]

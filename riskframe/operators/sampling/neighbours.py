@@ -5,17 +5,22 @@ searches its own cell, which bounds how far its neighbours can be, and then visi
 cells within that distance. Candidates that fit a single cell need only the first pass. A busy cell
 is copied to several tasks that share its visitors, and identical candidates are reduced beforehand
 to the few that can win a tie, so neither a crowded region nor a mass of copies slows one task.
+
+With many features, more and more cells lie within that distance as the table grows. The approximate
+search instead stays in a row's own small box, under one random rotation of the space after another,
+until the finds dwindle. Its cost per row hardly depends on the size of the table.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -25,7 +30,8 @@ from riskframe.functions.draws import random_index, random_unit
 from riskframe.functions.expressions import named, number, quoted
 from riskframe.operators.batches import as_lists, as_matrix
 from riskframe.operators.examples import Examples, feature_array
-from riskframe.operators.sampling.geometry import Boxes, nearest
+from riskframe.operators.joins import skew_safe_join
+from riskframe.operators.sampling.geometry import Boxes, nearest, nearest_in_own_boxes
 from riskframe.runtime import local_frame, materialize, parallelism, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,8 +42,9 @@ MAX_SAMPLED_VALUES = 8_000_000
 MIN_VISITORS_PER_TASK = 1000
 MAX_TASKS = 100_000
 
-# The share of its search radius that an approximate search covers in full.
-APPROXIMATE_REACH = 0.5
+# The share of the true neighbours that an approximate search may be estimated to miss.
+MISSED_SHARE = 0.02
+ROTATIONS_PER_SHUFFLE = 4
 
 
 def find_neighbours(
@@ -47,20 +54,22 @@ def find_neighbours(
 
     The entries hold ``squared_distance``, ``id`` and ``label``, nearest first and ties by smaller id.
     ``with_points`` adds the features as ``point``, to the entries and to the asker. Unless ``exact``,
-    far fewer rows are compared: nearly all neighbours are still the true ones, identical rows are
-    always found, and no neighbour is over twice as far away as the one it stands in for.
+    far fewer rows are compared: all but about ``MISSED_SHARE`` of the neighbours are still the true
+    ones, and identical rows are always found.
     """
     if count < 1:
         raise ValueError(f"At least one neighbour is needed, not {count}")
     carried = ["point"] if with_points else []
     # One more than wanted, since a row may find itself.
-    search = _Search(len(askers.features), count + 1, 1.0 if exact else APPROXIMATE_REACH, ["id", "label", *carried])
+    search = _Search(len(askers.features), count + 1, ["id", "label", *carried])
     visitors, hosts = _points(askers).selectExpr("id", "point", "DOUBLE('inf') AS radius"), _points(candidates)
     if candidates.size <= search.rows_per_cell:
         only_cell = {"box": "0L", "shard": "0"}
         found = _visit(search, project(visitors, only_cell), project(hosts, only_cell), 1, {0: askers.size})
     else:
-        found = _search_across_cells(search, visitors, hosts, _draw_cells(search, hosts, candidates.size))
+        hosts = materialize(_without_surplus_copies(hosts, search.count))
+        find = _search_across_cells if exact else _search_under_rotations
+        found = find(search, visitors, hosts, candidates.size)
     others = f"slice(filter(neighbours, other -> other.id <> id), 1, {count})"
     return found.selectExpr(f"id AS {quoted(askers.row_id)}", f"{others} AS neighbours", *carried)
 
@@ -79,70 +88,133 @@ class _Search:
 
     width: int
     count: int
-    reach: float
     fields: list[str]
+    rotations: range = range(0)
 
     @property
     def rows_per_cell(self) -> int:
         return math.ceil(VALUES_PER_CELL / self.width)
 
+    @property
+    def radius(self) -> str:
+        """SQL for the squared distance within which a host could still improve a row's ``neighbours``."""
+        return f"coalesce(get(neighbours, {self.count - 1}).squared_distance, DOUBLE('inf')) AS radius"
+
     def match(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         """The visitors of one block that found something, with their ``neighbours`` there."""
         hosts = hosts.sort_by("id")
         askers, points = (as_matrix(table["point"], self.width) for table in (visitors, hosts))
-        rows, found, distances = nearest(askers, visitors["radius"].to_numpy(), points, self.count, self.reach)
+        asked = askers, visitors["radius"].to_numpy(), points, self.count
+        rows, found, distances = nearest_in_own_boxes(*asked, self.rotations) if self.rotations else nearest(*asked, 1)
         entries = hosts.select(self.fields).take(found).add_column(0, "squared_distance", [distances])
         matched, owners = np.unique(rows, return_inverse=True)
         lists = as_lists(entries.to_struct_array().combine_chunks(), owners, len(matched))
         return visitors.drop_columns(["radius", "block"]).take(matched).append_column("neighbours", lists)
 
 
-@dataclass(frozen=True)
 class _Cells:
-    """Boxes of the feature space, each dealt into ``shards`` cells where the sample is too coarse."""
-
-    boxes: Boxes
-    shards: int
-    width: int
-
-    def near(self, points: pa.Array, radii: pa.Array) -> pa.Array:
-        """For each point, the boxes within its squared radius."""
-        visits = dict(self.boxes.near(as_matrix(points, self.width), radii.to_numpy()))
-        rows = np.concatenate(list(visits.values()))
-        boxes = np.repeat(list(visits), list(map(len, visits.values())))
-        order = np.argsort(rows)
-        return as_lists(pa.array(boxes[order]), rows[order], len(points))
+    """Boxes of the feature space, drawn from a bounded sample.
 
+    Where that is too coarse, tasks cut each box again, into at most ``shards`` cells, from a sample of its own.
+    """
 
-def _draw_cells(search: _Search, hosts: DataFrame, rows: int) -> _Cells:
-    wanted = SAMPLES_PER_BOX * rows / search.rows_per_cell
-    shards = math.ceil(wanted * search.width / MAX_SAMPLED_VALUES)
-    drawn = hosts.where(f"{random_unit(0, 'cells', 'id')} < {number(wanted / shards / rows)}")
-    sample = as_matrix(drawn.select("point").toArrow()["point"], search.width)
-    return _Cells(Boxes(np.unique(sample, axis=0), SAMPLES_PER_BOX), shards, search.width)
+    def __init__(self, search: _Search, hosts: DataFrame, rows: int, seed: int | None = None):
+        wanted = SAMPLES_PER_BOX / search.rows_per_cell
+        affordable = min(wanted, MAX_SAMPLED_VALUES / search.width / rows)
+        draw = random_unit(0, "cells", "id")
+        coarse, fine = (hosts.where(f"{draw} < {number(share)}") for share in (affordable, wanted))
+        self._width, self._inner, self.shards = search.width, None, 1
+        self._boxes = _draw_boxes(search.width, seed, coarse.select("point").toArrow())
+        if affordable < wanted:
+            cut = partial(_cut_again, search.width, seed)
+            by_box = self.route(fine).groupBy("box")
+            inner = by_box.applyInArrow(lambda sample: cut(sample), "box long, cuts binary, cells long")
+            self._inner = materialize(inner)
+            self.shards = self._inner.selectExpr("coalesce(max(cells), 1)").first()[0]
+
+    def route(self, rows: DataFrame, radius: str = "DOUBLE('-inf')") -> DataFrame:
+        """Repeat each row for the ``box`` and ``shard`` of its own cell and of all within its squared radius."""
+        outer, inner = partial(_boxes_near, self._width, self._boxes), partial(_cells_near, self._width)
+        boxes = F.arrow_udf(lambda points, radii: outer(points, radii), "array<bigint>")("point", F.expr(radius))
+        routed = rows.withColumn("box", F.explode_outer(boxes))
+        if self._inner is None:
+            return routed.withColumn("shard", F.lit(0))
+        cells = F.arrow_udf(lambda cuts, points, radii: inner(cuts, points, radii), "array<bigint>")
+        routed = skew_safe_join(routed, self._inner.drop("cells"), ["box"], unique_right=True)
+        shards = cells("cuts", "point", F.expr(radius)).cast("array<int>")
+        return routed.withColumn("shard", F.explode_outer(shards)).drop("cuts")
+
+
+def _draw_boxes(width: int, seed: int | None, sample: pa.Table) -> Boxes:
+    return Boxes(np.unique(as_matrix(sample["point"], width), axis=0), SAMPLES_PER_BOX, seed)
+
+
+def _cut_again(width: int, seed: int | None, sample: pa.Table) -> pa.Table:
+    cells = _draw_boxes(width, seed, sample)
+    return pa.table({"box": sample["box"][:1], "cuts": [cells.to_bytes()], "cells": [len(cells)]})
+
+
+def _boxes_near(width: int, boxes: Boxes, points: pa.Array, radii: pa.Array) -> pa.Array:
+    """For each point, the boxes within its squared radius."""
+    visits = dict(boxes.near(as_matrix(points, width), radii.to_numpy()))
+    rows = np.concatenate(list(visits.values()))
+    numbers = np.repeat(list(visits), list(map(len, visits.values())))
+    order = np.argsort(rows)
+    return as_lists(pa.array(numbers[order]), rows[order], len(points))
+
+
+def _cells_near(width: int, cuts: pa.Array, points: pa.Array, radii: pa.Array) -> pa.Array:
+    """Like :func:`_boxes_near`, where each point comes with the cuts of its own box, or null if it has none."""
+    cuts = cuts.fill_null(Boxes(np.empty((0, width)), 1).to_bytes()).dictionary_encode()
+    members = [np.flatnonzero(cuts.indices.to_numpy() == place) for place in range(len(cuts.dictionary))]
+    found = [
+        _boxes_near(width, Boxes.from_bytes(description), points.take(rows), radii.take(rows))
+        for description, rows in zip(cuts.dictionary.to_pylist(), members, strict=True)
+    ]
+    return pa.concat_arrays(found).take(np.argsort(np.concatenate(members)))
+
+
+def _search_across_cells(search: _Search, visitors: DataFrame, hosts: DataFrame, rows: int) -> DataFrame:
+    """Search each visitor's own cell, then the others that could hold something nearer."""
+    cells = _Cells(search, hosts, rows)
+    hosts = materialize(cells.route(hosts))
+    at_home = materialize(_visit(search, materialize(cells.route(visitors)), hosts, cells.shards))
+    away = cells.route(at_home.selectExpr("id", "point", search.radius, "struct(box, shard) AS home"), "radius")
+    away = materialize(away.where("struct(box, shard) <> home").drop("home"))
+    return _merge(search, at_home.unionByName(_visit(search, away, hosts, cells.shards)))
 
 
-def _search_across_cells(search: _Search, visitors: DataFrame, hosts: DataFrame, cells: _Cells) -> DataFrame:
-    """Search each visitor's own cell, then the others that could hold something nearer."""
+def _search_under_rotations(search: _Search, visitors: DataFrame, hosts: DataFrame, rows: int) -> DataFrame:
+    """Search each visitor's own boxes, shuffling the rows into new cells after every few rotations.
 
-    def boxes_within(radius: Column) -> Column:
-        return F.arrow_udf(lambda points, radii: cells.near(points, radii), "array<bigint>")("point", radius)
-
-    shard = F.expr(f"INT({random_index(cells.shards, 0, 'shards', 'point')})")
-    home = {"box": boxes_within(F.lit(-math.inf))[0], "shard": shard}
-    hosts = materialize(_without_surplus_copies(hosts, search.count).withColumns(home))
-    at_home = materialize(_visit(search, visitors.withColumns(home), hosts, cells.shards))
-
-    farthest = f"coalesce(get(neighbours, {search.count - 1}).squared_distance, DOUBLE('inf'))"
-    away = (
-        at_home.selectExpr("id", "point", f"{farthest} AS radius", "struct(box, shard) AS home")
-        .withColumn("box", F.explode(boxes_within(F.col("radius") * search.reach**2)))
-        .selectExpr("*", f"explode(sequence(0, {cells.shards - 1})) AS shard")
-        .where("struct(box, shard) <> home")
-        .drop("home")
-    )
-    merged = {"point": "first(point)", "neighbours": "sort_array(flatten(collect_list(neighbours)))"}
-    return at_home.unionByName(_visit(search, away, hosts, cells.shards)).groupBy("id").agg(*named(merged))
+    Each shuffle finds about the same share of the neighbours still missing, so the finds of the last two
+    tell how many are left.
+    """
+    best, finds, wanted = None, [], 0
+    while len(finds) < 3 or _still_missing(*finds[-2:]) > MISSED_SHARE * wanted:
+        first = len(finds) * ROTATIONS_PER_SHUFFLE
+        cells = _Cells(search, hosts, rows, seed=first)
+        turned = replace(search, rotations=range(first, first + ROTATIONS_PER_SHUFFLE))
+        found = _visit(turned, cells.route(visitors), cells.route(hosts), cells.shards)
+        found = found.selectExpr("id", "point", "neighbours", "slice(neighbours.id, 1, 0) AS known")
+        if best is not None:
+            found = found.union(best.selectExpr("id", "point", "neighbours", "neighbours.id"))
+        best = materialize(_merge(search, found, known="flatten(collect_list(known))"))
+        totals = "sum(size(array_except(neighbours.id, known)))", f"{search.count - 1} * count(1)"
+        new, wanted = best.selectExpr(*totals).first()
+        visitors = best.selectExpr("id", "point", search.radius)
+        finds.append(new or 0)
+    return best
+
+
+def _still_missing(earlier: int, later: int) -> float:
+    """The rest of the geometric series that goes through two numbers of finds."""
+    return later**2 / max(earlier - later, 1)
+
+
+def _merge(search: _Search, found: DataFrame, **more: str) -> DataFrame:
+    nearest_first = f"slice(array_distinct(sort_array(flatten(collect_list(neighbours)))), 1, {search.count})"
+    return found.groupBy("id").agg(*named({"point": "first(point)", "neighbours": nearest_first, **more}))
 
 
 def _without_surplus_copies(hosts: DataFrame, count: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,3 +72,30 @@ def test_approximate_neighbours_are_nearly_all_true_and_repeatable(spark, monkey
     assert (np.linalg.norm(points[found] - points, axis=1) <= 2 * np.linalg.norm(points[true] - points, axis=1)).all()
     shuffled = examples.with_rows(examples.rows.repartition(3, "f1"))
     assert (np.ravel(ids_found(shuffled, shuffled, 1, exact=False)) == found).all()
+
+
+@pytest.mark.parametrize("count", [1, 5])
+def test_approximate_neighbours_of_real_features_keep_their_error_bounds(spark, large_data_dir, monkeypatch, count):
+    monkeypatch.setattr(neighbours, "VALUES_PER_CELL", 32_000)
+    monkeypatch.setattr(neighbours, "MAX_SAMPLED_VALUES", 2000 * count)
+    points = pd.read_parquet(f"{large_data_dir}/feature_matrix.parquet").filter(like="x_").to_numpy()
+    examples, probes = examples_of(spark, points, np.zeros(len(points))), np.arange(0, len(points), 30)
+    found = np.array(ids_found(examples, examples, count, exact=False))[probes]
+    true = np.array(nearest_by_brute_force(points, probes, np.arange(len(points)), count))[:, -1:]
+    distances, limits = (np.linalg.norm(points[ids] - points[probes, None], axis=2) for ids in (found, true))
+    assert points.shape[1] == 16 and (distances <= limits).mean() >= 0.95 and (distances <= 1.5 * limits).mean() >= 0.99
+
+
+def test_a_rotation_costs_the_same_per_row_at_any_size(monkeypatch):
+    compare, per_row = geometry._rough_distances, []
+
+    def counted(askers, visitors, points):
+        per_row[-1] += len(visitors) * len(points) / len(askers)
+        return compare(askers, visitors, points)
+
+    monkeypatch.setattr(geometry, "_rough_distances", counted)
+    for rows in 2000, 64_000:
+        points = np.random.default_rng(0).normal(size=(rows, 16))
+        per_row.append(0)
+        geometry.nearest_in_own_boxes(points, np.full(rows, np.inf), points, 6, [0])
+    assert per_row[1] == pytest.approx(per_row[0], rel=0.1)
