@@ -31,11 +31,15 @@ COPIES_PER_BATCH = 1000
 def oversample_at_random(
     examples: Examples, sampling_strategy: Strategy = DEFAULT_RATIO, seed: int = DEFAULT_SEED
 ) -> Resampled:
-    """Replace each enlarged class by independent draws from it, so a row may also be lost.
+    """Enlarge classes by :func:`redraw_classes`."""
+    return redraw_classes(examples, enlarged_sizes(examples, sampling_strategy), seed)
+
+
+def redraw_classes(examples: Examples, sizes: Mapping[object, int], seed: int = DEFAULT_SEED) -> Resampled:
+    """Replace each given class by so many independent draws from it, so a row may also be lost.
 
     ``outcome`` holds every input row with its number of ``copies``.
     """
-    sizes = enlarged_sizes(examples, sampling_strategy)
     parts = [project(examples.rows.where(~column(examples.label).isin(list(sizes))), {"copies": "1L"})]
     for label, size in sizes.items():
         members = examples.of_classes(label)
@@ -121,9 +125,7 @@ def borderline_smote(
 
 def _shortfalls(examples: Examples, strategy: Strategy, neighbours: int) -> dict[object, int]:
     counts, sizes = examples.class_counts, enlarged_sizes(examples, strategy)
-    for label, size in sizes.items():
-        if size < counts[label]:
-            raise ValueError(f"Class {label!r} already has {counts[label]} rows and cannot be enlarged to {size}")
+    for label in sizes:
         if counts[label] <= neighbours:
             raise ValueError(f"Class {label!r} has {counts[label]} rows, too few for {neighbours} neighbours each")
     return {label: size - counts[label] for label, size in sizes.items()}
@@ -156,7 +158,7 @@ def _interpolate(
 ) -> DataFrame:
     """Make each base's quota of synthetic rows, towards its neighbours among the class's members."""
     row_id, (label,) = quoted(bases.row_id), members.class_counts
-    near = find_neighbours(bases, members, neighbours, exact, with_points=True).join(quotas, bases.row_id)
+    near = materialize(find_neighbours(bases, members, neighbours, exact, with_points=True).join(quotas, bases.row_id))
     drawn = project(
         _expand_copies(near, bases.row_id),
         {

@@ -64,11 +64,19 @@ def reduced_sizes(examples: Examples, strategy: Strategy) -> dict[object, int]:
 
 
 def enlarged_sizes(examples: Examples, strategy: Strategy) -> dict[object, int]:
-    """The size that oversampling gives each class it touches: by ratio, all but the majority."""
+    """The size that oversampling gives each class it touches, none of which may already exceed it."""
+    counts = _two_or_more_classes(examples)
+    sizes = _checked_sizes(strategy, counts) if isinstance(strategy, Mapping) else sizes_at_ratio(examples, strategy)
+    for label, size in sizes.items():
+        if size < counts[label]:
+            raise ValueError(f"Class {label!r} already has {counts[label]} rows and cannot be enlarged to {size}")
+    return sizes
+
+
+def sizes_at_ratio(examples: Examples, ratio: float) -> dict[object, int]:
+    """That share of the majority's size, rounded down, for each of the other classes."""
     counts, majority = examples.class_counts, majority_class(examples)
-    if isinstance(strategy, Mapping):
-        return _checked_sizes(strategy, counts)
-    size = math.floor(counts[majority] * _checked_ratio(strategy))
+    size = math.floor(counts[majority] * _checked_ratio(ratio))
     return {label: size for label in counts if label != majority}
 
 

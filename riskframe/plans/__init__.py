@@ -1,9 +1,8 @@
 """Ready-made jobs over a folder of the lender's Parquet tables.
 
 Each job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that store models or
-tables take an ``output_dir``, by default a new folder below ``spark.checkpoint.dir``. Jobs that only
-have a second form of their result to offer, such as the wide table behind a long one, write it when
-they are given an ``output_dir``.
+tables, such as the wide table behind a long result, take an ``output_dir``, by default a new folder
+below ``spark.checkpoint.dir``. Their further arguments configure them.
 
 ``sql/`` states the results of the deterministic jobs independently, as DuckDB SQL, for the tests.
 """

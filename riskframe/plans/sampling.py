@@ -1,7 +1,7 @@
 """Jobs that rebalance the classes of the feature matrix, or weigh them.
 
-Each returns the fate of every row, and logs the class sizes before and after. Given an
-``output_dir``, it also writes the rebalanced rows there as the table ``training_set``.
+Each returns the fate of every row, and logs the class sizes before and after. It also writes the
+rebalanced rows as the table ``training_set``.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.columns import CLIENT_ID, LABEL, keep, present
+from riskframe.operators.examples import Examples
 from riskframe.operators.joins import Lookup
 from riskframe.operators.sampling import class_weight_table, rebalance, with_sample_weights
-from riskframe.runtime import new_folder
+from riskframe.operators.sampling.oversampling import redraw_classes
+from riskframe.operators.sampling.resampled import Resampled, sizes_at_ratio
 from riskframe.sources.sinks import deliver
 from riskframe.sources.tables import read_feature_matrix, read_table
 
@@ -36,7 +38,7 @@ def rebalance_by_config(
     config: Mapping[str, Any] = SMOTE_THEN_EQUAL_CLASSES,
 ) -> DataFrame:
     """Rebalance as configured, by default with SMOTE and then down to equal classes, and store the result."""
-    return _rebalance(spark, data_dir, output_dir or new_folder(spark, "rebalanced"), **config)
+    return _rebalance(spark, data_dir, output_dir, **config)
 
 
 def undersample_random(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,8 +62,9 @@ def approx_undersample_tomek(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def oversample_random(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Grow the minority to half the majority by redrawing it with replacement."""
-    return _rebalance(spark, data_dir, output_dir, "oversample", oversample_method="random")
+    """Bring the minority to half the majority, whatever its size was, by redrawing it with replacement."""
+    examples = read_feature_matrix(spark, data_dir)
+    return _deliver_and_tell(examples, redraw_classes(examples, sizes_at_ratio(examples, 0.5)).reported(), output_dir)
 
 
 def oversample_smote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +111,10 @@ def sample_weights(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _rebalance(spark: SparkSession, data_dir: str, output_dir: str | None, method: str, **options: Any) -> DataFrame:
     examples = read_feature_matrix(spark, data_dir)
-    result = rebalance(examples, method, **options)
+    return _deliver_and_tell(examples, rebalance(examples, method, **options), output_dir)
+
+
+def _deliver_and_tell(examples: Examples, result: Resampled, output_dir: str | None) -> DataFrame:
     deliver(result.examples.rows, output_dir, "training_set")
     fate = present(result.outcome, _FATE)
     new_values: Sequence[str] = examples.features if "gap" in fate else []

@@ -16,7 +16,7 @@ from riskframe.functions.arguments import require_choice
 from riskframe.functions.columns import CLIENT_ID, LABEL, has_columns, keep, with_finite_numbers
 from riskframe.functions.expressions import column
 from riskframe.operators.splits import SPLIT, SPLIT_NAMES
-from riskframe.runtime import map_by_item, map_concurrently
+from riskframe.runtime import map_by_item, map_concurrently, new_folder
 from riskframe.sources import filesystem
 from riskframe.sources.csv_files import CSV_DIALECT
 
@@ -93,8 +93,8 @@ def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 
 def deliver(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Like :func:`store` into ``output_dir``; without a folder nothing is written."""
-    return df if output_dir is None else store(df, f"{output_dir}/{name}")
+    """Like :func:`store` into ``output_dir``, by default a new folder below the shared one."""
+    return store(df, f"{output_dir or new_folder(df.sparkSession, name)}/{name}")
 
 
 def save_parts(parts: Sequence[DataFrame | None], base_path: str, file_format: str = "csv") -> list[str]:
