@@ -6,20 +6,22 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.functions.expressions import column
-from riskframe.operators.joins import null_safe_join, skew_safe_join
+from riskframe.operators.joins import skew_safe_join
 from riskframe.runtime import unique_name
 from riskframe.sources import filesystem
 
 _VERSION = "_version"
+_BUCKET = "key_bucket"
 
 
 class _Commit(NamedTuple):
     folder: str
+    has_snapshot: bool
     name: str
 
 
@@ -28,15 +30,21 @@ class UpsertTable:
 
     An upsert writes only its own rows, into a new folder, and then a marker that makes them
     visible; readers take each key's newest row. A writer that stops before the marker leaves the
-    table as it was. Every ``snapshot_every``-th upsert writes the whole table, after which the
+    table as it was. Every ``snapshot_every``-th upsert also writes the whole table, after which the
     older data folders are no longer read and may be cleared by the owner's retention policy.
+
+    With ``buckets``, which must never change for a table, rows are filed by a hash of the first key,
+    and reading some keys opens only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20, buckets: int | None = None
+    ):
         self.path = path
         self._spark = spark
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._buckets = buckets
         self._schema: StructType | None = None
 
     def upsert_names(self) -> list[str]:
@@ -48,46 +56,70 @@ class UpsertTable:
         live = self._live(self._commits())
         if not live:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
-        rows = self._rows_of(live)
-        if only is not None and len(only.columns) == len(self._keys):
-            rows = null_safe_join(rows, only, self._keys, "left_semi")
-        elif only is not None:
-            rows = skew_safe_join(rows, only.distinct(), only.columns, "inner", unique_right=True)
+        if only is None:
+            rows = self._rows_in(live)
+        else:
+            candidates = self._rows_in(live, self._buckets_of(only))
+            rows = skew_safe_join(candidates, only.distinct(), only.columns, "inner", unique_right=True)
         return (self._newest(rows) if len(live) > 1 else rows).drop(_VERSION)
 
     def written_by(self, name: str) -> DataFrame:
-        """The rows that one upsert wrote; those of a snapshot are the whole table at that time."""
-        return self._rows_of([commit for commit in self._commits() if commit.name == name]).drop(_VERSION)
+        """The rows that one upsert was given."""
+        return self._rows_in([commit.folder for commit in self._commits() if commit.name == name]).drop(_VERSION)
 
     def upsert(self, rows: DataFrame, name: str) -> bool:
         """Insert or replace rows by key. A name seen before changes nothing and returns false."""
         commits = self._commits()
         if any(commit.name == name for commit in commits):
             return False
-        live = self._live(commits)
+        live, folder = self._live(commits), unique_name("changes")
         rows = rows.withColumn(_VERSION, F.lit(len(commits)))
-        is_full = len(live) >= self._snapshot_every
-        folder = unique_name("snapshot" if is_full else "changes")
-        written = self._newest(self._rows_of(live).unionByName(rows)) if is_full else rows
-        written.write.parquet(f"{self.path}/data/{folder}")
-        self._schema = written.schema
-        marker = f"{self.path}/commits/{len(commits):010d}.{folder}.{quote(name, safe='')}"
+        self._schema = rows.schema
+        self._write(rows, folder)
+        if is_due := len(live) >= self._snapshot_every:
+            self._write(self._newest(self._rows_in([*live, folder])), f"{folder}-snapshot")
+        marker = f"{self.path}/commits/{len(commits):010d}.{folder}.{is_due:d}.{quote(name, safe='')}"
         filesystem.write_json(self._spark, marker, {"name": name})
         return True
 
     def _commits(self) -> list[_Commit]:
         markers = filesystem.list_names(self._spark, f"{self.path}/commits")
-        fields = (marker.split(".", 2) for marker in markers if marker[0].isdigit())
-        return [_Commit(folder, unquote(name)) for _, folder, name in fields]
+        fields = (marker.split(".", 3) for marker in markers if marker[0].isdigit())
+        return [_Commit(folder, snapshot == "1", unquote(name)) for _, folder, snapshot, name in fields]
 
     @staticmethod
-    def _live(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-        snapshots = [at for at, commit in enumerate(commits) if commit.folder.startswith("snapshot")]
-        return commits[max(snapshots, default=0) :]
-
-    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
-        return reader.parquet(*(f"{self.path}/data/{commit.folder}" for commit in commits))
+    def _live(commits: Sequence[_Commit]) -> list[str]:
+        """The folders that make up the table: the last snapshot, if any, and the changes since."""
+        folders = []
+        for commit in commits:
+            folders = [f"{commit.folder}-snapshot"] if commit.has_snapshot else [*folders, commit.folder]
+        return folders
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(column(self._keys[0]).cast("string")), F.lit(self._buckets))
+
+    def _buckets_of(self, only: DataFrame) -> set[str] | None:
+        if not self._buckets or self._keys[0] not in only.columns:
+            return None
+        return {f"{_BUCKET}={row[0]}" for row in only.select(self._bucket).distinct().collect()}
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        path, writer = f"{self.path}/data/{folder}", rows.write
+        if self._buckets:
+            writer = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer.parquet(path)
+        # A folder of buckets has no file to tell its columns if it has no rows.
+        filesystem.write_json(self._spark, f"{path}/_schema.json", rows.schema.jsonValue())
+
+    def _rows_in(self, folders: Sequence[str], buckets: set[str] | None = None) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        if self._schema is None:
+            self._schema = StructType.fromJson(filesystem.read_json(self._spark, f"{paths[-1]}/_schema.json"))
+        if buckets is not None and len(buckets) < self._buckets:
+            filled = ((path, name) for path in paths for name in filesystem.list_names(self._spark, path))
+            paths = [f"{path}/{name}" for path, name in filled if name in buckets]
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*map(column, self._keys)).orderBy(F.desc(_VERSION))

@@ -10,6 +10,7 @@ from riskframe.operators.features.aggregates import aggregate_sql, with_keys
 from riskframe.operators.features.histories import COMPLETION_RATIO, CONTRACT_STATUS, IS_COMPLETED
 from riskframe.operators.features.recipes import POS
 from riskframe.operators.features.rollups import across_loans, summarize
+from riskframe.runtime import materialize
 from riskframe.sources.upserts import UpsertTable
 
 _LOAN = [CLIENT_ID, LOAN_ID]
@@ -28,13 +29,14 @@ _MERGES = {
 class IncrementalPosFeatures:
     """Stores mergeable totals per loan, and the clients' ``pos_`` features made from them.
 
-    A delivery rewrites only the loans and clients it touches, and earlier deliveries are never read
-    again. The features always equal those of one roll-up over all deliveries.
+    A delivery reads the stored loans of its own clients once, from those of the ``buckets`` that hold
+    them, and rewrites only the loans and clients it touches. Earlier deliveries are never read again.
+    The features always equal those of one roll-up over all deliveries.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.loans = UpsertTable(spark, f"{folder}/loans", _LOAN)
-        self.clients = UpsertTable(spark, f"{folder}/clients", [CLIENT_ID])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16, snapshot_every: int = 20):
+        self.loans = UpsertTable(spark, f"{folder}/loans", _LOAN, snapshot_every, buckets)
+        self.clients = UpsertTable(spark, f"{folder}/clients", [CLIENT_ID], snapshot_every)
 
     def read(self) -> DataFrame:
         """One row per client: ``loan_count`` and the features."""
@@ -45,18 +47,21 @@ class IncrementalPosFeatures:
 
         Either way, any delivery that an earlier call stopped in the middle of is completed.
         """
-        is_new = name not in self.loans.upsert_names() and self.loans.upsert(self._merged_loans(delivery), name)
-        done = set(self.clients.upsert_names())
-        for pending in self.loans.upsert_names():
-            if pending not in done:
-                touched = self.loans.written_by(pending).select(CLIENT_ID) if done else None
-                self.clients.upsert(_client_features(self.loans.read(only=touched)), pending)
-        return is_new
+        taken, done = self.loans.upsert_names(), self.clients.upsert_names()
+        for pending in taken[len(done) :]:
+            touched = self.loans.written_by(pending).select(CLIENT_ID)
+            self.clients.upsert(_client_features(self.loans.read(only=touched)), pending)
+        if name in taken:
+            return False
+        loans = materialize(self._loans_of_touched_clients(delivery))
+        self.loans.upsert(loans.where("delivered").drop("delivered"), name)
+        return self.clients.upsert(_client_features(loans.drop("delivered")), name)
 
-    def _merged_loans(self, delivery: DataFrame) -> DataFrame:
+    def _loans_of_touched_clients(self, delivery: DataFrame) -> DataFrame:
         require_columns(delivery, [CONTRACT_STATUS], "The delivery")
         months = with_keys(delivery, _LOAN, "The delivery")
-        partials, merges = {"completed": IS_COMPLETED}, {"completed": "bool_or(completed)"}
+        partials = {"delivered": "count(1) > 0", "completed": IS_COMPLETED}
+        merges = {name: f"bool_or({name})" for name in partials}
         for output, (function, name) in POS.choose(months, _LOAN).items():
             is_mean = function == "mean"
             partials[output] = _STORED_MEAN.format(quoted(name)) if is_mean else aggregate_sql(function, name)
@@ -64,7 +69,7 @@ class IncrementalPosFeatures:
         delivered = summarize(POS.prepare(months, _LOAN), _LOAN, partials)
         if not self.loans.upsert_names():
             return delivered
-        earlier = self.loans.read(only=delivered.select(*_LOAN))
+        earlier = project(self.loans.read(only=months.select(CLIENT_ID)), {"delivered": "false"})
         return summarize(earlier.unionByName(delivered), _LOAN, merges)
 
 

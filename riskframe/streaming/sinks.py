@@ -6,11 +6,20 @@ arrived so far and stops, which suits a scheduler.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskframe.sources.upserts import UpsertTable
 
+_STORE = "spark.sql.streaming.stateStore"
+ROCKSDB_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_stream(stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table, whose own log hides the files of unfinished batches."""
@@ -18,14 +27,32 @@ def append_stream(stream: DataFrame, path: str, interval: str | None = None) ->
 
 
 def upsert_stream(stream: DataFrame, table: UpsertTable, interval: str | None = None) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate; a batch that is replayed changes nothing."""
+    """Upsert the changed rows of a streaming aggregate; a batch that is replayed changes nothing.
+
+    Late rows are never dropped, so the state only grows. Unless the session names a state store, it
+    is therefore kept in RocksDB, on disk, rather than in the executors' heaps.
+    """
 
     def write(changes: DataFrame, batch_id: int) -> None:
         if not table.upsert(changes, f"batch-{batch_id}"):
             # The batch must still be computed, since that is what stores the aggregate's state.
             changes.write.format("noop").mode("append").save()
 
-    return _writer(stream, table.path, interval).outputMode("update").foreachBatch(write).start()
+    with _state_on_disk(stream.sparkSession):
+        return _writer(stream, table.path, interval).outputMode("update").foreachBatch(write).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to hold only until then."""
+    unset = [key for key in ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, ROCKSDB_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:

@@ -81,3 +81,21 @@ def test_deliveries_add_up_to_the_full_rollup_despite_repeats_and_stops(spark, s
     assert features.apply(third, "third")
     assert not features.apply(second, "second")
     assert_same_table(features.read().drop("loan_count").toArrow(), pos_features(months).toArrow())
+
+
+def test_a_delivery_that_triggers_a_snapshot_recomputes_only_its_clients(spark, small_data_dir, tmp_path):
+    months = read_table(spark, small_data_dir, "pos_cash_balance").dropna(subset=["sk_id_curr", "sk_id_prev"])
+    client = months.first().sk_id_curr
+    features = IncrementalPosFeatures(spark, str(tmp_path), snapshot_every=1)
+    late = months.where(f"sk_id_curr = {client}")
+    features.apply(months, "all")
+    features.apply(late, "late")
+    assert list(tmp_path.glob("loans/data/*-snapshot"))
+    assert [row.sk_id_curr for row in features.clients.written_by("late").collect()] == [client]
+    assert_same_table(features.read().drop("loan_count").toArrow(), pos_features(months.union(late)).toArrow())
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, small_data_dir, tmp_path):
+    streams.stream_loan_payment_features(spark, small_data_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "loan_features.checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
