@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.columns import CLIENT_ID, LABEL, LOAN_ID, melt, numeric_columns, stack_tables
+from riskframe.functions.columns import CLIENT_ID, LABEL, LOAN_ID, has_columns, melt, numeric_columns, stack_tables
 from riskframe.operators.features import (
     CategoryCounts,
     add_financial_ratios,
@@ -18,17 +20,22 @@ from riskframe.operators.features import (
     build_client_table,
     bureau_features,
     card_features,
+    long_category_counts,
     pos_features,
     previous_features,
 )
 from riskframe.operators.features.aggregates import with_keys
 from riskframe.operators.features.client_table import SOURCE_TABLE
 from riskframe.operators.features.interactions import pairwise_terms, polynomial_terms
+from riskframe.operators.vocabulary import MAX_GENERATED_COLUMNS, TooManyCategories
 from riskframe.runtime import map_by_item, new_folder
+from riskframe.sources.catalog import land_delivery
 from riskframe.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
-from riskframe.sources.sinks import deliver, store
+from riskframe.sources.sinks import deliver
 from riskframe.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 # The moment up to which recency is measured unless a job is given another.
 AS_OF = datetime(2024, 7, 1)
 
@@ -45,17 +52,50 @@ HEADLINE_FEATURES = (
     "cc_credit_utilization_mean_mean",
 )
 
+# Columns that show whether dates, free text and the rows of every history came through a CSV delivery.
+CONTROLS = {
+    LABEL: "int",
+    "app_date": "timestamp_ntz",
+    "employer_name": "string",
+    "bureau_count": "bigint",
+    "bb_months_balance_size_sum": "double",
+    "prev_app_count": "bigint",
+    "inst_amt_payment_sum_sum": "double",
+    "pos_sk_dpd_sum_sum": "double",
+    "cc_amt_balance_sum_sum": "double",
+}
+
 
 def client_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    max_columns: int = MAX_GENERATED_COLUMNS,
 ) -> DataFrame:
     """Build and store the full feature row of every applicant; return its headline features."""
     tables = read_tables(spark, data_dir, [*APPLICATION_TABLES, *HISTORY_TABLES])
-    folder = output_dir or new_folder(spark, "features")
-    stored = store(build_client_table(tables, as_of), f"{folder}/client_features")
+    stored = deliver(build_client_table(tables, as_of, max_columns=max_columns), output_dir, "client_features")
     return stored.select(SOURCE_TABLE, CLIENT_ID, LABEL, *HEADLINE_FEATURES)
 
 
+def csv_folder_to_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Build and store the client feature table from a folder of CSV files; return each applicant's control totals.
+
+    A file without its key columns is refused, and a missing or unreadable one is skipped. The output folder also
+    receives the typed tables, ``skipped_files``, and the ``malformed_records`` that were set aside.
+    """
+    folder = output_dir or new_folder(spark, "features")
+    tables = land_delivery(spark, data_dir, folder, [*APPLICATION_TABLES, *HISTORY_TABLES])
+    stored = deliver(build_client_table(tables, as_of), folder, "client_features")
+    shown = (
+        f"CAST({name if has_columns(stored, name) else 'NULL'} AS {kind}) AS {name}" for name, kind in CONTROLS.items()
+    )
+    return stored.selectExpr(SOURCE_TABLE, CLIENT_ID, *shown)
+
+
 def bureau_client_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll up credits at other lenders and their monthly states; one row per client and feature."""
     credits, balances = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
@@ -81,15 +121,23 @@ def card_client_features(spark: SparkSession, data_dir: str, output_dir: str | N
     return melt(deliver(wide, output_dir, "card_features"), [CLIENT_ID])
 
 
-def history_category_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count each client's bureau credits and earlier applications under every category."""
+def history_category_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_columns: int = MAX_GENERATED_COLUMNS
+) -> DataFrame:
+    """Count each client's bureau credits and earlier applications under every category.
+
+    The counts are also stored with a column per category, unless that takes more than ``max_columns``.
+    """
     prefixes = {"bureau": "bureau", "previous_application": "prev"}
 
     def count(name: str) -> DataFrame:
         rows = with_keys(read_table(spark, data_dir, name), [CLIENT_ID], name)
-        counts = CategoryCounts.learn(rows, prefixes[name], [CLIENT_ID])
-        wide = deliver(counts.wide(rows, [CLIENT_ID]), output_dir, f"{name}_category_counts")
-        return counts.long(wide, [CLIENT_ID])
+        try:
+            counts = CategoryCounts.learn(rows, prefixes[name], [CLIENT_ID], max_columns)
+            deliver(counts.wide(rows, [CLIENT_ID]), output_dir, f"{name}_category_counts")
+        except TooManyCategories as reason:
+            log.warning("The wide counts of %s were not stored: %s", name, reason)
+        return long_category_counts(rows, [CLIENT_ID])
 
     return stack_tables(map_by_item(spark, count, prefixes), SOURCE_TABLE)
 
@@ -113,9 +161,14 @@ def pairwise_interactions(spark: SparkSession, data_dir: str, output_dir: str |
     return melt(wide, [CLIENT_ID], list(pairwise_terms(numeric_columns(applications))))
 
 
-def polynomial_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Expand age and the outside ratings up to degree three; one row per application and term."""
-    factors, degree = ["days_birth", "ext_score_1", "ext_score_2", "ext_score_3"], 3
+def polynomial_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    factors: Sequence[str] = ("days_birth", "ext_score_1", "ext_score_2", "ext_score_3"),
+    degree: int = 3,
+) -> DataFrame:
+    """Expand numbers, by default age and the outside ratings, up to a degree; one row per application and term."""
     expanded = add_polynomial_terms(read_table(spark, data_dir, "application_train"), factors, degree)
     wide = deliver(expanded, output_dir, "application_polynomials")
     terms = list(polynomial_terms(factors, degree, interaction_only=False))
@@ -123,10 +176,15 @@ def polynomial_features(spark: SparkSession, data_dir: str, output_dir: str | No
     return long.selectExpr("*", "NOT contains(term, '^') AS interaction_only")
 
 
-def group_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize what each client owed and paid."""
-    payments = read_table(spark, data_dir, "installments_payments")
-    return aggregate_groups(payments, CLIENT_ID, ["amt_instalment", "amt_payment"])
+def group_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "installments_payments",
+    by: str | Sequence[str] = CLIENT_ID,
+    columns: Sequence[str] | Mapping[str, Sequence[str]] = ("amt_instalment", "amt_payment"),
+) -> DataFrame:
+    """Summarize columns per group, by default what each client owed and paid; a mapping names their aggregates."""
+    return aggregate_groups(read_table(spark, data_dir, table), by, columns)
 
 
 def group_aggregates_custom(spark: SparkSession, data_dir: str) -> DataFrame:

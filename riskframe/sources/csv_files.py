@@ -1,24 +1,22 @@
-"""Source CSV files: one file, an application file, or a whole delivery folder."""
+"""Source CSV files as typed tables. Columns are found by their header, and no malformed record passes unnoticed."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+import csv
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StructType
 
-from riskframe.functions.columns import project
+from riskframe.functions.columns import distinct_names
 from riskframe.functions.expressions import named, quoted, text
 from riskframe.operators.vocabulary import stack_categories
-from riskframe.runtime import local_frame, map_by_item
-from riskframe.sources import filesystem
-from riskframe.sources.schemas import SOURCE_TABLES
+from riskframe.sources.csv_lines import quoting_patterns, read_records
 
-log = logging.getLogger(__name__)
+# A declared schema, or a function that tells the type of a column by its name and None for one to be inferred.
+Schema = StructType | str | Callable[[str], str | None] | None
 
 # RFC 4180: a quote inside a quoted field is doubled; backslashes and spaces are ordinary text.
 CSV_DIALECT = {
@@ -43,100 +41,104 @@ def without_markers(field: str, markers: Sequence[str] = MISSING_MARKERS) -> str
     return f"IF({field} IN ({', '.join(map(text, markers))}), NULL, {field})" if markers else field
 
 
-def read_csv(
+@dataclass(frozen=True)
+class CsvTable:
+    """Each record of a file with its ``file``, its typed ``row``, and the ``reason`` if it is malformed."""
+
+    records: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table of the well-formed records."""
+        return self.records.where("reason IS NULL").select("row.*")
+
+    @property
+    def malformed(self) -> DataFrame:
+        """The ``file``, ``reason`` and text of each other ``record``."""
+        return self.records.where("reason IS NOT NULL").select("file", "reason", "record")
+
+    def count(self) -> tuple[int, int]:
+        """The numbers of well-formed and of malformed records."""
+        return tuple(self.records.selectExpr("count_if(reason IS NULL)", "count(reason)").first())
+
+
+def open_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | str | None = None,
+    schema: Schema = None,
     missing_markers: Sequence[str] = MISSING_MARKERS,
-    **options: object,
-) -> DataFrame:
+    sep: str = ",",
+    quote: str = '"',
+    encoding: str = "UTF-8",
+) -> CsvTable:
     """Read a CSV file, or a folder of parts, with a header; other suffixes are refused.
 
-    Without a schema, one extra scan types each column as bigint, double or string. ``options`` go
-    to Spark's reader. Text may hold line breaks, which keeps Spark from dividing a file between
-    tasks; pass ``multiLine=False`` for a huge single file that has none.
+    Declared columns are matched with the header in any order and letter case, and a missing one is refused.
+    Inference takes an extra scan and types a column as bigint, double or string. A record is malformed if it
+    has a misplaced quote, more or fewer fields than the header, or an unreadable number; an unreadable date
+    is null. A large file is shared among many tasks, even if its text holds line breaks.
     """
-    if not path.rstrip("/").endswith(".csv"):
+    if not path.rstrip("/").lower().endswith(".csv"):
         raise ValueError(f"Only .csv files can be read: {path}")
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    has_text = declared is None or any(field.dataType == StringType() for field in declared)
-    reader = spark.read.options(**{**CSV_DIALECT, "multiLine": has_text, **options})
-    if declared is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in declared.names]))
-    raw = reader.csv(path)
-    if not raw.columns:
-        raise ValueError(f"{path} has no header")
-    fields = project(raw, {name: without_markers(quoted(name), missing_markers) for name in raw.columns})
-    if declared is None:
-        types = _infer_types(fields)
-    else:
-        types = {field.name: field.dataType.simpleString() for field in declared}
-    return project(fields, {name: f"try_cast({quoted(name)} AS {kind})" for name, kind in types.items()})
-
-
-def _infer_types(fields: DataFrame) -> dict[str, str]:
-    integral = f"category RLIKE {text(INTEGER_PATTERN)} AND try_cast(category AS bigint) IS NOT NULL"
-    decimal = f"category RLIKE {text(DECIMAL_PATTERN)} OR lower(category) IN ('inf', '-inf')"
-    narrowest = f"CASE WHEN every({integral}) THEN 'bigint' WHEN every({decimal}) THEN 'double' ELSE 'string' END"
-    values = stack_categories(fields, fields.columns).where("category IS NOT NULL")
-    found = dict(map(tuple, values.groupBy("column_index").agg(*named({"type": narrowest})).collect()))
-    return {name: found.get(index, "double") for index, name in enumerate(fields.columns)}
-
-
-def read_applications(
-    spark: SparkSession, folder: str, labelled: bool = True, schema: StructType | str | None = None
-) -> DataFrame:
+    header, records = read_records(spark, path, sep, quote, encoding)
+    names = distinct_names(name or "unnamed" for name in next(csv.reader([header], delimiter=sep, quotechar=quote)))
+    places = {name.lower(): f"f{place}" for place, name in enumerate(names)}
+    dialect = {**CSV_DIALECT, "sep": sep, "quote": quote, "escape": quote, "columnNameOfCorruptRecord": "uneven"}
+    layout = ", ".join(f"{field} string" for field in [*places.values(), "uneven"])
+    # Passing through a generator keeps Spark from repeating an expression inside each filter on its parts.
+    split = F.inline(F.array(F.from_csv("record", layout, {key: str(value) for key, value in dialect.items()})))
+    known = {field: without_markers(field, missing_markers) for field in places.values()}
+    fields = records.select("file", "record", split).select("file", "record", "uneven", *named(known))
+
+    types = _declared_types(schema, names)
+    if missing := [name for name in types if name.lower() not in places]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    inferred = _infer_types(fields, [places[name.lower()] for name, kind in types.items() if kind is None])
+    columns = {name: (places[name.lower()], kind or inferred[places[name.lower()]]) for name, kind in types.items()}
+    row = ", ".join(f"try_cast({field} AS {kind}) AS {quoted(name)}" for name, (field, kind) in columns.items())
+    checked = f"inline(array(struct(struct({row}) AS row, {_reason(columns, sep, quote)} AS reason)))"
+    return CsvTable(fields.selectExpr("file", "record", checked))
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema = None, **options: object) -> DataFrame:
+    """The table of :func:`open_csv`, for files that are meant to be sound: a malformed record fails the job."""
+    complaint = "raise_error(concat('Malformed record in ', file, ', ', reason, ': ', left(record, 200)))"
+    records = open_csv(spark, path, schema, **options).records
+    return records.where(f"IF(reason IS NULL, true, {complaint})").select("row.*")
+
+
+def read_applications(spark: SparkSession, folder: str, labelled: bool = True, schema: Schema = None) -> DataFrame:
     """Read a folder's ``application_train.csv``, or its unlabelled ``application_test.csv``."""
     return read_csv(spark, f"{folder}/application_{'train' if labelled else 'test'}.csv", schema)
 
 
-@dataclass(frozen=True)
-class Catalog:
-    """The tables of a delivery by name, their row counts, and why others could not be read."""
-
-    spark: SparkSession
-    tables: dict[str, DataFrame]
-    row_counts: dict[str, int]
-    failures: dict[str, str]
-
-    def sizes(self) -> DataFrame:
-        """One row per loaded table with its numbers of rows and columns."""
-        rows = [(name, self.row_counts[name], len(table.columns)) for name, table in self.tables.items()]
-        return local_frame(self.spark, rows, "table_name string, row_count bigint, column_count int")
-
-    def register_views(self) -> None:
-        """Make each table available to SQL under its name."""
-        for name, table in self.tables.items():
-            table.createOrReplaceTempView(name)
-
+def _declared_types(schema: Schema, header: Sequence[str]) -> dict[str, str | None]:
+    if isinstance(schema, str | StructType):
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return {field.name: field.dataType.simpleString() for field in declared}
+    return {name: schema and schema(name) for name in header}
 
-def load_catalog(
-    spark: SparkSession,
-    folder: str,
-    schemas: Mapping[str, StructType | str] | None = None,
-    file_names: Mapping[str, str] | None = None,
-) -> Catalog:
-    """Load the nine source tables from a folder, reporting and skipping unreadable files.
 
-    A table's file is ``{table}.csv`` in any letter case, unless ``file_names`` says otherwise.
-    """
-    delivered = {name.lower(): name for name in filesystem.list_names(spark, folder)}
-    files = {table: delivered.get(f"{table}.csv", f"{table}.csv") for table in SOURCE_TABLES}
-    files.update(file_names or {})
-
-    def load(name: str) -> tuple[DataFrame, int] | Exception:
-        try:
-            table = read_csv(spark, f"{folder}/{files[name]}", (schemas or {}).get(name))
-            return table, table.count()
-        except (PySparkException, Py4JJavaError, ValueError) as error:
-            return error
-
-    catalog = Catalog(spark, {}, {}, {})
-    for name, outcome in map_by_item(spark, load, files).items():
-        if isinstance(outcome, Exception):
-            catalog.failures[name] = str(outcome)
-            log.warning("Skipped %s: %s", files[name], outcome)
-        else:
-            catalog.tables[name], catalog.row_counts[name] = outcome
-            log.info("Loaded %s with %d rows", files[name], catalog.row_counts[name])
-    return catalog
+def _infer_types(fields: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    if not names:
+        return {}
+    integral = f"category RLIKE {text(INTEGER_PATTERN)} AND try_cast(category AS bigint) IS NOT NULL"
+    decimal = f"category RLIKE {text(DECIMAL_PATTERN)} OR lower(category) IN ('inf', '-inf')"
+    narrowest = f"CASE WHEN every({integral}) THEN 'bigint' WHEN every({decimal}) THEN 'double' ELSE 'string' END"
+    values = stack_categories(fields, names).where("category IS NOT NULL")
+    found = dict(map(tuple, values.groupBy("column_index").agg(*named({"type": narrowest})).collect()))
+    return {name: found.get(index, "double") for index, name in enumerate(names)}
+
+
+def _reason(columns: Mapping[str, tuple[str, str]], sep: str, quote: str) -> str:
+    """SQL for what is wrong with a record, given each column's field and type."""
+    faults = {
+        f"contains(record, {text(quote)}) AND NOT record RLIKE {text(quoting_patterns(sep, quote)['whole'])}": (
+            "unclosed or misplaced quote"
+        ),
+        "uneven IS NOT NULL": "more or fewer fields than the header",
+    }
+    for name, (field, kind) in columns.items():
+        if isinstance(DataType.fromDDL(kind), NumericType):
+            faults[f"{field} IS NOT NULL AND try_cast({field} AS {kind}) IS NULL"] = f"unreadable number in {name}"
+    return f"CASE {' '.join(f'WHEN {fault} THEN {text(reason)}' for fault, reason in faults.items())} END"

@@ -9,7 +9,8 @@ import pytest
 
 from riskframe.__main__ import main
 from riskframe.plans import loading
-from riskframe.sources.csv_files import load_catalog, read_applications, read_csv
+from riskframe.sources.catalog import load_catalog
+from riskframe.sources.csv_files import read_applications, read_csv
 from riskframe.sources.csv_records import parse_application_records
 from riskframe.sources.sinks import load_saved_table, save_parts, save_table
 from riskframe.sources.tables import read_table
@@ -130,6 +131,15 @@ def test_upserts_replace_by_key_once_each_across_snapshots(spark, tmp_path):
     assert Counter(table.read().collect()) == Counter(expected.items())
 
 
+def test_reading_some_keys_opens_only_their_buckets(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], buckets=8)
+    assert table.upsert(spark.range(0), "nothing") and UpsertTable(spark, str(tmp_path), ["id"]).read().collect() == []
+    table.upsert(spark.range(100), "all")
+    some = table.read(only=spark.range(42, 43))
+    assert (some.collect(), len(some.inputFiles()), len(table.read().inputFiles())) == ([(42,)], 1, 8)
+    assert table.read(only=spark.range(0)).collect() == []
+
+
 def test_command_line_runs_a_job(spark, small_data_dir, tmp_path):
     main(["confusion_matrix", small_data_dir, str(tmp_path)])
     assert read_table(spark, str(tmp_path), "confusion_matrix_result").count() % 4 == 0
