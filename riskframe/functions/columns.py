@@ -67,6 +67,11 @@ def _columns_of_type(
     return [name for name in present(df, columns) if name in matching]
 
 
+def feature_columns(df: DataFrame) -> list[str]:
+    """Return the columns that a model can learn from: the numeric ones but ids and label, then the flags."""
+    return [*numeric_columns(df), *(name for name, data_type in df.dtypes if data_type == "boolean")]
+
+
 def floating_columns(df: DataFrame) -> list[str]:
     """Return the floating-point columns, the only ones that can hold NaN or an infinity."""
     return [field.name for field in df.schema if isinstance(field.dataType, DoubleType | FloatType)]

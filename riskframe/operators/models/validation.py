@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import statistics
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -57,13 +57,17 @@ def validate_across_folds(
     examples: Examples, learner: Learner, folds: int = 5, metric: str = "roc_auc", seed: int = DEFAULT_SEED
 ) -> CrossValidation:
     """Score each fold with a model fitted on the others. The fits run side by side."""
+    return validate_on(make_folds(examples, folds, seed), learner.fit, metric)
+
+
+def validate_on(folds: Sequence[Fold], fit: Callable[[Examples], RiskModel], metric: str) -> CrossValidation:
+    """Like :func:`validate_across_folds` for given folds and any way of fitting."""
     require_choice(metric, MEASURES, "metric")
-    parts = map_concurrently(
-        examples.spark, lambda fold: _score_held_out(learner.fit(fold.train), fold), make_folds(examples, folds, seed)
-    )
+    spark, label = folds[0].train.spark, folds[0].train.label
+    parts = map_concurrently(spark, lambda fold: _score_held_out(fit(fold.train), fold), folds)
     scored = materialize(reduce(DataFrame.union, parts))
-    values = dict(map(tuple, measure(Scores.of(scored, examples.label, groups=[FOLD]), [metric]).collect()))
-    return CrossValidation(scored, metric, [values.get(fold) for fold in range(folds)])
+    values = dict(map(tuple, measure(Scores.of(scored, label, groups=[FOLD]), [metric]).collect()))
+    return CrossValidation(scored, metric, [values.get(fold) for fold in range(len(folds))])
 
 
 def compare_rebalancing(
@@ -113,4 +117,4 @@ def compare_rebalancing(
 
 def _score_held_out(model: RiskModel, fold: Fold) -> DataFrame:
     held_out = fold.held_out
-    return keep(model.with_probability(held_out.rows, "score"), [held_out.row_id, held_out.label, FOLD, "score"])
+    return keep(model.score(held_out.rows), [held_out.row_id, held_out.label, FOLD, "score"])

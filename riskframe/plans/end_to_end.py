@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.columns import CLIENT_ID, LABEL, numeric_columns, project, stack_tables
+from riskframe.functions.columns import CLIENT_ID, LABEL, feature_columns, project, stack_tables
 from riskframe.operators.cleaning import Cleaner, CleanerModel
 from riskframe.operators.evaluation import Baseline, Scores, evaluate, stability_index
 from riskframe.operators.evaluation.classification import DEFAULT_THRESHOLD
@@ -121,6 +121,5 @@ def select_wide_client_features(
 def _clean_and_select(training: DataFrame, config: ModellingConfig) -> tuple[CleanerModel, SelectionReport]:
     cleaner = Cleaner(config.cleaning).fit(training)
     prepared = cleaner.transform(training)
-    flags = [name for name, data_type in prepared.dtypes if data_type == "boolean"]
-    examples = Examples(prepared, [*numeric_columns(prepared), *flags], row_id=CLIENT_ID)
+    examples = Examples(prepared, feature_columns(prepared), row_id=CLIENT_ID)
     return cleaner, select_features(examples, config.selection)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.columns import CLIENT_ID, LABEL, floating_columns, project, stack_tables
 from riskframe.functions.expressions import number, pick
-from riskframe.operators.cleaning import Cleaner
+from riskframe.operators.chains import Chain, backtest, tune
 from riskframe.operators.evaluation.classification import DEFAULT_THRESHOLD
 from riskframe.operators.examples import Examples
 from riskframe.operators.models import (
@@ -22,7 +21,6 @@ from riskframe.operators.models import (
     validate_across_folds,
 )
 from riskframe.operators.models.runs import RUN_MEASURES, fit_on_training_split, score_splits
-from riskframe.operators.selection import drop_low_variance
 from riskframe.operators.splits import SPLIT, hold_out_latest
 from riskframe.runtime import local_frame, map_by_item, map_concurrently, new_folder
 from riskframe.sources.sinks import store
@@ -36,6 +34,19 @@ COMPARED_REBALANCING = {
     "smote": {"method": "oversample", "oversample_method": "smote"},
     "weights": {"method": "weights"},
 }
+SCORECARD = {"cleaning": {"missing_values": {"strategy": "median"}, "normalization": {}}}
+TUNED_CONFIGURATIONS = {
+    name: {
+        "cleaning": {"missing_values": {"strategy": fill}, "normalization": {"method": scale}},
+        "selection": {"feature_importance": {"method": "f_classif", "n_features": features}},
+        "model": {"model_type": "logistic", "C": C},
+    }
+    for name, fill, scale, features, C in [
+        ("lean", "median", "standard", 7, 1.0),
+        ("full", "mean", "minmax", 14, 1.0),
+        ("shrunk", "constant", "standard", 10, 0.01),
+    ]
+}
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,20 +109,74 @@ def compare_model_types(
     return run_table(spark, map_concurrently(spark, train, model_types))
 
 
-def cross_validate(spark: SparkSession, data_dir: str, model_type: str = "logistic", folds: int = 5) -> DataFrame:
-    """Give every loan an out-of-fold score, beside its fold's AUC and the spread between the folds."""
-    result = validate_across_folds(read_feature_matrix(spark, data_dir), Learner.of(model_type), folds)
-    spread = {f"{name}_auc": number(value) for name, value in result.spread._asdict().items()}
-    return project(result.scored, {"fold_auc": pick(map(number, result.fold_values), "fold"), **spread})
+def cross_validate(
+    spark: SparkSession, data_dir: str, model_type: str = "logistic", folds: int = 5, metric: str = "roc_auc"
+) -> DataFrame:
+    """Give every loan an out-of-fold score, beside its fold's metric and the spread between the folds."""
+    result = validate_across_folds(read_feature_matrix(spark, data_dir), Learner.of(model_type), folds, metric)
+    figures = {"fold": pick(map(number, result.fold_values), "fold")}
+    figures |= {name: number(value) for name, value in result.spread._asdict().items()}
+    return project(result.scored, {_titled(name, metric): value for name, value in figures.items()})
 
 
 def compare_sampling(
-    spark: SparkSession, data_dir: str, methods: Mapping[str, Mapping[str, Any]] = COMPARED_REBALANCING
+    spark: SparkSession,
+    data_dir: str,
+    methods: Mapping[str, Mapping[str, Any]] = COMPARED_REBALANCING,
+    folds: int = 5,
+    metric: str = "roc_auc",
 ) -> DataFrame:
     """Cross-validate a logistic model with each way of rebalancing and with none; a row per fold."""
     learner = Learner.of("logistic", class_weight=None)
-    compared = compare_rebalancing(read_feature_matrix(spark, data_dir), learner, methods)
-    return compared.withColumnsRenamed({"value": "roc_auc", "mean_value": "mean_auc", "std_value": "std_auc"})
+    compared = compare_rebalancing(read_feature_matrix(spark, data_dir), learner, methods, folds, metric)
+    titles = {"value": metric, "mean_value": _titled("mean", metric), "std_value": _titled("std", metric)}
+    return compared.withColumnsRenamed(titles)
+
+
+def tune_configuration(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    configurations: Mapping[str, Mapping[str, Any]] = TUNED_CONFIGURATIONS,
+    folds: int = 5,
+    metric: str = "roc_auc",
+) -> DataFrame:
+    """Cross-validate whole chains of cleaning, selection and model, and store the best, refitted on all rows.
+
+    Each configuration holds the arguments of a ``Chain``. Returns every application's held-out score under each.
+    The output folder receives ``best_model`` and the ``fold_measures``.
+    """
+    chains = {name: Chain(**arguments) for name, arguments in configurations.items()}
+    examples = _labelled_numbers(read_table(spark, data_dir, "application_train"))
+    tuning, folder = tune(examples, chains, folds, metric), output_dir or new_folder(spark, "tuning")
+    tuning.save(f"{folder}/best_model")
+    store(tuning.measures(), f"{folder}/fold_measures")
+    mean = _titled("mean", metric)
+    scored = {
+        name: project(trial.scored, {mean: number(trial.spread.mean), "is_best": str(name == tuning.best)})
+        for name, trial in tuning.trials.items()
+    }
+    return stack_tables(scored, "configuration")
+
+
+def backtest_retraining(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: int = 3,
+    config: Mapping[str, Any] = SCORECARD,
+) -> DataFrame:
+    """Replay retraining every quarter, or so many ``months``, and return each application's out-of-time score.
+
+    ``config`` holds the arguments of a ``Chain``. The output folder receives each period's model, the
+    ``out_of_time_scores``, and the ``period_measures`` on training and scored rows.
+    """
+    examples = _labelled_numbers(read_table(spark, data_dir, "application_train"), "app_date")
+    replay = backtest(examples, "app_date", Chain(**config), months)
+    folder = output_dir or new_folder(spark, "backtest")
+    replay.save(f"{folder}/models")
+    store(replay.measures(), f"{folder}/period_measures")
+    return store(replay.scores().withColumnRenamed("period_start", "quarter_start"), f"{folder}/out_of_time_scores")
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,12 +189,17 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 def save_scorecard(applications: DataFrame, base_path: str) -> None:
     """Fit a logistic model on the applications' filled and standardized numbers, and store it with them."""
+    Chain(**SCORECARD).fit(_labelled_numbers(applications)).save(applications.sparkSession, base_path)
+
+
+def _labelled_numbers(applications: DataFrame, *carried: str) -> Examples:
     numbers = floating_columns(applications)
-    labelled = applications.where(f"{LABEL} IN (0, 1)").select(CLIENT_ID, LABEL, *numbers)
-    cleaner = Cleaner({"missing_values": {"strategy": "median"}, "normalization": {}}).fit(labelled)
-    varying = drop_low_variance(Examples(cleaner.transform(labelled), numbers, row_id=CLIENT_ID), threshold=0)
-    model = replace(Learner.of("logistic").fit(varying.examples), cleaner=cleaner)
-    model.save(applications.sparkSession, base_path)
+    labelled = applications.where(f"{LABEL} IN (0, 1)").select(CLIENT_ID, LABEL, *carried, *numbers)
+    return Examples(labelled, numbers, row_id=CLIENT_ID)
+
+
+def _titled(figure: str, metric: str) -> str:
+    return f"{figure}_{metric.removeprefix('roc_')}"
 
 
 def _earlier_and_later_loans(spark: SparkSession, data_dir: str) -> Examples:
