@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from riskframe.plans import find_jobs
 from riskframe.runtime import local_session
+from riskframe.sources.catalog import land_delivery
 from riskframe.sources.sinks import FILE_FORMATS, save_table
 
 
@@ -26,14 +31,44 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("output_dir", help="the folder to write to")
     parser.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="format of the job's result")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of as Spark is set up")
+    parser.add_argument("--csv", action="store_true", help="first convert DATA_DIR's CSV files to OUTPUT_DIR/tables")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job, as JSON or plain text"
+    )
     options = parser.parse_args(arguments)
+    job, settings = jobs[options.job], dict(map(_parse_setting, options.set))
+    signature = inspect.signature(job)
+    if "output_dir" in signature.parameters:
+        settings["output_dir"] = options.output_dir
+    try:
+        signature.bind(None, None, **settings)
+    except TypeError as error:
+        parser.error(f"{options.job} {error}; it takes {list(signature.parameters)[2:]}")
+    for name in settings.keys() & signature.parameters.keys():
+        settings[name] = _like_default(settings[name], signature.parameters[name].default)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else SparkSession.builder.appName(options.job).getOrCreate()
-    job = jobs[options.job]
-    outputs = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    save_table(job(spark, options.data_dir, **outputs), f"{options.output_dir}/{options.job}_result", options.format)
+    data_dir = f"{options.output_dir}/tables" if options.csv else options.data_dir
+    if options.csv:
+        land_delivery(spark, options.data_dir, data_dir)
+    save_table(job(spark, data_dir, **settings), f"{options.output_dir}/{options.job}_result", options.format)
+
+
+def _parse_setting(setting: str) -> tuple[str, Any]:
+    name, _, value = setting.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
+def _like_default(value: Any, default: Any) -> Any:
+    """Convert to the types that JSON lacks: moments in time, and configurations with named fields."""
+    if isinstance(default, datetime):
+        return datetime.fromisoformat(value)
+    return dataclasses.replace(default, **value) if dataclasses.is_dataclass(default) else value
 
 
 if __name__ == "__main__":

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import chain
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from riskframe.functions.columns import (
     LABEL,
     LOAN_ID,
     categorical_columns,
+    feature_columns,
     floating_columns,
     melt,
     project,
@@ -198,24 +201,33 @@ def encode_binary(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return melt(wide, [CLIENT_ID]).selectExpr(CLIENT_ID, "feature", "INT(feature_value) AS bit_value")
 
 
-def preprocess_applications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def preprocess_applications(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: Mapping[str, Mapping[str, Any]] = FLAGGED_CLEANING,
+) -> DataFrame:
     """Run the whole cleaning chain on the labelled applications and store the prepared table.
 
     Returns one row per application and feature.
     """
     applications = read_table(spark, data_dir, "application_train")
-    cleaner = Cleaner(FLAGGED_CLEANING).fit(applications)
-    folder = output_dir or new_folder(spark, "prepared")
-    wide = store(cleaner.transform(applications), f"{folder}/prepared_applications")
-    return melt(wide, [CLIENT_ID], cleaner.titles(wide.drop(CLIENT_ID, LABEL, "app_date").columns))
+    cleaner = Cleaner(config).fit(applications)
+    wide = deliver(cleaner.transform(applications), output_dir, "prepared_applications")
+    return melt(wide, [CLIENT_ID], cleaner.titles(feature_columns(wide)))
 
 
-def preprocess_fit_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def preprocess_fit_apply(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: Mapping[str, Mapping[str, Any]] = CODED_CLEANING,
+) -> DataFrame:
     """Learn the cleaning chain on labelled applications, store it, and prepare the new ones with it."""
     folder = output_dir or new_folder(spark, "prepared")
     labelled, new = read_tables(spark, data_dir, APPLICATION_TABLES).values()
     cleaner_path = unique_name(f"{folder}/cleaner")
-    Cleaner(CODED_CLEANING).fit(labelled).save(cleaner_path)
+    Cleaner(config).fit(labelled).save(cleaner_path)
     prepared = CleanerModel.load(cleaner_path).transform(new.drop("app_date"))
     return store(prepared, f"{folder}/prepared_new_applications")
 

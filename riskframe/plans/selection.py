@@ -18,14 +18,18 @@ from riskframe.operators.selection import (
     select_by_mutual_information,
     select_features,
 )
-from riskframe.runtime import local_frame, map_by_item, new_folder
-from riskframe.sources.sinks import deliver, save_table
+from riskframe.runtime import local_frame, map_by_item
+from riskframe.sources.sinks import deliver
 from riskframe.sources.tables import read_feature_matrix, read_table
 
+Config = Mapping[str, Mapping[str, Any]]
+
 FILTER_STAGES = {
     "variance_threshold": {"threshold": 0.01},
     "correlation_removal": {"threshold": 0.9, "method": "pearson"},
 }
+ANOVA_SELECTION = FILTER_STAGES | {"feature_importance": {"method": "f_classif"}}
+FOREST_SELECTION = FILTER_STAGES | {"feature_importance": {"method": "tree_based"}}
 
 
 def corr_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +56,17 @@ def rank_by_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate_with_label(applications, ["pearson", "spearman", "kendall"])
 
 
-def select_features_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_features_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = ANOVA_SELECTION
+) -> DataFrame:
     """Filter by variance and correlation, store the better half by ANOVA F, and tell each feature's fate."""
-    config = FILTER_STAGES | {"feature_importance": {"method": "f_classif"}}
     return _select_and_store(spark, data_dir, output_dir, config).withColumnRenamed("score", "f_score")
 
 
-def select_features_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_features_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = FOREST_SELECTION
+) -> DataFrame:
     """Filter by variance and correlation, and store the features that a random forest finds important."""
-    config = FILTER_STAGES | {"feature_importance": {"method": "tree_based"}}
     return _select_and_store(spark, data_dir, output_dir, config).selectExpr(
         "feature",
         "IF(score_rank IS NULL, outcome, NULL) AS dropped_by",
@@ -76,17 +82,33 @@ def select_mutual_info(spark: SparkSession, data_dir: str, output_dir: str | Non
     return ranking.table("mutual_info")
 
 
-def select_rfe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Halve the features by removing a logistic model's weakest, one refit at a time."""
-    found = eliminate_features(read_feature_matrix(spark, data_dir))
+def select_rfe(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_features: int | None = None,
+    estimator: str = "logistic",
+    step: float = 1,
+) -> DataFrame:
+    """Reduce the features, by default to half, by removing a model's weakest and refitting it."""
+    found = eliminate_features(read_feature_matrix(spark, data_dir), n_features, estimator, step)
     _deliver_selected(found, output_dir)
-    rows = [(name, rank == 1, rank, found.model.coefficients.get(name)) for name, rank in found.ranks.items()]
+    coefficients = found.model.coefficients or {}
+    rows = [(name, rank == 1, rank, coefficients.get(name)) for name, rank in found.ranks.items()]
     return local_frame(spark, rows, "feature string, selected boolean, ranking int, coefficient double")
 
 
-def select_rfe_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def select_rfe_cv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_features: int | None = None,
+    estimator: str = "logistic",
+    step: float = 1,
+    folds: int = 5,
+) -> DataFrame:
     """Choose how many features to keep by cross-validating their elimination; one row per size."""
-    found = eliminate_with_validation(read_feature_matrix(spark, data_dir))
+    found = eliminate_with_validation(read_feature_matrix(spark, data_dir), n_features, estimator, step, folds)
     _deliver_selected(found, output_dir)
     rows = [
         (size, accuracy, found.models[size].features, size == len(found.selected))
@@ -100,25 +122,23 @@ def tree_importance(
 ) -> DataFrame:
     """Rank the features by their importance in a random forest and in boosted trees.
 
-    Given an ``output_dir``, each model's ``top_n`` features are written there.
+    Given ``top_n``, the table is stored with each model's best features alone.
     """
     examples = read_feature_matrix(spark, data_dir)
     model_types = {"forest": "rf", "boosting": "gb"}
 
     def rank(name: str) -> DataFrame:
         ranking = rank_by_tree_importance(examples, top_n, model_types[name])
-        deliver(ranking.examples.table, output_dir, f"{name}_features")
+        if top_n is not None:
+            deliver(ranking.examples.table, output_dir, f"{name}_features")
         return ranking.table("importance").drop("selected")
 
     return stack_tables(map_by_item(spark, rank, model_types), "model_type")
 
 
-def _select_and_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None, config: Mapping[str, Mapping[str, Any]]
-) -> DataFrame:
+def _select_and_store(spark: SparkSession, data_dir: str, output_dir: str | None, config: Config) -> DataFrame:
     report = select_features(read_feature_matrix(spark, data_dir), config)
-    folder = output_dir or new_folder(spark, "selection")
-    save_table(report.examples.table, f"{folder}/selected_features", "parquet")
+    deliver(report.examples.table, output_dir, "selected_features")
     return report.audit()
 
 
