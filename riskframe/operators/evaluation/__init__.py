@@ -18,6 +18,7 @@ from riskframe.operators.evaluation.ranking import (
 from riskframe.operators.evaluation.report import EvaluationReport, evaluate
 from riskframe.operators.evaluation.scores import Scores
 from riskframe.operators.evaluation.summary import measure, rank_by_gini
+from riskframe.operators.evaluation.transitions import cross_labels, transition_matrix
 
 __all__ = [
     "Baseline",
@@ -27,6 +28,7 @@ __all__ = [
     "calibration_table",
     "column_drift",
     "confusion_table",
+    "cross_labels",
     "estimate_ranking_measures",
     "evaluate",
     "ks_table",
@@ -38,6 +40,7 @@ __all__ = [
     "stability_bins",
     "stability_index",
     "threshold_table",
+    "transition_matrix",
     "verdict_measures",
     "with_rank_bins",
 ]

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.columns import CLIENT_ID, LABEL, LOAN_ID, project
+from riskframe.functions.columns import BUREAU_ID, CLIENT_ID, LABEL, LOAN_ID, project
 from riskframe.functions.expressions import named, share
 from riskframe.operators.evaluation import (
     Baseline,
@@ -25,6 +25,7 @@ from riskframe.operators.evaluation import (
     roc_table,
     stability_bins,
     threshold_table,
+    transition_matrix,
     verdict_measures,
     with_rank_bins,
 )
@@ -68,6 +69,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_table(read_table(spark, data_dir, "score_log"), "y_true", "y_pred", ["model_name"])
 
 
+def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross each bureau credit's monthly state with the one before, to show how arrears develop."""
+    return transition_matrix(read_table(spark, data_dir, "bureau_balance"), BUREAU_ID, ["months_balance"], "status")
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each model's true-positive rate against its false-positive rate."""
     return roc_table(_logged_scores(spark, data_dir))
