@@ -6,13 +6,14 @@ patterns whose size is fixed in advance. Fitting to that table is exact and need
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-# What is believed of a labeler before any votes are seen, and how many votes that belief is worth.
-ASSUMED_ACCURACY, ASSUMED_VOTES = 0.85, 20
-RAREST_CLASS = 0.02
+# How many votes the assumed accuracy of a labeler is worth, and the least that any is trusted.
+ASSUMED_VOTES = 20
+MIN_ACCURACY = 0.6
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -45,29 +46,31 @@ def fit_counted_logistic(
 
 @dataclass(frozen=True)
 class LabelModel:
-    """How common true cases are, and how often each labeler is right when it votes (Dawid and Skene, 1979).
+    """How often each labeler is right when it votes (Dawid and Skene, 1979).
 
-    Votes are 1 for, -1 against and 0 for no opinion. A case that nobody votes for counts as false.
+    Votes are 1 for, -1 against and 0 for no opinion. A case that nobody votes for counts as false. The others
+    start from even odds: were their share free too, a labeler that only ever votes for would seem always right.
     """
 
-    prior: float
     accuracies: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Estimate both from agreement alone, by expectation-maximisation over counted rows of votes."""
-        model = cls(0.5, np.full(votes.shape[1], ASSUMED_ACCURACY))
-        for _ in range(500):
-            true = model.posterior(votes)
-            right = (counts * true) @ (votes > 0) + (counts * (1 - true)) @ (votes < 0)
-            accuracies = (right + ASSUMED_ACCURACY * ASSUMED_VOTES) / (counts @ (votes != 0) + ASSUMED_VOTES)
-            prior = np.clip((counts @ true + 1) / (counts.sum() + 2), RAREST_CLASS, 1 - RAREST_CLASS)
-            model, before = cls(float(prior), accuracies.clip(min=0.5)), model
-            if np.allclose([model.prior, *model.accuracies], [before.prior, *before.accuracies], 0, 1e-9):
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, assumed: Sequence[float]) -> LabelModel:
+        """Move ``assumed`` accuracies to what agreement shows, by expectation-maximisation over counted votes."""
+        assumed, counts = np.array(assumed), counts * (np.count_nonzero(votes, axis=1) > 1)
+        accuracies = assumed
+        for _ in range(1000):
+            true = sigmoid(cls(accuracies).log_odds(votes))
+            right = (counts * true) @ (votes > 0) + (counts * (1 - true)) @ (votes < 0) + assumed * ASSUMED_VOTES
+            before, accuracies = accuracies, (right / (counts @ (votes != 0) + ASSUMED_VOTES)).clip(min=MIN_ACCURACY)
+            if np.allclose(accuracies, before, 0, 1e-9):
                 break
-        return model
+        return cls(accuracies)
+
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
+        """The weight of the evidence in each row of votes."""
+        return votes @ np.log(self.accuracies / (1 - self.accuracies))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a case with each row of votes is true."""
-        log_odds = np.log(self.prior / (1 - self.prior)) + votes @ np.log(self.accuracies / (1 - self.accuracies))
-        return sigmoid(log_odds) * (votes > 0).any(axis=1)
+        return sigmoid(self.log_odds(votes)) * (votes > 0).any(axis=1)

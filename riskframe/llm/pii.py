@@ -50,7 +50,7 @@ class PiiModel:
             # Each possible row of votes is shown once, so that the classifier can also judge another corpus.
             possible = [[*votes, *[0] * len(TRAITS), 0] for votes in product((-1, 0, 1), repeat=len(LABELERS))]
             votes, traits, counts = np.hsplit(np.array(seen + possible, float), [len(LABELERS), -1])
-            model = label_models[kind.name] = LabelModel.fit(votes, counts[:, 0])
+            model = label_models[kind.name] = LabelModel.fit(votes, counts[:, 0], list(LABELERS.values()))
             features = np.hstack([np.ones_like(counts), votes > 0, votes < 0, TRAIT_SCALE * traits])
             weights = np.maximum(counts[:, 0], 1)
             coefficients[kind.name], _ = fit_counted_logistic(features, model.posterior(votes), weights, VOTE_PENALTY)
@@ -93,7 +93,7 @@ class PiiModel:
 
 
 def _candidates(text: str) -> str:
-    """SQL for all candidates in a text: ``start``, ``kind`` by number, ``end``, ``votes``, ``traits`` and ``ruling``."""
+    """SQL for a text's candidates: ``start``, ``kind`` by number, ``end``, ``votes``, ``traits`` and ``ruling``."""
     return let(
         f"concat({', '.join(_candidates_of(kind, index) for index, kind in enumerate(KINDS))})",
         body=f"coalesce(STRING({quoted(text)}), '')",

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 from riskframe.functions.expressions import text
 
-LABELERS = ("regex", "gazetteer", "context")
+# The labelers, with how often each is assumed to be right until their votes show otherwise.
+LABELERS = {"regex": 0.8, "gazetteer": 0.85, "context": 0.9}
 
 # Gazetteers: common entries of each sort, in alphabetical order.
 GIVEN_NAMES = """ahmed alice ana andreas anna anne antonio barbara bob carlos carmen charles claire daniel david
@@ -22,7 +23,8 @@ johnson jones khan kim kumar lee lopez martin martinez meyer miller moore moreau
 rodriguez sanchez schmidt schneider singh smith taylor thompson wagner wang weber williams wilson zhang"""
 MAIL_HOSTS = "aol gmail gmx hotmail icloud mail outlook proton yahoo"
 TOP_LEVEL_DOMAINS = "com de edu es fr gov info io net org uk"
-IBAN_COUNTRIES = "at be ch de dk es fi fr gb ie it lu nl no pl pt se"
+IBAN_COUNTRIES = """ad ae al at az ba be bg bh br by ch cr cy cz de dk do ee eg es fi fo fr gb ge gi gl gr gt hr hu ie
+il iq is it jo kw kz lb li lt lu lv mc md me mk mt mu nl no pk pl pt qa ro rs sa se si sk sm tn tr ua xk"""
 STREET_TYPES = "Ave Avenue Blvd Boulevard Court Drive Lane Rd Road St Street Way"
 KEY_PREFIXES = "AIza AKIA ASIA gho_ ghp_ glpat- hf_ sk- sk_live_ xoxb- xoxp-"
 PLACEHOLDERS = "changeme dummy placeholder xxxx your"
@@ -78,7 +80,8 @@ class Kind:
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN_TERMS = f"""transform(split(reverse({_DIGITS}), ''),
     (digit, nth) -> IF(nth % 2 = 0, INT(digit), 2 * INT(digit) - IF(digit > '4', 9, 0)))"""
-_IS_CARD = f"IF(length({_DIGITS}) BETWEEN 12 AND 19, aggregate({_LUHN_TERMS}, 0, (sum, one) -> sum + one) % 10 = 0, false)"
+_PASSES_LUHN = f"aggregate({_LUHN_TERMS}, 0, (sum, one) -> sum + one) % 10 = 0"
+_IS_CARD = f"IF(length({_DIGITS}) BETWEEN 12 AND 19, {_PASSES_LUHN}, false)"
 _IS_IP = "forall(split(value, '[.]'), octet -> octet RLIKE '^0*+(?:1?[0-9]{0,2}|2[0-4][0-9]|25[0-5])$')"
 _IS_PHONE = f"length({_DIGITS}) BETWEEN 9 AND 15"
 _IS_IBAN = """aggregate(split(replace(substring(value, 5) || left(value, 4), ' ', ''), ''), 0,
@@ -151,7 +154,7 @@ KINDS = (
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)",
         regex=_verdict(_IS_IBAN),
-        gazetteer=_vote(_matches(f"(?i)^{_any_of(IBAN_COUNTRIES)}")),
+        gazetteer=_vote("false", _matches(f"(?i)^(?!{_any_of(IBAN_COUNTRIES)})")),
         context=_vote(_cued_by("account compte cuenta iban konto"), _NOT_PERSONAL),
     ),
     Kind(
@@ -177,7 +180,9 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}].)\p{{Ll}}++ (?=\p{{Lu}})(?<!\b{_any_of(NAME_OPENERS)} )(?:\p{{Lu}}\. )?\p{{Lu}}\p{{Ll}}++",
+        r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}++ (?=\p{Lu})"
+        rf"(?<!\b{_any_of(NAME_OPENERS)} )"
+        r"(?:\p{Lu}\. )?\p{Lu}\p{Ll}++",
         regex=_vote(_matches(r"\. "), _matches(r"^(\S+) \1$")),
         gazetteer=_vote(f"{_KNOWN_GIVEN_NAME} AND {_KNOWN_SURNAME}", f"NOT ({_KNOWN_GIVEN_NAME} OR {_KNOWN_SURNAME})"),
         context=_vote(_cued_by(r"dear dr frau herr madame monsieur mr mrs ms name name\sis prof sincerely", 0)),
