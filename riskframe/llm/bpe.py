@@ -18,8 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 
-from riskframe.llm.arrays import PairTable, bounds_of, lists, ranges
-from riskframe.llm.texts import as_bytes, batch_function, byte_strings
+from riskframe.llm.arrays import PairTable, bounds_of, lists, ranges, structs
+from riskframe.llm.texts import as_bytes, batch_function, byte_strings, portions
 from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,7 +29,7 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 BUCKET_WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
-PIECE_BYTES = 6 * 2**20
+PORTION_BYTES = 6 * 2**20
 
 _NOTHING = np.iinfo(np.int32).max
 
@@ -60,13 +60,23 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The token ids of whole texts. Special tokens are ordinary text, and null and empty texts have no ids."""
-        return batch_function(self._encode, "array<int>", PIECE_BYTES)(text.cast("string"))
+        return batch_function(self.encode_batch, "array<int>", PORTION_BYTES)(text.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for: empty for a null or empty array, and null if any id is unknown."""
-        return batch_function(self._decode, "binary", PIECE_BYTES)(ids)
+        return batch_function(self.decode_batch, "binary", PORTION_BYTES)(ids)
 
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` bytes, made by one Python worker instead of two."""
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = self.encode_batch(texts)
+            return structs(ids=ids, decoded=pa.concat_arrays(list(map(self.decode_batch, portions(ids)))))
+
+        return batch_function(there_and_back, "ids array<int>, decoded binary", PORTION_BYTES)(text.cast("string"))
+
+    def encode_batch(self, texts: pa.Array) -> pa.ListArray:
+        """Like :meth:`encode` for an Arrow array."""
         data, text_bounds = as_bytes(texts)
         cuts = self._safe_cuts(data, text_bounds)
         chunks = byte_strings(data, cuts).dictionary_encode()
@@ -77,6 +87,16 @@ class Tokenizer:
         chunk_ids = _concatenate(piece_ids.take(pieces.indices), bounds_of(np.fromiter(map(len, found), int)))
         return _concatenate(chunk_ids.take(chunks.indices), np.searchsorted(cuts, text_bounds))
 
+    def decode_batch(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """Like :meth:`decode` for an Arrow array."""
+        values, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((values < 0) | (values > unknown), unknown, values))
+        rows = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+        data, bounds = as_bytes(tokens)
+        gaps = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
+        readable = pa.array(np.arange(len(ids)), mask=np.diff(np.searchsorted(gaps, rows)) > 0)
+        return byte_strings(data, bounds[rows]).take(readable).cast(pa.binary())
+
     def _safe_cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Positions at which the pattern is sure to split, so that it runs only once for each distinct chunk.
 
@@ -121,7 +141,8 @@ class Tokenizer:
             result[unfinished[~going], : width - 2] = tokens[~going, 1:-1]
             stays = (np.arange(width) != places[:, None]) & going[:, None]
             unfinished, places, merged, rows = unfinished[going], places[going], merged[going], np.arange(going.sum())
-            tokens, ranks = tokens[stays].reshape(len(rows), width - 1), ranks[stays[:, :-1]].reshape(len(rows), width - 2)
+            tokens = tokens[stays].reshape(len(rows), width - 1)
+            ranks = ranks[stays[:, :-1]].reshape(len(rows), width - 2)
             tokens[rows, places] = merged
             ranks[rows, places - 1] = self._merges.get(tokens[rows, places - 1], merged)
             ranks[rows, places] = self._merges.get(merged, tokens[rows, places + 1])
@@ -152,15 +173,6 @@ class Tokenizer:
                 offer(start)
         return [self.ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
-    def _decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        values, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
-        tokens = self._tokens.take(np.where((values < 0) | (values > unknown), unknown, values))
-        rows = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        data, bounds = as_bytes(tokens)
-        gaps = np.flatnonzero(tokens.is_null().to_numpy(zero_copy_only=False))
-        readable = pa.array(np.arange(len(ids)), mask=np.diff(np.searchsorted(gaps, rows)) > 0)
-        return byte_strings(data, bounds[rows]).take(readable).cast(pa.binary())
-
 
 def _concatenate(parts: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Join the lists between neighbouring bounds into one."""

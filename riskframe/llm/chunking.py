@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskframe.llm.arrays import bounds_of, lists, owners_of, ranges, scramble, structs
-from riskframe.llm.texts import as_bytes, byte_strings, code_points_between, hash_each, pieces
+from riskframe.llm.texts import as_bytes, byte_strings, code_points_between, hash_each, portions
 from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -92,15 +92,15 @@ class Chunker:
 
     @property
     def run_words(self) -> int:
-        """What is left of the shortest passage without the words at its edges, where cuts depend on the surroundings."""
+        """The shortest passage without the words at its edges, where cuts depend on the surroundings."""
         return self.min_words - 2 * self.max_words - HASH_BITS // 2
 
     def list_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace the ``text`` of rows by the ``digests`` of its chunks."""
-        for piece in (piece for batch in batches for piece in pieces(batch)):
-            chunks = Chunks(piece["text"], self.max_words)
+        for portion in (portion for batch in batches for portion in portions(batch)):
+            chunks = Chunks(portion["text"], self.max_words)
             digests = hash_each(byte_strings(chunks.data, chunks.cuts)).view(np.int64)
-            yield piece.drop_columns("text").append_column("digests", lists(digests, chunks.bounds))
+            yield portion.drop_columns("text").append_column("digests", lists(digests, chunks.bounds))
 
     def cut_repeats(self, rows: pa.StructArray) -> pa.StructArray:
         """Given each ``text`` and the numbers of its ``first`` and ``only`` occurrences, remove runs of later ones."""

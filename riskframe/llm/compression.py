@@ -11,12 +11,12 @@ import pyarrow.compute as pc
 import zstandard
 
 from riskframe.llm.arrays import distinct_pairs, lists, owners_of, structs
-from riskframe.llm.texts import NOT_ALPHANUMERIC, Words, pieces
+from riskframe.llm.texts import NOT_ALPHANUMERIC, Words, portions
 from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PIECE_BYTES = 8 * 2**20
+PORTION_BYTES = 8 * 2**20
 
 _OTHER_PUNCTUATION = "¡«»¿–—‘’‚“”„…"
 # Wide gaps make even a short word worth a match, and the filler keeps a tiny input from being stored as it is.
@@ -44,10 +44,10 @@ def windows_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa.
 
 
 def count_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of ``text`` and ``label``: in how many toxic and ordinary texts of a piece each window occurs."""
-    for piece in (piece for batch in batches for piece in pieces(batch, PIECE_BYTES)):
-        holders, places, windows = windows_of(piece["text"], width)
-        is_toxic = piece["label"].to_numpy()[holders] == 1
+    """From rows of ``text`` and ``label``: in how many toxic and ordinary texts of a portion each window occurs."""
+    for portion in (portion for batch in batches for portion in portions(batch, PORTION_BYTES)):
+        holders, places, windows = windows_of(portion["text"], width)
+        is_toxic = portion["label"].to_numpy()[holders] == 1
         counts = (np.bincount(places[chosen], minlength=len(windows)) for chosen in (is_toxic, ~is_toxic))
         yield pa.record_batch([windows, *counts], ["window", "toxic", "ordinary"])
 

@@ -25,6 +25,7 @@ VECTORS_PER_BLOCK = 1024
 
 _BUCKET = ["space", "cell"]
 _IS_USABLE = "forall(vector, x -> coalesce(abs(x) < DOUBLE('inf'), false)) AND exists(vector, x -> x != 0)"
+_DIGEST = "IF(space IS NULL, NULL, array(xxhash64(space, vector), xxhash64(~space, vector)))"
 
 
 def near_duplicate_vectors(
@@ -50,7 +51,7 @@ def near_duplicate_vectors(
         embeddings.select(column(vec_id), group, column(vector).cast("array<double>"))
         .toDF("id", "group", "vector")
         .withColumn("space", F.expr(f"IF(group IS NOT NULL AND {_IS_USABLE}, xxhash64(group, size(vector)), NULL)"))
-        .withColumn("digest", F.expr("IF(space IS NULL, NULL, array(xxhash64(space, vector), xxhash64(~space, vector)))"))
+        .withColumn("digest", F.expr(_DIGEST))
     )
     nodes = with_row_numbers(
         rows.where("space IS NOT NULL")
@@ -60,7 +61,8 @@ def near_duplicate_vectors(
     )
     largest_space = nodes.groupBy("space").count().selectExpr("coalesce(max(count), 0)").first()[0]
     findings = materialize(_find_links(nodes, HashTables.plan(largest_space, threshold, recall, seed)))
-    leaders = group_leaders(nodes, findings.where("node != root").selectExpr("node AS source", "root AS target").distinct())
+    links = findings.where("node != root").selectExpr("node AS source", "root AS target").distinct()
+    leaders = group_leaders(nodes, links)
     answers = (
         nodes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr("digest", "first_id", "copies - 1 + coalesce(links, 0) AS links")
@@ -84,7 +86,8 @@ def _find_links(nodes: DataFrame, tables: HashTables) -> DataFrame:
     members = attach(located, cores.select("node", "root"), ["node"]).selectExpr(
         "*", "coalesce(root, node) AS clique", "posexplode(cells) AS (table, cell)"
     )
-    members = members.selectExpr(*_BUCKET, "node", "clique", "copies", "unit", "slice(cells, 1, table) AS earlier_cells")
+    earlier_cells = "slice(cells, 1, table) AS earlier_cells"
+    members = members.selectExpr(*_BUCKET, "node", "clique", "copies", "unit", earlier_cells)
     tiles = deal_into_tiles(members, _BUCKET, VECTORS_PER_BLOCK)
     return map_groups(tiles, [*_BUCKET, *TILE], tables.compare, "node bigint, links bigint, root bigint").union(cores)
 
@@ -105,7 +108,8 @@ def _tight_cores(located: DataFrame, threshold: float) -> DataFrame:
     )
     half_angle_cosine = number(math.sqrt((1 + threshold) / 2) + 1e-9)
     product = "aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-    core = attach(residents, centres, ["home"], "inner", "8 * size(centre)").where(f"{product} > {half_angle_cosine} * norm")
+    centred = attach(residents, centres, ["home"], "inner", "8 * size(centre)")
+    core = centred.where(f"{product} > {half_angle_cosine} * norm")
     core = materialize(core.select("home", "node", "copies"))
     totals = core.groupBy("home").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
     return attach(core, totals, ["home"], "inner").selectExpr("node", "total - copies AS links", "root")

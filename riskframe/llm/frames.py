@@ -31,7 +31,9 @@ def unpack(packed: DataFrame, *outputs: str) -> DataFrame:
     return flat.select(*kept, *outputs)
 
 
-def attach(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", extra_bytes: str = "0") -> DataFrame:
+def attach(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", extra_bytes: str = "0"
+) -> DataFrame:
     """Join a table with one row per key, broadcast if it measures small and else with heavy keys split.
 
     ``extra_bytes`` is SQL for the size of what a row holds besides a few columns of fixed width.

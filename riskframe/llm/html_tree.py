@@ -57,7 +57,7 @@ class Element:
 
     def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         self.tag, self.parent, self.parts, self.hash = tag, parent, [], None
-        words = {word for name in _NAMES.findall(attributes) for word in _NAME_WORDS.findall(name)} if attributes else ()
+        words = {word for name in _NAMES.findall(attributes) for word in _NAME_WORDS.findall(name)}
         is_named = tag not in ("html", "body", "main") and not FURNITURE_WORDS.isdisjoint(words)
         self.is_furniture = tag in FURNITURE_TAGS or is_named or bool(attributes and _HIDDEN.search(attributes))
         self.is_article = not self.is_furniture and (tag in ARTICLE_WORDS or bool(words) and words <= ARTICLE_WORDS)
@@ -136,7 +136,7 @@ class Page:
     def _flush(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                holder = next(element for element in reversed(self._open) if element.tag in BLOCKS or not element.parent)
+                holder = next(each for each in reversed(self._open) if each.tag in BLOCKS or not each.parent)
                 holder.parts.append(text)
                 self.blocks.append(Block(text, holder, 2 * self._link_chars > len(text)))
             self._run, self._link_chars = [], 0

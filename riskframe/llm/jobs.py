@@ -117,7 +117,8 @@ CONTAMINATION_SQL = rf"""
 WITH docs AS (SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
 items AS (SELECT item_id, regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM benchmark),
 windows AS (
-    SELECT item_id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id, width,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM (SELECT *, least(10, len(words)) AS width FROM items WHERE len(words) > 0)
 ),
 runs AS (
@@ -144,7 +145,10 @@ shingles AS (
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 links AS (
     SELECT source, target
-    FROM (SELECT a.doc_id AS source, b.doc_id AS target, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT a.doc_id AS source, b.doc_id AS target, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    )
     JOIN sizes a ON a.doc_id = source JOIN sizes b ON b.doc_id = target
     WHERE 100 * shared >= 75 * (a.n_shingles + b.n_shingles - shared)
 ),

@@ -85,10 +85,11 @@ def _group_texts(docs: DataFrame, resemblance: Resemblance, text: str, doc_id: s
     )
     numerator, denominator = resemblance.fraction
     suspects = (
-        texts.selectExpr("digest", "node", "size(sketch) AS retained")
+        texts.where("size > 0")
+        .selectExpr("digest", "node", "size(sketch) AS retained")
         .join(_count_unshared(texts, "sketch"), "node", "left")
         .withColumn("shared", F.expr("retained - coalesce(unshared, 0)"))
-        .where(f"shared >= {resemblance.least_overlap} OR shared * {denominator} >= greatest(retained, 1) * {numerator}")
+        .where(f"shared >= {resemblance.least_overlap} OR shared * {denominator} >= retained * {numerator}")
         .select("digest", "node")
     )
     sets = materialize(
@@ -141,7 +142,8 @@ def _undecided(crowd: DataFrame, groups: DataFrame, sets: DataFrame, resemblance
     candidates = (
         sketched.join(_count_unshared(members, "shingles"), "node", "left")
         .join(groups, "node", "left")
-        .selectExpr(*sketched.columns, "coalesce(component, node) AS clique", "size - coalesce(unshared, 0) AS shareable")
+        .withColumns({"clique": F.coalesce("component", "node"), "shareable": F.expr("size - coalesce(unshared, 0)")})
+        .drop("component", "unshared")
         .where(f"shareable * {denominator} >= size * {numerator}")
     )
     return materialize(candidates).withColumn("value", F.explode("values")).drop("values")

@@ -54,6 +54,7 @@ def remove_repeated_passages(
     cut = batch_function(chunker.cut_repeats, "text binary, " + ", ".join(map(" ".join, _OUTPUTS.items())))
     given = column("row")[text].cast("string")
     known = F.struct(given.alias("text"), "only", F.concat("only", "repeated").alias("first"))
-    result = skew_safe_join(rows, originals, ["id", "variant"], unique_right=True).select("row", cut(known).alias("cut"))
+    told = skew_safe_join(rows, originals, ["id", "variant"], unique_right=True)
+    result = told.select("row", cut(known).alias("cut"))
     shortened = column("row").withField(quoted(text), F.when(given.isNotNull(), F.expr("STRING(cut.text)")))
     return unpack(result.select(shortened.alias("row"), *(f"cut.{name}" for name in _OUTPUTS)), *_OUTPUTS)

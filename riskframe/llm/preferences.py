@@ -41,8 +41,9 @@ class ChatTemplate:
         """SQL for the spans to train on within the rendered turns, in code points from 0, the end excluded."""
         end = f"ends[number] - {len(self.separator)}"
         span = f"named_struct('start', {end} - {len(self.end)} - length(said.text), 'end', {end})"
+        is_trained = f"said.role = {text(self.trained_role)}"
         return let(
-            f"array_compact(transform(given, (said, number) -> IF(said.role = {text(self.trained_role)}, {span}, NULL)))",
+            f"array_compact(transform(given, (said, number) -> IF({is_trained}, {span}, NULL)))",
             given=turns,
             ends=running(f"transform({self._each('given')}, rendered -> length(rendered))", "{} + {}"),
         )
@@ -87,7 +88,8 @@ def format_preferences(
     answers = (f"max(IF({side}.role = {text(template.trained_role)}, position, -1)) >= {shared}" for side in SIDES)
     pairs = aligned.groupBy("id").agg(*named({"n_prompt_turns": shared, "usable": " AND ".join(answers)}))
     sections = {"prompt": "position < n_prompt_turns, struct(position, chosen AS said)"}
-    sections |= {side: f"position >= n_prompt_turns AND {side} IS NOT NULL, struct(position, {side} AS said)" for side in SIDES}
+    for side in SIDES:
+        sections[side] = f"position >= n_prompt_turns AND {side} IS NOT NULL, struct(position, {side} AS said)"
     return (
         skew_safe_join(aligned, pairs, ["id"], "inner", unique_right=True)
         .groupBy("id", F.expr(f"position DIV {turns_per_part} AS part"), "n_prompt_turns", "usable")

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import column, number
+from riskframe.functions.expressions import column, named, number
 from riskframe.llm.arrays import distinct_pairs, lists, owners_of
 from riskframe.llm.frames import attach, url_host, url_section
 from riskframe.llm.texts import WHITE_SPACE, Words, batch_function
@@ -132,7 +132,7 @@ def _with_site_priors(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     rows = rows.withColumns({"prior": overall, "parent_rate": overall})
     for level in levels:
         sites = rows.where(f"{level} IS NOT NULL").groupBy(level)
-        sites = materialize(sites.agg(*map(F.expr, ["count(*) AS pages", "sum(good) AS goods", "avg(parent_rate) AS mean"])))
+        sites = materialize(sites.agg(*named({"pages": "count(*)", "goods": "sum(good)", "mean": "avg(parent_rate)"})))
         strength = number(_prior_strength(sites))
         rates = {
             "prior": F.expr(f"coalesce((goods - good + {strength} * prior) / (pages - 1 + {strength}), prior)"),

@@ -107,7 +107,8 @@ class SuffixAutomaton:
             found.append(marks)
         finders, found = distinct_pairs(np.concatenate(finders), np.concatenate(found))
         counts = self.item_bounds[found + 1] - self.item_bounds[found]
-        finders, items = distinct_pairs(finders.repeat(counts), self.marked_items[ranges(self.item_bounds[found], counts)])
+        items = self.marked_items[ranges(self.item_bounds[found], counts)]
+        finders, items = distinct_pairs(finders.repeat(counts), items)
         longest = np.maximum.reduceat(np.append(matched, 0), words.bounds[:-1]) * (words.counts > 0)
         return structs(
             n_words=words.counts,
@@ -159,7 +160,8 @@ def _spans(words: Words, owners: np.ndarray, hit: np.ndarray) -> dict[str, pa.Ar
     first, last = hit[apart[:-1]], hit[apart[1:]]
     texts, bounds = owners[first], np.searchsorted(first, words.bounds)
     in_words = (np.stack([first, last + 1]) - words.bounds[texts]).astype(np.int32)
-    in_text = code_points_between(words.data, words.text_bounds[texts], np.stack([words.starts[first], words.ends[last]]))
+    in_bytes = np.stack([words.starts[first], words.ends[last]])
+    in_text = code_points_between(words.data, words.text_bounds[texts], in_bytes)
     return {
         name: lists(structs(start=starts, end=ends), bounds)
         for name, (starts, ends) in {"word_spans": in_words, "spans": in_text}.items()

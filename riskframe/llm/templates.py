@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import column
+from riskframe.functions.expressions import column, named
 from riskframe.llm.frames import attach, pack, unpack, url_host
 from riskframe.llm.html_tree import main_texts, subtree_hashes
 from riskframe.llm.texts import batch_function
@@ -44,7 +44,7 @@ def site_templates(
         attach(counts.where(f"count >= {min_pages}"), totals, ["host"], "inner", "octet_length(host)")
         .where(f"count >= {min_share} * pages")
         .groupBy("host")
-        .agg(F.expr("collect_list(hash) AS recurring"), F.expr(f"collect_list(IF({is_site_wide}, hash, NULL)) AS site_wide"))
+        .agg(*named({"recurring": "collect_list(hash)", "site_wide": f"collect_list(IF({is_site_wide}, hash, NULL))"}))
     )
 
 

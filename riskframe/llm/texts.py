@@ -15,30 +15,30 @@ from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PIECE_BYTES = 2 * 2**20
+PORTION_BYTES = 2 * 2**20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 def batch_function(
-    kernel: Callable[[pa.Array], pa.Array], return_type: str, piece_bytes: int = PIECE_BYTES
+    kernel: Callable[[pa.Array], pa.Array], return_type: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[[Column], Column]:
-    """Turn a function of Arrow arrays into a column function that feeds it pieces of bounded size."""
+    """Turn a function of Arrow arrays into a column function that feeds it portions of bounded size."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(kernel, pieces(batch, piece_bytes))
+            yield from map(kernel, portions(batch, portion_bytes))
 
     # The mark only keeps Spark from evaluating the function again for each filter on its result.
     return F.arrow_udf(evaluate, return_type).asNondeterministic()
 
 
-def pieces(rows: pa.Array | pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator:
-    """Halve a batch until each piece is within ``limit`` bytes or a single row."""
+def portions(rows: pa.Array | pa.RecordBatch, limit: int = PORTION_BYTES) -> Iterator:
+    """Halve a batch until each portion is within ``limit`` bytes or a single row."""
     if len(rows) > 1 and rows.nbytes > limit:
-        yield from pieces(rows[: len(rows) // 2], limit)
-        yield from pieces(rows[len(rows) // 2 :], limit)
+        yield from portions(rows[: len(rows) // 2], limit)
+        yield from portions(rows[len(rows) // 2 :], limit)
     elif len(rows):
         yield rows
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import column, number
-from riskframe.llm.compression import PIECE_BYTES, Contrast, Dictionary, count_windows
+from riskframe.llm.compression import PORTION_BYTES, Contrast, Dictionary, count_windows
 from riskframe.llm.frames import pack, unpack
 from riskframe.llm.patterns import fit_counted_logistic
 from riskframe.llm.shingles import Resemblance
@@ -110,7 +110,7 @@ class ToxicityModel:
 
 
 def _count_hits(contrast: Contrast, text: Column) -> Column:
-    count = batch_function(contrast.count_hits, "windows bigint, hits array<bigint>", PIECE_BYTES)
+    count = batch_function(contrast.count_hits, "windows bigint, hits array<bigint>", PORTION_BYTES)
     return count(F.make_valid_utf8(text.cast("string")))
 
 
@@ -140,7 +140,8 @@ def _telling_windows(counts: DataFrame) -> DataFrame:
     expected = toxic / (toxic + ordinary)
     prefixes = ", ".join(f"substring(window || X'20', 1, {size})" for size in (*STEM_BYTES, MAX_WINDOW_BYTES + 1))
     stemmed = counts.withColumn("stem", F.expr(f"explode(array_distinct(array({prefixes})))"))
-    evidence = f"toxic * ln(share / {number(expected)}) + coalesce(ordinary * ln((1 - share) / {number(1 - expected)}), 0)"
+    evidence = f"toxic * ln(share / {number(expected)})"
+    evidence += f" + coalesce(ordinary * ln((1 - share) / {number(1 - expected)}), 0)"
     telling = (
         stemmed.groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
