@@ -47,13 +47,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text as ``round_trip``."""
-    tokenizer = Tokenizer.load()
-    encoded = docs.select("doc_id", "text", tokenizer.encode(F.col("text")).alias("token_ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids"))).selectExpr(
+    return docs.select("doc_id", "text", Tokenizer.load().round_trip(F.col("text")).alias("coded")).selectExpr(
         "doc_id",
-        "token_ids",
-        "BIGINT(size(token_ids)) AS n_tokens",
-        "decoded = BINARY(coalesce(STRING(text), '')) AS round_trip",
+        "coded.ids AS token_ids",
+        "BIGINT(size(coded.ids)) AS n_tokens",
+        "coded.decoded = BINARY(coalesce(STRING(text), '')) AS round_trip",
     )
 
 
