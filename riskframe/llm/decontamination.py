@@ -7,7 +7,8 @@ suffix automaton that every document is streamed through where it lies, so the c
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,6 @@ from riskframe.llm.suffix_automaton import SuffixAutomaton
 from riskframe.llm.texts import batch_function
 from riskframe.runtime import materialize
 
-# Building an automaton takes about a hundred times its items' size in memory.
-BYTES_PER_AUTOMATON = 2 * 2**20
-
 _SPANS = "array<struct<start: int, end: int>>"
 _MATCHES = f"n_words bigint, longest_match bigint, item_ids array<string>, word_spans {_SPANS}, spans {_SPANS}"
 _UNITED = f"""named_struct(
@@ -33,67 +31,68 @@ _UNITED = f"""named_struct(
 _HIT_WORDS = "aggregate(found.word_spans, 0L, (total, span) -> total + span.end - span.start)"
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", item_id: str = "item_id"
-) -> DataFrame:
-    """Mark where documents repeat ``window`` consecutive words of a benchmark item, or all of a shorter item.
+class Benchmark:
+    """Test items to look for: ``window`` consecutive words of an item, or all of a shorter one.
 
-    Adds ``n_words``, ``n_hit`` (the words inside such matches), ``longest_match`` (in words, however short),
-    ``item_ids`` (distinct, as sorted strings) and the ``spans`` of hit words, replacing columns of those names.
-    Both tables have the ``text`` column. Null and empty texts have no words, so such items match nothing, and an
-    empty benchmark leaves all documents clean. An item without an id is matched but not named. Each row is judged
-    alone, repeated or not.
-    """
-    found = _scan(pack(docs, text=column(text).cast("string")), benchmark, window, text, item_id)
-    outputs = {
-        "n_words": "found.n_words",
-        "n_hit": _HIT_WORDS,
-        "longest_match": "found.longest_match",
-        "item_ids": "sort_array(array_distinct(array_compact(found.item_ids)))",
-        "spans": "found.spans",
-    }
-    return unpack(found.select("row", *named(outputs)), *outputs)
-
-
-def decontaminate(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 10,
-    max_coverage: float = 0.5,
-    text: str = "text",
-    item_id: str = "item_id",
-) -> DataFrame:
-    """Cut the spans of :func:`find_contamination` out of the texts; clean rows and other columns stay as they are.
-
-    A document goes altogether if more than ``max_coverage`` of its words are hit, or if the cuts bring words
-    together that match again.
+    Items without words match nothing, an item without an id is matched but not named, and an empty benchmark leaves
+    all documents clean. Building an automaton takes about a hundred times its items' size in memory, so items beyond
+    ``automaton_bytes`` are dealt into further automata, each of which takes a pass of its own.
     """
-    found = _scan(pack(docs, text=column(text).cast("string")), benchmark, window, text, item_id)
-    shortened = found.where(f"{_HIT_WORDS} <= {max_coverage} * found.n_words").selectExpr(
-        "row", f"IF(size(found.spans) > 0, {replace_spans('text', 'found.spans', repr(''))}, NULL) AS text"
-    )
-    clean = _scan(shortened, benchmark, window, text, item_id).where("size(found.spans) = 0")
-    row = column("row")
-    return unpack(clean.select(row.withField(quoted(text), F.coalesce("text", row[text])).alias("row")))
-
-
-def _scan(rows: DataFrame, benchmark: DataFrame, window: int, text: str, item_id: str) -> DataFrame:
-    """Add what is ``found`` in the ``text`` of rows; each further automaton takes a pass of its own."""
-    scanners = _scanners(benchmark, window, text, item_id)
-    scanned = rows.withColumn("found", next(scanners)(column("text")))
-    for scanner in scanners:
-        scanned = materialize(scanned).withColumn("more", scanner(column("text")))
-        scanned = scanned.withColumn("found", F.expr(_UNITED)).drop("more")
-    return scanned
-
-
-def _scanners(benchmark: DataFrame, window: int, text: str, item_id: str) -> Iterator[Callable[[Column], Column]]:
-    """Deal the items into as many automata as keep each of bounded size, and build one at a time."""
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
-    items = benchmark.select(column(item_id).cast("string"), column(text).cast("string")).toDF("id", "text").distinct()
-    size = items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', id, text))), 0)").first()[0]
-    shares = max(1, math.ceil(size / BYTES_PER_AUTOMATON))
-    for share in range(shares):
-        ids, texts = items.where(f"pmod(xxhash64(id, text), {shares}) = {share}").toArrow().columns
-        yield batch_function(SuffixAutomaton(ids.combine_chunks(), texts.combine_chunks(), window).scan, _MATCHES)
+
+    def __init__(
+        self,
+        items: DataFrame,
+        window: int = 10,
+        text: str = "text",
+        item_id: str = "item_id",
+        automaton_bytes: int = 8 * 2**20,
+    ):
+        if window < 1:
+            raise ValueError(f"window must be at least 1, not {window}")
+        self._items = items.select(column(item_id).cast("string"), column(text).cast("string")).toDF("id", "text")
+        size = self._items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', id, text))), 0)").first()[0]
+        self._window, self._shares = window, max(1, math.ceil(size / automaton_bytes))
+        self._scanner = lru_cache(maxsize=1)(self._build_scanner)
+
+    def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Mark where documents repeat the benchmark.
+
+        Adds ``n_words``, ``n_hit`` (the words inside matches), ``longest_match`` (in words, however short),
+        ``item_ids`` (distinct, as sorted strings) and the ``spans`` of hit words, replacing columns of those names.
+        Null and empty texts have no words. Each row is judged alone, repeated or not, so an empty table stays empty.
+        """
+        outputs = {
+            "n_words": "found.n_words",
+            "n_hit": _HIT_WORDS,
+            "longest_match": "found.longest_match",
+            "item_ids": "sort_array(array_distinct(array_compact(found.item_ids)))",
+            "spans": "found.spans",
+        }
+        found = self._scan(pack(docs, text=column(text).cast("string")))
+        return unpack(found.select("row", *named(outputs)), *outputs)
+
+    def remove(self, docs: DataFrame, max_coverage: float = 0.5, text: str = "text") -> DataFrame:
+        """Cut the spans of :meth:`find` out of the texts; clean rows and other columns stay as they are.
+
+        A document goes altogether if more than ``max_coverage`` of its words are hit, or if the cuts bring words
+        together that match again.
+        """
+        found, row = self._scan(pack(docs, text=column(text).cast("string"))), column("row")
+        shortened = found.where(f"{_HIT_WORDS} <= {max_coverage} * found.n_words").selectExpr(
+            "row", f"IF(size(found.spans) > 0, {replace_spans('text', 'found.spans', repr(''))}, NULL) AS text"
+        )
+        clean = self._scan(shortened).where("size(found.spans) = 0")
+        return unpack(clean.select(row.withField(quoted(text), F.coalesce("text", row[text])).alias("row")))
+
+    def _scan(self, rows: DataFrame) -> DataFrame:
+        """Add what is ``found`` in the ``text`` of rows."""
+        scanned = rows.withColumn("found", self._scanner(0)(column("text")))
+        for share in range(1, self._shares):
+            scanned = materialize(scanned).withColumn("more", self._scanner(share)(column("text")))
+            scanned = scanned.withColumn("found", F.expr(_UNITED)).drop("more")
+        return scanned
+
+    def _build_scanner(self, share: int) -> Callable[[Column], Column]:
+        items = self._items.where(f"pmod(xxhash64(id, text), {self._shares}) = {share}").distinct().toArrow()
+        ids, texts = (values.combine_chunks() for values in items.columns)
+        return batch_function(SuffixAutomaton(ids, texts, self._window).scan, _MATCHES)

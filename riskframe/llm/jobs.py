@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.bpe import Tokenizer
-from riskframe.llm.decontamination import find_contamination
+from riskframe.llm.decontamination import Benchmark
 from riskframe.llm.embeddings import near_duplicate_vectors
 from riskframe.llm.frames import attach
 from riskframe.llm.minhash import near_duplicates
@@ -43,7 +43,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat the benchmark, and which items they come from."""
     docs = read_spread(spark, data_dir, "documents").select("doc_id", "text")
-    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
+    return Benchmark(read_table(spark, data_dir, "benchmark")).find(docs).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

@@ -5,8 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskframe.llm import decontamination, jobs
-from riskframe.llm.decontamination import decontaminate, find_contamination
+from riskframe.llm import jobs
+from riskframe.llm.decontamination import Benchmark
 from riskframe.llm.suffix_automaton import SuffixAutomaton
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.builders import by_id, documents, prose, with_clashing_columns
@@ -37,8 +37,8 @@ def by_brute_force(text, items, window):
     return len(words), hit, found, longest
 
 
-def benchmark(spark, rows):
-    return spark.createDataFrame(rows, "item_id bigint, text string")
+def benchmark(spark, rows, **options):
+    return Benchmark(with_clashing_columns(spark.createDataFrame(rows, "item_id bigint, text string")), **options)
 
 
 @settings(max_examples=500, deadline=None)
@@ -54,13 +54,12 @@ def test_the_automaton_equals_brute_force(items, texts, window):
 
 
 @pytest.mark.parametrize("automaton_bytes", [2**20, 150])
-def test_odd_documents_and_items_with_one_automaton_or_several(spark, monkeypatch, automaton_bytes):
-    monkeypatch.setattr(decontamination, "BYTES_PER_AUTOMATON", automaton_bytes)
+def test_odd_documents_and_items_with_one_automaton_or_several(spark, automaton_bytes):
     words = QUESTION.split()
     items = [(10, QUESTION), (10, QUESTION), (9, " ".join(words[5:20])), (None, "No id"), (3, None), (4, "?!")]
     texts = [None, "", " ".join(words[:9]), f"😀 {', '.join(words[:10])}.", "no ID", f"{prose(2, 300_000)} {QUESTION}"]
     docs = with_clashing_columns(documents(spark, texts))
-    result = find_contamination(docs.union(docs), with_clashing_columns(benchmark(spark, items)))
+    result = benchmark(spark, items, automaton_bytes=automaton_bytes).find(docs.union(docs))
     found = by_id(result)
     assert result.count() == 2 * len(texts) and found[0]["row"] == "mine"
     assert [(found[at].n_words, found[at].n_hit, found[at].longest_match, found[at].item_ids) for at in range(6)] == [
@@ -78,15 +77,15 @@ def test_spans_are_cut_and_hopeless_documents_dropped(spark):
     before, after = prose(3, 40), prose(4, 40)
     texts = [before, None, "", f"{before} ({QUESTION}) {after}", f"See {QUESTION}", f"{before} short short item item"]
     docs = with_clashing_columns(documents(spark, texts))
-    cleaned = decontaminate(docs, benchmark(spark, [(0, QUESTION), (1, "short item")]))
+    cleaned = benchmark(spark, [(0, QUESTION), (1, "short item")]).remove(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = {0: before, 1: None, 2: "", 3: f"{before} () {after}"}
     assert {key: row.text for key, row in by_id(cleaned).items()} == expected
 
 
 def test_empty_tables(spark):
-    assert find_contamination(documents(spark, []), benchmark(spark, [(0, QUESTION)])).collect() == []
-    assert find_contamination(documents(spark, [QUESTION]), benchmark(spark, [])).first().n_hit == 0
+    assert benchmark(spark, [(0, QUESTION)]).find(documents(spark, [])).collect() == []
+    assert benchmark(spark, []).find(documents(spark, [QUESTION])).first().n_hit == 0
 
 
 def test_the_report_equals_its_sql(spark, data_dir):
