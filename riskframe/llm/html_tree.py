@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     |[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Python refuses to read numbers of thousands of digits, which stand for no character anyway.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{1000,};?")
 _NAMES = re.compile(r"""\s(?:class|id|itemprop|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # A name such as has-sidebar describes the surroundings, not the element.
 _NAME_WORDS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|([a-z]+)")
@@ -84,7 +86,7 @@ class Page:
     def __init__(self, source: str | None):
         self.elements, self.blocks = [Element("", None)], []
         self._open, self._open_tags, self._run, self._link_chars = [self.elements[0]], Counter(), [], 0
-        tokens, in_link = _MARKUP.split(source or ""), False
+        tokens, in_link = _MARKUP.split(_ENDLESS_NUMBER.sub("\ufffd", source or "")), False
         self._run.append(html.unescape(tokens[0]))
         for closes, tag, attributes, text in zip(tokens[2::5], tokens[3::5], tokens[4::5], tokens[5::5]):
             if tag:

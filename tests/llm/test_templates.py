@@ -37,6 +37,10 @@ def test_markup_alone(source):
     assert Page(source).main_text((), ()) == SINGLE_PAGES[source]
 
 
+def test_an_endless_character_number_is_replaced():
+    assert Page(f"a&#{'9' * 5000};b").main_text((), ()) == "a\ufffdb"
+
+
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> <nav> <main> <svg> <a> </a> <!-- < > & x".split())))
 def test_any_tag_soup_is_read(tokens):
     page = Page("".join(tokens))
