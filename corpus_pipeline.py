@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import distinct_names, has_columns
 from riskframe.llm.bpe import Tokenizer
-from riskframe.llm.decontamination import decontaminate
+from riskframe.llm.decontamination import Benchmark
 from riskframe.llm.jobs import fit_toxicity_model
 from riskframe.llm.minhash import drop_near_duplicates
 from riskframe.llm.pii import PiiModel
@@ -37,7 +37,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the benchmark, and drop the documents that mostly consist of them."""
-    return _rewrite(docs, lambda rows: decontaminate(rows, read_table(spark, sf_dir, "benchmark")))
+    return _rewrite(docs, Benchmark(read_table(spark, sf_dir, "benchmark")).remove)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
