@@ -1,7 +1,8 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training.
 
 The turns that both conversations open with are rendered once, as the prompt. What follows on each side is its
-completion, with a mask over the characters that a model is to be trained on.
+completion, with a mask over the characters that a model is to be trained on. The text is shuffled once; only
+conversations too long for one row are first numbered, across tasks, and cut into parts.
 """
 
 from __future__ import annotations
@@ -12,13 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import column, named, text
+from riskframe.llm.frames import attach
 from riskframe.llm.spans import let, running
-from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.ordering import with_position
 from riskframe.runtime import materialize
 
 SIDES = ("chosen", "rejected")
 
+_ORDER = ("turn", "said.role", "xxhash64(said.text)")
+# Positions that matter, each as SQL about one part and with the aggregate that combines a pair's parts.
+_FACTS = {
+    "parting": ("start + nullif(array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false), 0) - 1", "min"),
+    "end": ("start + size(chosen)", "max"),
+    **{
+        f"{side}_answer": (f"array_max(array(-1) || transform({side}, (a, n) -> IF(a.trained, start + n, -1)))", "max")
+        for side in SIDES
+    },
+}
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -41,9 +53,8 @@ class ChatTemplate:
         """SQL for the spans to train on within the rendered turns, in code points from 0, the end excluded."""
         end = f"ends[number] - {len(self.separator)}"
         span = f"named_struct('start', {end} - {len(self.end)} - length(said.text), 'end', {end})"
-        is_trained = f"said.role = {text(self.trained_role)}"
         return let(
-            f"array_compact(transform(given, (said, number) -> IF({is_trained}, {span}, NULL)))",
+            f"array_compact(transform(given, (said, number) -> IF(said.trained, {span}, NULL)))",
             given=turns,
             ends=running(f"transform({self._each('given')}, rendered -> length(rendered))", "{} + {}"),
         )
@@ -74,32 +85,45 @@ def format_preferences(
     """
     if turns_per_part < 1:
         raise ValueError(f"turns_per_part must be at least 1, not {turns_per_part}")
-    said = F.expr("struct(coalesce(STRING(role), 'unknown') AS role, coalesce(STRING(text), '') AS text) AS said")
+    role, words = "coalesce(STRING(role), 'unknown')", "coalesce(STRING(text), '')"
+    said = F.expr(f"struct({role} AS role, {words} AS text, {role} = {text(template.trained_role)} AS trained) AS said")
     first, second = (
         turns.select(column(conv_id).alias("id"), F.lit(side).alias("side"), "turn", said)
         for side, turns in zip(SIDES, (chosen, rejected))
     )
-    aligned = materialize(
-        with_position(first.union(second), ["turn", "said.role", "xxhash64(said.text)"], ["id", "side"])
-        .groupBy("id", "position")
-        .agg(*named({side: f"first(IF(side = '{side}', said, NULL), true)" for side in SIDES}))
-    )
-    shared = "coalesce(min(IF(chosen <=> rejected, NULL, position)), count(*))"
-    answers = (f"max(IF({side}.role = {text(template.trained_role)}, position, -1)) >= {shared}" for side in SIDES)
-    pairs = aligned.groupBy("id").agg(*named({"n_prompt_turns": shared, "usable": " AND ".join(answers)}))
-    sections = {"prompt": "position < n_prompt_turns, struct(position, chosen AS said)"}
-    for side in SIDES:
-        sections[side] = f"position >= n_prompt_turns AND {side} IS NOT NULL, struct(position, {side} AS said)"
-    return (
-        skew_safe_join(aligned, pairs, ["id"], "inner", unique_right=True)
-        .groupBy("id", F.expr(f"position DIV {turns_per_part} AS part"), "n_prompt_turns", "usable")
-        .agg(*named({name: f"sort_array(collect_list(IF({case}, NULL))).said" for name, case in sections.items()}))
-        .select(
-            column("id").alias(conv_id),
-            "part",
-            "n_prompt_turns",
-            *named({name: template.render(name) for name in sections}),
-            *named({f"{side}_mask": template.mask(side) for side in SIDES}),
-            "usable",
-        )
+    turns = first.union(second)
+    lengths = turns.groupBy("id", "side").count().where(f"count > {turns_per_part}")
+    long_ids = materialize(lengths.selectExpr("id", "true AS is_long").distinct())
+    if long_ids.isEmpty():
+        parts = _gather(turns.withColumn("start", F.lit(0).cast("bigint")))
+    else:
+        marked = attach(turns, long_ids, ["id"], extra_bytes="coalesce(octet_length(STRING(id)), 0)")
+        short = _gather(marked.where("is_long IS NULL").withColumn("start", F.lit(0).cast("bigint")))
+        parts = short.unionByName(_gather_long_pairs(marked.where("is_long"), turns_per_part))
+    cut = f"INT(least(greatest(n_prompt_turns - start, 0), {turns_per_part}))"
+    sections = {"prompt": f"slice(chosen, 1, {cut})"}
+    sections |= {side: f"slice({side}, {cut} + 1, {turns_per_part})" for side in SIDES}
+    return parts.withColumn("n_prompt_turns", F.coalesce("parting", "end")).select(
+        column("id").alias(conv_id),
+        F.expr(f"start DIV {turns_per_part} AS part"),
+        "n_prompt_turns",
+        *named({name: template.render(said) for name, said in sections.items()}),
+        *named({f"{side}_mask": template.mask(sections[side]) for side in SIDES}),
+        F.expr("least(chosen_answer, rejected_answer) >= n_prompt_turns AS usable"),
     )
+
+
+def _gather(turns: DataFrame) -> DataFrame:
+    """Both sides' turns in each part, which begins at the position ``start``, and the ``_FACTS`` about it."""
+    entry = f"struct(isnull(turn), {', '.join(_ORDER)}, said)"
+    sides = {side: f"sort_array(collect_list(IF(side = '{side}', {entry}, NULL))).said" for side in SIDES}
+    parts = turns.repartition("id", "start").groupBy("id", "start").agg(*named(sides))
+    return parts.select("*", *named({name: of_part for name, (of_part, _) in _FACTS.items()}))
+
+
+def _gather_long_pairs(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Like :func:`_gather` for pairs of several parts, which all get the facts about the whole pair."""
+    placed = with_position(materialize(turns), _ORDER, ["id", "side"])
+    parts = materialize(_gather(placed.withColumn("start", F.expr(f"position - position % {turns_per_part}"))))
+    pairs = parts.groupBy("id").agg(*named({name: f"{over}({name})" for name, (_, over) in _FACTS.items()}))
+    return attach(parts.drop(*_FACTS), pairs, ["id"], extra_bytes="coalesce(octet_length(STRING(id)), 0)")
