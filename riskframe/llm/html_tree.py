@@ -35,7 +35,9 @@ FURNITURE_WORDS = frozenset(
     popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
 ARTICLE_WORDS = frozenset({"article", "articlebody", "main"})
-MIN_ARTICLE_SHARE = 0.2
+
+# Shares of a page's own text: less is a teaser and not the article, and more is surely part of it.
+MIN_ARTICLE_SHARE, MIN_BULK_SHARE = 0.1, 0.6
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -55,15 +57,19 @@ _HIDDEN = re.compile(r"""\shidden(?:=|\s*$)|aria-hidden\s*=\s*["']?true|display\
 class Element:
     """A node of a page. ``hash`` covers the tags and the text of its subtree, and is None if there is no text."""
 
-    __slots__ = ("tag", "parent", "is_furniture", "is_article", "parts", "hash")
+    __slots__ = ("tag", "parent", "words", "is_furniture", "is_article", "parts", "hash")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         self.tag, self.parent, self.parts, self.hash = tag, parent, [], None
-        words = {word for name in _NAMES.findall(attributes) for word in _NAME_WORDS.findall(name)}
+        self.words = words = {word for name in _NAMES.findall(attributes) for word in _NAME_WORDS.findall(name)}
         is_named = tag not in ("html", "body", "main") and not FURNITURE_WORDS.isdisjoint(words)
         self.is_furniture = tag in FURNITURE_TAGS or is_named or bool(attributes and _HIDDEN.search(attributes))
         self.is_article = not self.is_furniture and (tag in ARTICLE_WORDS or bool(words) and words <= ARTICLE_WORDS)
 
+    def looks_like(self, other: Element) -> bool:
+        """Tell whether two elements have the same tag and names, as the sections of one article do."""
+        return (self.tag, self.words) == (other.tag, other.words)
+
     def lineage(self) -> Iterator[Element]:
         """The element and its ancestors, innermost first."""
         element = self
@@ -149,25 +155,19 @@ class Page:
         A ``recurring`` subtree is deleted unless it is inside the article that the page declares, or a paragraph
         among the page's own. A ``site_wide`` one is deleted there too, unless it is most of the article.
         """
-        template = self._subtrees([element for element in self.elements if element.hash in recurring])
+        template, fixed = (
+            self._subtrees([element for element in self.elements if element.hash in hashes])
+            for hashes in (recurring, site_wide)
+        )
         furniture = self._furniture()
         blocks = [block for block in self.blocks if block.element not in furniture]
         own = [block for block in blocks if block.element not in template and not block.is_links]
         if article := self._declared_article(blocks, own):
             inside = self._subtrees([article])
             blocks = [block for block in blocks if block.element in inside]
-        elif own:
-            parents = {block.element.parent for block in own if block.element.tag in PARAGRAPHS}
-            inside = self._subtrees([self._common_ancestor(parents)])
-            blocks = [
-                block
-                for block in blocks
-                if block.element.tag in PARAGRAPHS and block.element.parent in parents
-                or block.element in inside and block.element not in template and not block.is_links
-            ]
         else:
-            blocks = [block for block in blocks if block.element.tag in PARAGRAPHS]
-        fixed = self._subtrees([element for element in self.elements if element.hash in site_wide])
+            headlines = (block.element for block in blocks if block.element.tag == "h1" and block.element not in fixed)
+            blocks = self._undeclared_article(blocks, own, next(headlines, None))
         rest = [block for block in blocks if block.element not in fixed]
         return "\n\n".join(block.text for block in (rest if 2 * _size(rest) >= _size(blocks) else blocks))
 
@@ -198,11 +198,30 @@ class Page:
         declared = (each for each in self.elements if each.is_article and text[each] and text[each] >= least)
         return max(declared, key=lambda each: (each.tag == "article", own_text[each], text[each]), default=None)
 
+    def _undeclared_article(self, blocks: list[Block], own: list[Block], headline: Element | None) -> list[Block]:
+        """The page's own text and the paragraphs beside it, around the headline or else around the bulk of them."""
+        paragraphs = [block for block in blocks if block.element.tag in PARAGRAPHS]
+        if not own and not headline:
+            return paragraphs
+        parents = {block.element.parent for block in own if block.element.tag in PARAGRAPHS}
+        parents |= {headline.parent} if headline else set()
+        wanted = {*own, *(block for block in paragraphs if block.element.parent in parents)}
+        text = self._totals(wanted)
+        if headline:
+            least = MIN_ARTICLE_SHARE * (_size(wanted) - text[headline])
+            article = next(each for each in headline.lineage() if text[each] - text[headline] >= least)
+        else:
+            least = MIN_BULK_SHARE * _size(wanted)
+            bulk = next((each for each in reversed(self.elements) if each in parents and text[each] > least), None)
+            article = self._common_ancestor([each for each in parents if not bulk or each.looks_like(bulk)])
+        inside = self._subtrees([article])
+        return [block for block in blocks if block in wanted and block.element in inside]
+
     def _common_ancestor(self, elements: Collection[Element]) -> Element:
         held = self._add_up(Counter(elements))
         return [each for each in self.elements if not each.parent or elements and held[each] == len(elements)][-1]
 
-    def _totals(self, blocks: Sequence[Block]) -> Counter:
+    def _totals(self, blocks: Collection[Block]) -> Counter:
         sizes = Counter()
         for block in blocks:
             sizes[block.element] += len(block.text)
@@ -215,7 +234,7 @@ class Page:
         return amounts
 
 
-def _size(blocks: Sequence[Block]) -> int:
+def _size(blocks: Collection[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 

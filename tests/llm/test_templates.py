@@ -26,6 +26,11 @@ SINGLE_PAGES = {
     ),
     "<article><p>same</p><p>same</p><p hidden>no</p><p><a href=x>link</a></p></article>": "same\n\nsame\n\nlink",
     "<div><a href=/>Home</a> <a href=/a>About</a></div><div><p>body text</p></div>": "body text",
+    "<div><h1>T</h1><p>the story</div><div><p>a longer remark by a reader</div>": "T\n\nthe story",
+    "<div><div class=x><p>most of the story is here</div><div class=x><p>end</div></div><section><p>remark": (
+        "most of the story is here\n\nend"
+    ),
+    "<td><p>most of the story is here</p><ul><li>item</ul></td><div><p>remark": "most of the story is here\n\nitem",
     "<nav>only a menu</nav>": "",
     "plain text": "plain text",
     "<p>cut off <a href='": "cut off",
