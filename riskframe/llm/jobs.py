@@ -67,9 +67,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that they decode to."""
-    tokenizer, docs = Tokenizer.load(), read_spread(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids"))).selectExpr(
+    coded = Tokenizer.load().round_trip(F.col("text")).alias("coded")
+    tokens = read_spread(spark, data_dir, "documents").select("doc_id", coded).select("doc_id", "coded.*")
+    return tokens.selectExpr(
         "doc_id",
         "BIGINT(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
