@@ -21,7 +21,8 @@ from riskframe.llm.texts import batch_function
 from riskframe.runtime import materialize
 
 _SPANS = "array<struct<start: int, end: int>>"
-_MATCHES = f"n_words bigint, longest_match bigint, item_ids array<string>, word_spans {_SPANS}, spans {_SPANS}"
+_MATCHES = f"""n_words bigint, longest_match bigint, item_ids array<string>,
+    word_spans {_SPANS}, spans {_SPANS}, matches_again boolean"""
 _UNITED = f"""named_struct(
     'n_words', found.n_words,
     'longest_match', greatest(found.longest_match, more.longest_match),
@@ -78,10 +79,12 @@ class Benchmark:
         together that match again.
         """
         found, row = self._scan(pack(docs, text=column(text).cast("string"))), column("row")
-        shortened = found.where(f"{_HIT_WORDS} <= {max_coverage} * found.n_words").selectExpr(
-            "row", f"IF(size(found.spans) > 0, {replace_spans('text', 'found.spans', repr(''))}, NULL) AS text"
-        )
-        clean = self._scan(shortened).where("size(found.spans) = 0")
+        clean = found.where(f"{_HIT_WORDS} <= {max_coverage} * found.n_words")
+        shortened = F.expr(f"IF(size(found.spans) > 0, {replace_spans('text', 'found.spans', repr(''))}, NULL) AS text")
+        if self._shares == 1:
+            clean = clean.where("NOT found.matches_again").select("row", shortened)
+        else:
+            clean = self._scan(clean.select("row", shortened)).where("size(found.spans) = 0")
         return unpack(clean.select(row.withField(quoted(text), F.coalesce("text", row[text])).alias("row")))
 
     def _scan(self, rows: DataFrame) -> DataFrame:

@@ -95,7 +95,19 @@ class SuffixAutomaton:
         return nearest
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
-        """For each text: its words, longest match, items found, and the hit spans in words and in code points."""
+        """For each text: its words, longest match, items found, and the hit spans in words and in code points.
+
+        ``matches_again`` tells whether cutting those spans out would bring words together that form a window.
+        """
+        found, left = self._find(texts), [None] * len(texts)
+        for place in np.flatnonzero(found["spans"].value_lengths()):
+            text = texts[place].cast(pa.binary()).as_py().decode(errors="replace")
+            edges = [0, *(edge for span in found["spans"][place].as_py() for edge in span.values()), len(text)]
+            left[place] = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        again = self._find(pa.array(left, pa.string()))["spans"].value_lengths()
+        return structs(**found, matches_again=again.to_numpy() > 0)
+
+    def _find(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         words = Words(texts, NOT_ALPHANUMERIC)
         states, matched = self._walk(words)
         owners, depth = owners_of(words.bounds), np.zeros(len(states) + 1, np.int32)
@@ -110,7 +122,7 @@ class SuffixAutomaton:
         items = self.marked_items[ranges(self.item_bounds[found], counts)]
         finders, items = distinct_pairs(finders.repeat(counts), items)
         longest = np.maximum.reduceat(np.append(matched, 0), words.bounds[:-1]) * (words.counts > 0)
-        return structs(
+        return dict(
             n_words=words.counts,
             longest_match=longest.astype(np.int64),
             item_ids=lists(self.item_ids.take(items), np.searchsorted(finders, np.arange(len(texts) + 1))),

@@ -29,6 +29,8 @@ def batch_function(
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, portions(batch, portion_bytes))
+        # The worker lives on, and should not sit on this task's memory while the executor needs it.
+        pa.default_memory_pool().release_unused()
 
     # The mark only keeps Spark from evaluating the function again for each filter on its result.
     return F.arrow_udf(evaluate, return_type).asNondeterministic()

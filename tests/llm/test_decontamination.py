@@ -73,11 +73,12 @@ def test_odd_documents_and_items_with_one_automaton_or_several(spark, automaton_
     assert list(map(tuple, found[3].spans)) == [(2, len(texts[3]) - 1)]
 
 
-def test_spans_are_cut_and_hopeless_documents_dropped(spark):
+@pytest.mark.parametrize("automaton_bytes", [2**20, 150])
+def test_spans_are_cut_and_hopeless_documents_dropped(spark, automaton_bytes):
     before, after = prose(3, 40), prose(4, 40)
     texts = [before, None, "", f"{before} ({QUESTION}) {after}", f"See {QUESTION}", f"{before} short short item item"]
     docs = with_clashing_columns(documents(spark, texts))
-    cleaned = benchmark(spark, [(0, QUESTION), (1, "short item")]).remove(docs)
+    cleaned = benchmark(spark, [(0, QUESTION), (1, "short item")], automaton_bytes=automaton_bytes).remove(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = {0: before, 1: None, 2: "", 3: f"{before} () {after}"}
     assert {key: row.text for key, row in by_id(cleaned).items()} == expected
