@@ -4,7 +4,7 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given, with ``n_chars``
 following any change to the text. Rows with a null or empty text pass every stage and end without tokens, nulls in
 other columns are carried along, repeated rows are reduced to one with the near duplicates, and an empty table
-stays empty.
+stays empty. Unless the session has chosen a size for Arrow batches, the stages set a small one.
 """
 
 from __future__ import annotations
@@ -24,19 +24,25 @@ from riskframe.runtime import new_folder
 from riskframe.sources.sinks import store
 from riskframe.sources.tables import read_spread, read_table
 
+# Each task holds a few batches of text outside the heap, in the executor and again in its Python worker.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labelled documents finds toxic."""
+    _use_small_batches(spark)
     return fit_toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the benchmark, and drop the documents that mostly consist of them."""
+    _use_small_batches(spark)
     return _rewrite(docs, Benchmark(read_table(spark, sf_dir, "benchmark")).remove)
 
 
@@ -47,6 +53,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text as ``round_trip``."""
+    _use_small_batches(spark)
     return docs.select("doc_id", "text", Tokenizer.load().round_trip(F.col("text")).alias("coded")).selectExpr(
         "doc_id",
         "coded.ids AS token_ids",
@@ -72,6 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def _rewrite(docs: DataFrame, change_texts: Callable[[DataFrame], DataFrame]) -> DataFrame:
     if not has_columns(docs, "n_chars"):
         return change_texts(docs)
