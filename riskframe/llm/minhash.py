@@ -4,10 +4,12 @@
    others have their full sets made and moved.
 2. Retained values form inverted lists. Within a list, the sketch of a pair's union estimates its similarity,
    and the pairs that pass are verified exactly.
-3. The members of a long list are at first compared only with its most typical one, which connects a large
-   group of near copies in linear work.
-4. What that leaves open, pairs of different groups in a long list, is then compared in full. Shingles that no
-   other text has bound a text's similarity exactly, which rules out those that merely quote a common passage.
+3. A value that many texts retain is common. Texts meet through their other values, and only those with enough
+   common values to be near copies by them alone enter the long lists. There they are first compared only with the
+   most typical member, which connects a large group of near copies in linear work.
+4. What that leaves open, pairs of different groups in a long list, is then compared in full. The shingles that a
+   group shares with other groups bound its similarity to them exactly, which rules out texts that merely quote a
+   common passage.
 """
 
 from __future__ import annotations
@@ -83,13 +85,11 @@ def _group_texts(docs: DataFrame, resemblance: Resemblance, text: str, doc_id: s
         .select("digest", "first_id", "copies", "sketched.*"),
         "node",
     )
-    numerator, denominator = resemblance.fraction
     suspects = (
         texts.where("size > 0")
         .selectExpr("digest", "node", "size(sketch) AS retained")
-        .join(_count_unshared(texts, "sketch"), "node", "left")
-        .withColumn("shared", F.expr("retained - coalesce(unshared, 0)"))
-        .where(f"shared >= {resemblance.least_overlap} OR shared * {denominator} >= retained * {numerator}")
+        .join(_count_unshared(texts.selectExpr("node", "explode(sketch) AS value"), "node"), "node", "left")
+        .where(_could_link("(retained - coalesce(unshared, 0))", "retained", resemblance))
         .select("digest", "node")
     )
     sets = materialize(
@@ -101,52 +101,67 @@ def _group_texts(docs: DataFrame, resemblance: Resemblance, text: str, doc_id: s
     return texts, group_leaders(texts, _links(sets, resemblance))
 
 
-def _count_unshared(nodes: DataFrame, values: str) -> DataFrame:
-    """Count, for each node that has any, the ``values`` that no other node holds."""
-    holders = nodes.select("node", F.explode(values).alias("value")).groupBy("value")
-    alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    return alone.groupBy("node").agg(F.count("*").alias("unshared"))
+def _count_unshared(held: DataFrame, holder: str) -> DataFrame:
+    """From distinct rows of holder and ``value``: how many values no other has, for each holder with any."""
+    holders = held.groupBy("value").agg(F.min(holder).alias(holder), F.count("*").alias("holders"))
+    return holders.where("holders = 1").groupBy(holder).agg(F.count("*").alias("unshared"))
 
 
 def _links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    postings = sets.selectExpr(
-        "node",
-        "BIGINT(size(shingles)) AS size",
-        f"slice(shingles, 1, {resemblance.sketch_size}) AS sketch",
-    ).selectExpr("*", f"explode(slice(sketch, 1, {resemblance.indexed_values})) AS value")
-    long_lists = postings.groupBy("value").agg(F.count("*").alias("length")).where(f"length > {LONG_LIST}")
-    crowd = materialize(
-        attach(postings.select("node", "value"), long_lists, ["value"], "inner")
-        .groupBy("node")
-        .agg(F.collect_list("value").alias("values"), F.sum("length").alias("typicality"))
-    )
-    hubs = crowd.select("*", F.explode("values").alias("value")).groupBy("value")
+    sketches = _with_common_values(sets, resemblance)
+    crowd = sketches.where(_could_link("size(common)", "size(sketch)", resemblance))
+    # Each common value that is passed over may be one that a pair shares, so one more of the others is listed.
+    rare_values = f"slice(array_except(sketch, common), 1, {resemblance.indexed_values} + size(common))"
+    common_values = f"slice(common, 1, {resemblance.indexed_values})"
+    alone = {"clique": F.col("node"), "shareable": F.col("size")}
+    hubs = crowd.selectExpr("*", f"explode({common_values}) AS value").groupBy("value")
     hubs = hubs.agg(F.expr("max(struct(typicality, node)).node AS hub"))
     # Treating all but the hub as one clique leaves just the pairs with the hub.
-    starred = attach(postings, hubs, ["value"]).selectExpr(
-        *postings.columns, "IF(node != hub, -1, node) AS clique", "size AS shareable"
-    )
-    groups = connected_components(_compare(starred, sets, resemblance))
-    undecided = _undecided(crowd, groups, sets, resemblance)
+    stars = attach(_postings(crowd.withColumns(alone), common_values), hubs, ["value"])
+    stars = stars.withColumn("clique", F.expr("IF(node = hub, node, -1)")).drop("hub")
+    short_lists = _postings(sketches.withColumns(alone), rare_values)
+    groups = connected_components(_compare(short_lists.unionByName(stars), sets, resemblance))
     links = groups.selectExpr("node AS source", "component AS target")
-    return links if undecided.isEmpty() else links.union(_compare(undecided, sets, resemblance))
+    if crowd.isEmpty():
+        return links
+    grouped = crowd.join(groups, "node", "left").withColumn("clique", F.coalesce("component", "node"))
+    members = materialize(attach(sets, grouped.select("node", "clique"), ["node"], "inner"))
+    undecided = _postings(_undecided(grouped, members, resemblance), common_values)
+    return links.union(_compare(undecided, members.drop("clique"), resemblance))
+
+
+def _with_common_values(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each node's ``size`` and ``sketch``, the ``common`` values in that, and the summed lengths of their lists."""
+    sketch = f"slice(shingles, 1, {resemblance.sketch_size}) AS sketch"
+    sketches = materialize(sets.selectExpr("node", "BIGINT(size(shingles)) AS size", sketch))
+    held = sketches.selectExpr("node", "explode(sketch) AS value")
+    long_lists = held.groupBy("value").count().where(f"count > {LONG_LIST}")
+    found = attach(held, long_lists, ["value"], "inner").groupBy("node")
+    found = found.agg(F.expr("sort_array(collect_list(value)) AS common"), F.expr("sum(count) AS typicality"))
+    return materialize(sketches.join(found, "node", "left").withColumn("common", F.expr("coalesce(common, array())")))
+
+
+def _could_link(shared: str, retained: str, resemblance: Resemblance) -> str:
+    """SQL for whether a sketch that shares so many of its values can belong to a near copy."""
+    numerator, denominator = resemblance.fraction
+    return f"{shared} >= {resemblance.least_overlap} OR {shared} * {denominator} >= {retained} * {numerator}"
+
+
+def _postings(nodes: DataFrame, values: str) -> DataFrame:
+    """Enter each node in the list of each ``value``, with the ``earlier`` ones that it is listed under."""
+    listed = nodes.selectExpr("*", f"{values} AS listed").selectExpr("*", "posexplode(listed) AS (place, value)")
+    earlier = "slice(listed, 1, place) AS earlier"
+    return listed.selectExpr("value", "node", "size", "sketch", "clique", "shareable", earlier)
 
 
-def _undecided(crowd: DataFrame, groups: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The postings in long lists of the texts that have enough in common with the other texts there."""
-    members = materialize(sets.join(crowd.select("node", "values"), "node"))
+def _undecided(grouped: DataFrame, members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The texts whose group has enough shingles in common with other groups, with that number as ``shareable``."""
+    held = members.selectExpr("clique", "explode(shingles) AS value").distinct()
+    totals = held.groupBy("clique").count().join(_count_unshared(held, "clique"), "clique", "left")
+    bounded = attach(grouped, totals, ["clique"])
+    bounded = bounded.withColumn("shareable", F.expr("least(size, count - coalesce(unshared, 0))"))
     numerator, denominator = resemblance.fraction
-    sketched = members.selectExpr(
-        "node", "values", "BIGINT(size(shingles)) AS size", f"slice(shingles, 1, {resemblance.sketch_size}) AS sketch"
-    )
-    candidates = (
-        sketched.join(_count_unshared(members, "shingles"), "node", "left")
-        .join(groups, "node", "left")
-        .withColumns({"clique": F.coalesce("component", "node"), "shareable": F.expr("size - coalesce(unshared, 0)")})
-        .drop("component", "unshared")
-        .where(f"shareable * {denominator} >= size * {numerator}")
-    )
-    return materialize(candidates).withColumn("value", F.explode("values")).drop("values")
+    return materialize(bounded.where(f"shareable * {denominator} >= size * {numerator}"))
 
 
 def _compare(postings: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -99,8 +99,8 @@ class Comparer:
         left, right, due = tile_pairs(tile)
         sizes, shareable, value = tile["size"], tile["shareable"], tile["value"][0]
         due &= self._is_enough(np.minimum(shareable[left, None], shareable[right]), sizes[left, None] + sizes[right])
-        # A pair belongs to the list of the first value that it shares, which most often opens both sketches.
-        heads = np.array([sketch[0] for sketch in tile["sketch"]])
+        # A pair belongs to the first list that holds both, which most often is the very first of each.
+        heads = np.array([earlier[0] if len(earlier) else value for earlier in tile["earlier"]])
         due &= (heads[left, None] != heads[right]) | (heads[right] == value)
         if not due.any():
             return
@@ -110,9 +110,9 @@ class Comparer:
         partners, involved = {}, np.zeros(len(sizes), bool)
         for place in np.flatnonzero(due.any(axis=1)):
             member, others = left[place], right[due[place]]
-            first_shared, overlap = self._union_overlap(tile["sketch"][member], sketches[others])
+            have_met, overlap = self._union_overlap(tile["sketch"][member], tile["earlier"][member], sketches[others])
             whole_share = overlap * self.denominator >= self.numerator * np.maximum(sizes[member], sizes[others])
-            others = others[(first_shared == value) & ((overlap >= self.least_overlap) | whole_share)]
+            others = others[~have_met & ((overlap >= self.least_overlap) | whole_share)]
             if len(others):
                 partners[member] = tile["node"][others]
                 involved[member] = involved[others] = True
@@ -143,10 +143,10 @@ class Comparer:
     def _is_enough(self, overlap: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
         return overlap * self.denominator >= self.numerator * (summed_sizes - overlap)
 
-    def _union_overlap(self, own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first value that each other sketch shares with ``own``, and how many the sketch of their union holds."""
-        ranks = np.searchsorted(own, others)
+    def _union_overlap(self, own: np.ndarray, earlier: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each other sketch has an ``earlier`` value, and how many the sketch of its union has from both."""
+        ranks, is_earlier = np.searchsorted(own, others), np.zeros(len(own) + 1, bool)
+        is_earlier[np.searchsorted(own, earlier)] = True
         shared = own[np.minimum(ranks, len(own) - 1)] == others
         rank_in_union = ranks + np.arange(self.sketch_size) - (shared.cumsum(axis=1) - 1)
-        first_shared = others[np.arange(len(others)), shared.argmax(axis=1)]
-        return first_shared, (shared & (rank_in_union < self.sketch_size)).sum(axis=1)
+        return (shared & is_earlier[ranks]).any(axis=1), (shared & (rank_in_union < self.sketch_size)).sum(axis=1)

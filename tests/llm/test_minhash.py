@@ -1,5 +1,6 @@
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -70,6 +71,15 @@ def test_a_third_of_near_copies_and_a_common_passage_cost_linear_work(spark, mon
     assert sum(proposed) < 2 * len(texts)
 
 
+def test_twins_that_all_quote_one_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    compare = Mock(wraps=minhash._compare)
+    monkeypatch.setattr(minhash, "_compare", compare)
+    originals = [f"{prose(seed, 100)} {prose(-1 - seed % 2, 30 + 90 * (seed % 2))}" for seed in range(1000)]
+    found = near_duplicates(documents(spark, [*originals, *(f"{text} more" for text in originals)]))
+    assert found.where("component_id != doc_id % 1000").count() == 0
+    assert compare.call_count == 2 and compare.call_args.args[0].isEmpty()
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(5, first), (5, first), (None, first), (9, edited(first, 0, 1)), (5, second), (None, third), (None, third)]
