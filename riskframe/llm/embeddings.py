@@ -15,6 +15,7 @@ from riskframe.functions.expressions import column, number
 from riskframe.llm.components import group_leaders
 from riskframe.llm.frames import attach
 from riskframe.llm.projections import HashTables
+from riskframe.llm.spans import let
 from riskframe.llm.texts import batch_function
 from riskframe.llm.tiles import TILE, deal_into_tiles, map_groups
 from riskframe.operators.joins import skew_safe_join
@@ -47,8 +48,10 @@ def near_duplicate_vectors(
     other and get the same answer, and a null id counts as the largest. An empty table gives an empty result.
     """
     group = F.lit(0) if within is None else column(within)
+    # Single precision stays until a task computes with it, since every table shuffles a copy.
+    is_single = embeddings.select(column(vector)).dtypes[0][1] == "array<float>"
     rows = (
-        embeddings.select(column(vec_id), group, column(vector).cast("array<double>"))
+        embeddings.select(column(vec_id), group, column(vector).cast("array<float>" if is_single else "array<double>"))
         .toDF("id", "group", "vector")
         .withColumn("space", F.expr(f"IF(group IS NOT NULL AND {_IS_USABLE}, xxhash64(group, size(vector)), NULL)"))
         .withColumn("digest", F.expr(_DIGEST))
@@ -79,15 +82,14 @@ def near_duplicate_vectors(
 
 def _find_links(nodes: DataFrame, tables: HashTables) -> DataFrame:
     """Rows of a ``node``, some of its ``links`` as a count, and a ``root`` that it is connected to."""
-    locate = batch_function(tables.locate, "unit array<double>, cells array<bigint>")
-    located = nodes.withColumn("located", locate("vector")).select("node", "space", "copies", "located.*")
-    located = materialize(located)
+    cells = batch_function(tables.locate, "array<bigint>")("vector")
+    located = materialize(nodes.select("node", "space", "copies", "vector", cells.alias("cells")))
     cores = materialize(_tight_cores(located, tables.threshold))
     members = attach(located, cores.select("node", "root"), ["node"]).selectExpr(
         "*", "coalesce(root, node) AS clique", "posexplode(cells) AS (table, cell)"
     )
     earlier_cells = "slice(cells, 1, table) AS earlier_cells"
-    members = members.selectExpr(*_BUCKET, "node", "clique", "copies", "unit", earlier_cells)
+    members = members.selectExpr(*_BUCKET, "node", "clique", "copies", "vector", earlier_cells)
     tiles = deal_into_tiles(members, _BUCKET, VECTORS_PER_BLOCK)
     return map_groups(tiles, [*_BUCKET, *TILE], tables.compare, "node bigint, links bigint, root bigint").union(cores)
 
@@ -98,7 +100,13 @@ def _tight_cores(located: DataFrame, threshold: float) -> DataFrame:
     overfull = places.groupBy(*_BUCKET).count().where(f"count > {VECTORS_PER_BLOCK}")
     homes = attach(places, overfull, _BUCKET, "inner").groupBy("node")
     homes = homes.agg(F.expr("xxhash64(max(struct(count, space, cell))) AS home"))
-    residents = materialize(attach(located.select("node", "copies", "unit"), homes, ["node"], "inner"))
+    unit = let(
+        "transform(vector, x -> x / norm)",
+        largest="DOUBLE(array_max(transform(vector, x -> abs(x))))",
+        norm="largest * sqrt(aggregate(vector, 0D, (total, x) -> total + pow(x / largest, 2)))",
+    )
+    residents = attach(located, homes, ["node"], "inner").selectExpr("home", "node", "copies", f"{unit} AS unit")
+    residents = materialize(residents)
     centres = (
         residents.selectExpr("home", "posexplode(unit) AS (axis, x)")
         .groupBy("home", "axis")

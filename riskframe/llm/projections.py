@@ -1,4 +1,4 @@
-"""Euclidean locality-sensitive hashing with 2-stable projections (Datar et al., 2004), for unit vectors."""
+"""Euclidean locality-sensitive hashing with 2-stable projections (Datar et al., 2004) of normalised vectors."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from riskframe.llm.arrays import lists, scramble, structs
+from riskframe.llm.arrays import bounds_of, lists, scramble
 from riskframe.llm.components import smallest_reachable
 from riskframe.llm.tiles import Group, tile_pairs
 from riskframe.runtime import ship_with_tasks
@@ -49,21 +49,18 @@ class HashTables:
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(collision_chance(width, distance) ** projections)))
         return cls(threshold, width, projections, tables, seed)
 
-    def locate(self, vectors: pa.ListArray) -> pa.StructArray:
-        """Each non-zero vector scaled to ``unit`` length, and its bucket in each table as ``cells``."""
+    def locate(self, vectors: pa.ListArray) -> pa.ListArray:
+        """The bucket of each non-zero vector in each table."""
         lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-        bounds = np.append(0, lengths.cumsum())
-        units, cells = np.empty(len(values)), np.empty((len(vectors), self.tables), np.int64)
+        bounds, cells = bounds_of(lengths), np.empty((len(vectors), self.tables), np.int64)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            places = bounds[rows, None] + np.arange(length)
-            matrix = values[places] / np.abs(values[places]).max(axis=1, keepdims=True)
-            units[places] = matrix = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+            units = _normalised(values[bounds[rows, None] + np.arange(length)])
             random, draws = np.random.default_rng(self.seed), self.tables * self.projections
-            slots = np.floor(matrix @ random.normal(size=(length, draws)) / self.width + random.random(draws))
+            slots = np.floor(units @ random.normal(size=(length, draws)) / self.width + random.random(draws))
             mixed = scramble(slots.astype(np.int64) * draws + np.arange(draws))
             cells[rows] = mixed.reshape(len(rows), self.tables, -1).sum(axis=2).view(np.int64)
-        return structs(unit=lists(units, bounds), cells=lists(cells.ravel(), np.arange(len(vectors) + 1) * self.tables))
+        return lists(cells.ravel(), np.arange(len(vectors) + 1) * self.tables)
 
     def compare(self, tile: Group) -> Iterator[tuple]:
         """Check a tile's pairs exactly. Yields each linked node, the rows it is linked to, and its local root.
@@ -71,7 +68,7 @@ class HashTables:
         A pair is counted only in the first table in which it collides.
         """
         left, right, due = tile_pairs(tile)
-        units = np.stack(tile["unit"])
+        units = _normalised(np.stack(tile["vector"]))
         linked = due & (units[left] @ units[right].T >= self.threshold)
         if not linked.any():
             return
@@ -83,3 +80,9 @@ class HashTables:
         links = np.bincount(sources, copies[targets], size) + np.bincount(targets, copies[sources], size)
         roots, found = tile["node"][smallest_reachable(size, sources, targets)], np.flatnonzero(links)
         yield from zip(tile["node"][found], links[found].astype(np.int64), roots[found])
+
+
+def _normalised(vectors: np.ndarray) -> np.ndarray:
+    """Scale rows to length 1 in double precision, in two steps so that no square overflows."""
+    scaled = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
