@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import column
+from riskframe.functions.expressions import column, named
 from riskframe.llm.components import connected_components, group_leaders
 from riskframe.llm.frames import attach, pack, text_digest, unpack
 from riskframe.llm.shingles import Comparer, Resemblance
@@ -28,6 +28,7 @@ from riskframe.operators.ordering import with_row_numbers
 from riskframe.runtime import materialize
 
 LONG_LIST = 32
+HUBS_PER_TEXT = 3
 TEXTS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 2**20
 
@@ -108,16 +109,16 @@ def _count_unshared(held: DataFrame, holder: str) -> DataFrame:
 
 
 def _links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    sketches = _with_common_values(sets, resemblance)
+    sketches = _with_shared_values(sets, resemblance)
     crowd = sketches.where(_could_link("size(common)", "size(sketch)", resemblance))
     # Each common value that is passed over may be one that a pair shares, so one more of the others is listed.
-    rare_values = f"slice(array_except(sketch, common), 1, {resemblance.indexed_values} + size(common))"
-    common_values = f"slice(common, 1, {resemblance.indexed_values})"
+    rare_values = f"slice(rare, 1, {resemblance.indexed_values} + size(common))"
+    hub_values, common_values = (f"slice(common, 1, {count})" for count in (HUBS_PER_TEXT, resemblance.indexed_values))
     alone = {"clique": F.col("node"), "shareable": F.col("size")}
-    hubs = crowd.selectExpr("*", f"explode({common_values}) AS value").groupBy("value")
+    hubs = crowd.selectExpr("*", f"explode({hub_values}) AS value").groupBy("value")
     hubs = hubs.agg(F.expr("max(struct(typicality, node)).node AS hub"))
     # Treating all but the hub as one clique leaves just the pairs with the hub.
-    stars = attach(_postings(crowd.withColumns(alone), common_values), hubs, ["value"])
+    stars = attach(_postings(crowd.withColumns(alone), hub_values), hubs, ["value"])
     stars = stars.withColumn("clique", F.expr("IF(node = hub, node, -1)")).drop("hub")
     short_lists = _postings(sketches.withColumns(alone), rare_values)
     groups = connected_components(_compare(short_lists.unionByName(stars), sets, resemblance))
@@ -130,15 +131,21 @@ def _links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     return links.union(_compare(undecided, members.drop("clique"), resemblance))
 
 
-def _with_common_values(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Each node's ``size`` and ``sketch``, the ``common`` values in that, and the summed lengths of their lists."""
+def _with_shared_values(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each node's ``size`` and ``sketch``, and the ``rare`` and the ``common`` values that it shares with others.
+
+    The summed lengths of its lists are its ``typicality``.
+    """
     sketch = f"slice(shingles, 1, {resemblance.sketch_size}) AS sketch"
     sketches = materialize(sets.selectExpr("node", "BIGINT(size(shingles)) AS size", sketch))
     held = sketches.selectExpr("node", "explode(sketch) AS value")
-    long_lists = held.groupBy("value").count().where(f"count > {LONG_LIST}")
-    found = attach(held, long_lists, ["value"], "inner").groupBy("node")
-    found = found.agg(F.expr("sort_array(collect_list(value)) AS common"), F.expr("sum(count) AS typicality"))
-    return materialize(sketches.join(found, "node", "left").withColumn("common", F.expr("coalesce(common, array())")))
+    shared = attach(held, held.groupBy("value").count().where("count > 1"), ["value"], "inner")
+    by_length = {
+        "rare": f"sort_array(collect_list(IF(count <= {LONG_LIST}, value, NULL)))",
+        "common": f"sort_array(collect_list(IF(count > {LONG_LIST}, value, NULL)))",
+        "typicality": "sum(count)",
+    }
+    return materialize(sketches.join(shared.groupBy("node").agg(*named(by_length)), "node"))
 
 
 def _could_link(shared: str, retained: str, resemblance: Resemblance) -> str:
