@@ -99,10 +99,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).selectExpr("page_id", "url", "text", "BIGINT(length(text)) AS n_chars")
 
 
-def fit_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Learn toxicity from the labelled documents that are not held out; of conflicting labels, toxic wins."""
+def fit_toxicity_model(spark: SparkSession, data_dir: str, max_examples: int = 400_000) -> ToxicityModel:
+    """Learn toxicity from the labelled documents that are not held out; of conflicting labels, toxic wins.
+
+    If there are more than ``max_examples``, about so many are drawn by a hash of their id. The default keeps the
+    labels small enough to be broadcast, so that finding their texts does not shuffle the corpus.
+    """
     labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT} AND toxic IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = labels.where(f"pmod(xxhash64(doc_id), {max(labels.count(), 1)}) < {max_examples}")
     docs = read_spread(spark, data_dir, "documents").select("doc_id", "text")
     return ToxicityModel.fit(attach(docs, labels, ["doc_id"], "inner"))
 

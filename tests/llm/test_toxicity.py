@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -60,6 +62,14 @@ def test_empty_tables(spark):
     assert untrained.score(documents(spark, ["grok it all"])).first().score < 0.5
 
 
+def test_the_job_learns_from_a_bounded_number_of_rows_and_none_that_is_held_out(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(ToxicityModel, "fit", lambda examples: {row.doc_id for row in examples.collect()})
+    labelled = by_id(spark.read.parquet(f"{data_dir}/labels.parquet"))
+    everything, some = jobs.fit_toxicity_model(spark, data_dir), jobs.fit_toxicity_model(spark, data_dir, 100)
+    assert everything == {key for key in labelled if zlib.crc32(str(key).encode()) % 5}
+    assert some < everything and len(some) == pytest.approx(100, abs=30)
+
+
 def test_held_out_accuracy(spark, large_data_dir):
     labels = spark.read.parquet(f"{large_data_dir}/labels.parquet")
     held_out = jobs.toxicity_scores(spark, large_data_dir).where("held_out").join(labels, "doc_id").toPandas()
