@@ -1,6 +1,9 @@
 """Near-duplicate embeddings: p-stable hash tables propose buckets, and exact cosines decide within them.
 
-No pair ever becomes a row. Equal vectors are one node with a count, tiles report each node's number of links and
+The tables hold short signatures in place of vectors. Only the members of a bucket whose signatures are close
+have their vectors brought together, and just once if several tables find the same members.
+
+No pair ever becomes a row. Equal vectors are one node with a count, tasks report each node's number of links and
 a spanning forest, and the tight core of an overfull bucket is known to be fully linked by the triangle inequality.
 """
 
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.expressions import column, number
 from riskframe.llm.components import group_leaders
 from riskframe.llm.frames import attach
-from riskframe.llm.projections import HashTables
+from riskframe.llm.projections import SHORTLIST, SHORTLISTED, HashTables
 from riskframe.llm.spans import let
 from riskframe.llm.texts import batch_function
 from riskframe.llm.tiles import TILE, deal_into_tiles, map_groups
@@ -48,7 +51,7 @@ def near_duplicate_vectors(
     other and get the same answer, and a null id counts as the largest. An empty table gives an empty result.
     """
     group = F.lit(0) if within is None else column(within)
-    # Single precision stays until a task computes with it, since every table shuffles a copy.
+    # Single precision stays until a task computes with it, which halves what is shuffled.
     is_single = embeddings.select(column(vector)).dtypes[0][1] == "array<float>"
     rows = (
         embeddings.select(column(vec_id), group, column(vector).cast("array<float>" if is_single else "array<double>"))
@@ -82,19 +85,27 @@ def near_duplicate_vectors(
 
 def _find_links(nodes: DataFrame, tables: HashTables) -> DataFrame:
     """Rows of a ``node``, some of its ``links`` as a count, and a ``root`` that it is connected to."""
-    cells = batch_function(tables.locate, "array<bigint>")("vector")
-    located = materialize(nodes.select("node", "space", "copies", "vector", cells.alias("cells")))
-    cores = materialize(_tight_cores(located, tables.threshold))
+    place = batch_function(tables.locate, "cells array<bigint>, signature binary")("vector")
+    located = materialize(nodes.select("node", "space", place.alias("place")).select("node", "space", "place.*"))
+    vectors = nodes.select("node", "copies", "vector")
+    cores = materialize(_tight_cores(located, vectors, tables.threshold))
+    shortlisted = skew_safe_join(_shortlists(located, cores, tables), vectors, ["node"], "inner", unique_right=True)
+    return map_groups(shortlisted, SHORTLIST, tables.compare, "node bigint, links bigint, root bigint").union(cores)
+
+
+def _shortlists(located: DataFrame, cores: DataFrame, tables: HashTables) -> DataFrame:
+    """The members of each distinct shortlist, laid out as a tile of its own, with the ``tables`` that found it."""
     members = attach(located, cores.select("node", "root"), ["node"]).selectExpr(
-        "*", "coalesce(root, node) AS clique", "posexplode(cells) AS (table, cell)"
+        "space", "node", "coalesce(root, node) AS clique", "signature", "posexplode(cells) AS (table, cell)"
     )
-    earlier_cells = "slice(cells, 1, table) AS earlier_cells"
-    members = members.selectExpr(*_BUCKET, "node", "clique", "copies", "vector", earlier_cells)
     tiles = deal_into_tiles(members, _BUCKET, VECTORS_PER_BLOCK)
-    return map_groups(tiles, [*_BUCKET, *TILE], tables.compare, "node bigint, links bigint, root bigint").union(cores)
+    schema = ", ".join(f"{name} bigint" for name in SHORTLISTED)
+    found = map_groups(tiles, [*_BUCKET, *TILE], tables.shortlist, schema)
+    merged = found.groupBy(found.drop("table").columns).agg(F.collect_list("table").alias("tables"))
+    return materialize(merged).withColumn("low_block", F.lit(0))
 
 
-def _tight_cores(located: DataFrame, threshold: float) -> DataFrame:
+def _tight_cores(located: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Links among the vectors within half the threshold's angle of the centre of the fullest bucket they are in."""
     places = located.selectExpr("node", "space", "explode(cells) AS cell")
     overfull = places.groupBy(*_BUCKET).count().where(f"count > {VECTORS_PER_BLOCK}")
@@ -105,7 +116,7 @@ def _tight_cores(located: DataFrame, threshold: float) -> DataFrame:
         largest="DOUBLE(array_max(transform(vector, x -> abs(x))))",
         norm="largest * sqrt(aggregate(vector, 0D, (total, x) -> total + pow(x / largest, 2)))",
     )
-    residents = attach(located, homes, ["node"], "inner").selectExpr("home", "node", "copies", f"{unit} AS unit")
+    residents = attach(vectors, homes, ["node"], "inner").selectExpr("home", "node", "copies", f"{unit} AS unit")
     residents = materialize(residents)
     centres = (
         residents.selectExpr("home", "posexplode(unit) AS (axis, x)")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 
-from riskframe.llm.arrays import bounds_of, lists, scramble
+from riskframe.llm.arrays import bounds_of, lists, scramble, structs
 from riskframe.llm.components import smallest_reachable
 from riskframe.llm.tiles import Group, tile_pairs
 from riskframe.runtime import ship_with_tasks
@@ -19,6 +20,12 @@ ship_with_tasks(__name__)
 WIDTH_PER_DISTANCE = 4
 # Comparing a pair costs hundreds of times less than shuffling a vector, so few tables of full buckets are best.
 VECTORS_PER_BUCKET = 256
+# A signature holds the signs of so many projections, and hides a pair right at the threshold with this chance.
+SIGNATURE_BITS, SIGNATURE_RISK = 256, 1e-9
+CELLS_PER_STEP = 2**20
+
+SHORTLIST = ("first_node", "members_hash", "high_block")
+SHORTLISTED = (*SHORTLIST, "node", "clique", "block", "table")
 
 
 def collision_chance(width: float, distance: float) -> float:
@@ -27,6 +34,13 @@ def collision_chance(width: float, distance: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
+def most_differing_signs(threshold: float) -> int:
+    """In how many bits the signatures of two vectors with that cosine can differ, up to ``SIGNATURE_RISK``."""
+    bits, share = SIGNATURE_BITS, math.acos(threshold) / math.pi
+    chances = (math.comb(bits, count) * share**count * (1 - share) ** (bits - count) for count in range(bits, 0, -1))
+    return sum(tail > SIGNATURE_RISK for tail in accumulate(chances))
+
+
 @dataclass(frozen=True)
 class HashTables:
     """``tables`` ways to bucket a vector, each by ``projections`` values of ``floor((a·v + b) / width)``."""
@@ -35,7 +49,9 @@ class HashTables:
     width: float
     projections: int
     tables: int
+    differing_signs: int
     seed: int
+    _drawn: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def plan(cls, vectors: int, threshold: float, recall: float, seed: int) -> HashTables:
@@ -47,39 +63,84 @@ class HashTables:
         thinning = math.log(VECTORS_PER_BUCKET / max(vectors, 1)) / math.log(collision_chance(width, math.sqrt(2)))
         projections = max(1, math.ceil(thinning))
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(collision_chance(width, distance) ** projections)))
-        return cls(threshold, width, projections, tables, seed)
+        return cls(threshold, width, projections, tables, most_differing_signs(threshold), seed)
 
-    def locate(self, vectors: pa.ListArray) -> pa.ListArray:
-        """The bucket of each non-zero vector in each table."""
+    def locate(self, vectors: pa.ListArray) -> pa.StructArray:
+        """For each non-zero vector: its ``cells``, one bucket in each table, and its ``signature``."""
         lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
         bounds, cells = bounds_of(lengths), np.empty((len(vectors), self.tables), np.int64)
+        signs = np.empty((len(vectors), SIGNATURE_BITS), bool)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             units = _normalised(values[bounds[rows, None] + np.arange(length)])
-            random, draws = np.random.default_rng(self.seed), self.tables * self.projections
-            slots = np.floor(units @ random.normal(size=(length, draws)) / self.width + random.random(draws))
-            mixed = scramble(slots.astype(np.int64) * draws + np.arange(draws))
-            cells[rows] = mixed.reshape(len(rows), self.tables, -1).sum(axis=2).view(np.int64)
-        return lists(cells.ravel(), np.arange(len(vectors) + 1) * self.tables)
+            *_, planes = self._draw(length)
+            cells[rows], signs[rows] = self._cells(units, self.tables), units @ planes > 0
+        signatures = pa.array(map(bytes, np.packbits(signs, axis=1)), pa.binary())
+        return structs(cells=lists(cells.ravel(), np.arange(len(vectors) + 1) * self.tables), signature=signatures)
 
-    def compare(self, tile: Group) -> Iterator[tuple]:
-        """Check a tile's pairs exactly. Yields each linked node, the rows it is linked to, and its local root.
+    def shortlist(self, tile: Group) -> Iterator[list]:
+        """Gather the members of a tile that close signatures connect, as rows of ``SHORTLISTED``.
 
-        A pair is counted only in the first table in which it collides.
+        A shortlist is named after its members and their sides, so it has one name in all tables that find it.
         """
         left, right, due = tile_pairs(tile)
-        units = _normalised(np.stack(tile["vector"]))
+        nodes, differing = tile["node"], np.zeros(due.shape, np.uint16)
+        for words in np.frombuffer(b"".join(tile["signature"]), np.uint64).reshape(len(nodes), -1).T:
+            differing += np.bitwise_count(words[left, None] ^ words[right])
+        close = np.nonzero(due & (differing <= self.differing_signs))
+        roots = smallest_reachable(len(nodes), left[close[0]], right[close[1]])
+        two_sided, sides = (tile[name] != tile["low_block"] for name in ("high_block", "block"))
+        firsts, hashes = nodes.copy(), np.zeros(len(nodes), np.int64)
+        np.minimum.at(firsts, roots, nodes)
+        np.add.at(hashes, roots, scramble(2 * nodes + sides).view(np.int64))
+        rows = np.column_stack([firsts[roots], hashes[roots], two_sided, nodes, tile["clique"], sides, tile["table"]])
+        yield from rows[np.bincount(roots)[roots] > 1].tolist()
+
+    def compare(self, shortlist: Group) -> Iterator[tuple]:
+        """Check a shortlist's pairs exactly. Yields each linked node, the rows it is linked to, and its local root.
+
+        A pair is counted only if the first table in which it collides is among the ``tables`` of the shortlist.
+        """
+        left, right, due = tile_pairs(shortlist)
+        units = _normalised(np.stack(shortlist["vector"]))
         linked = due & (units[left] @ units[right].T >= self.threshold)
         if not linked.any():
             return
         sources, targets = (side[found] for side, found in zip((left, right), np.nonzero(linked)))
-        for cells in np.stack(tile["earlier_cells"]).T:
-            is_new = cells[sources] != cells[targets]
-            sources, targets = sources[is_new], targets[is_new]
-        size, copies = len(units), tile["copies"]
+        is_own = np.bincount(shortlist["tables"][0]) > 0
+        counts_here = is_own[_first_collisions(self._cells(units, len(is_own)), sources, targets)]
+        sources, targets = sources[counts_here], targets[counts_here]
+        size, nodes, copies = len(units), shortlist["node"], shortlist["copies"]
         links = np.bincount(sources, copies[targets], size) + np.bincount(targets, copies[sources], size)
-        roots, found = tile["node"][smallest_reachable(size, sources, targets)], np.flatnonzero(links)
-        yield from zip(tile["node"][found], links[found].astype(np.int64), roots[found])
+        roots, found = nodes[smallest_reachable(size, sources, targets)], np.flatnonzero(links)
+        yield from zip(nodes[found], links[found].astype(np.int64), roots[found])
+
+    def _cells(self, units: np.ndarray, tables: int) -> np.ndarray:
+        """The buckets of unit vectors in the first ``tables``; any task that computes them gets the same."""
+        (directions, offsets, _), draws = self._draw(units.shape[1]), tables * self.projections
+        slots = np.floor(_on_grid(units) @ directions[:, :draws] / self.width + offsets[:draws])
+        mixed = scramble(slots.astype(np.int64) * len(offsets) + np.arange(draws))
+        return mixed.reshape(len(units), tables, -1).sum(axis=2).view(np.int64)
+
+    def _draw(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For vectors of a length: the directions and offsets of all tables, and the planes of the signature."""
+        if length not in self._drawn:
+            random, draws = np.random.default_rng(self.seed), self.tables * self.projections
+            directions, offsets = _on_grid(random.normal(size=(length, draws))), random.random(draws)
+            self._drawn.clear()
+            self._drawn[length] = directions, offsets, random.normal(size=(length, SIGNATURE_BITS))
+        return self._drawn[length]
+
+
+def _first_collisions(cells: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    pairs = max(1, CELLS_PER_STEP // cells.shape[1])
+    steps = (slice(start, start + pairs) for start in range(0, len(sources), pairs))
+    return np.concatenate([(cells[sources[step]] == cells[targets[step]]).argmax(axis=1) for step in steps])
+
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    """Round to 20 binary places, which makes a projection exact in whatever order its terms are summed."""
+    return np.rint(values * 2**20) / 2**20
 
 
 def _normalised(vectors: np.ndarray) -> np.ndarray:

@@ -1,4 +1,7 @@
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import embeddings, jobs, projections
@@ -57,6 +60,24 @@ def test_tables_keep_their_recall_at_every_size(vectors):
     assert vectors * far <= projections.VECTORS_PER_BUCKET
 
 
+def test_only_vectors_with_a_near_copy_are_brought_together_and_each_once(spark, monkeypatch):
+    map_groups = Mock(wraps=embeddings.map_groups)
+    monkeypatch.setattr(embeddings, "map_groups", map_groups)
+    draw = np.random.default_rng(2)
+    unrelated, labels = draw.normal(size=(500, 256)), np.zeros(600, int)
+    points = np.vstack([unrelated, unrelated[:100] + draw.normal(size=(100, 256)) * 0.2])
+    assert_equals_brute_force(near_duplicate_vectors(table_of(spark, points, labels), recall=1 - 1e-9), points, labels)
+    buckets, shortlists = (call.args[0] for call in map_groups.call_args_list)
+    assert "vector" not in buckets.columns and shortlists.count() == 200
+
+
+def test_a_vector_has_the_same_cells_in_any_batch():
+    draw, tables = np.random.default_rng(3), HashTables.plan(10**6, 0.93, 0.999, seed=0)
+    vectors = pa.array([draw.normal(size=length) for length in [1, 64, 3, 64, 1500] * 10])
+    alone = [tables.locate(vectors[place : place + 1]).field("cells")[0].as_py() for place in range(len(vectors))]
+    assert tables.locate(vectors).field("cells").to_pylist() == alone
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF]] * 2
     rows = [(place, vector, 0) for place, vector in enumerate(unusable)]
