@@ -32,6 +32,9 @@ HUBS_PER_TEXT = 3
 TEXTS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 2**20
 
+# Several rows of a text have its smallest id if the first and the last of them differ.
+_IS_TIED = "min_by(serial, struct(isnull(id), id, serial)) != min_by(serial, struct(isnull(id), id, -serial))"
+
 
 def near_duplicates(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), text: str = "text", doc_id: str = "doc_id"
@@ -63,16 +66,18 @@ def drop_near_duplicates(
     It is the row with the smallest id, or any one of them if that row is repeated. Null and blank texts all stay.
     """
     texts, leaders = _group_texts(docs, resemblance, text, doc_id)
-    verdicts = (
-        texts.select("digest", "size", "copies", "first_id")
+    verdicts = materialize(
+        texts.select("digest", "size", "copies", "first_id", "is_tied")
         .join(leaders, "digest", "left")
         .where("size > 0 AND (copies > 1 OR leader.digest != digest)")
-        .selectExpr("digest", "first_id", "coalesce(leader.digest = digest, true) AS leads")
+        .selectExpr("digest", "first_id", "is_tied", "coalesce(leader.digest = digest, true) AS leads")
     )
-    rows = pack(docs, id=column(doc_id), digest=text_digest(text))
-    judged = attach(rows, verdicts, ["digest"], extra_bytes="coalesce(octet_length(STRING(first_id)), 0)")
-    originals = judged.where("leads AND id <=> first_id").groupBy("digest").agg(F.first("row").alias("row"))
-    return unpack(judged.where("leads IS NULL").select("row").union(originals.select("row")))
+    rows, id_bytes = pack(docs, id=column(doc_id), digest=text_digest(text)), "nvl(octet_length(STRING(first_id)), 0)"
+    judged = attach(rows, verdicts, ["digest"], "left", id_bytes)
+    kept = judged.where("leads IS NULL OR leads AND id <=> first_id AND NOT is_tied").select("row")
+    # Only rows that are equal in id and text have to meet for one of them to be chosen.
+    tied = attach(rows, verdicts.where("leads AND is_tied"), ["digest"], "inner", id_bytes).where("id <=> first_id")
+    return unpack(kept.union(tied.groupBy("digest").agg(F.first("row").alias("row")).select("row")))
 
 
 def _group_texts(docs: DataFrame, resemblance: Resemblance, text: str, doc_id: str) -> tuple[DataFrame, DataFrame]:
@@ -81,9 +86,10 @@ def _group_texts(docs: DataFrame, resemblance: Resemblance, text: str, doc_id: s
     sketched = batch_function(resemblance.sketches, "size bigint, sketch array<bigint>")(content)
     texts = with_row_numbers(
         docs.select(column(doc_id).alias("id"), text_digest(text).alias("digest"), sketched.alias("sketched"))
+        .withColumn("serial", F.monotonically_increasing_id())
         .groupBy("digest")
-        .agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies"), F.expr("first(sketched) AS sketched"))
-        .select("digest", "first_id", "copies", "sketched.*"),
+        .agg(*named({"first_id": "min(id)", "copies": "count(*)", "is_tied": _IS_TIED, "sketched": "first(sketched)"}))
+        .select("digest", "first_id", "copies", "is_tied", "sketched.*"),
         "node",
     )
     suspects = (
