@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from riskframe.runtime import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_BYTES = 64
+FILTER_WORDS, MAX_KEYS_PER_WORD = MAX_BROADCAST_BYTES // ROW_BYTES, 32
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?(\[[^\]/]*+\]|[^/?#:\s]++)[^/?#]*+(?:/([^/?#]++)/)?"
 
@@ -32,17 +34,44 @@ def unpack(packed: DataFrame, *outputs: str) -> DataFrame:
 
 
 def attach(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", extra_bytes: str = "0"
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    extra_bytes: str = "0",
+    sparse: bool = False,
 ) -> DataFrame:
     """Join a table with one row per key, broadcast if it measures small and else with heavy keys split.
 
-    ``extra_bytes`` is SQL for the size of what a row holds besides a few columns of fixed width.
+    ``extra_bytes`` is SQL for the size of what a row holds besides a few columns of fixed width. ``sparse`` says
+    that few rows find a partner and that the keys have the same types on both sides. A Bloom filter then keeps most
+    of the other rows out of the shuffle, unless the table has so many keys that it would let nearly all through.
     """
     table = materialize(table)
-    size = table.selectExpr(f"coalesce(sum({ROW_BYTES} + {extra_bytes}), 0)").first()[0]
+    entries, size = table.selectExpr("count(*)", f"coalesce(sum({ROW_BYTES} + {extra_bytes}), 0)").first()
     if size <= MAX_BROADCAST_BYTES:
         return null_safe_join(df, F.broadcast(table), keys, how)
-    return skew_safe_join(df, table, keys, how, unique_right=True)
+    if not sparse or entries > FILTER_WORDS * MAX_KEYS_PER_WORD:
+        return skew_safe_join(df, table, keys, how, unique_right=True)
+    likely, unmatched = _sieve(df, table, keys, min(entries + 1, FILTER_WORDS))
+    joined = skew_safe_join(likely, table, keys, how, unique_right=True)
+    blanks = (F.lit(None).alias(name) for name in table.drop(*keys).columns)
+    return joined if how == "inner" else joined.union(unmatched.select("*", *blanks))
+
+
+def _sieve(df: DataFrame, table: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, DataFrame]:
+    """Part the rows that may have a key of the table from those that surely have none.
+
+    Each key sets four bits in one of ``words`` 64-bit words, so the broadcast has at most that many rows.
+    """
+    code = F.xxhash64(*map(column, keys))
+    word = F.pmod(F.shiftright(code, 24), F.lit(words))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = df.join(F.broadcast(bloom), word == column("_word"), "left")
+    passes = column("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).drop(*bloom.columns), marked.where(~passes).drop(*bloom.columns)
 
 
 def text_digest(name: str) -> Column:

@@ -73,11 +73,12 @@ def drop_near_duplicates(
         .selectExpr("digest", "first_id", "is_tied", "coalesce(leader.digest = digest, true) AS leads")
     )
     rows, id_bytes = pack(docs, id=column(doc_id), digest=text_digest(text)), "nvl(octet_length(STRING(first_id)), 0)"
-    judged = attach(rows, verdicts, ["digest"], "left", id_bytes)
+    judged = attach(rows, verdicts, ["digest"], "left", id_bytes, sparse=True)
     kept = judged.where("leads IS NULL OR leads AND id <=> first_id AND NOT is_tied").select("row")
     # Only rows that are equal in id and text have to meet for one of them to be chosen.
-    tied = attach(rows, verdicts.where("leads AND is_tied"), ["digest"], "inner", id_bytes).where("id <=> first_id")
-    return unpack(kept.union(tied.groupBy("digest").agg(F.first("row").alias("row")).select("row")))
+    tied = attach(rows, verdicts.where("leads AND is_tied"), ["digest"], "inner", id_bytes, sparse=True)
+    chosen = tied.where("id <=> first_id").groupBy("digest").agg(F.first("row").alias("row"))
+    return unpack(kept.union(chosen.select("row")))
 
 
 def _group_texts(docs: DataFrame, resemblance: Resemblance, text: str, doc_id: str) -> tuple[DataFrame, DataFrame]:
@@ -99,8 +100,9 @@ def _group_texts(docs: DataFrame, resemblance: Resemblance, text: str, doc_id: s
         .where(_could_link("(retained - coalesce(unshared, 0))", "retained", resemblance))
         .select("digest", "node")
     )
+    contents = docs.select(text_digest(text).alias("digest"), content.alias("text"))
     sets = materialize(
-        attach(docs.select(text_digest(text).alias("digest"), content.alias("text")), suspects, ["digest"], "inner")
+        attach(contents, suspects, ["digest"], "inner", sparse=True)
         .groupBy("node")
         .agg(F.first("text").alias("text"))
         .select("node", batch_function(resemblance.shingle_sets, "array<bigint>")("text").alias("shingles"))
@@ -132,7 +134,7 @@ def _links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     if crowd.isEmpty():
         return links
     grouped = crowd.join(groups, "node", "left").withColumn("clique", F.coalesce("component", "node"))
-    members = materialize(attach(sets, grouped.select("node", "clique"), ["node"], "inner"))
+    members = materialize(attach(sets, grouped.select("node", "clique"), ["node"], "inner", sparse=True))
     undecided = _postings(_undecided(grouped, members, resemblance), common_values)
     return links.union(_compare(undecided, members.drop("clique"), resemblance))
 

@@ -93,6 +93,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert sorted(answers, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_one_row_stays_when_a_third_of_the_rows_are_equal_in_every_column(spark):
+    expected = [(seed, prose(seed, 30)) for seed in range(200)]
+    rows = [*expected, *[expected[0]] * 100, *[(300, expected[1][1])] * 2, (301, f"{expected[2][1]} more")]
+    assert sorted(map(tuple, drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect())) == expected
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 

@@ -4,16 +4,18 @@ import random
 import re
 from collections import Counter
 from itertools import accumulate, combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskframe.llm import components
+from riskframe.llm import components, frames
 from riskframe.llm.arrays import PairTable
-from riskframe.llm.frames import pack, unpack, url_host, url_section
+from riskframe.llm.frames import attach, pack, unpack, url_host, url_section
 from riskframe.llm.spans import merge_overlaps, replace_spans, running
 from riskframe.llm.texts import NOT_ALPHANUMERIC, Words, portions
 from riskframe.llm.tiles import TILE, deal_into_tiles, map_groups, tile_pairs
@@ -65,6 +67,19 @@ def test_packing_keeps_odd_and_repeated_column_names(spark):
     assert tuple(restored.first()) == (1, 2, 3, 5, 9)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_sparse_lookup_shuffles_few_rows_and_loses_none(spark, monkeypatch, how):
+    join = Mock(wraps=frames.skew_safe_join)
+    monkeypatch.setattr(frames, "skew_safe_join", join)
+    monkeypatch.setattr(frames, "FILTER_WORDS", 10)
+    rows = spark.range(10_000).selectExpr("id", "nullif(id % 5000, 0) AS key")
+    table = spark.range(100).selectExpr("nullif(id * 50, 0) AS key", "struct(id) AS found")
+    expected = rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
+    assert Counter(attach(rows, table, ["key"], how, sparse=True).collect()) == Counter(expected.collect())
+    assert 200 < join.call_args.args[0].count() < 1500
+
+
 def test_hosts_and_sections_of_odd_urls(spark):
     expected = {
         "https://User@WWW.Example.org:8080/en/1?x=/y/": ("www.example.org", "en"),
