@@ -36,7 +36,7 @@ from riskframe.operators.cleaning import (
 )
 from riskframe.operators.cleaning.scaling import flag_name
 from riskframe.operators.quantiles import Quantiles, column_quantiles
-from riskframe.runtime import local_frame, map_concurrently, new_folder, unique_name
+from riskframe.runtime import cached, local_frame, map_concurrently, new_folder, unique_name
 from riskframe.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
 from riskframe.sources.sinks import deliver, store
 from riskframe.sources.tables import read_table, read_tables
@@ -212,7 +212,8 @@ def preprocess_applications(
     Returns one row per application and feature.
     """
     applications = read_table(spark, data_dir, "application_train")
-    cleaner = Cleaner(config).fit(applications)
+    with cached(applications):
+        cleaner = Cleaner(config).fit(applications)
     wide = deliver(cleaner.transform(applications), output_dir, "prepared_applications")
     return melt(wide, [CLIENT_ID], cleaner.titles(feature_columns(wide)))
 
@@ -227,7 +228,8 @@ def preprocess_fit_apply(
     folder = output_dir or new_folder(spark, "prepared")
     labelled, new = read_tables(spark, data_dir, APPLICATION_TABLES).values()
     cleaner_path = unique_name(f"{folder}/cleaner")
-    Cleaner(config).fit(labelled).save(cleaner_path)
+    with cached(labelled):
+        Cleaner(config).fit(labelled).save(cleaner_path)
     prepared = CleanerModel.load(cleaner_path).transform(new.drop("app_date"))
     return store(prepared, f"{folder}/prepared_new_applications")
 
