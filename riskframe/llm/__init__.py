@@ -6,11 +6,14 @@
 ``quality``           Quality scores, from a text classifier and empirical-Bayes priors for host and path
 ``minhash``           Near-duplicate documents, by bottom-k sketches and exact Jaccard similarity
 ``passages``          Repeated passages, by content-defined chunks
+``periodic``          Words that repeat back to back, by a suffix automaton with link-cut access
 ``embeddings``        Near-duplicate vectors, by p-stable hashing and exact cosines
 ``decontamination``   Benchmark text, by a generalised suffix automaton
 ``pii``               Personal data, by weak supervision in Spark SQL
+``secret_scan``       Credentials, by probabilistic automata inferred from labelled ones
 ``bpe``               Byte-level BPE encoding and decoding, in padded matrices
 ``preferences``       Chosen and rejected conversations as a shared prompt and two masked completions
+``negatives``         Hard negatives for contrastive training, by score bounds along a spanning tree of anchors
 ``jobs``              A ready-made report for each over a folder of tables
 ====================  ==========================================================================================
 

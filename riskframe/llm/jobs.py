@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm import pii_kinds, secret_scan
 from riskframe.llm.bpe import Tokenizer
+from riskframe.llm.credentials import specimen_table
 from riskframe.llm.decontamination import Benchmark
 from riskframe.llm.embeddings import near_duplicate_vectors
 from riskframe.llm.frames import attach
 from riskframe.llm.minhash import near_duplicates
 from riskframe.llm.passages import remove_repeated_passages
+from riskframe.llm.periodic import find_runs
 from riskframe.llm.pii import PiiModel
-from riskframe.llm.pii_kinds import BASE_KINDS
 from riskframe.llm.quality import score_quality
+from riskframe.llm.secret_scan import SecretScanner
 from riskframe.llm.templates import extract_main_text
 from riskframe.llm.toxicity import ToxicityModel
 from riskframe.sources.tables import read_spread, read_table
@@ -30,14 +33,18 @@ HELD_OUT = "crc32(STRING(doc_id)) % 5 = 0"
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the base kinds, and all spans as ``kind:start:end``."""
     docs = read_spread(spark, data_dir, "documents").select("doc_id", "text")
-    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
-    found = PiiModel.fit(docs).find(docs).withColumnRenamed("spans", "found")
-    return found.selectExpr(
-        "doc_id",
-        *(f"BIGINT(size(filter(found, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
-        f"sha2({listed(f'filter(found, span -> span.kind IN {BASE_KINDS})')}, 256) AS base_sha256",
-        f"{listed('found')} AS spans",
-    )
+    return _span_report(PiiModel.fit(docs).find(docs), pii_kinds.BASE_KINDS)
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, reported like its personal data, with the best score that a learned format gives one.
+
+    Formats are learned from the credentials that the corpus itself names, and from specimens of published ones.
+    """
+    docs = read_spread(spark, data_dir, "documents").select("doc_id", "text")
+    found = SecretScanner.fit(docs, specimen_table(spark)).find(docs)
+    inferred = f"BIGINT(size(filter(found, span -> span.kind = '{secret_scan.INFERRED}'))) AS n_inferred"
+    return _span_report(found, secret_scan.BASE_KINDS, inferred, "array_max(found.score) AS format_score")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +106,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).selectExpr("page_id", "url", "text", "BIGINT(length(text)) AS n_chars")
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most often, and digests of runs and kept words.
+
+    Of equally repetitive runs the first is shown, and a document without any has nulls in its place.
+    """
+    repeats_more = "run.length * best.period > best.length * run.period"
+    most_repeated = f"aggregate(runs, get(runs, 0), (best, run) -> IF({repeats_more}, run, best))"
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    return (
+        find_runs(docs.select("doc_id", "text"))
+        .withColumn("top", F.expr(most_repeated))
+        .selectExpr(
+            "doc_id",
+            "BIGINT(size(runs)) AS n_runs",
+            "top.*",
+            "1000 * top.length DIV top.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
 def fit_toxicity_model(spark: SparkSession, data_dir: str, max_examples: int = 400_000) -> ToxicityModel:
     """Learn toxicity from the labelled documents that are not held out; of conflicting labels, toxic wins.
 
@@ -112,6 +141,17 @@ def fit_toxicity_model(spark: SparkSession, data_dir: str, max_examples: int = 4
     return ToxicityModel.fit(attach(docs, labels, ["doc_id"], "inner"))
 
 
+def _span_report(docs: DataFrame, base_kinds: tuple[str, ...], *details: str) -> DataFrame:
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    return docs.withColumnRenamed("spans", "found").selectExpr(
+        "doc_id",
+        *(f"BIGINT(size(filter(found, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in base_kinds),
+        f"sha2({listed(f'filter(found, span -> span.kind IN {base_kinds})')}, 256) AS base_sha256",
+        f"{listed('found')} AS spans",
+        *details,
+    )
+
+
 def _with_verdicts(scored: DataFrame, *details: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "INT(score >= 0.5) AS predicted", *details)
 

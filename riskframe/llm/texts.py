@@ -71,15 +71,16 @@ def code_points_between(data: np.ndarray, origins: np.ndarray, positions: np.nda
 
 
 class Words:
-    """The words of a batch of texts: the stretches between ``separators``, with A to Z in lower case.
+    """The words of a batch of texts: the stretches between ``separators``, by default with A to Z in lower case.
 
     ``starts`` and ``ends`` are positions in ``data``, which ``text_bounds`` cuts into texts. ``bounds`` cuts the
     words into texts, and ``ids`` are the words' places in the batch's own ``vocabulary``.
     """
 
-    def __init__(self, texts: pa.Array, separators: bytes):
+    def __init__(self, texts: pa.Array, separators: bytes, fold_case: bool = True):
         self.data, self.text_bounds = as_bytes(texts)
-        folding = bytes(32 if byte in separators else byte for byte in bytes(range(256)).lower())
+        alphabet = bytes(range(256)).lower() if fold_case else bytes(range(256))
+        folding = bytes(32 if byte in separators else byte for byte in alphabet)
         folded = np.frombuffer(self.data.tobytes().translate(folding), np.uint8)
         inside = folded != 32
         joined = np.zeros(len(inside) + 1, bool)
