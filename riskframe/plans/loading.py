@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.columns import CLIENT_ID, LABEL, LOAN_ID, stack_tables, with_finite_numbers
 from riskframe.operators.joins import merge_tables
 from riskframe.operators.splits import SPLIT, SPLIT_NAMES, split_at_random, split_out_of_time
 from riskframe.runtime import new_folder, spread
+from riskframe.sources.csv_files import open_csv_sources
 from riskframe.sources.csv_records import parse_application_records
-from riskframe.sources.sinks import load_saved_table, save_parts, save_table, split_parts
+from riskframe.sources.schemas import APPLICATION_FIELDS
+from riskframe.sources.sinks import load_saved_table, save_parts, save_table, split_parts, store_tables
 from riskframe.sources.tables import read_table, read_tables
 
+# The reader options of each way in which application files arrive. Stray quotes need none.
+APPLICATION_LAYOUTS = {
+    "continental": {"skip_lines": 2, "sep": ";", "decimal": ",", "date_format": "dd.MM.yyyy HH:mm:ss"},
+    "headerless": {"header": False, "names": [*APPLICATION_FIELDS], "sep": "\t", "date_format": "MM/dd/yyyy HH:mm:ss"},
+    "damaged": {},
+}
+
 
 def load_application_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate raw application lines; store the accepted ones typed and the others with a reason.
@@ -24,6 +36,23 @@ def load_application_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored.records.select("line_id", "ok", *stored.fields)
 
 
+def load_csv_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layouts: Mapping[str, Mapping[str, Any]] = APPLICATION_LAYOUTS,
+) -> DataFrame:
+    """Load application files of different layouts into one typed table, with each row's ``layout`` in front.
+
+    ``layouts`` holds each one's reader options and its ``path``, by default ``{layout}.csv`` in the data folder. The
+    output folder receives the ``applications``, and the ``rejected_records`` with their file and reason.
+    """
+    sources = {name: {"path": f"{data_dir}/{name}.csv", **options} for name, options in layouts.items()}
+    table = open_csv_sources(spark, sources, ", ".join(map(" ".join, APPLICATION_FIELDS.items())), "layout")
+    outputs = {"applications": table.rows, "rejected_records": table.malformed}
+    return store_tables(outputs, output_dir or new_folder(spark, "intake"))["applications"]
+
+
 def save_table_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the labelled applications as CSV and return them as they read back."""
     applications = read_table(spark, data_dir, "application_train")

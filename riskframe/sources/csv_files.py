@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from pyspark.sql.types import DataType, NumericType, StructType
 from riskframe.functions.columns import distinct_names
 from riskframe.functions.expressions import named, quoted, text
 from riskframe.operators.vocabulary import stack_categories
-from riskframe.sources.csv_lines import quoting_patterns, read_records
+from riskframe.runtime import map_concurrently, materialize
+from riskframe.sources.csv_layout import MISSING_MARKERS, CsvLayout
+from riskframe.sources.csv_lines import cut_records, first_line, read_lines
 
 # A declared schema, or a function that tells the type of a column by its name and None for one to be inferred.
 Schema = StructType | str | Callable[[str], str | None] | None
@@ -29,8 +33,7 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Field contents that source systems use for "no value".
-MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
+_TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]++ *+\z"
 DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -62,44 +65,57 @@ class CsvTable:
         return tuple(self.records.selectExpr("count_if(reason IS NULL)", "count(reason)").first())
 
 
-def open_csv(
-    spark: SparkSession,
-    path: str,
-    schema: Schema = None,
-    missing_markers: Sequence[str] = MISSING_MARKERS,
-    sep: str = ",",
-    quote: str = '"',
-    encoding: str = "UTF-8",
-) -> CsvTable:
-    """Read a CSV file, or a folder of parts, with a header; other suffixes are refused.
+def open_csv(spark: SparkSession, path: str, schema: Schema = None, **options: object) -> CsvTable:
+    """Read a CSV file, or a folder of parts, by the ``options`` of a ``CsvLayout``; other suffixes are refused.
+
+    Declared columns are matched with the header or the given names in any order and letter case, and a missing one is
+    refused. Without either they are taken in order, and undeclared ones are ``c0``, ``c1`` and so on. Inference takes
+    an extra scan and types a column as bigint, double or string. A large file is shared among many tasks, even if its
+    text holds line breaks.
 
-    Declared columns are matched with the header in any order and letter case, and a missing one is refused.
-    Inference takes an extra scan and types a column as bigint, double or string. A record is malformed if it
-    has a misplaced quote, more or fewer fields than the header, or an unreadable number; an unreadable date
-    is null. A large file is shared among many tasks, even if its text holds line breaks.
+    A record is malformed if a quoted field is not closed or text follows its closing quote, if it has too many or too
+    few fields, or if a number, or a date of a given format, is unreadable; other unreadable dates are null. A field
+    that never closes costs only its own line, and the lines after it are read as records.
     """
     if not path.rstrip("/").lower().endswith(".csv"):
         raise ValueError(f"Only .csv files can be read: {path}")
-    header, records = read_records(spark, path, sep, quote, encoding)
-    names = distinct_names(name or "unnamed" for name in next(csv.reader([header], delimiter=sep, quotechar=quote)))
+    layout = CsvLayout.of(**options)
+    lines = read_lines(spark, path, layout)
+    top = first_line(lines, layout)
+    if layout.header and not top:
+        raise ValueError(f"{path} has no header")
+    names = _column_names(top, layout, schema)
     places = {name.lower(): f"f{place}" for place, name in enumerate(names)}
-    dialect = {**CSV_DIALECT, "sep": sep, "quote": quote, "escape": quote, "columnNameOfCorruptRecord": "uneven"}
-    layout = ", ".join(f"{field} string" for field in [*places.values(), "uneven"])
-    # Passing through a generator keeps Spark from repeating an expression inside each filter on its parts.
-    split = F.inline(F.array(F.from_csv("record", layout, {key: str(value) for key, value in dialect.items()})))
-    known = {field: without_markers(field, missing_markers) for field in places.values()}
-    fields = records.select("file", "record", split).select("file", "record", "uneven", *named(known))
-
     types = _declared_types(schema, names)
     if missing := [name for name in types if name.lower() not in places]:
         raise ValueError(f"{path} lacks the columns {missing}")
-    inferred = _infer_types(fields, [places[name.lower()] for name, kind in types.items() if kind is None])
+
+    fields = _split_fields(cut_records(lines, layout, top, len(names)), list(places.values()), layout)
+    inferred = _infer_types(fields, [places[name.lower()] for name, kind in types.items() if kind is None], layout)
     columns = {name: (places[name.lower()], kind or inferred[places[name.lower()]]) for name, kind in types.items()}
-    row = ", ".join(f"try_cast({field} AS {kind}) AS {quoted(name)}" for name, (field, kind) in columns.items())
-    checked = f"inline(array(struct(struct({row}) AS row, {_reason(columns, sep, quote)} AS reason)))"
+    row = ", ".join(f"{_typed(*column, layout)} AS {quoted(name)}" for name, column in columns.items())
+    checked = f"inline(array(struct(struct({row}) AS row, {_reason(columns, layout)} AS reason)))"
     return CsvTable(fields.selectExpr("file", "record", checked))
 
 
+def open_csv_sources(
+    spark: SparkSession, sources: Mapping[str, Mapping[str, Any]], schema: StructType | str, name_column: str = "source"
+) -> CsvTable:
+    """Read differently laid out files into one table, which has each source's name in front.
+
+    A source is its ``path`` and its options for :func:`open_csv`. The records are parsed once and stored.
+    """
+    if not sources:
+        raise ValueError("At least one source is needed")
+
+    def read(name: str) -> DataFrame:
+        row = f"struct({text(name)} AS {quoted(name_column)}, row.*) AS row"
+        records = open_csv(spark, schema=schema, **sources[name]).records
+        return records.selectExpr("file", "IF(reason IS NULL, NULL, record) AS record", row, "reason")
+
+    return CsvTable(materialize(reduce(DataFrame.union, map_concurrently(spark, read, sources))))
+
+
 def read_csv(spark: SparkSession, path: str, schema: Schema = None, **options: object) -> DataFrame:
     """The table of :func:`open_csv`, for files that are meant to be sound: a malformed record fails the job."""
     complaint = "raise_error(concat('Malformed record in ', file, ', ', reason, ': ', left(record, 200)))"
@@ -112,6 +128,13 @@ def read_applications(spark: SparkSession, folder: str, labelled: bool = True, s
     return read_csv(spark, f"{folder}/application_{'train' if labelled else 'test'}.csv", schema)
 
 
+def _column_names(top: str, layout: CsvLayout, schema: Schema) -> list[str]:
+    found = next(csv.reader([top], delimiter=layout.sep, quotechar=layout.quote))
+    if layout.names or layout.header:
+        return distinct_names(name or "unnamed" for name in layout.names or found)
+    return list(_declared_types(schema, [f"c{place}" for place in range(len(found) or 1)]))
+
+
 def _declared_types(schema: Schema, header: Sequence[str]) -> dict[str, str | None]:
     if isinstance(schema, str | StructType):
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -119,26 +142,48 @@ def _declared_types(schema: Schema, header: Sequence[str]) -> dict[str, str | No
     return {name: schema and schema(name) for name in header}
 
 
-def _infer_types(fields: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def _split_fields(records: DataFrame, fields: Sequence[str], layout: CsvLayout) -> DataFrame:
+    """Add each record's fields as text, and ``uneven``, which is null if their number is right."""
+    signs = {"sep": layout.sep, "quote": layout.quote, "escape": layout.quote, "columnNameOfCorruptRecord": "uneven"}
+    dialect = {key: str(value) for key, value in (CSV_DIALECT | signs).items()}
+    all_text = ", ".join(f"{name} string" for name in [*fields, "uneven"])
+    # Passing through a generator keeps Spark from repeating an expression inside each filter on its parts.
+    parts = F.inline(F.array(F.from_csv("record", all_text, dialect)))
+    known = {field: without_markers(field, layout.missing_markers) for field in fields}
+    return records.select("file", "record", parts).select("file", "record", "uneven", *named(known))
+
+
+def _infer_types(fields: DataFrame, names: Sequence[str], layout: CsvLayout) -> dict[str, str]:
     if not names:
         return {}
-    integral = f"category RLIKE {text(INTEGER_PATTERN)} AND try_cast(category AS bigint) IS NOT NULL"
-    decimal = f"category RLIKE {text(DECIMAL_PATTERN)} OR lower(category) IN ('inf', '-inf')"
+    integral = f"value RLIKE {text(INTEGER_PATTERN)} AND try_cast(value AS bigint) IS NOT NULL"
+    decimal = f"value RLIKE {text(DECIMAL_PATTERN)} OR lower(value) IN ('inf', '-inf')"
     narrowest = f"CASE WHEN every({integral}) THEN 'bigint' WHEN every({decimal}) THEN 'double' ELSE 'string' END"
     values = stack_categories(fields, names).where("category IS NOT NULL")
+    values = values.withColumn("value", F.expr(layout.plain_number("category")))
     found = dict(map(tuple, values.groupBy("column_index").agg(*named({"type": narrowest})).collect()))
     return {name: found.get(index, "double") for index, name in enumerate(names)}
 
 
-def _reason(columns: Mapping[str, tuple[str, str]], sep: str, quote: str) -> str:
+def _is_number(kind: str) -> bool:
+    return isinstance(DataType.fromDDL(kind), NumericType)
+
+
+def _typed(field: str, kind: str, layout: CsvLayout) -> str:
+    """SQL for a field's value, which is null if it is unreadable."""
+    if layout.date_format and kind in _TIME_TYPES:
+        return f"CAST({layout.moment(field)} AS {kind})"
+    return f"try_cast({layout.plain_number(field) if _is_number(kind) else field} AS {kind})"
+
+
+def _reason(columns: Mapping[str, tuple[str, str]], layout: CsvLayout) -> str:
     """SQL for what is wrong with a record, given each column's field and type."""
     faults = {
-        f"contains(record, {text(quote)}) AND NOT record RLIKE {text(quoting_patterns(sep, quote)['whole'])}": (
-            "unclosed or misplaced quote"
-        ),
+        f"contains(record, {text(layout.quote)}) AND NOT {layout.is_complete('record')}": "unclosed or misplaced quote",
         "uneven IS NOT NULL": "more or fewer fields than the header",
     }
     for name, (field, kind) in columns.items():
-        if isinstance(DataType.fromDDL(kind), NumericType):
-            faults[f"{field} IS NOT NULL AND try_cast({field} AS {kind}) IS NULL"] = f"unreadable number in {name}"
+        if _is_number(kind) or layout.date_format and kind in _TIME_TYPES:
+            what = "date" if kind in _TIME_TYPES else "number"
+            faults[f"{field} IS NOT NULL AND {_typed(field, kind, layout)} IS NULL"] = f"unreadable {what} in {name}"
     return f"CASE {' '.join(f'WHEN {fault} THEN {text(reason)}' for fault, reason in faults.items())} END"

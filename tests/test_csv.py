@@ -1,16 +1,20 @@
 """Reading CSV files. All file contents here, the malformed ones too, are made up for the tests."""
 
 import csv
+import io
+import random
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from riskframe.__main__ import main
-from riskframe.plans import features
+from riskframe.plans import features, loading
 from riskframe.sources.catalog import load_catalog
-from riskframe.sources.csv_files import MISSING_MARKERS, open_csv, read_csv
-from riskframe.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
+from riskframe.sources.csv_files import open_csv, read_csv
+from riskframe.sources.csv_layout import MISSING_MARKERS
+from riskframe.sources.schemas import APPLICATION_FIELDS, APPLICATION_TABLES, HISTORY_TABLES
 from riskframe.sources.sinks import save_table
 from riskframe.sources.tables import read_table, read_tables
 from tests.comparison import assert_same_table
@@ -26,6 +30,20 @@ def small_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.fixture(params=[(17, 1), (230, 3), (2**27, 10_000)], ids=["tiny splits", "small splits", "one split"])
+def any_splits(spark, request):
+    settings = {
+        "spark.sql.files.maxPartitionBytes": request.param[0],
+        "spark.sql.execution.arrow.maxRecordsPerBatch": request.param[1],
+        "spark.sql.files.maxPartitionNum": 6,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def write(folder, content, name="bureau.csv", encoding="utf-8"):
     (folder / name).parent.mkdir(exist_ok=True)
     (folder / name).write_bytes(content.encode(encoding))
@@ -47,14 +65,14 @@ def test_parts_with_different_headers_are_refused(spark, tmp_path):
 
 
 def test_malformed_records_are_reported_or_fail_the_read(spark, tmp_path):
-    path = write(tmp_path, 'sk_id_curr,amt_credit\n1,2.5\n2,3,\n3\n4,abc\n5,"6\n6,7"\n\n7,NA\n8,"9\n')
+    path = write(tmp_path, 'sk_id_curr,amt_credit\n1,2.5\n2,3,\n3\n4,abc\n5,"6\n6,"7"x\n\n7,NA\n8,"9\n')
     table = open_csv(spark, path, SCHEMA)
     assert sorted(table.rows.collect()) == [(1, 2.5), (7, None)] and table.count() == (2, 6)
     assert {row.record: row.reason for row in table.malformed.where("endswith(file, 'bureau.csv')").collect()} == {
         "2,3,": "more or fewer fields than the header",
         "3": "more or fewer fields than the header",
         "4,abc": "unreadable number in amt_credit",
-        **dict.fromkeys(['5,"6', '6,7"', '8,"9'], "unclosed or misplaced quote"),
+        **dict.fromkeys(['5,"6', '6,"7"x', '8,"9'], "unclosed or misplaced quote"),
     }
     with pytest.raises(PySparkException, match="Malformed record in .*bureau.csv"):
         read_csv(spark, path, SCHEMA).select("sk_id_curr").count()
@@ -79,10 +97,101 @@ def test_quoted_line_breaks_survive_across_the_tasks_of_one_file(spark, tmp_path
     rows = [(key, texts[key % 11], texts[key % 7]) for key in range(77)]
     with open(tmp_path / "bureau.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("sk_id_curr", "credit_type", "credit_active"), *rows])
-        file.write('99,in"side,x\n')
+        file.write('98,in"side,x\n99,"closed"early,x\n')
     catalog = load_catalog(spark, str(tmp_path))
-    assert Counter(catalog.tables["bureau"].collect()) == Counter(rows)
-    assert [row.record for row in catalog.malformed_records().collect()] == ['99,in"side,x']
+    assert Counter(catalog.tables["bureau"].collect()) == Counter([*rows, (98, 'in"side', "x")])
+    assert [row.record for row in catalog.malformed_records().collect()] == ['99,"closed"early,x']
+
+
+@pytest.mark.usefixtures("any_splits")
+def test_a_bad_quote_costs_only_its_own_record(spark, tmp_path):
+    records = {
+        '1,"first\n99,ghost,7.0\nlast",1': (1, "first\n99,ghost,7.0\nlast", "1"),
+        '2,"never closed,2': None,
+        "3,plain,3": (3, "plain", "3"),
+        '4,5" disk,4': (4, '5" disk', "4"),
+        '5,x,"open in the last field': None,
+        '6,"",6': (6, None, "6"),
+        '7,disk of 5",7': (7, 'disk of 5"', "7"),
+        '8,"two\nlines","and\n\nthree"': (8, "two\nlines", "and\n\nthree"),
+        '9,surplus,field,"and\n98,ghost,7.0\nlines"': None,
+        '10,"stray before a quoted field': None,
+        '11,"a\n""b""",11': (11, 'a\n"b"', "11"),
+        '12,"cut o': None,
+    }
+    table = open_csv(spark, write(tmp_path, "\n".join(["id,name,n", *records])), "id int, name string, n string")
+    assert sorted(table.rows.collect()) == list(filter(None, records.values()))
+    assert Counter(row.record for row in table.malformed.collect()) == {bad: 1 for bad in records if not records[bad]}
+
+
+@pytest.mark.usefixtures("any_splits")
+def test_random_sound_files_read_as_pythons_parser_reads_them(spark, tmp_path):
+    draw, expected = random.Random(0), Counter()
+
+    def field():
+        content = "".join(draw.choices(['"', '"', ",", "\n", "\n", "\r\n", " ", "é", "\\", "#"], k=draw.randint(0, 4)))
+        must = content.startswith('"') or "," in content or "\n" in content
+        return '"' + content.replace('"', '""') + '"' if must or draw.random() < 0.2 else content
+
+    for part in range(5):
+        ending = draw.choice(["\n", "\r\n"])
+        content = ending.join(["a,b,c", *(f"{field()},{field()},{field()}" for _ in range(150))])
+        write(tmp_path, content + ending * (part % 2), f"parts.csv/{part}")
+        expected.update(map(tuple, list(csv.reader(io.StringIO(content, newline="")))[1:]))
+    rows = read_csv(spark, f"{tmp_path}/parts.csv", "a string, b string, c string").fillna("").collect()
+    assert Counter(rows) == expected and expected.total() == 750
+
+
+@pytest.mark.usefixtures("any_splits")
+def test_leading_lines_go_by_position(spark, tmp_path):
+    assert Counter(read_csv(spark, write(tmp_path, "a,b\nx,y\na,b\nx,y\n")).collect()) == {("x", "y"): 2, ("a", "b"): 1}
+    for part in "12":
+        write(tmp_path, f'"Export {part}, never closed and long\n\na,b\n{part},y"\na,b\n', f"titled.csv/{part}")
+    rows = read_csv(spark, f"{tmp_path}/titled.csv", skip_lines=2).collect()
+    assert sorted(rows) == [("1", 'y"'), ("2", 'y"'), ("a", "b"), ("a", "b")]
+
+
+@pytest.mark.usefixtures("any_splits")
+def test_a_field_that_stays_open_too_long_is_a_stray_quote(spark, tmp_path):
+    path = write(tmp_path, 'a,b\n0,"open\n' + "1,plain\n" * 100 + '2,inch"\n')
+    assert open_csv(spark, path, "a int, b string", max_record_bytes=100).count() == (101, 1)
+
+
+def test_numbers_and_dates_follow_the_layout_in_any_time_zone(spark, tmp_path):
+    lines = ["1.234,5;28.03.2021 02:30;28.03.2021 23:59", "1,2,3;;", "1;03/28/2021 02:30;", "-1,0E-3;NA;"]
+    options = {"header": False, "sep": ";", "decimal": ",", "thousands": ".", "date_format": "dd.MM.yyyy HH:mm"}
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        table = open_csv(spark, write(tmp_path, "\n".join(lines)), "x double, at timestamp_ntz, day date", **options)
+        rows, reasons = sorted(table.rows.collect()), {row.reason for row in table.malformed.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows == [(-0.001, None, None), (1234.5, datetime(2021, 3, 28, 2, 30), date(2021, 3, 28))]
+    assert reasons == {"unreadable number in x", "unreadable date in at"}
+
+
+def test_columns_without_a_header_are_named_or_numbered(spark, tmp_path):
+    path = write(tmp_path, "1;2,5;1.5\n2;3;2\n")
+    numbered = read_csv(spark, path, header=False, sep=";", decimal=",")
+    assert numbered.dtypes == [("c0", "bigint"), ("c1", "double"), ("c2", "string")] and numbered.count() == 2
+    assert read_csv(spark, path, "z int, x int", sep=";", names=["x", "y", "z"]).collect() == [(2, 2)]
+    for options in {"delimiter": ";"}, {"sep": '"'}, {"decimal": ""}, {"skip_lines": 5}:
+        with pytest.raises(ValueError):
+            open_csv(spark, path, **options)
+
+
+def test_files_of_different_layouts_become_one_table(spark, tmp_path):
+    gaps = [""] * (len(APPLICATION_FIELDS) - 5)
+    write(tmp_path, "\t".join(["1", "0", "03/04/2022 05:06:07", "1.5", *gaps, "a;b"]), "headerless.csv")
+    records = [["Title"], [], APPLICATION_FIELDS, ["1", "0", "04.03.2022 05:06:07", "1,5", *gaps, '"a;b"']]
+    write(tmp_path, "\n".join(map(";".join, records)), "continental.csv")
+    records = [APPLICATION_FIELDS, ["1", "0", "2022-03-04T05:06:07", "1.5", *gaps, "a;b"], ["2", '"cut']]
+    write(tmp_path, "\n".join(map(",".join, records)), "damaged.csv")
+    rows = loading.load_csv_layouts(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    same = (1, 0, datetime(2022, 3, 4, 5, 6, 7), 1.5, *[None] * len(gaps), "a;b")
+    assert sorted(rows) == [(layout, *same) for layout in ("continental", "damaged", "headerless")]
+    ((file, reason, record),) = read_table(spark, f"{tmp_path}/out", "rejected_records").collect()
+    assert file.endswith("damaged.csv") and (reason, record) == ("unclosed or misplaced quote", '2,"cut')
 
 
 def test_the_client_table_from_csv_equals_the_one_from_parquet(spark, small_data_dir, tmp_path):
