@@ -1,7 +1,7 @@
 """Feature derivation: per-row formulas, lags, and roll-ups of account histories to clients."""
 
 from riskframe.operators.features.aggregates import aggregate_groups
-from riskframe.operators.features.category_counts import CategoryCounts, long_category_counts
+from riskframe.operators.features.category_counts import CategoryCounts, HeldCategories
 from riskframe.operators.features.client_table import build_client_table
 from riskframe.operators.features.dates import add_date_features, add_time_features, add_year_spans
 from riskframe.operators.features.histories import (
@@ -17,6 +17,7 @@ from riskframe.operators.features.rollups import Recipe
 
 __all__ = [
     "CategoryCounts",
+    "HeldCategories",
     "Recipe",
     "add_date_features",
     "add_financial_ratios",
@@ -29,7 +30,6 @@ __all__ = [
     "build_client_table",
     "bureau_features",
     "card_features",
-    "long_category_counts",
     "pos_features",
     "previous_features",
 ]

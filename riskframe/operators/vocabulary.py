@@ -33,10 +33,6 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_categories(df, columns).groupBy("column_index", "category").count()
 
 
-class TooManyCategories(ValueError):
-    """Raised instead of making more columns than was allowed."""
-
-
 def list_categories(
     df: DataFrame, columns: Sequence[str], max_columns: int = MAX_GENERATED_COLUMNS
 ) -> dict[str, list[str]]:
@@ -45,7 +41,7 @@ def list_categories(
         return {}
     found = _distinct(df, columns).limit(max_columns + 1).collect()
     if len(found) > max_columns:
-        raise TooManyCategories(
+        raise ValueError(
             f"{list(columns)} hold over {max_columns} categories, too many to make a column of each; "
             "raise max_columns, group rare categories first, or use label or binary encoding"
         )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.columns import CLIENT_ID, LABEL, LOAN_ID, has_columns, melt, numeric_columns, stack_tables
 from riskframe.operators.features import (
-    CategoryCounts,
+    HeldCategories,
     add_financial_ratios,
     add_lag_features,
     add_pairwise_products,
@@ -20,22 +19,20 @@ from riskframe.operators.features import (
     build_client_table,
     bureau_features,
     card_features,
-    long_category_counts,
     pos_features,
     previous_features,
 )
 from riskframe.operators.features.aggregates import with_keys
+from riskframe.operators.features.category_counts import BLOCK_COLUMNS
 from riskframe.operators.features.client_table import SOURCE_TABLE
 from riskframe.operators.features.interactions import pairwise_terms, polynomial_terms
-from riskframe.operators.vocabulary import MAX_GENERATED_COLUMNS, TooManyCategories
+from riskframe.operators.vocabulary import MAX_GENERATED_COLUMNS
 from riskframe.runtime import map_by_item, new_folder
 from riskframe.sources.catalog import land_delivery
 from riskframe.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
 from riskframe.sources.sinks import deliver
 from riskframe.sources.tables import read_table, read_tables
 
-log = logging.getLogger(__name__)
-
 # The moment up to which recency is measured unless a job is given another.
 AS_OF = datetime(2024, 7, 1)
 
@@ -122,22 +119,18 @@ def card_client_features(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def history_category_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_columns: int = MAX_GENERATED_COLUMNS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, block_columns: int = BLOCK_COLUMNS
 ) -> DataFrame:
     """Count each client's bureau credits and earlier applications under every category.
 
-    The counts are also stored with a column per category, unless that takes more than ``max_columns``.
+    The counts are also stored with a column per category, however many, as ``ColumnBlocks`` of ``block_columns``.
     """
-    prefixes = {"bureau": "bureau", "previous_application": "prev"}
+    prefixes, folder = {"bureau": "bureau", "previous_application": "prev"}, output_dir or new_folder(spark, "counts")
 
     def count(name: str) -> DataFrame:
-        rows = with_keys(read_table(spark, data_dir, name), [CLIENT_ID], name)
-        try:
-            counts = CategoryCounts.learn(rows, prefixes[name], [CLIENT_ID], max_columns)
-            deliver(counts.wide(rows, [CLIENT_ID]), output_dir, f"{name}_category_counts")
-        except TooManyCategories as reason:
-            log.warning("The wide counts of %s were not stored: %s", name, reason)
-        return long_category_counts(rows, [CLIENT_ID])
+        counts = HeldCategories.count(with_keys(read_table(spark, data_dir, name), [CLIENT_ID], name), [CLIENT_ID])
+        counts.store_wide(f"{folder}/{name}_category_counts", prefixes[name], block_columns)
+        return counts.long()
 
     return stack_tables(map_by_item(spark, count, prefixes), SOURCE_TABLE)
 

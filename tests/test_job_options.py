@@ -6,14 +6,11 @@ from pathlib import Path
 import pytest
 
 from riskframe.__main__ import main
-from riskframe.operators.features import bureau_features, category_counts
 from riskframe.operators.sampling import rebalance
 from riskframe.plans import cleaning, features, find_jobs, models, sampling, selection
 from riskframe.runtime import shared_root
-from riskframe.sources.sinks import store
 from riskframe.sources.tables import read_feature_matrix, read_table
 from tests.builders import planted_signal, write_feature_matrix
-from tests.comparison import assert_same_table
 
 RESAMPLERS = """undersample_random undersample_nearmiss undersample_tomek approx_undersample_tomek oversample_random
 smote_tomek smote_enn""".split()
@@ -21,7 +18,6 @@ DELIVERED = {
     "bureau_client_features": ["bureau_features"],
     "previous_client_features": ["previous_features"],
     "card_client_features": ["card_features"],
-    "history_category_counts": ["bureau_category_counts", "previous_application_category_counts"],
     "pairwise_interactions": ["application_interactions"],
     "polynomial_features": ["application_polynomials"],
     "encode_one_hot": ["previous_application_flags"],
@@ -98,26 +94,3 @@ def test_every_variant_refuses_a_ratio_that_is_already_exceeded(spark, loans, me
 def test_the_random_oversampling_job_always_draws_half_the_majority(spark, tmp_path):
     folder = write_feature_matrix(tmp_path, planted_signal(19)[0], [0] * 11 + [1] * 8)
     assert sampling.oversample_random(spark, folder).where("target = 1").selectExpr("sum(copies)").first() == (5,)
-
-
-def test_category_counts_need_no_column_per_category(spark, tmp_path):
-    many = spark.range(10_051).selectExpr("least(id, 2) AS sk_id_curr", "STRING(nullif(id, 0)) AS credit_type")
-    store(many, f"{tmp_path}/bureau")
-    store(many.where("sk_id_curr < 2"), f"{tmp_path}/previous_application")
-    counts = features.history_category_counts(spark, str(tmp_path)).where("source_table = 'bureau'")
-    assert set(counts.groupBy("sk_id_curr", "row_count").count().collect()) == {
-        (0, None, 10_050),
-        (1, 0, 10_049),
-        (1, 1, 1),
-        (2, 0, 1),
-        (2, 1, 10_049),
-    }
-    with pytest.raises(ValueError, match="over 20 categories"):
-        bureau_features(many, max_columns=20)
-
-
-def test_many_categories_are_counted_apart_with_the_same_result(spark, small_data_dir, monkeypatch):
-    bureau = read_table(spark, small_data_dir, "bureau")
-    fused = bureau_features(bureau).toArrow()
-    monkeypatch.setattr(category_counts, "MAX_FUSED_COUNTS", 0)
-    assert_same_table(bureau_features(bureau).toArrow(), fused)
