@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.functions.columns import LABEL, keep, require_columns, where_all
 from riskframe.functions.expressions import array_of, column, quoted, text
-from riskframe.operators.statistics import Moments, column_moments
+from riskframe.operators.statistics import Moments, column_moments, moments_by_group
 
 MAX_CLASSES = 1000
 
@@ -34,13 +35,26 @@ def feature_array(features: Sequence[str]) -> str:
     return array_of(map(feature_value, features))
 
 
+class Origin(NamedTuple):
+    """The table that a subset was cut from, and the SQL condition that its rows meet."""
+
+    rows: DataFrame
+    condition: str
+
+
+def shared_rows(subsets: Sequence[Examples]) -> DataFrame | None:
+    """The table that all these examples are subsets of, if there is one. One scan of it then serves them all."""
+    tables = [subset.origin and subset.origin.rows for subset in subsets]
+    return tables[0] if tables and all(table is tables[0] for table in tables) else None
+
+
 @dataclass(frozen=True, eq=False)
 class Examples:
     """Rows with numeric ``features``, a class ``label`` and a unique ``row_id`` of any type.
 
     ``weight`` may name a column of training weights. Class sizes and the features' moments are
     measured on first use, and handed on in the ``known_`` fields for as long as they hold;
-    so change the rows through :meth:`with_rows` or :meth:`where`.
+    so change the rows through :meth:`with_rows`, :meth:`where` or :meth:`subset`.
     """
 
     rows: DataFrame
@@ -50,6 +64,8 @@ class Examples:
     weight: str | None = None
     known_counts: dict[object, int] = field(default_factory=dict, repr=False)
     known_moments: dict[str, Moments] = field(default_factory=dict, repr=False)
+    known_class_moments: dict[str, list[Moments]] = field(default_factory=dict, repr=False)
+    origin: Origin | None = field(default=None, repr=False)
 
     @classmethod
     def complete(
@@ -79,6 +95,13 @@ class Examples:
         self.known_moments.update(column_moments(self.rows, unknown))
         return {name: self.known_moments[name] for name in self.features if name in self.known_moments}
 
+    @property
+    def class_moments(self) -> dict[str, list[Moments]]:
+        """The moments of each feature within every class in which it has values."""
+        unknown = [name for name in self.features if name not in self.known_class_moments]
+        self.known_class_moments.update(moments_by_group(self.rows, unknown, [self.label]))
+        return {name: self.known_class_moments.get(name, []) for name in self.features}
+
     @property
     def size(self) -> int:
         """The number of rows."""
@@ -89,9 +112,16 @@ class Examples:
         """The rows reduced to id, label, features and any weight."""
         return keep(self.rows, [self.row_id, self.label, *self.features, *filter(None, [self.weight])])
 
+    def require_trainable(self) -> None:
+        """Raise ``ValueError`` unless there are features, and rows of just the classes 0 and 1."""
+        if set(self.class_counts) != {0, 1}:
+            raise ValueError(f"Training needs rows of both classes 0 and 1, but got {self.class_counts}")
+        if not self.features:
+            raise ValueError("Training needs at least one feature")
+
     def with_rows(self, rows: DataFrame, counts: Mapping[object, int] | None = None) -> Examples:
         """The same columns over other rows, whose class sizes may be known."""
-        return replace(self, rows=rows, known_counts=dict(counts or {}), known_moments={})
+        return Examples(rows, self.features, self.label, self.row_id, self.weight, dict(counts or {}))
 
     def with_features(self, features: Sequence[str]) -> Examples:
         """The same rows with other features."""
@@ -101,6 +131,10 @@ class Examples:
         """The rows that meet a condition."""
         return self.with_rows(self.rows.where(condition))
 
+    def subset(self, condition: str, counts: Mapping[object, int] | None = None) -> Examples:
+        """Like :meth:`where`, but remembering the ``origin``, so that several subsets can be learned from together."""
+        return replace(self.with_rows(self.rows.where(condition), counts), origin=Origin(self.rows, condition))
+
     def of_classes(self, *labels: object) -> Examples:
         """The rows of the given classes."""
         counts = {label: size for label, size in self.class_counts.items() if label in labels}

@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.classification import GBTClassifier
+
 from riskframe.functions.arguments import require_choice
 from riskframe.functions.draws import DEFAULT_SEED
 from riskframe.operators.examples import Examples
 from riskframe.operators.models import Learner
+from riskframe.operators.selection.forest import SHARD_ROWS, grow_forest, pooled_importances
 from riskframe.operators.selection.mutual_information import mutual_information
 from riskframe.operators.selection.ranking import Ranking, wanted_count
-from riskframe.operators.statistics import Moments, moments_by_group
+from riskframe.operators.statistics import Moments
 
-# Ranking forests are grown in full, as far as Spark ML allows. Such a forest has nodes in proportion to its
+# A forest that must also predict is grown in full, as far as Spark ML allows. It has nodes in proportion to its
 # rows and is held in one process, so it learns from a bounded number of them.
 MAX_TREE_DEPTH = 30
 FOREST_ROWS = 100_000
@@ -21,8 +24,7 @@ FOREST_ROWS = 100_000
 
 def select_by_anova(examples: Examples, n_features: int | None = None) -> Ranking:
     """Select by the one-way ANOVA F statistic, which is ``None`` where it is undefined or infinite."""
-    by_class = moments_by_group(examples.rows, examples.features, [examples.label])
-    scores = {name: _f_statistic(by_class.get(name, [])) for name in examples.features}
+    scores = {name: _f_statistic(classes) for name, classes in examples.class_moments.items()}
     return Ranking.top(examples, scores, wanted_count(examples, n_features))
 
 
@@ -50,15 +52,16 @@ def ranking_trees(
     max_depth: int | None = None,
     max_rows: int | None = FOREST_ROWS,
 ) -> Learner:
-    """The unweighted random forest (``rf``) or boosted trees (``gb``) that features are ranked with.
+    """An unweighted random forest (``rf``) or boosted trees (``gb``), which both rank features and predict.
 
     ``max_depth`` defaults to 30 for the forest and 3 for boosting. The forest is fitted to a stratified
     sample of about ``max_rows`` if there are more, or with ``None`` to all; boosting always takes all.
     """
     require_choice(model_type, ("rf", "gb"), "tree model")
     if model_type == "gb":
-        shape = {"maxIter": n_estimators, "maxDepth": max_depth or 3, "subsamplingRate": 1.0}
-        return Learner.of("boosted_plain", **shape, seed=seed)
+        # Spark ML's boosted trees measure a split by its decrease in impurity, as the forests do.
+        shape = {"maxIter": n_estimators, "maxDepth": max_depth or 3, "stepSize": 0.1, "seed": seed}
+        return Learner("boosted_ranking", GBTClassifier, shape)
     shape = {"numTrees": n_estimators, "maxDepth": max_depth or MAX_TREE_DEPTH, "minInstancesPerNode": 1}
     return Learner.of("random_forest", **shape, max_rows=max_rows, class_weight=None, seed=seed)
 
@@ -70,23 +73,30 @@ def rank_by_tree_importance(
     n_estimators: int = 100,
     seed: int = DEFAULT_SEED,
     max_depth: int | None = None,
-    max_rows: int | None = FOREST_ROWS,
+    max_rows: int = SHARD_ROWS,
 ) -> Ranking:
-    """Score features by their share of the decrease in impurity of :func:`ranking_trees`; by default all stay."""
+    """Score features by their share of the decrease in impurity in a forest (``rf``) or boosted trees (``gb``).
+
+    Both learn from every row, and by default all features stay. The forest's trees are grown in full unless given a
+    ``max_depth``, each on a shard of about ``max_rows`` at most; see ``forest.grow_forest``.
+    """
     count = len(examples.features) if n_features is None else wanted_count(examples, n_features)
-    learner = ranking_trees(model_type, n_estimators, seed, max_depth, max_rows)
-    return Ranking.top(examples, learner.fit(examples).importances, count)
+    if model_type == "rf":
+        importances = pooled_importances(examples, grow_forest(examples, n_estimators, max_depth, max_rows, seed))
+    else:
+        importances = ranking_trees(model_type, n_estimators, seed, max_depth).fit(examples).importances
+    return Ranking.top(examples, importances, count)
 
 
 def select_by_forest(
     examples: Examples,
     n_features: int | None = None,
     seed: int = DEFAULT_SEED,
-    max_depth: int = MAX_TREE_DEPTH,
-    max_rows: int | None = FOREST_ROWS,
+    max_depth: int | None = None,
+    max_rows: int = SHARD_ROWS,
 ) -> Ranking:
-    """Select at most ``n_features``, each of at least average importance to the forest of :func:`ranking_trees`."""
+    """Select at most ``n_features``, each of at least average importance in :func:`rank_by_tree_importance`."""
     count = wanted_count(examples, n_features)
-    importances = ranking_trees(seed=seed, max_depth=max_depth, max_rows=max_rows).fit(examples).importances
+    importances = rank_by_tree_importance(examples, seed=seed, max_depth=max_depth, max_rows=max_rows).scores
     above_average = sum(importance >= 1 / len(importances) for importance in importances.values())
     return Ranking.top(examples, importances, min(count, above_average))
