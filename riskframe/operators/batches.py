@@ -15,6 +15,7 @@ from riskframe.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_FETCHED_PARTIAL_SUMS = 200_000
+MAX_GATHERED_VALUES = 2**22
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -50,3 +51,28 @@ def sum_over_batches(
         sums = sums.groupBy("cell").sum("value")
     cells, values = (found.to_numpy() for found in sums.toArrow().columns)
     return np.bincount(cells, values, minlength=size).reshape(shape)
+
+
+def sum_dense(
+    df: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], partitions: int
+) -> np.ndarray:
+    """Like :func:`sum_over_batches` for sums that are taken again and again, over a known number of ``partitions``.
+
+    Each task's sum travels as one value. They are merged in as many rounds as keep every receiver's share bounded.
+    """
+
+    def add_up(term: Callable[[pa.RecordBatch], np.ndarray], rows: DataFrame) -> DataFrame:
+        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"total": [sum(map(term, batches), np.zeros(shape)).tobytes()]})
+
+        return rows.mapInArrow(sum_partition, "total binary")
+
+    def merge(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in sums["total"]), np.zeros(shape))
+
+    sums, fan_in = add_up(summand, df), max(2, MAX_GATHERED_VALUES // math.prod(shape))
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
+        numbered = sums.selectExpr("total", f"spark_partition_id() % {partitions} AS receiver")
+        sums = add_up(merge, numbered.repartitionById(partitions, "receiver"))
+    return merge(sums.toArrow())

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,16 +13,21 @@ from pyspark.sql import DataFrame
 from riskframe.functions.arguments import best_first, require_choice
 from riskframe.functions.columns import feature_columns, keep, project, require_columns
 from riskframe.functions.draws import DEFAULT_SEED
-from riskframe.functions.expressions import column, number, quoted
+from riskframe.functions.expressions import column, number, pick, quoted
 from riskframe.operators.cleaning import Cleaner
+from riskframe.operators.cleaning.subsets import can_fit_together, fit_together
 from riskframe.operators.evaluation.summary import LOSSES, MEASURES
-from riskframe.operators.examples import Examples
+from riskframe.operators.examples import Examples, shared_rows
 from riskframe.operators.models import CrossValidation, Learner, RiskModel, TrainingRun
+from riskframe.operators.models.risk_model import score_subsets
 from riskframe.operators.models.runs import RUN_MEASURES
 from riskframe.operators.models.validation import Spread, validate_on
 from riskframe.operators.selection import select_features
 from riskframe.operators.splits import SPLIT, make_folds
-from riskframe.runtime import local_frame, map_by_item, map_concurrently
+from riskframe.runtime import local_frame, map_by_item, map_concurrently, materialize
+
+# Subsets are learned together for as long as a copy of the features for each stays within so many columns.
+MAX_SHARED_COLUMNS = 1000
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,52 @@ class Chain:
             return replace(learner.fit_base_rate(varying), cleaner=for_scoring)
         return replace(learner.fit(select_features(varying, self.selection).examples), cleaner=for_scoring)
 
+    def fit_many(self, subsets: Sequence[Examples]) -> list[RiskModel]:
+        """Like :meth:`fit` for each of several subsets with the same features, such as the folds of a table.
+
+        If the features are numbers and no row is trimmed, the subsets share the scans of cleaning, of selection by
+        variance and ANOVA, and of logistic fits. Other steps run side by side.
+        """
+        table, features = shared_rows(subsets), subsets[0].features
+        per_scan = MAX_SHARED_COLUMNS // max(1, len(features))
+        if not (table and per_scan > 1 and can_fit_together(self.cleaning, table, features)):
+            return map_concurrently(subsets[0].spark, self.fit, subsets)
+        groups = [subsets[first : first + per_scan] for first in range(0, len(subsets), per_scan)]
+        return sum(map_concurrently(table.sparkSession, self._fit_together, groups), [])
+
+    def _fit_together(self, subsets: Sequence[Examples]) -> list[RiskModel]:
+        learner, table, first = Learner.of(**self.model), shared_rows(subsets), subsets[0]
+        conditions = [subset.origin.condition for subset in subsets]
+        cleaners, copies = fit_together(Cleaner(self.cleaning), table, first.features, conditions)
+        wide = first.with_rows(copies.masked).with_features([name for own in copies.names for name in own.values()])
+        uses_anova = self.selection.get("feature_importance", {}).get("method") == "f_classif"
+        moments, class_moments = wide.moments, wide.class_moments if uses_anova else {}
+
+        def select(place: int) -> Examples:
+            subset, copy_of = subsets[place], copies.names[place]
+            varying = [name for name, copy in copy_of.items() if copy in moments and moments[copy].variance > 0]
+            prepared = replace(
+                subset.with_rows(cleaners[place].transform(subset.table), subset.class_counts),
+                features=varying,
+                known_moments={name: moments[copy_of[name]] for name in varying},
+                known_class_moments={name: class_moments[copy_of[name]] for name in varying if uses_anova},
+            )
+            return select_features(prepared, self.selection).examples if varying else prepared
+
+        selected = map_concurrently(first.spark, select, range(len(subsets)))
+        training = {
+            place: first.with_rows(copies.rows)
+            .subset(conditions[place], examples.class_counts)
+            .with_features([copies.names[place][name] for name in examples.features])
+            for place, examples in enumerate(selected)
+            if examples.features
+        }
+        fitted = dict(zip(training, learner.fit_many(list(training.values())), strict=True))
+        return [
+            replace(fitted.get(place) or learner.fit_base_rate(examples), features=examples.features, cleaner=cleaner)
+            for place, (examples, cleaner) in enumerate(zip(selected, cleaners, strict=True))
+        ]
+
 
 @dataclass(frozen=True, eq=False)
 class Tuning:
@@ -85,33 +135,36 @@ def tune(
     if not chains:
         raise ValueError("At least one configuration is needed")
     dealt, sign = make_folds(examples, folds, seed), -1 if metric in LOSSES else 1
-    trials = map_by_item(examples.spark, lambda name: validate_on(dealt, chains[name].fit, metric), sorted(chains))
+    names = sorted(chains)
+    trials = map_by_item(examples.spark, lambda name: validate_on(dealt, chains[name].fit_many, metric), names)
     best = best_first({name: trial.spread.mean and sign * trial.spread.mean for name, trial in trials.items()})[0]
     return Tuning(chains, trials, best, chains[best].fit(examples))
 
 
 @dataclass(frozen=True, eq=False)
 class Backtest:
-    """By each period's first day, the run that trained on all earlier rows and has the period as its ``test`` split."""
+    """By each period's first day, the run that trained on all earlier rows and has the period as its ``test`` split.
+
+    ``scored`` holds the scores of all runs, with the run's position as ``subset``.
+    """
 
     examples: Examples
     runs: Mapping[date, TrainingRun]
+    scored: DataFrame
 
     def scores(self) -> DataFrame:
         """Each scored row's id, label, ``period_start``, ``train_rows``, ``score`` and its period's ``roc_auc``."""
-        own = [quoted(self.examples.row_id), quoted(self.examples.label)]
-        nothing = ["DATE(NULL) AS period_start", "0L AS train_rows", "0D AS score", "0D AS roc_auc"]
-        parts = (
-            run.scored.where(f"{SPLIT} = 'test'").selectExpr(
-                *own,
-                f"DATE'{start}'",
-                f"{run.metrics['train']['row_count']}L",
-                "score",
-                number(run.metrics["test"]["roc_auc"]),
-            )
-            for start, run in self.runs.items()
+        starts = (f"DATE'{start}'" for start in self.runs)
+        sizes = (f"{run.metrics['train']['row_count']}L" for run in self.runs.values())
+        aucs = (number(run.metrics["test"]["roc_auc"]) for run in self.runs.values())
+        return self.scored.where(f"{SPLIT} = 'test'").selectExpr(
+            quoted(self.examples.row_id),
+            quoted(self.examples.label),
+            f"DATE({pick(starts, 'subset')}) AS period_start",
+            f"BIGINT({pick(sizes, 'subset')}) AS train_rows",
+            "score",
+            f"DOUBLE({pick(aucs, 'subset')}) AS roc_auc",
         )
-        return reduce(DataFrame.union, parts, self.examples.rows.selectExpr(*own, *nothing).limit(0))
 
     def measures(self) -> DataFrame:
         """A row per period for its training rows, and one for the rows that it scored."""
@@ -144,14 +197,14 @@ def backtest(examples: Examples, time_column: str, chain: Chain, months: int = 3
         training_counts.setdefault(period, dict(sorted(earlier.items())))
         earlier[label] += size
 
-    def replay(period: int) -> TrainingRun:
-        model = chain.fit(examples.with_rows(rows.where(f"_period < {period}"), training_counts[period]))
-        so_far = project(rows.where(f"_period <= {period}"), {SPLIT: f"IF(_period < {period}, 'train', 'test')"})
-        return TrainingRun.of(model, examples.with_rows(so_far))
-
-    periods = {
-        date(period * months // 12, period * months % 12 + 1, 1): period
-        for period, counts in training_counts.items()
-        if len(counts) > 1
-    }
-    return Backtest(examples, map_by_item(examples.spark, lambda start: replay(periods[start]), periods))
+    periods = [period for period, counts in training_counts.items() if len(counts) > 1]
+    if not periods:
+        return Backtest(examples, {}, project(rows.limit(0), {SPLIT: "''", "subset": "0", "score": "0D"}))
+    dated = examples.with_rows(rows)
+    models = chain.fit_many([dated.subset(f"_period < {period}", training_counts[period]) for period in periods])
+    so_far = [dated.subset(f"_period <= {period}") for period in periods]
+    scored = score_subsets(models, so_far, [examples.row_id, examples.label, "_period"])
+    split = f"IF(_period < {pick(map(str, periods), 'subset')}, 'train', 'test')"
+    scored = materialize(project(scored, {SPLIT: split}, drop=["_period"]))
+    starts = (date(period * months // 12, period * months % 12 + 1, 1) for period in periods)
+    return Backtest(examples, dict(zip(starts, TrainingRun.of_many(models, scored, examples.label))), scored)

@@ -1,4 +1,4 @@
-"""Training, storing, applying and validating Spark ML classifiers of a 0/1 outcome."""
+"""Training, storing, applying and validating classifiers of a 0/1 outcome."""
 
 from riskframe.operators.models.learner import MODEL_TYPES, Learner
 from riskframe.operators.models.risk_model import RiskModel, read_metadata, score_table

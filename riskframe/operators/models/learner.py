@@ -3,49 +3,51 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     ProbabilisticClassificationModel,
     ProbabilisticClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.arguments import require_choice, require_options
-from riskframe.functions.draws import DEFAULT_SEED
-from riskframe.functions.expressions import column
-from riskframe.operators.examples import Examples, feature_array
-from riskframe.operators.models.logistic import LogisticModel, fit_logistic
+from riskframe.functions.draws import DEFAULT_SEED, random_key
+from riskframe.functions.expressions import column, quoted
+from riskframe.operators.examples import Examples, feature_array, shared_rows
+from riskframe.operators.models.boosting import BoostedTrees, Boosting
+from riskframe.operators.models.logistic import LogisticModel, LogisticProblem, fit_logistic
 from riskframe.operators.models.risk_model import CLASSIFIER_COLUMNS, RiskModel
 from riskframe.operators.sampling.weights import balanced_weights, listed_weight
 from riskframe.operators.splits import stratified_sample
-from riskframe.runtime import cached, materialize
+from riskframe.runtime import cached, map_concurrently, materialize
 
 MIN_VALUES_PER_TASK = 250_000
 MAX_VALUES_PER_TASK = 4_000_000
 
+_SHARED_PARAMETERS = ("class_weight", "max_rows", "tasks")
+
 
 @dataclass(frozen=True, eq=False)
 class Learner:
-    """``LogisticModel`` or any Spark ML classifier that gives probabilities, with its parameters.
+    """``LogisticModel``, ``BoostedTrees`` or any Spark ML classifier that gives probabilities, with its parameters.
 
     Besides the classifier's own parameters there is ``class_weight``: ``"balanced"`` for equal class
     totals, ``"odds"`` to weigh positives by negatives over positives, or a weight per class.
     ``max_rows`` fits to a stratified sample of about that size if there are more rows, and ``tasks`` is
-    the number of tasks that share them. Random draws follow that number, so by default it depends on
+    the number of tasks that share them. Spark ML's draws follow that number, so by default it depends on
     the size of the table alone and not on the cluster.
     """
 
     model_type: str
-    classifier: type[ProbabilisticClassifier] | type[LogisticModel]
+    classifier: type[ProbabilisticClassifier] | type[LogisticModel] | type[BoostedTrees]
     parameters: Mapping[str, Any] = field(default_factory=dict)
 
     @staticmethod
@@ -60,32 +62,76 @@ class Learner:
 
         A logistic fit that starts from a ``similar`` model needs so few scans that it caches nothing.
         """
-        if set(examples.class_counts) != {0, 1}:
-            raise ValueError(f"Training needs rows of both classes 0 and 1, but got {examples.class_counts}")
-        if not examples.features:
-            raise ValueError("Training needs at least one feature")
-        settings = dict(self.parameters)
-        examples = stratified_sample(examples, settings.pop("max_rows", None), settings.get("seed", DEFAULT_SEED))
-        tasks = settings.pop("tasks", None) or _task_count(examples, settings.get("numTrees", 1))
-        weights = _class_weights(settings.pop("class_weight", None), examples.class_counts)
+        examples.require_trainable()
+        seed = self.parameters.get("seed", DEFAULT_SEED)
+        examples = stratified_sample(examples, self.parameters.get("max_rows"), seed)
         if self.classifier is LogisticModel:
-            require_options(fit_logistic, settings, self.model_type)
-            rows = _training_rows(examples, examples.table.coalesce(tasks), weights)
-            with nullcontext() if similar else cached(rows):
-                fitted = fit_logistic(rows, tasks, _starting_point(examples, weights, similar), **settings)
-        else:
-            fitted = self._fit_with_spark_ml(examples, weights, tasks, settings)
-        return RiskModel(fitted, list(examples.features), self.model_type, self.parameters)
+            return self._fit_logistic([examples.subset("true", examples.class_counts)], [similar])[0]
+        fit = self._fit_boosted if self.classifier is BoostedTrees else self._fit_with_spark_ml
+        return RiskModel(fit(examples), list(examples.features), self.model_type, self.parameters)
+
+    def fit_many(self, subsets: Sequence[Examples], similar: Sequence[RiskModel] | None = None) -> list[RiskModel]:
+        """Like :meth:`fit` for each of several examples, side by side.
+
+        Logistic models of subsets of one table share their scans, so many of them take no more than the slowest alone.
+        """
+        similar = similar or [None] * len(subsets)
+        if self.classifier is LogisticModel and shared_rows(subsets) and not self.parameters.get("max_rows"):
+            return self._fit_logistic(subsets, similar)
+        return subsets and map_concurrently(subsets[0].spark, lambda pair: self.fit(*pair), zip(subsets, similar))
 
     def fit_base_rate(self, examples: Examples) -> RiskModel:
         """The model for rows without a usable feature, which gives each the weighted share of class 1."""
-        weights = _class_weights(self.parameters.get("class_weight"), examples.class_counts)
-        intercept_only = _starting_point(examples.with_features([]), weights, None)
+        intercept_only = _starting_point(examples.with_features([]), self._weights(examples), None)
         return RiskModel(intercept_only, [], self.model_type, self.parameters)
 
-    def _fit_with_spark_ml(
-        self, examples: Examples, weights: Mapping[int, float], tasks: int, settings: Mapping[str, Any]
-    ) -> ProbabilisticClassificationModel:
+    @property
+    def _settings(self) -> dict[str, Any]:
+        """The classifier's own parameters."""
+        return {name: value for name, value in self.parameters.items() if name not in _SHARED_PARAMETERS}
+
+    def _weights(self, examples: Examples) -> Mapping[int, float]:
+        return _class_weights(self.parameters.get("class_weight"), examples.class_counts)
+
+    def _tasks(self, examples: Examples, models_per_scan: int) -> int:
+        return self.parameters.get("tasks") or _task_count(examples, models_per_scan)
+
+    def _fit_logistic(self, subsets: Sequence[Examples], similar: Sequence[RiskModel | None]) -> list[RiskModel]:
+        require_options(fit_logistic, self._settings, self.model_type)
+        features = list(dict.fromkeys(name for subset in subsets for name in subset.features))
+        places, weights, problems = {name: place for place, name in enumerate(features)}, [], []
+        for subset, model in zip(subsets, similar, strict=True):
+            subset.require_trainable()
+            by_class = self._weights(subset)
+            weights.append(F.when(F.expr(subset.origin.condition), _row_weight(subset, by_class)).otherwise(0.0))
+            start = _starting_point(subset, by_class, model)
+            problems.append(LogisticProblem(start, [places[name] for name in subset.features]))
+        tasks = max(self._tasks(subset, len(subsets)) for subset in subsets)
+        rows = shared_rows(subsets).where(" OR ".join(f"({subset.origin.condition})" for subset in subsets))
+        rows = rows.coalesce(tasks).select(
+            column(subsets[0].label).cast("double").alias("_label"),
+            F.array(*weights).alias("_weights"),
+            F.expr(feature_array(features)).alias("_features"),
+        )
+        with nullcontext() if all(similar) else cached(rows):
+            fitted = fit_logistic(rows, tasks, problems, **self._settings)
+        return [
+            RiskModel(model, list(subset.features), self.model_type, self.parameters)
+            for model, subset in zip(fitted, subsets, strict=True)
+        ]
+
+    def _fit_boosted(self, examples: Examples) -> BoostedTrees:
+        for name in self._settings:
+            require_choice(name, [known.name for known in fields(Boosting)], f"option of {self.model_type}")
+        boosting, weights = Boosting(**self._settings), self._weights(examples)
+        draw = F.expr(random_key(boosting.seed, "boosting", quoted(examples.row_id))).alias("_draw")
+        rows = _training_rows(examples, examples.table, weights, draw)
+        intercept = _starting_point(examples, weights, None).intercept
+        return boosting.fit(rows, examples.size, len(examples.features), self._tasks(examples, 1), intercept)
+
+    def _fit_with_spark_ml(self, examples: Examples) -> ProbabilisticClassificationModel:
+        settings, weights = self._settings, self._weights(examples)
+        tasks = self._tasks(examples, settings.get("numTrees", 1))
         estimator = self.classifier()
         weighting = {"weightCol": "_weight"} if weights or examples.weight else {}
         for name, value in {**settings, **CLASSIFIER_COLUMNS, **weighting}.items():
@@ -120,18 +166,24 @@ def _task_count(examples: Examples, models_per_scan: int) -> int:
     return max(2, worthwhile, math.ceil(values / MAX_VALUES_PER_TASK))
 
 
-def _training_rows(examples: Examples, rows: DataFrame, weights: Mapping[int, float]) -> DataFrame:
-    weight = listed_weight("_label", weights) * (column(examples.weight) if examples.weight else 1)
+def _row_weight(examples: Examples, weights: Mapping[int, float]) -> Column:
+    return listed_weight(examples.label, weights) * (column(examples.weight) if examples.weight else 1)
+
+
+def _training_rows(examples: Examples, rows: DataFrame, weights: Mapping[int, float], *others: Column) -> DataFrame:
     classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}  # Saves Spark ML a scan to find them.
     return rows.withColumn("_label", column(examples.label).cast("double")).select(
         F.col("_label").alias("_label", metadata=classes),
-        weight.alias("_weight"),
+        _row_weight(examples, weights).alias("_weight"),
         F.expr(feature_array(examples.features)).alias("_features"),
+        *others,
     )
 
 
 _DEEP_TREES = {"minInstancesPerNode": 5, "class_weight": "balanced", "seed": DEFAULT_SEED}
 _BOOSTING = {"maxIter": 100, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": DEFAULT_SEED}
+_SAMPLED_BOOSTING = {"columnSamplingRate": 0.8, **_BOOSTING}
+_FULL_LEVELS = {"maxLeaves": None, "minInstancesPerNode": 1, "minCurvature": 1.0}
 
 # Each model type with its default parameters.
 MODEL_TYPES = {
@@ -146,15 +198,14 @@ MODEL_TYPES = {
         ),
         Learner(
             "boosted_depthwise",
-            GBTClassifier,
-            {"maxDepth": 6, "featureSubsetStrategy": "0.8", "class_weight": "odds", **_BOOSTING},
+            BoostedTrees,
+            {"maxDepth": 6, "regParam": 1.0, "class_weight": "odds", **_FULL_LEVELS, **_SAMPLED_BOOSTING},
         ),
-        # Spark ML grows trees level by level, and five levels give up to 32 leaves.
         Learner(
             "boosted_leafwise",
-            GBTClassifier,
-            {"maxDepth": 5, "featureSubsetStrategy": "0.8", "class_weight": "balanced", **_BOOSTING},
+            BoostedTrees,
+            {"maxDepth": None, "maxLeaves": 31, "class_weight": "balanced", **_SAMPLED_BOOSTING},
         ),
-        Learner("boosted_plain", GBTClassifier, {"maxDepth": 5, **_BOOSTING}),
+        Learner("boosted_plain", BoostedTrees, {"maxDepth": 5, **_FULL_LEVELS, **_BOOSTING}),
     )
 }

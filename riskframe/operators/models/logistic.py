@@ -4,21 +4,25 @@ Credit features are strongly correlated. On them Spark ML's L-BFGS takes some fo
 before small coefficients are precise enough to be ranked. Newton's method reaches the optimum in
 about six scans, or three from a related model. For thousands of features or an L1 penalty, give
 ``Learner`` Spark ML's ``LogisticRegression`` instead.
+
+Models of one table, such as those of its folds, take their steps together: a scan sums the derivatives
+of all that have not yet converged.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.functions.expressions import number
-from riskframe.operators.batches import as_matrix, sum_over_batches
+from riskframe.operators.batches import as_matrix, sum_dense
 from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,22 +49,53 @@ def _balanced_sum(terms: Sequence[str]) -> str:
     return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
 
 
-def fit_logistic(
-    rows: DataFrame, partitions: int, start: LogisticModel, C: float = 1.0, maxIter: int = 1000, tol: float = 1e-11
-) -> LogisticModel:
-    """Minimize the weighted log loss plus the squared coefficients over 2C; the intercept is free.
+class LogisticProblem(NamedTuple):
+    """One model to fit: where its search starts, and the places of its features among the shared ones."""
+
+    start: LogisticModel
+    columns: Sequence[int]
+
 
-    ``rows`` hold ``_label``, ``_weight`` and the array ``_features``. The search ends with the step
-    that is expected to lower the objective by less than the share ``tol``.
+def fit_logistic(
+    rows: DataFrame,
+    partitions: int,
+    problems: Sequence[LogisticProblem],
+    C: float = 1.0,
+    maxIter: int = 1000,
+    tol: float = 1e-11,
+) -> list[LogisticModel]:
+    """For each problem, minimize the weighted log loss plus the squared coefficients over 2C; the intercept is free.
+
+    ``rows`` hold ``_label``, the array ``_features``, and in ``_weights`` a weight per problem, 0 to leave the row out.
+    A search ends with the step that is expected to lower the objective by less than the share ``tol``.
     """
-    if C <= 0:
-        raise ValueError(f"C must be positive, not {C}")
+    if C <= 0 or maxIter < 1:
+        raise ValueError(f"C and maxIter must be positive, not {C} and {maxIter}")
+    searches = [_newton_search(problem.start, C, maxIter, tol) for problem in problems]
+    trials, models = dict(enumerate(map(next, searches))), {}
+    while trials:
+        asked = [(place, problems[place].columns, trial) for place, trial in trials.items()]
+        ends = np.cumsum([(len(trial) + 2) * len(trial) for trial in trials.values()])
+        sums = sum_dense(rows, partial(_all_derivatives, asked), (int(ends[-1]),), partitions)
+        for (place, _, trial), own in zip(asked, np.split(sums, ends[:-1]), strict=True):
+            try:
+                trials[place] = searches[place].send(own.reshape(-1, len(trial)))
+            except StopIteration as converged:
+                models[place] = converged.value
+                del trials[place]
+    return [models[place] for place in range(len(problems))]
+
+
+def _newton_search(
+    start: LogisticModel, C: float, maxIter: int, tol: float
+) -> Generator[np.ndarray, np.ndarray, LogisticModel]:
+    """Yield the parameters to try, and receive the summed :func:`_derivatives` at them."""
     current = np.array([start.intercept, *start.coefficients])
     penalty = np.r_[0, np.full(len(start.coefficients), 1 / C)]
     lowest, step = np.inf, np.zeros_like(current)
     for _ in range(maxIter):
         trial = current + step
-        sums = sum_over_batches(rows, partial(_derivatives, trial), (len(trial) + 2, len(trial)), partitions)
+        sums = yield trial
         objective = sums[0, 0] + penalty @ trial**2 / 2
         if objective > lowest * (1 + tol):
             step /= 2
@@ -77,10 +112,19 @@ def fit_logistic(
     return LogisticModel(current[1:].tolist(), float(current[0]))
 
 
-def _derivatives(parameters: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """A batch's loss, gradient and Hessian, stacked as the rows of one matrix."""
-    features = np.column_stack([np.ones(batch.num_rows), as_matrix(batch["_features"], len(parameters) - 1)])
-    signs, weights = 1 - 2 * batch["_label"].to_numpy(), batch["_weight"].to_numpy()
+def _all_derivatives(asked: Sequence[tuple[int, Sequence[int], np.ndarray]], batch: pa.RecordBatch) -> np.ndarray:
+    """The derivatives of each asked problem on its own rows and columns of a batch, one after another."""
+    features, weights = (as_matrix(batch[name], len(batch[name][0])) for name in ("_features", "_weights"))
+    labels, found = batch["_label"].to_numpy(), []
+    for place, columns, parameters in asked:
+        own = np.flatnonzero(weights[:, place])
+        found.append(_derivatives(parameters, features[:, columns][own], labels[own], weights[own, place]).ravel())
+    return np.concatenate(found)
+
+
+def _derivatives(parameters: np.ndarray, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The loss, gradient and Hessian of some rows, stacked as the rows of one matrix."""
+    features, signs = np.column_stack([np.ones(len(labels)), features]), 1 - 2 * labels
     losses = np.logaddexp(0, signs * (features @ parameters))
     wrong = -np.expm1(-losses)
     curvature = weights * wrong * np.exp(-losses)

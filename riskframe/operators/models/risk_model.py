@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from riskframe.functions.arguments import best_first
-from riskframe.functions.columns import project
-from riskframe.functions.expressions import number
+from riskframe.functions.columns import keep, project
+from riskframe.functions.expressions import array_of, number, quoted, struct_array
 from riskframe.operators.cleaning import CleanerModel
+from riskframe.operators.cleaning.subsets import clean_side_by_side, cleaned_names, is_numeric_chain
 from riskframe.operators.evaluation.classification import DEFAULT_THRESHOLD
-from riskframe.operators.examples import feature_array, feature_value
+from riskframe.operators.examples import Examples, feature_array, feature_value, shared_rows
+from riskframe.operators.models.boosting import BoostedTrees
 from riskframe.operators.models.logistic import LogisticModel
 from riskframe.runtime import unique_name
 from riskframe.sources import filesystem
@@ -36,12 +40,14 @@ CLASSIFIER_COLUMNS = {
     "predictionCol": "_class",
 }
 
+_FORMULA = "coefficients array<double>, intercept double, places array<int>, threshold double"
+
 
 @dataclass(frozen=True, eq=False)
 class RiskModel:
     """A classifier, its features, the cleaning that produces them, and its decision threshold."""
 
-    classifier: classification.ProbabilisticClassificationModel | LogisticModel
+    classifier: classification.ProbabilisticClassificationModel | LogisticModel | BoostedTrees
     features: Sequence[str]
     model_type: str
     parameters: Mapping[str, Any]
@@ -57,6 +63,8 @@ class RiskModel:
         """Add the probability of 1 to rows that are already clean."""
         if isinstance(self.classifier, LogisticModel):
             return project(df, {output: self.classifier.probability(list(map(feature_value, self.features)))})
+        if isinstance(self.classifier, BoostedTrees):
+            return df.withColumn(output, self.classifier.probability(F.expr(feature_array(self.features))))
         vectors = df.withColumn("_features", array_to_vector(F.expr(feature_array(self.features))))
         classified = self.classifier.transform(vectors)
         probability = vector_to_array(F.col("_probability"))[1]
@@ -84,6 +92,8 @@ class RiskModel:
         folder = unique_name(base_path)
         if isinstance(self.classifier, LogisticModel):
             filesystem.write_json(spark, f"{folder}/classifier", asdict(self.classifier))
+        elif isinstance(self.classifier, BoostedTrees):
+            filesystem.write_json(spark, f"{folder}/classifier", self.classifier.to_json(), indent=None)
         else:
             self.classifier.save(f"{folder}/classifier")
         if self.cleaner is not None:
@@ -120,6 +130,8 @@ class RiskModel:
         folder = posixpath.join(posixpath.dirname(base_path), metadata["model_folder"])
         if metadata["classifier_class"] == LogisticModel.__name__:
             classifier = LogisticModel(**filesystem.read_json(spark, f"{folder}/classifier"))
+        elif metadata["classifier_class"] == BoostedTrees.__name__:
+            classifier = BoostedTrees.from_json(filesystem.read_json(spark, f"{folder}/classifier"))
         else:
             classifier = getattr(classification, metadata["classifier_class"]).load(f"{folder}/classifier")
         return cls(
@@ -144,5 +156,37 @@ def score_table(model_path: str, df: DataFrame) -> DataFrame:
     return RiskModel.load(df.sparkSession, model_path).score(df)
 
 
+def score_subsets(models: Sequence[RiskModel], subsets: Sequence[Examples], carried: Sequence[str]) -> DataFrame:
+    """Score each subset with its model: the ``carried`` columns, ``subset`` from 0, ``score`` and ``predicted``.
+
+    Logistic models of subsets of one table share a single scan. Others cost far more than a scan, and take one each.
+    """
+    table, cleaners = shared_rows(subsets), [model.cleaner or CleanerModel([]) for model in models]
+    is_linear = all(isinstance(model.classifier, LogisticModel) for model in models)
+    if not (table and is_linear and all(map(is_numeric_chain, cleaners))):
+        parts = (
+            keep(project(model.score(subset.rows), {"subset": str(place)}), [*carried, "subset", "score", "predicted"])
+            for place, (model, subset) in enumerate(zip(models, subsets, strict=True))
+        )
+        return reduce(DataFrame.union, parts)
+    conditions = [subset.origin.condition for subset in subsets]
+    rows = clean_side_by_side(table.where(" OR ".join(f"({each})" for each in dict.fromkeys(conditions))), cleaners)
+    places, formulas = {}, []
+    for subset, model in enumerate(models):
+        own = [places.setdefault(name, len(places)) for name in cleaned_names(rows, subset, model.features)]
+        formulas.append(json.dumps(asdict(model.classifier) | {"places": own, "threshold": model.threshold}))
+    # The models are data rather than code, which for many of them would outgrow what the JVM compiles.
+    members = array_of(f"IF({condition}, {subset}, NULL)" for subset, condition in enumerate(conditions))
+    terms = "zip_with(_model.coefficients, _model.places, (coefficient, place) -> coefficient * _features[place])"
+    carried = list(map(quoted, carried))
+    return (
+        rows.selectExpr(*carried, f"CAST({feature_array(places)} AS array<double>) _features", f"{members} _members")
+        .selectExpr(*carried, "_features", "explode_outer(array_compact(_members)) AS subset")
+        .withColumn("_model", F.get(struct_array(formulas, DataType.fromDDL(_FORMULA)), "subset"))
+        .withColumn("_score", F.expr(f"1 / (1 + exp(-aggregate({terms}, _model.intercept, (a, b) -> a + b)))"))
+        .selectExpr(*carried, "subset", "_score AS score", "INT(_score >= _model.threshold) AS predicted")
+    )
+
+
 def _metadata_path(base_path: str) -> str:
     return f"{base_path}_metadata.json"

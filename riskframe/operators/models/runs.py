@@ -36,18 +36,30 @@ class TrainingRun:
     def of(cls, model: RiskModel, examples: Examples) -> TrainingRun:
         """Score rows that have a ``split`` once, and measure the model on each split."""
         scored = materialize(score_splits(model, examples))
-        wanted = [*_COUNTS, *(name.removesuffix("_score") for name in RUN_MEASURES)]
-        measured = measure(Scores.of(scored, examples.label, groups=[SPLIT]), wanted, model.threshold)
-        metrics = {
-            split: dict(zip([*_COUNTS, *RUN_MEASURES], values, strict=True), threshold=model.threshold)
-            for split, *values in measured.collect()
-        }
-        return cls(model, scored, metrics)
-
-    def save(self, base_path: str) -> dict[str, str]:
-        """Store the model with the measures in its metadata; return the paths."""
+        measured = _measure_groups(scored, examples.label, [SPLIT], model.threshold)
+        return cls(model, scored, {split: metrics for (split,), metrics in measured.items()})
+
+    @classmethod
+    def of_many(cls, models: Sequence[RiskModel], scored: DataFrame, label: str) -> list[TrainingRun]:
+        """Measure models of one threshold together, from stored scores whose ``subset`` is the model's position."""
+        by_model = [{} for _ in models]
+        for (place, split), metrics in _measure_groups(scored, label, ["subset", SPLIT], models[0].threshold).items():
+            by_model[place][split] = metrics
+        own_scores = (scored.where(f"subset = {place}").drop("subset") for place in range(len(models)))
+        return list(map(cls, models, own_scores, by_model))
+
+    def save(self, base_path: str, **details: object) -> dict[str, str]:
+        """Store the model with the measures and any ``details`` in its metadata; return the paths."""
         recorded = {key: self.metrics[split] for split, key in _METADATA_KEYS.items() if split in self.metrics}
-        return self.model.save(self.scored.sparkSession, base_path, **recorded)
+        return self.model.save(self.scored.sparkSession, base_path, **recorded, **details)
+
+
+def _measure_groups(scored: DataFrame, label: str, groups: Sequence[str], threshold: float) -> dict[tuple, dict]:
+    wanted = [*_COUNTS, *(name.removesuffix("_score") for name in RUN_MEASURES)]
+    return {
+        row[: len(groups)]: dict(zip([*_COUNTS, *RUN_MEASURES], row[len(groups) :], strict=True), threshold=threshold)
+        for row in measure(Scores.of(scored, label, groups=groups), wanted, threshold).collect()
+    }
 
 
 def fit_on_training_split(examples: Examples, learner: Learner) -> RiskModel:

@@ -18,10 +18,10 @@ from riskframe.operators.evaluation import Scores, measure
 from riskframe.operators.evaluation.summary import LOSSES, MEASURES
 from riskframe.operators.examples import Examples
 from riskframe.operators.models.learner import Learner
-from riskframe.operators.models.risk_model import RiskModel
+from riskframe.operators.models.risk_model import RiskModel, score_subsets
 from riskframe.operators.sampling import rebalance
 from riskframe.operators.splits import FOLD, Fold, make_folds
-from riskframe.runtime import local_frame, map_by_item, map_concurrently, materialize
+from riskframe.runtime import local_frame, map_by_item, materialize
 
 
 class Spread(NamedTuple):
@@ -56,16 +56,19 @@ class CrossValidation:
 def validate_across_folds(
     examples: Examples, learner: Learner, folds: int = 5, metric: str = "roc_auc", seed: int = DEFAULT_SEED
 ) -> CrossValidation:
-    """Score each fold with a model fitted on the others. The fits run side by side."""
-    return validate_on(make_folds(examples, folds, seed), learner.fit, metric)
+    """Score each fold with a model fitted on the others. Logistic models of all folds share their scans."""
+    return validate_on(make_folds(examples, folds, seed), learner.fit_many, metric)
 
 
-def validate_on(folds: Sequence[Fold], fit: Callable[[Examples], RiskModel], metric: str) -> CrossValidation:
-    """Like :func:`validate_across_folds` for given folds and any way of fitting."""
+def validate_on(
+    folds: Sequence[Fold], fit_many: Callable[[Sequence[Examples]], Sequence[RiskModel]], metric: str
+) -> CrossValidation:
+    """Like :func:`validate_across_folds` for given folds and any way of fitting a model to each."""
     require_choice(metric, MEASURES, "metric")
-    spark, label = folds[0].train.spark, folds[0].train.label
-    parts = map_concurrently(spark, lambda fold: _score_held_out(fit(fold.train), fold), folds)
-    scored = materialize(reduce(DataFrame.union, parts))
+    training, held_out = zip(*folds, strict=True)
+    row_id, label = training[0].row_id, training[0].label
+    scored = score_subsets(fit_many(training), held_out, [row_id, label, FOLD])
+    scored = materialize(scored.drop("subset", "predicted"))
     values = dict(map(tuple, measure(Scores.of(scored, label, groups=[FOLD]), [metric]).collect()))
     return CrossValidation(scored, metric, [values.get(fold) for fold in range(len(folds))])
 

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import statistics
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from riskframe.functions.arguments import require_choice
 from riskframe.functions.draws import DEFAULT_SEED
-from riskframe.functions.expressions import quoted
-from riskframe.operators.examples import Examples
+from riskframe.functions.expressions import named, quoted
+from riskframe.operators.examples import Examples, shared_rows
 from riskframe.operators.models import Learner, RiskModel
+from riskframe.operators.models.risk_model import score_subsets
 from riskframe.operators.selection.importance import ranking_trees
 from riskframe.operators.selection.ranking import Ranking, wanted_count
 from riskframe.operators.splits import make_folds
-from riskframe.runtime import cached, map_concurrently
+from riskframe.runtime import cached
 
 # Features this close in strength are tied, and the earliest in the table goes first.
 TIE_TOLERANCE = 1e-6
@@ -53,7 +54,8 @@ def eliminate_features(
     ``estimator`` is an unweighted ``"logistic"`` model or forest (``"rf"``), or any learner with
     coefficients or importances.
     """
-    models = _shrinking_models(examples, _learner(estimator, seed), n_features, step)
+    everything = examples.with_rows(examples.table).subset("true", examples.class_counts)
+    (models,) = _shrinking_models([everything], _learner(estimator, seed), n_features, step)
     return _choose(examples, models, min(models), {})
 
 
@@ -67,17 +69,15 @@ def eliminate_with_validation(
 ) -> Elimination:
     """Like :func:`eliminate_features`, stopping at the size that is most accurate over ``cv`` folds.
 
-    ``n_features`` is the smallest size considered, and the smaller size wins a tie.
+    ``n_features`` is the smallest size considered, and the smaller size wins a tie. Logistic models of all folds share
+    their scans.
     """
     if min(examples.class_counts.values(), default=0) < cv:
         raise ValueError(f"Every class needs a row in each of {cv} folds, but got {examples.class_counts}")
-    learner, folds = _learner(estimator, seed), make_folds(examples, cv, seed=None)
-    models, *by_fold = map_concurrently(
-        examples.spark,
-        lambda rows: _shrinking_models(rows, learner, n_features, step),
-        [examples, *(fold.train for fold in folds)],
-    )
-    measured = map_concurrently(examples.spark, lambda at: _accuracies(by_fold[at], folds[at].held_out), range(cv))
+    training, held_out = zip(*make_folds(examples, cv, seed=None), strict=True)
+    everything = examples.with_rows(shared_rows(training)).subset("true", examples.class_counts)
+    models, *by_fold = _shrinking_models([everything, *training], _learner(estimator, seed), n_features, step)
+    measured = _accuracies(by_fold, held_out)
     accuracies = {size: statistics.fmean(fold[size] for fold in measured) for size in sorted(models)}
     return _choose(examples, models, max(accuracies, key=accuracies.get), accuracies)
 
@@ -90,20 +90,20 @@ def _learner(estimator: str | Learner, seed: int) -> Learner:
 
 
 def _shrinking_models(
-    examples: Examples, learner: Learner, n_features: int | None, step: float
-) -> dict[int, RiskModel]:
+    subsets: Sequence[Examples], learner: Learner, n_features: int | None, step: float
+) -> list[dict[int, RiskModel]]:
+    """For each subset of one table, its model of every size. Each subset eliminates its own weakest features."""
     if step <= 0:
         raise ValueError(f"The step must be positive, not {step}")
-    smallest = max(1, wanted_count(examples, n_features))
-    per_fit = int(step) if step >= 1 else max(1, int(step * len(examples.features)))
-    with cached(examples.table) as rows:
-        examples = examples.with_rows(rows, examples.class_counts)
-        model = learner.fit(examples)
-        models = {len(model.features): model}
-        while len(model.features) > smallest:
-            stronger = _strongest(model, max(smallest, len(model.features) - per_fit))
-            model = models[len(stronger)] = learner.fit(examples.with_features(stronger), similar=model)
-    return models
+    size, smallest = len(subsets[0].features), max(1, wanted_count(subsets[0], n_features))
+    per_fit = int(step) if step >= 1 else max(1, int(step * size))
+    with cached(shared_rows(subsets)):
+        by_size = {size: learner.fit_many(subsets)}
+        while size > smallest:
+            models, size = by_size[size], max(smallest, size - per_fit)
+            narrower = [subset.with_features(_strongest(model, size)) for subset, model in zip(subsets, models)]
+            by_size[size] = learner.fit_many(narrower, similar=models)
+    return [dict(zip(by_size, models, strict=True)) for models in zip(*by_size.values(), strict=True)]
 
 
 def _strongest(model: RiskModel, count: int) -> list[str]:
@@ -114,12 +114,15 @@ def _strongest(model: RiskModel, count: int) -> list[str]:
     return list(strengths)
 
 
-def _accuracies(models: Mapping[int, RiskModel], held_out: Examples) -> dict[int, float]:
-    rows = held_out.rows
-    for size, model in models.items():
-        rows = model.with_probability(rows, f"_score{size}")
-    hits = (f"avg(INT(INT(_score{size} > 0.5D) = {quoted(held_out.label)}))" for size in models)
-    return dict(zip(models, rows.selectExpr(*hits).first(), strict=True))
+def _accuracies(by_fold: Sequence[Mapping[int, RiskModel]], held_out: Sequence[Examples]) -> list[dict[int, float]]:
+    trials = [(fold, size) for fold, models in enumerate(by_fold) for size in models]
+    models, subsets = zip(*((by_fold[fold][size], held_out[fold]) for fold, size in trials), strict=True)
+    label, found = held_out[0].label, [{} for _ in by_fold]
+    hits = named({"accuracy": f"avg(INT(INT(score > 0.5D) = {quoted(label)}))"})
+    for trial, accuracy in score_subsets(models, subsets, [label]).groupBy("subset").agg(*hits).collect():
+        fold, size = trials[trial]
+        found[fold][size] = accuracy
+    return found
 
 
 def _choose(

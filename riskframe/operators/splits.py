@@ -112,15 +112,12 @@ def make_folds(examples: Examples, folds: int = 5, seed: int | None = DEFAULT_SE
         dealt += size
     runs = [(0, 0), *(run for per_fold in sizes.values() for run in enumerate(per_fold))]
     order = [quoted(examples.row_id)] if seed is None else random_order(examples.row_id, seed, FOLD)
-    rows = materialize(deal(examples.table, [quoted(examples.label), *order], runs, FOLD))
+    numbered = examples.with_rows(materialize(deal(examples.table, [quoted(examples.label), *order], runs, FOLD)))
 
     def cut_out(fold: int) -> Fold:
         inside = {label: per_fold[fold] for label, per_fold in sizes.items()}
         outside = {label: sum(per_fold) - per_fold[fold] for label, per_fold in sizes.items()}
-        return Fold(
-            examples.with_rows(rows.where(f"{FOLD} <> {fold}"), outside),
-            examples.with_rows(rows.where(f"{FOLD} = {fold}"), inside),
-        )
+        return Fold(numbered.subset(f"{FOLD} <> {fold}", outside), numbered.subset(f"{FOLD} = {fold}", inside))
 
     return list(map(cut_out, range(folds)))
 

@@ -1,10 +1,22 @@
-"""Looking at query plans."""
+"""Looking at query plans, and counting jobs."""
 
 import contextlib
 import io
+import uuid
 
 
 def plan_of(df):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain()
     return printed.getvalue()
+
+
+def jobs_run_by(spark, action):
+    """The number of Spark jobs that a function starts, in any of its threads."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
