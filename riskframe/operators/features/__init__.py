@@ -1,6 +1,7 @@
 """Feature derivation: per-row formulas, lags, and roll-ups of account histories to clients."""
 
-from riskframe.operators.features.aggregates import aggregate_groups
+from riskframe.operators.features.aggregates import add_history_aggregates, aggregate_groups
+from riskframe.operators.features.as_of import History, features_before, roll_up_before
 from riskframe.operators.features.category_counts import CategoryCounts, HeldCategories
 from riskframe.operators.features.client_table import build_client_table
 from riskframe.operators.features.dates import add_date_features, add_time_features, add_year_spans
@@ -18,9 +19,11 @@ from riskframe.operators.features.rollups import Recipe
 __all__ = [
     "CategoryCounts",
     "HeldCategories",
+    "History",
     "Recipe",
     "add_date_features",
     "add_financial_ratios",
+    "add_history_aggregates",
     "add_lag_features",
     "add_pairwise_products",
     "add_polynomial_terms",
@@ -30,6 +33,8 @@ __all__ = [
     "build_client_table",
     "bureau_features",
     "card_features",
+    "features_before",
     "pos_features",
     "previous_features",
+    "roll_up_before",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.arguments import require_choice
-from riskframe.functions.columns import has_columns, keep, require_columns, with_finite_numbers
+from riskframe.functions.columns import floating_columns, has_columns, keep, require_columns, with_finite_numbers
 from riskframe.functions.expressions import column, quoted
 from riskframe.operators.joins import null_safe_join
 from riskframe.operators.quantiles import grouped_quantiles
@@ -80,6 +80,17 @@ def aggregate_groups(
     return keep(result, [*keys, *outputs])
 
 
+def add_history_aggregates(
+    df: DataFrame, histories: Mapping[str, DataFrame], key: str, functions: Sequence[Aggregate] = DEFAULT_AGGREGATES
+) -> DataFrame:
+    """Add ``{history}_{column}_{function}`` for every floating-point column of each history; null without records."""
+    require_columns(df, [key])
+    for name, records in histories.items():
+        summary = aggregate_groups(records, key, floating_columns(records), functions)
+        df = df.join(summary.toDF(key, *(f"{name}_{output}" for output in summary.columns[1:])), key, "left")
+    return df
+
+
 def _name_outputs(wanted: Mapping[str, Aggregate | Sequence[Aggregate]]) -> dict[str, tuple[str, Aggregate]]:
     outputs = {}
     for name, chosen in wanted.items():

@@ -13,12 +13,14 @@ from riskframe.operators.selection.importance import (
     select_by_forest,
     select_by_mutual_information,
 )
+from riskframe.operators.selection.interaction_search import InteractionSearch, search_interactions
 from riskframe.operators.selection.ranking import Ranking
 from riskframe.operators.selection.stages import SelectionReport, select_features
 from riskframe.operators.selection.target_correlation import correlate_with_label
 
 __all__ = [
     "Correlations",
+    "InteractionSearch",
     "Ranking",
     "SelectionReport",
     "correlate",
@@ -28,6 +30,7 @@ __all__ = [
     "eliminate_features",
     "eliminate_with_validation",
     "rank_by_tree_importance",
+    "search_interactions",
     "select_by_anova",
     "select_by_forest",
     "select_by_mutual_information",

@@ -7,7 +7,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.columns import CLIENT_ID, LABEL, LOAN_ID, has_columns, melt, numeric_columns, stack_tables
+from riskframe.functions.columns import (
+    CLIENT_ID,
+    LABEL,
+    LOAN_ID,
+    has_columns,
+    keep,
+    melt,
+    numeric_columns,
+    present,
+    role,
+    stack_tables,
+)
 from riskframe.operators.features import (
     HeldCategories,
     add_financial_ratios,
@@ -19,10 +30,12 @@ from riskframe.operators.features import (
     build_client_table,
     bureau_features,
     card_features,
+    features_before,
     pos_features,
     previous_features,
 )
 from riskframe.operators.features.aggregates import with_keys
+from riskframe.operators.features.as_of import DATE_COLUMNS
 from riskframe.operators.features.category_counts import BLOCK_COLUMNS
 from riskframe.operators.features.client_table import SOURCE_TABLE
 from riskframe.operators.features.interactions import pairwise_terms, polynomial_terms
@@ -118,6 +131,24 @@ def card_client_features(spark: SparkSession, data_dir: str, output_dir: str | N
     return melt(deliver(wide, output_dir, "card_features"), [CLIENT_ID])
 
 
+def point_in_time_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff_table: str = "previous_application",
+    cutoff: str = "days_decision",
+    date_columns: Mapping[str, Sequence[str]] = DATE_COLUMNS,
+) -> DataFrame:
+    """Store each client's history roll-ups as they stood before every earlier decision, free of later records.
+
+    Any table of clients and a ``cutoff`` will do instead, and ``date_columns`` say how each history is dated.
+    """
+    decisions = read_table(spark, data_dir, cutoff_table)
+    ids = [field.name for field in decisions.schema if role(field) == "id"]
+    cutoffs, tables = keep(decisions, present(decisions, [*ids, cutoff])), read_tables(spark, data_dir, DATE_COLUMNS)
+    return deliver(features_before(cutoffs, cutoff, tables, date_columns), output_dir, "point_in_time_features")
+
+
 def history_category_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, block_columns: int = BLOCK_COLUMNS
 ) -> DataFrame:

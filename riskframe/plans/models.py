@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.columns import CLIENT_ID, LABEL, floating_columns, project, stack_tables
 from riskframe.functions.expressions import number, pick
 from riskframe.operators.chains import Chain, backtest, tune
+from riskframe.operators.early_warning import Panel, train_early_warning
 from riskframe.operators.evaluation.classification import DEFAULT_THRESHOLD
 from riskframe.operators.examples import Examples
 from riskframe.operators.models import (
@@ -47,6 +49,11 @@ TUNED_CONFIGURATIONS = {
         ("shrunk", "constant", "standard", 10, 0.01),
     ]
 }
+CARD_MEASURES = {
+    "days_past_due": "sk_dpd",
+    "utilization": ("amt_balance", "amt_credit_limit_actual"),
+    "payment_ratio": ("amt_payment_current", "amt_total_receivable"),
+}
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +186,28 @@ def backtest_retraining(
     return store(replay.scores().withColumnRenamed("period_start", "quarter_start"), f"{folder}/out_of_time_scores")
 
 
+def arrears_early_warning(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    measures: Mapping[str, str | Sequence[str]] = CARD_MEASURES,
+    trouble: str = "days_past_due",
+    lags: Sequence[int] = (1, 2, 3),
+    config: Mapping[str, Any] = SCORECARD,
+) -> DataFrame:
+    """Score every card and month for the risk of being past due in the next, by a model of the earlier months.
+
+    ``measures``, ``trouble`` and ``lags`` make a ``Panel``, and ``config`` holds the arguments of a ``Chain``.
+    The output folder receives the ``model``, the ``validation_report``, and each card's ``latest_scores``.
+    """
+    panel, folder = Panel(measures, trouble, lags), output_dir or new_folder(spark, "early_warning")
+    warning = train_early_warning(read_table(spark, data_dir, "credit_card_balance"), panel, Chain(**config))
+    warning.run.save(f"{folder}/model", panel=asdict(panel))
+    warning.report().save(f"{folder}/validation_report")
+    store(warning.latest_scores(), f"{folder}/latest_scores")
+    return warning.scores()
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a scorecard, load it again, and store every new application's probability of going bad."""
     folder = output_dir or new_folder(spark, "scoring")

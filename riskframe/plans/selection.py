@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.columns import floating_columns, stack_tables
+from riskframe.functions.columns import CLIENT_ID, LABEL, floating_columns, keep, project, stack_tables
+from riskframe.functions.expressions import finite_number
+from riskframe.operators.examples import Examples
+from riskframe.operators.features.aggregates import DEFAULT_AGGREGATES, add_history_aggregates
 from riskframe.operators.selection import (
     Ranking,
     correlate,
@@ -15,15 +18,20 @@ from riskframe.operators.selection import (
     eliminate_features,
     eliminate_with_validation,
     rank_by_tree_importance,
+    search_interactions,
     select_by_mutual_information,
     select_features,
 )
-from riskframe.runtime import local_frame, map_by_item
-from riskframe.sources.sinks import deliver
-from riskframe.sources.tables import read_feature_matrix, read_table
+from riskframe.operators.selection.forest import SHARD_ROWS
+from riskframe.runtime import local_frame, map_by_item, materialize, new_folder
+from riskframe.sources.schemas import HISTORY_TABLES
+from riskframe.sources.sinks import deliver, store_tables
+from riskframe.sources.tables import read_feature_matrix, read_table, read_tables
 
 Config = Mapping[str, Mapping[str, Any]]
 
+CLIENT_HISTORIES = tuple(name for name in HISTORY_TABLES if name != "bureau_balance")
+
 FILTER_STAGES = {
     "variance_threshold": {"threshold": 0.01},
     "correlation_removal": {"threshold": 0.9, "method": "pearson"},
@@ -118,17 +126,22 @@ def select_rfe_cv(
 
 
 def tree_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int | None = None,
+    max_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Rank the features by their importance in a random forest and in boosted trees.
 
+    Both models learn from every row; each of the forest's trees takes a shard of about ``max_rows`` at most.
     Given ``top_n``, the table is stored with each model's best features alone.
     """
     examples = read_feature_matrix(spark, data_dir)
     model_types = {"forest": "rf", "boosting": "gb"}
 
     def rank(name: str) -> DataFrame:
-        ranking = rank_by_tree_importance(examples, top_n, model_types[name])
+        ranking = rank_by_tree_importance(examples, top_n, model_types[name], max_rows=max_rows)
         if top_n is not None:
             deliver(ranking.examples.table, output_dir, f"{name}_features")
         return ranking.table("importance").drop("selected")
@@ -136,6 +149,29 @@ def tree_importance(
     return stack_tables(map_by_item(spark, rank, model_types), "model_type")
 
 
+def search_interaction_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    histories: Sequence[str] = CLIENT_HISTORIES,
+    aggregates: Sequence[str] = DEFAULT_AGGREGATES,
+    n_features: int = 50,
+) -> DataFrame:
+    """Rank the applicants' numbers, their history aggregates and all products of two by correlation with the outcome.
+
+    Missing values count as 0. The output folder receives the ``interaction_ranking``, and as
+    ``interaction_features`` each applicant's values of the best ``n_features``.
+    """
+    applications, carried = read_table(spark, data_dir, "application_train"), [CLIENT_ID, LABEL]
+    labelled = keep(applications.where(f"{LABEL} IN (0, 1)"), [*carried, *floating_columns(applications)])
+    wide = add_history_aggregates(labelled, read_tables(spark, data_dir, histories), CLIENT_ID, aggregates)
+    filled = {name: f"coalesce({finite_number(name)}, 0D)" for name in wide.drop(*carried).columns}
+    rows = materialize(project(wide, filled))
+    search = search_interactions(Examples(rows, list(filled), row_id=CLIENT_ID), n_features)
+    outputs = {"interaction_ranking": search.ranking(), "interaction_features": search.transform(rows, carried)}
+    return store_tables(outputs, output_dir or new_folder(spark, "interactions"))["interaction_ranking"]
+
+
 def _select_and_store(spark: SparkSession, data_dir: str, output_dir: str | None, config: Config) -> DataFrame:
     report = select_features(read_feature_matrix(spark, data_dir), config)
     deliver(report.examples.table, output_dir, "selected_features")
