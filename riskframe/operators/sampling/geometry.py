@@ -7,17 +7,22 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from riskframe.operators.sampling.pivots import PivotGroups
 from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 POINTS_PER_BOX = 512
+POINTS_PER_PIVOT = 256
 ROWS_PER_PRODUCT = 512
 
 # Widens every pruning test beyond the reach of rounding errors.
 _SLACK = 1e-9
+# The groups within this share of an asker's limit are searched first, and what they hold lowers it for the others.
+_INNER_SHARE = 0.1
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_MATCHES = np.empty(0, int), np.empty(0, int), np.empty(0)
 
 
 class Boxes:
@@ -87,53 +92,94 @@ class Boxes:
         return self.near(points, np.full(len(points), -np.inf))
 
 
-def nearest(
-    askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int, reach: float, seed: int | None = None
-) -> Matches:
+def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int) -> Matches:
     """Find each asker's ``count`` nearest points within its limit, ties going to the earlier point.
 
-    Returns asker positions, point positions and distances, sorted by asker and then nearness. A
-    ``reach`` below 1 skips the boxes that only the outer part of an asker's search radius touches.
+    Returns asker positions, point positions and distances, sorted by asker and then nearness.
     """
-    matches = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if not len(askers) or not len(points):
-        return matches[0]
-    boxes = Boxes(points, POINTS_PER_BOX, seed)
-    # Only copies of one point can overfill a box, and of those only the first few can win a tie.
-    members = {box: rows if len(rows) <= POINTS_PER_BOX else rows[:count] for box, rows in boxes.holding(points)}
-    limits = limits.copy()
-
-    for box, visitors in boxes.holding(askers):
-        if len(inside := points[members[box]]) >= count:
-            for rows, rough, _, _ in _rough_distances(askers, visitors, inside):
-                likely = inside[np.argpartition(rough, count - 1, axis=1)[:, :count]]
-                limits[rows] = np.minimum(limits[rows], _squares(likely - askers[rows, None]).max(axis=1))
-
-    held = 0
-    for box, visitors in boxes.near(askers, limits * reach**2) if reach else boxes.holding(askers):
-        inside, visiting = points[members[box]], askers[visitors]
-        to_hull = _squares(visiting - visiting.clip(inside.min(axis=0), inside.max(axis=0)))
-        visitors = visitors[to_hull <= limits[visitors] * (1 + _SLACK)]
-        for rows, rough, offset, error in _rough_distances(askers, visitors, inside):
-            bounds = (limits[rows] * (1 + _SLACK) - offset + error).clip(max=np.finfo(rough.dtype).max)
-            row, place = np.divmod(np.flatnonzero(rough <= bounds.astype(rough.dtype)[:, None]), len(inside))
-            matches.append((rows[row], members[box][place], _squares(askers[rows[row]] - inside[place])))
-            held += len(row)
-            if held > 8 * count * len(askers):
-                matches, held = [_closest(matches, count)], 0
-    return _closest(matches, count)
+        return _NO_MATCHES
+    eligible = _without_surplus_copies(points, count)
+    groups, results = PivotGroups(points[eligible], POINTS_PER_PIVOT), []
+    members = [eligible[rows] for rows in groups.members]
+    for some in groups.portions(np.arange(len(askers))):
+        search, (homes, bounds) = _Shortlist(askers[some], limits[some], points, count), groups.bounds(askers[some])
+        for group, inside in enumerate(members):
+            search.lower_limits(np.flatnonzero(homes == group), inside)
+        bounds = np.ascontiguousarray(bounds.T)
+        pending = np.ones(bounds.shape, bool)
+        for share in _INNER_SHARE, 1 + _SLACK:
+            due = pending & ~(bounds > share * search.limits)
+            pending &= ~due
+            for inside, visitors in zip(members, due):
+                search.compare(np.flatnonzero(visitors), inside)
+            rows, found, distances = search.settle()
+        results.append((some[rows], found, distances))
+    return tuple(map(np.concatenate, zip(*results, strict=True)))
 
 
 def nearest_in_own_boxes(
     askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int, seeds: Iterable[int]
 ) -> Matches:
     """Like :func:`nearest` among the points that share an asker's box under any seed, at a fixed cost per asker."""
-    matches = [nearest(askers, limits, points, count, 0.0, seed) for seed in seeds]
+    if not len(askers) or not len(points):
+        return _NO_MATCHES
+    eligible, matches = _without_surplus_copies(points, count), []
+    for seed in seeds:
+        boxes, search = Boxes(points[eligible], POINTS_PER_BOX, seed), _Shortlist(askers, limits, points, count)
+        members = dict(boxes.holding(points[eligible]))
+        for box, visitors in boxes.holding(askers):
+            search.lower_limits(visitors, eligible[members[box]])
+            search.compare(visitors, eligible[members[box]])
+        matches.append(search.settle())
     rows, found, distances = map(np.concatenate, zip(*matches, strict=True))
     firsts = np.unique(rows * len(points) + found, return_index=True)[1]
     return _closest([(rows[firsts], found[firsts], distances[firsts])], count)
 
 
+class _Shortlist:
+    """The points found so far within each asker's limit, which falls as they come in."""
+
+    def __init__(self, askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int):
+        self.limits = limits.copy()
+        self._askers, self._points, self._count = askers, points, count
+        self._matches, self._unsettled = [_NO_MATCHES], 0
+
+    def lower_limits(self, visitors: np.ndarray, members: np.ndarray) -> None:
+        """Limit the visitors to distances within which enough of these points are sure to lie."""
+        if len(inside := self._points[members]) >= self._count:
+            for rows, rough, _, _ in _rough_distances(self._askers, visitors, inside):
+                likely = inside[np.argpartition(rough, self._count - 1, axis=1)[:, : self._count]]
+                sure = _squares(likely - self._askers[rows, None]).max(axis=1)
+                self.limits[rows] = np.minimum(self.limits[rows], sure)
+
+    def compare(self, visitors: np.ndarray, members: np.ndarray) -> None:
+        """Note those of these points that may lie within each visitor's limit."""
+        inside = self._points[members]
+        for rows, rough, offset, error in _rough_distances(self._askers, visitors, inside):
+            bounds = (self.limits[rows] * (1 + _SLACK) - offset + error).clip(max=np.finfo(rough.dtype).max)
+            row, place = np.divmod(np.flatnonzero(rough <= bounds.astype(rough.dtype)[:, None]), len(inside))
+            self._matches.append((rows[row], members[place], _squares(self._askers[rows[row]] - inside[place])))
+            self._unsettled += len(row)
+            if self._unsettled > 8 * self._count * len(self._askers):
+                self.settle()
+
+    def settle(self) -> Matches:
+        """Keep and return each asker's nearest, and lower its limit to the last of them if it has enough."""
+        rows, _, distances = closest = _closest(self._matches, self._count)
+        self._matches, self._unsettled = [closest], 0
+        lasts = np.flatnonzero(np.arange(len(rows)) - np.searchsorted(rows, rows) == self._count - 1)
+        self.limits[rows[lasts]] = np.minimum(self.limits[rows[lasts]], distances[lasts])
+        return closest
+
+
+def _without_surplus_copies(points: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the points that can win a tie, which of equal ones are the first ``count``."""
+    whole_rows = np.ascontiguousarray(points).view(f"V{points[0].nbytes}").ravel()
+    order = np.argsort(whole_rows, kind="stable")
+    return np.setdiff1d(order, order[count:][whole_rows[order[count:]] == whole_rows[order[:-count]]])
+
+
 def _rough_distances(askers: np.ndarray, visitors: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For some visitors at a time, distances by matrix product: short of ``offset`` and off by at most ``error``."""
     local = points - points[0]

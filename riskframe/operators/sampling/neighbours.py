@@ -5,6 +5,7 @@ searches its own cell, which bounds how far its neighbours can be, and then visi
 cells within that distance. Candidates that fit a single cell need only the first pass. A busy cell
 is copied to several tasks that share its visitors, and identical candidates are reduced beforehand
 to the few that can win a tie, so neither a crowded region nor a mass of copies slows one task.
+Within a cell, pivots rule out most candidates before any distance to them is taken.
 
 With many features, more and more cells lie within that distance as the table grows. The approximate
 search instead stays in a row's own small box, under one random rotation of the space after another,
@@ -105,7 +106,7 @@ class _Search:
         hosts = hosts.sort_by("id")
         askers, points = (as_matrix(table["point"], self.width) for table in (visitors, hosts))
         asked = askers, visitors["radius"].to_numpy(), points, self.count
-        rows, found, distances = nearest_in_own_boxes(*asked, self.rotations) if self.rotations else nearest(*asked, 1)
+        rows, found, distances = nearest_in_own_boxes(*asked, self.rotations) if self.rotations else nearest(*asked)
         entries = hosts.select(self.fields).take(found).add_column(0, "squared_distance", [distances])
         matched, owners = np.unique(rows, return_inverse=True)
         lists = as_lists(entries.to_struct_array().combine_chunks(), owners, len(matched))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from riskframe.operators.sampling import find_neighbours, geometry, neighbours
+from riskframe.operators.sampling import find_neighbours, geometry, neighbours, pivots
 from tests.builders import examples_of, nearest_by_brute_force
 
 
@@ -26,11 +26,31 @@ def crowded():
 @given(arrays(float, (40, 3), elements=st.sampled_from([0, 0.1, 0.3, 0.1 + 0.2, -7, 1e9, 1e9 + 1])), st.integers(1, 6))
 def test_a_block_is_searched_exactly(points, count):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(geometry, "POINTS_PER_BOX", 4)
-        _, found, _ = geometry.nearest(points[30:], np.full(10, np.inf), points[:30], count, 1.0)
+        patch.setattr(geometry, "POINTS_PER_PIVOT", 4)
+        _, found, _ = geometry.nearest(points[30:], np.full(10, np.inf), points[:30], count)
     assert found.reshape(10, count).tolist() == nearest_by_brute_force(points, range(30, 40), range(30), count)
 
 
+def test_pivots_spare_more_comparisons_of_real_features_than_boxes_could(large_data_dir, monkeypatch):
+    points = pd.read_parquet(f"{large_data_dir}/feature_matrix.parquet").filter(like="x_").to_numpy()
+    compare, compared, probes = geometry._rough_distances, [], np.arange(0, len(points), 30)
+
+    def counted(askers, visitors, inside):
+        compared.append(len(visitors) * len(inside))
+        return compare(askers, visitors, inside)
+
+    monkeypatch.setattr(geometry, "_rough_distances", counted)
+    monkeypatch.setattr(pivots, "DISTANCES_AT_A_TIME", 10_000)
+    _, found, distances = geometry.nearest(points[probes], np.full(len(probes), np.inf), points[1::2], 5)
+    expected = nearest_by_brute_force(points, probes, np.arange(1, len(points), 2), 5)
+    assert (2 * found + 1).reshape(-1, 5).tolist() == expected
+    boxes = geometry.Boxes(points[1::2], geometry.POINTS_PER_PIVOT)
+    sizes = {box: len(rows) for box, rows in boxes.holding(points[1::2])}
+    # The boxes are even told each final distance in advance.
+    within_reach = boxes.near(points[probes], distances[4::5])
+    assert sum(compared) < sum(sizes[box] * len(rows) for box, rows in within_reach)
+
+
 @pytest.mark.parametrize(
     "limits",
     [{}, {"VALUES_PER_CELL": 400}, {"VALUES_PER_CELL": 400, "MAX_SAMPLED_VALUES": 700}],
