@@ -4,6 +4,9 @@ Each column is cut into strips of bounded size, and a value that a cut falls on
 own. Two rows in one strip are compared by the task that sorts the strip; a single-valued strip holds
 only ties and is skipped, however large. For all other rows the strip numbers decide, which is the
 same problem on the much smaller, weighted grid of strips.
+
+The first cuts come from a sample of fixed size. Where a table needs more strips than those make, tasks
+cut each of them again, and those cuts stay in a table that the rows are joined with.
 """
 
 from __future__ import annotations
@@ -18,14 +21,17 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
+from riskframe.functions.columns import project
 from riskframe.functions.expressions import array_of, finite_number, named, pick
+from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.selection.pairs import PairMatrices, for_each_pair
-from riskframe.runtime import parallelism, ship_with_tasks, spread
+from riskframe.runtime import materialize, parallelism, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 ROWS_PER_STRIP = 500_000
 SAMPLES_PER_STRIP = 20
+MAX_COARSE_STRIPS = 5000
 # Each pair of columns shuffles up to two rows per input row, so only so many are worked on at a time.
 PAIRS_PER_PASS = 24
 
@@ -45,15 +51,18 @@ def kendall(df: DataFrame, columns: Sequence[str]) -> PairMatrices:
 def _correlate_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], rows: int) -> DataFrame:
     used = sorted({place for pair in pairs for place in pair})
     wanted = math.ceil(max(4, 2 * parallelism(df.sparkSession) / len(pairs), rows / ROWS_PER_STRIP))
-    keys_per_pair = (2 * wanted + 1) * _LEVELS * 2
-    cut = _with_strips(df, [columns[place] for place in used], rows, wanted)
+    fine = math.ceil(wanted / MAX_COARSE_STRIPS)
+    coarse = math.ceil(wanted / fine)
+    side = 2 * coarse * fine + 1
+    keys_per_pair = side * _LEVELS * 2
+    cut = _with_strips(df, [columns[place] for place in used], rows, coarse, fine)
     points = (
         for_each_pair(cut, [(used.index(a), used.index(b)) for a, b in pairs])
         .selectExpr(f"BIGINT(a * {len(used)} + b)", "vector[a]", "vector[b]", "strips[a]", "strips[b]", "1D")
         .toDF("pair", "x", "y", "x_strip", "y_strip", "weight")
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
-    grids, side = [points], 2 * wanted + 1
+    grids = [points]
     while side > 1:
         merged = max(4, ROWS_PER_STRIP // side)
         grids.append(_coarser_grid(grids[-1], merged))
@@ -74,15 +83,16 @@ def _correlate_pairs(df: DataFrame, columns: Sequence[str], pairs: Sequence[tupl
     return by_pair.agg(*named(measures))
 
 
-def _with_strips(df: DataFrame, columns: Sequence[str], rows: int, wanted: int) -> DataFrame:
+def _with_strips(df: DataFrame, columns: Sequence[str], rows: int, coarse: int, fine: int) -> DataFrame:
     """Each row's values as ``vector``, and their ``strips``: odd on a cut, even between two."""
     # Adding zero turns a negative zero into the plain one that it equals.
     values = df.selectExpr(*(f"{finite_number(name)} + 0D AS v{index}" for index, name in enumerate(columns)))
-    sample = values.sample(min(1.0, wanted * SAMPLES_PER_STRIP / max(rows, 1)), seed=0).toArrow()
+    share = coarse * SAMPLES_PER_STRIP / max(rows, 1)
+    sample = values.sample(min(1.0, share), seed=0).toArrow()
     splits = []
     for drawn in sample.columns:
         ordered = np.sort(drawn.drop_null().to_numpy()) if drawn.null_count < len(drawn) else np.zeros(1)
-        cuts = np.unique(ordered[np.arange(1, wanted) * len(ordered) // wanted])
+        cuts = np.unique(ordered[np.arange(1, coarse) * len(ordered) // coarse])
         splits += [[-math.inf, *edges.tolist(), math.inf] for edges in (cuts, np.nextafter(cuts, math.inf))]
     names = values.columns
     bucketizer = Bucketizer(
@@ -90,8 +100,26 @@ def _with_strips(df: DataFrame, columns: Sequence[str], rows: int, wanted: int)
         inputCols=[name for name in names for _ in range(2)],
         outputCols=[f"{name}_{cuts}" for name in names for cuts in ("reached", "passed")],
     )
-    strips = array_of(f"INT({name}_reached + {name}_passed)" for name in names)
-    return bucketizer.transform(spread(values, rows)).selectExpr(f"{array_of(names)} AS vector", f"{strips} AS strips")
+    strips = {f"{name}_strip": f"INT({name}_reached + {name}_passed)" for name in names}
+    cut = coarsely_cut = project(bucketizer.transform(spread(values, rows)), strips).select(*names, *strips)
+    if fine > 1:
+        finer_sample = materialize(coarsely_cut.sample(min(1.0, fine * share), seed=1))
+        for name in names:
+            cut = _cut_again(cut, coarsely_cut, finer_sample, name, fine)
+    return cut.selectExpr(f"{array_of(names)} AS vector", f"{array_of(strips)} AS strips")
+
+
+def _cut_again(rows: DataFrame, coarsely_cut: DataFrame, sample: DataFrame, name: str, parts: int) -> DataFrame:
+    """Renumber a column's strips after cutting each even one into ``parts``, by its own rows of the sample."""
+    strip = f"{name}_strip"
+    between_cuts = sample.where(f"{strip} % 2 = 0").groupBy(strip)
+    drawn = between_cuts.agg(*named({"drawn": f"sort_array(collect_list({name}))"}))
+    quantiles = f"transform(sequence(1L, {parts - 1}L), part -> drawn[INT(part * size(drawn) DIV {parts})])"
+    cuts = drawn.selectExpr(strip, f"array_distinct({quantiles}) AS cuts")
+    inner = f"coalesce(2 * size(filter(cuts, cut -> cut < {name})) + INT(array_contains(cuts, {name})), 0)"
+    renumbered = f"INT({strip} DIV 2 * {2 * parts} + IF({strip} % 2 = 1, {2 * parts - 1}, {inner}))"
+    joined = skew_safe_join(rows, cuts, [strip], left_keys=coarsely_cut, unique_right=True)
+    return project(joined, {strip: renumbered}, drop=["cuts"])
 
 
 def _both_ways(level: int, points: DataFrame, keys_per_pair: int) -> DataFrame:

@@ -71,7 +71,9 @@ def test_correlations_equal_brute_force(spark, awkward, method, columns):
     assert_correlations(spark, awkward.iloc[:, columns], method)
 
 
-def test_kendall_over_several_levels_of_strips(spark, awkward, monkeypatch):
+@pytest.mark.parametrize("coarse_strips", [5000, 3], ids=["cut once", "cut again by tasks"])
+def test_kendall_over_several_levels_of_strips(spark, awkward, monkeypatch, coarse_strips):
+    monkeypatch.setattr(kendall, "MAX_COARSE_STRIPS", coarse_strips)
     monkeypatch.setattr(kendall, "ROWS_PER_STRIP", 25)
     monkeypatch.setattr(kendall, "PAIRS_PER_PASS", 4)
     compare = kendall._compare_strip
