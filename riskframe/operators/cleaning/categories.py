@@ -12,17 +12,16 @@ from pyspark.sql import DataFrame
 from riskframe.functions.arguments import as_fraction, require_choice
 from riskframe.functions.columns import categorical_columns, distinct_names, project
 from riskframe.functions.expressions import array_of, quoted, text
+from riskframe.operators.cleaning.known_values import KnownTable, Table
 from riskframe.operators.joins import skew_safe_join
 from riskframe.operators.vocabulary import (
     MAX_GENERATED_COLUMNS,
     OTHER,
     UNKNOWN,
     category_counts,
-    list_categories,
     number_categories,
     short_vocabularies,
 )
-from riskframe.runtime import cached
 
 ENCODINGS = ("one-hot", "label", "binary")
 MIN_RARE_THRESHOLD = 1e-5
@@ -45,7 +44,7 @@ class RareGrouping:
 
 
 def fit_rare_grouping(
-    df: DataFrame, columns: Sequence[str] | None = None, threshold: float = 0.01
+    table: Table, columns: Sequence[str] | None = None, threshold: float = 0.01
 ) -> RareGrouping:
     """Learn which values at least ``threshold`` of the rows hold; null counts as a value.
 
@@ -54,16 +53,17 @@ def fit_rare_grouping(
     """
     if threshold and not MIN_RARE_THRESHOLD <= threshold <= 1:
         raise ValueError(f"The threshold must be 0 or lie between {MIN_RARE_THRESHOLD} and 1: {threshold}")
-    columns = categorical_columns(df, columns)
+    table = KnownTable.of(table)
+    columns = categorical_columns(table.df, columns)
     if not columns or not threshold:
         return RareGrouping({})
-    with cached(category_counts(df, columns)) as counts:
-        rows = counts.where("column_index = 0").selectExpr("coalesce(sum(count), 0)").first()[0]
-        common = counts.where(f"count >= {math.ceil(as_fraction(threshold) * rows)}").collect()
+    rows = table.count()
+    common = category_counts(table.df, columns).where(f"count >= {math.ceil(as_fraction(threshold) * rows)}").collect()
     frequent, covered = defaultdict(list), Counter()
     for index, category, count in common:
         frequent[columns[index]].append(category)
         covered[columns[index]] += count
+    table.vocabularies |= {name: sorted(set(frequent[name]) - {None}) for name in columns if covered[name] == rows}
     return RareGrouping({name: sorted(frequent[name], key=repr) for name in columns if 0 < covered[name] < rows})
 
 
@@ -124,7 +124,7 @@ class CodeEncoding:
 
 
 def fit_encoding(
-    df: DataFrame,
+    table: Table,
     method: str = "one-hot",
     columns: Sequence[str] | None = None,
     drop_first: bool = True,
@@ -138,17 +138,18 @@ def fit_encoding(
     ``{column}_bit0`` and up; a column with a single value stays in place as 0.
     """
     require_choice(method, ENCODINGS, "encoding")
-    columns = categorical_columns(df, columns)
+    table = KnownTable.of(table)
+    columns = categorical_columns(table.df, columns)
     if method == "one-hot":
-        return _fit_one_hot(df, list_categories(df, columns, max_columns), drop_first)
-    filled = _fill_unknown(df, columns)
+        return _fit_one_hot(table.df, table.categories(columns, max_columns), drop_first)
+    filled = _fill_unknown(table.df, columns)
     listed = short_vocabularies(filled, columns)
     sizes = {name: len(values) for name, values in listed.items()}
-    table = None
+    codes = None
     if long_columns := [name for name in columns if name not in listed]:
-        table = number_categories(filled, long_columns)
-        sizes.update(map(tuple, table.groupBy("column_name").count().collect()))
-    return CodeEncoding({name: sizes[name] for name in columns}, listed, table, method == "binary")
+        codes = number_categories(filled, long_columns)
+        sizes.update(map(tuple, codes.groupBy("column_name").count().collect()))
+    return CodeEncoding({name: sizes[name] for name in columns}, listed, codes, method == "binary")
 
 
 def _fit_one_hot(df: DataFrame, categories: Mapping[str, Sequence[str]], drop_first: bool) -> OneHotEncoding:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import Any, get_args
 
 from pyspark.ml import Estimator, Model
@@ -19,8 +21,10 @@ from riskframe.operators.cleaning.categories import (
     fit_rare_grouping,
 )
 from riskframe.operators.cleaning.imputation import Imputation, fit_imputation
-from riskframe.operators.cleaning.outliers import OutlierTreatment, fit_outlier_treatment
-from riskframe.operators.cleaning.scaling import Binarization, Scaling, fit_binarization, fit_scaling
+from riskframe.operators.cleaning.known_values import KnownTable
+from riskframe.operators.cleaning.outliers import DEFAULT_LIMITS, OutlierTreatment, fit_outlier_treatment
+from riskframe.operators.cleaning.scaling import QUARTILES, Binarization, Scaling, fit_binarization, fit_scaling
+from riskframe.operators.vocabulary import OTHER
 from riskframe.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -43,6 +47,7 @@ class Cleaner(Estimator):
 
     ``config`` maps section names to the arguments of that section's ``fit_*`` function, as in
     ``{"missing_values": {"strategy": "median"}, "normalization": {"method": "robust"}}``.
+    The quantiles of all steps are found in one search, unless a step drops or blanks values in between.
     """
 
     def __init__(self, config: Mapping[str, Mapping[str, Any]]):
@@ -54,12 +59,48 @@ class Cleaner(Estimator):
 
     def _fit(self, dataset: DataFrame) -> CleanerModel:
         steps: list[Step] = []
-        for section, fit in SECTIONS.items():
-            if section in self.config:
-                dataset = steps[-1].transform(dataset) if steps else dataset
-                steps.append(fit(dataset, **self.config[section]))
+        table = KnownTable(dataset)
+        sections = [section for section in SECTIONS if section in self.config]
+        for place, section in enumerate(sections):
+            table = _carry_over(table, steps[-1]) if steps else table
+            table.foreseen = [share for later in sections[place + 1 :] for share in self._quantiles_needed(later)]
+            steps.append(SECTIONS[section](table, **self.config[section]))
         return CleanerModel(steps)
 
+    def _quantiles_needed(self, section: str) -> Sequence[float]:
+        options = self.config[section]
+        if section == "outliers" and options.get("method") != "zscore":
+            return options.get("limits", DEFAULT_LIMITS)
+        if section == "normalization" and options.get("method") == "robust":
+            return QUARTILES
+        return [0.5] if section == "binary_features" else []
+
+
+def _carry_over(table: KnownTable, step: Step) -> KnownTable:
+    """Apply a step, and keep what is still known of the table afterwards."""
+    df = step.transform(table.df)
+    match step:
+        case Imputation(numbers):
+            return table.after_filling(df, numbers)
+        case OutlierTreatment("winsorize", ranges):
+            return table.after_mapping(df, {name: partial(_clip, *ends) for name, ends in ranges.items()})
+        case OutlierTreatment():
+            return KnownTable(df)
+        case Scaling(scales):
+            return table.after_mapping(df, {name: partial(_rescale, *scale) for name, scale in scales.items()})
+        case RareGrouping(frequent):
+            grouped = {name: sorted({*values, OTHER} - {None}) for name, values in frequent.items()}
+            return replace(table, df=df, vocabularies=table.vocabularies | grouped)
+    return table.after_mapping(df, {})
+
+
+def _clip(low: float, high: float, value: float) -> float:
+    return min(max(value, low), high)
+
+
+def _rescale(origin: float, unit: float, value: float) -> float:
+    return (value - origin) / (unit or 1)
+
 
 class CleanerModel(Model, MLWritable, MLReadable):
     """The learned steps. No row influences another in ``transform``, which also takes streams."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.arguments import require_choice
 from riskframe.functions.columns import categorical_columns, numeric_columns, project
 from riskframe.functions.expressions import finite_number, named, number, quoted, text
-from riskframe.operators.quantiles import column_medians
+from riskframe.operators.cleaning.known_values import KnownTable, Table
 from riskframe.operators.statistics import column_moments
 from riskframe.operators.vocabulary import UNKNOWN, category_counts
 
@@ -35,7 +35,7 @@ class Imputation:
 
 
 def fit_imputation(
-    df: DataFrame, strategy: str = "median", columns: Sequence[str] | None = None
+    table: Table, strategy: str = "median", columns: Sequence[str] | None = None
 ) -> Imputation:
     """Learn fill values.
 
@@ -43,15 +43,16 @@ def fit_imputation(
     code-point order winning a tie. ``constant`` fills numbers with 0 and categories with "Unknown".
     """
     require_choice(strategy, STRATEGIES, "imputation strategy")
-    numbers, categories = numeric_columns(df, columns), categorical_columns(df, columns)
+    table = KnownTable.of(table)
+    numbers, categories = numeric_columns(table.df, columns), categorical_columns(table.df, columns)
     if strategy == "constant":
         return Imputation(dict.fromkeys(numbers, 0.0), dict.fromkeys(categories, UNKNOWN))
     if strategy == "most_frequent":
-        return Imputation(categories=_most_frequent(df, categories))
+        return Imputation(categories=_most_frequent(table.df, categories))
     if strategy == "mean":
-        centres = {name: moments.mean for name, moments in column_moments(df, numbers).items()}
+        centres = {name: moments.mean for name, moments in column_moments(table.df, numbers).items()}
     else:
-        centres = column_medians(df, numbers)
+        centres = table.medians(numbers)
     return Imputation({name: centres.get(name) for name in numbers})
 
 

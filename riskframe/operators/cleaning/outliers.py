@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.arguments import require_choice
 from riskframe.functions.columns import numeric_columns, project, require_columns, stack_numbers, where_all
 from riskframe.functions.expressions import finite_number, number, pick, quoted, text
+from riskframe.operators.cleaning.known_values import KnownTable, Table
 from riskframe.operators.quantiles import column_quantiles
 from riskframe.operators.statistics import column_moments
 
@@ -17,6 +18,7 @@ TREATMENTS = ("winsorize", "trim", "zscore")
 DETECTORS = ("iqr", "zscore")
 
 Z_LIMIT = 3.0
+DEFAULT_LIMITS = (0.05, 0.95)
 
 
 @dataclass(frozen=True)
@@ -42,10 +44,10 @@ class OutlierTreatment:
 
 
 def fit_outlier_treatment(
-    df: DataFrame,
+    table: Table,
     method: str = "winsorize",
     columns: Sequence[str] | None = None,
-    limits: Sequence[float] = (0.05, 0.95),
+    limits: Sequence[float] = DEFAULT_LIMITS,
 ) -> OutlierTreatment:
     """Learn all columns' ordinary ranges from the whole table, so their order does not matter.
 
@@ -55,15 +57,16 @@ def fit_outlier_treatment(
     require_choice(method, TREATMENTS, "outlier treatment")
     if len(limits) != 2 or limits[0] > limits[1]:
         raise ValueError(f"Limits must be a lower and an upper probability: {limits}")
-    columns = numeric_columns(df, columns)
+    table = KnownTable.of(table)
+    columns = numeric_columns(table.df, columns)
     if method == "zscore":
         ranges = {
             name: [moments.mean - Z_LIMIT * moments.deviation, moments.mean + Z_LIMIT * moments.deviation]
-            for name, moments in column_moments(df, columns).items()
+            for name, moments in column_moments(table.df, columns).items()
             if moments.deviation
         }
     else:
-        ranges = {name: found.values for name, found in column_quantiles(df, columns, limits).items()}
+        ranges = table.quantiles(columns, limits)
     return OutlierTreatment(method, {name: ranges.get(name, [None, None]) for name in columns})
 
 

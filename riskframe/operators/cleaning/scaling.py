@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from riskframe.functions.arguments import require_choice
 from riskframe.functions.columns import numeric_columns, project
 from riskframe.functions.expressions import finite_number, number
-from riskframe.operators.quantiles import column_medians, column_quantiles
+from riskframe.operators.cleaning.known_values import KnownTable, Table
 from riskframe.operators.statistics import column_moments
 
 METHODS = ("standard", "minmax", "robust")
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 @dataclass(frozen=True)
@@ -33,24 +34,24 @@ class Scaling:
         )
 
 
-def fit_scaling(df: DataFrame, method: str = "standard", columns: Sequence[str] | None = None) -> Scaling:
+def fit_scaling(table: Table, method: str = "standard", columns: Sequence[str] | None = None) -> Scaling:
     """Learn each column's scale; a spread of zero counts as 1.
 
     ``standard`` uses the mean and population standard deviation, ``minmax`` the minimum and range,
     and ``robust`` the median and interquartile range.
     """
     require_choice(method, METHODS, "scaling method")
-    columns = numeric_columns(df, columns)
+    table = KnownTable.of(table)
+    columns = numeric_columns(table.df, columns)
     scales: dict[str, list[float | None]] = {name: [None, None] for name in columns}
     if method == "robust":
-        for name, found in column_quantiles(df, columns, [0.25, 0.5, 0.75]).items():
-            first, median, third = found.values
+        for name, (first, median, third) in table.quantiles(columns, QUARTILES).items():
             scales[name] = [median, third - first]
     elif method == "minmax":
-        for name, moments in column_moments(df, columns).items():
+        for name, moments in column_moments(table.df, columns).items():
             scales[name] = [moments.minimum, moments.maximum - moments.minimum]
     else:
-        for name, moments in column_moments(df, columns).items():
+        for name, moments in column_moments(table.df, columns).items():
             scales[name] = [moments.mean, moments.deviation]
     return Scaling(scales)
 
@@ -78,9 +79,10 @@ class Binarization:
 
 
 def fit_binarization(
-    df: DataFrame, columns: Sequence[str] | None = None, thresholds: Mapping[str, float] | None = None
+    table: Table, columns: Sequence[str] | None = None, thresholds: Mapping[str, float] | None = None
 ) -> Binarization:
     """Take thresholds as given, or else the median; columns without values get no flag."""
     given = {name.lower(): threshold for name, threshold in (thresholds or {}).items()}
-    medians = column_medians(df, numeric_columns(df, columns))
+    table = KnownTable.of(table)
+    medians = table.medians(numeric_columns(table.df, columns))
     return Binarization({name: given.get(name.lower(), median) for name, median in medians.items()})

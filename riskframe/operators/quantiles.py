@@ -8,7 +8,7 @@ position p * (n - 1) among the n sorted finite values.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.arguments import as_fraction
-from riskframe.functions.columns import stack_numbers
+from riskframe.functions.columns import stack_cells, with_finite_numbers
 from riskframe.functions.expressions import array_of, column, finite_number, named, quoted
 from riskframe.operators.ordering import Ordering, count_in_order
 from riskframe.runtime import local_frame
@@ -48,26 +48,59 @@ class Quantiles(NamedTuple):
     values: list[float]
 
 
+class RankedValues(NamedTuple):
+    """A column's ``count`` of finite values in so many ``rows``, and its ``values`` at some ranks from 0."""
+
+    count: int
+    rows: int
+    values: Mapping[int, float]
+
+    def knows(self, probabilities: Sequence[float]) -> bool:
+        """Tell whether the values suffice for these quantiles."""
+        return not self.count or ranks_around(probabilities, self.count) <= self.values.keys()
+
+    def quantiles(self, probabilities: Sequence[float]) -> list[float]:
+        """Interpolate between the values on either side of each quantile."""
+        positions = [share * (self.count - 1) for share in _checked_shares(probabilities)]
+        sides = ((self.values[math.floor(position)], self.values[math.ceil(position)]) for position in positions)
+        return [low + float(position % 1) * (high - low) for position, (low, high) in zip(positions, sides)]
+
+
+def ranks_around(probabilities: Sequence[float], count: int) -> set[int]:
+    """The ranks on either side of each quantile of so many values."""
+    return {side(share * (count - 1)) for share in _checked_shares(probabilities) for side in (math.floor, math.ceil)}
+
+
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.0
 ) -> dict[str, Quantiles]:
-    """Find quantiles of all columns at once; columns without values are left out.
+    """Find quantiles of all columns at once, by :func:`order_statistics`; columns without values are left out."""
+    shares = _checked_shares(probabilities)
+    found = order_statistics(df, columns, lambda count, _: ranks_around(shares, count), rank_error)
+    return {name: Quantiles(ranked.count, ranked.quantiles(shares)) for name, ranked in found.items() if ranked.count}
+
+
+def order_statistics(
+    df: DataFrame, columns: Sequence[str], ranks_of: Callable[[int, int], Iterable[int]], rank_error: float = 0.0
+) -> dict[str, RankedValues]:
+    """Find each column's extremes, and its values at the ``ranks_of`` its numbers of values and rows.
 
     Nothing is sorted. A first scan counts the values in coarse buckets, and each further scan
     narrows the buckets that hold a wanted rank a thousandfold, until they hold a single value:
     two scans for small tables and about four for a trillion rows. A ``rank_error`` stops the
     narrowing once a bucket holds no more than that share of the column.
     """
-    shares = _checked_shares(probabilities)
     if not columns:
         return {}
-    values = stack_numbers(df, columns)
-    counts, ranges = {}, {}
-    for index, histogram in _histograms(values, "column_index", _LOGARITHMIC_BUCKET).items():
-        counts[index] = int(histogram["size"].sum())
-        for share in shares:
-            position = share * (counts[index] - 1)
-            for rank in (math.floor(position), math.ceil(position)):
+    values = with_finite_numbers(stack_cells(df, columns), ["value"])
+    rows, counts, ranges, by_rank = 0, [0] * len(columns), {}, [{} for _ in columns]
+    for index, buckets in _histograms(values, "column_index", _LOGARITHMIC_BUCKET).items():
+        histogram = buckets.dropna()
+        rows, counts[index] = int(buckets["size"].sum()), int(histogram["size"].sum())
+        if counts[index]:
+            by_rank[index] = {0: float(histogram["low"].min()), counts[index] - 1: float(histogram["high"].max())}
+        for rank in ranks_of(counts[index], rows):
+            if 0 < rank < counts[index] - 1:
                 ranges[index, rank] = _range_holding(rank, histogram, index, below=0)
 
     def too_wide(found: _Range) -> bool:
@@ -79,20 +112,9 @@ def column_quantiles(
             if found in finer:
                 ranges[index, rank] = _range_holding(rank, finer[found], index, found.below)
 
-    def quantile(index: int, share: Fraction) -> float:
-        position = share * (counts[index] - 1)
-        low, high = ranges[index, math.floor(position)].low, ranges[index, math.ceil(position)].low
-        return low + float(position % 1) * (high - low)
-
-    return {
-        columns[index]: Quantiles(count, [quantile(index, share) for share in shares])
-        for index, count in counts.items()
-    }
-
-
-def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Find the exact median of each column that has values."""
-    return {name: found.values[0] for name, found in column_quantiles(df, columns, [0.5]).items()}
+    for (index, rank), found in ranges.items():
+        by_rank[index][rank] = found.low
+    return {name: RankedValues(counts[index], rows, by_rank[index]) for index, name in enumerate(columns)}
 
 
 def _split_ranges(values: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
