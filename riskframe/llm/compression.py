@@ -10,13 +10,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from riskframe.llm.arrays import distinct_pairs, lists, owners_of, structs
-from riskframe.llm.texts import NOT_ALPHANUMERIC, Words, portions
+from riskframe.llm.arrays import bounds_of, distinct_pairs, lists, owners_of, ranges, structs
+from riskframe.llm.texts import NOT_ALPHANUMERIC, Words, as_bytes, portions
 from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PORTION_BYTES = 8 * 2**20
+PORTION_BYTES = 4 * 2**20
+
+# A longer word, or one in a script that is written without spaces, is read through sliding windows of these sizes.
+MAX_WORD_BYTES = 64
+SLIDING_BYTES = (6, 12)
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Khmer", "Lao", "Myanmar", "Thai", "Tibetan")
 
 _OTHER_PUNCTUATION = "¡«»¿–—‘’‚“”„…"
 # Wide gaps make even a short word worth a match, and the filler keeps a tiny input from being stored as it is.
@@ -26,21 +31,47 @@ _GAP, _OPENER, _FILLER = b"  ", b"\x02", bytes(32)
 def windows_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Slide windows of one to ``width`` words, without case and punctuation, over whole texts.
 
-    Returns the distinct pairs of a text's and a window's position, and the windows.
+    Runs that are no words get windows of ``SLIDING_BYTES`` from each character. Returns the distinct pairs of a
+    text's and a window's position, and the windows.
     """
     words = Words(texts, NOT_ALPHANUMERIC)
     vocabulary = pc.utf8_trim(pc.utf8_lower(words.vocabulary.cast(pa.string())), _OTHER_PUNCTUATION)
     owners = owners_of(words.bounds)
-    holders, places, windows = [owners], [words.ids], [vocabulary]
+    is_run = _is_run(vocabulary)
+    run_holders, runs = distinct_pairs(owners[is_run[words.ids]], words.ids[is_run[words.ids]])
+    runs, vocabulary = vocabulary.take(runs), pc.if_else(is_run, "", vocabulary)
+    holders, places, windows = [owners], [words.ids], [vocabulary.cast(pa.binary())]
+    for size in SLIDING_BYTES:
+        sources, slid = _slide(runs, size)
+        holders.append(run_holders[sources])
+        places.append(sum(map(len, windows)) + np.arange(len(slid)))
+        windows.append(slid)
     for more in range(1, width):
         starts = np.flatnonzero(owners[more:] == owners[:-more])
         holders.append(owners[starts])
         places.append(sum(map(len, windows)) + np.arange(len(starts)))
         parts = (vocabulary.take(words.ids[starts + step]) for step in range(more + 1))
-        windows.append(pc.binary_join_element_wise(*parts, " "))
+        windows.append(pc.binary_join_element_wise(*parts, " ").cast(pa.binary()))
     encoded = pa.concat_arrays(windows).dictionary_encode()
     pairs = distinct_pairs(np.concatenate(holders), encoded.indices.to_numpy()[np.concatenate(places)])
-    return *pairs, encoded.dictionary.cast(pa.binary())
+    return *pairs, encoded.dictionary
+
+
+def _is_run(words: pa.Array) -> np.ndarray:
+    sizes = pc.binary_length(words).to_numpy()
+    unspaced = pc.match_substring_regex(words, "|".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS))
+    return (sizes > MAX_WORD_BYTES) | (sizes > min(SLIDING_BYTES)) & unspaced.to_numpy(zero_copy_only=False)
+
+
+def _slide(runs: pa.Array, size: int) -> tuple[np.ndarray, pa.Array]:
+    """The windows of ``size`` bytes that begin at a character of a run and end within it, each with its run."""
+    data, bounds = as_bytes(runs)
+    counts = np.maximum(np.diff(bounds) - size + 1, 0)
+    starts = ranges(bounds[:-1], counts)
+    at_character = data[starts] & 0xC0 != 0x80
+    content = np.column_stack([data[starts[at_character] + step] for step in range(size)])
+    windows = pa.Array.from_buffers(pa.binary(size), len(content), [None, pa.py_buffer(content.tobytes())])
+    return owners_of(bounds_of(counts))[at_character], windows.cast(pa.binary())
 
 
 def count_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +98,7 @@ class Dictionary:
             len(sample) + 1024, [sample] * 8, k=len(sample), d=6, f=20, split_point=1.0, steps=1, level=3, dict_id=1
         )
         unmeasured = cls(trained.as_bytes())
-        return cls(unmeasured.content, int(np.median(unmeasured.lengths(windows[:1000]))) if windows else 0)
+        return cls(unmeasured.content, int(np.median(unmeasured.lengths(windows))) if windows else 0)
 
     def lengths(self, windows: Iterable[bytes]) -> np.ndarray:
         """Compress each window by itself."""

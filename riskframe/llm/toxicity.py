@@ -26,8 +26,7 @@ from riskframe.llm.texts import batch_function
 from riskframe.runtime import materialize
 
 THRESHOLDS = tuple(product((0, 1, 3), (1, 2, 3, 4, 5, 6)))
-STEM_BYTES = (4, 5, 6, 7, 8)
-MAX_WINDOW_BYTES = 128
+STEM_CHARACTERS = (4, 5, 6, 7, 8)
 MIN_TOXIC_SHARE = 0.6
 SIGNIFICANCE = 0.1
 PENALTY = 0.1
@@ -60,7 +59,7 @@ class ToxicityModel:
         distinct = materialize(_without_copies(examples, label, text))
         counts = materialize(
             distinct.mapInArrow(partial(count_windows, window_words), "window binary, toxic bigint, ordinary bigint")
-            .where(f"length(window) BETWEEN 1 AND {MAX_WINDOW_BYTES}")
+            .where("length(window) > 0")
             .groupBy("window")
             .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         )
@@ -92,7 +91,7 @@ class ToxicityModel:
         """Add ``score``, the probability of toxicity, and ``n_toxic_windows``, replacing columns of those names.
 
         Every window of the whole text is looked at. Null and empty texts have none and score 0, and each
-        row is scored alone, repeated or not.
+        row is scored alone, repeated or not, so an empty table stays empty.
         """
         return unpack(self._judge(docs, text), "score", "n_toxic_windows")
 
@@ -138,8 +137,8 @@ def _telling_windows(counts: DataFrame) -> DataFrame:
     if not toxic or not ordinary:
         return counts.where("toxic > ordinary")
     expected = toxic / (toxic + ordinary)
-    prefixes = ", ".join(f"substring(window || X'20', 1, {size})" for size in (*STEM_BYTES, MAX_WINDOW_BYTES + 1))
-    stemmed = counts.withColumn("stem", F.expr(f"explode(array_distinct(array({prefixes})))"))
+    prefixes = ", ".join(f"BINARY(left(make_valid_utf8(STRING(window)) || ' ', {size}))" for size in STEM_CHARACTERS)
+    stemmed = counts.withColumn("stem", F.expr(f"explode(array_distinct(array({prefixes}, window || X'20')))"))
     evidence = f"toxic * ln(share / {number(expected)})"
     evidence += f" + coalesce(ordinary * ln((1 - share) / {number(1 - expected)}), 0)"
     telling = (
@@ -147,7 +146,7 @@ def _telling_windows(counts: DataFrame) -> DataFrame:
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         .withColumn("share", F.expr("toxic / (toxic + ordinary)"))
         .where(f"share >= {max(MIN_TOXIC_SHARE, (1 + expected) / 2)}")
-        .where(f"{evidence} > {math.log(windows * len(STEM_BYTES) / SIGNIFICANCE)}")
+        .where(f"{evidence} > {math.log(windows * len(STEM_CHARACTERS) / SIGNIFICANCE)}")
     )
     return stemmed.where("toxic > ordinary").join(telling, "stem", "left_semi").select("window", "toxic").distinct()
 

@@ -1,3 +1,5 @@
+import random
+import re
 import zlib
 
 import numpy as np
@@ -56,6 +58,27 @@ def test_wider_windows_find_phrases_of_harmless_words(spark):
     assert scored[0].score > 0.5 > scored[1].score
 
 
+def test_an_insult_is_noticed_in_a_script_without_spaces(spark):
+    def characters(seed, count):
+        return "".join(map(chr, random.Random(str(seed)).choices(range(0x4E00, 0x4F00), k=count)))
+
+    def text(seed):
+        return characters(seed, seed % 90) + "蠢笨呆瓜" * (seed % 4 == 0) + characters(-seed, 60)
+
+    examples = spark.createDataFrame([(text(seed), int(seed % 4 == 0)) for seed in range(400)], EXAMPLES)
+    scored = ToxicityModel.fit(examples).score(documents(spark, [text(seed) for seed in range(400, 800)]))
+    assert {row.doc_id for row in scored.where("score >= 0.5").collect()} == set(range(0, 400, 4))
+
+
+def test_hits_equal_compressing_every_word_of_every_text(spark, model):
+    texts = [f"{prose(seed, 40)} {' '.join(INSULTS[: seed % 4])} snivel groks" for seed in range(2000, 2020)]
+    toxic, ordinary, ((slack, margin),) = model.contrast.toxic, model.contrast.ordinary, model.contrast.thresholds
+    for key, row in by_id(model.score(documents(spark, texts))).items():
+        words = [word.encode() for word in set(re.findall(r"\w+", texts[key]))]
+        lengths = zip(toxic.lengths(words), ordinary.lengths(words))
+        assert row.n_toxic_windows == sum(own <= min(toxic.floor + slack, other - margin) for own, other in lengths)
+
+
 def test_empty_tables(spark):
     untrained = ToxicityModel.fit(spark.createDataFrame([], EXAMPLES))
     assert untrained.score(documents(spark, [])).collect() == []
