@@ -25,6 +25,7 @@ _ORDER = ("turn", "said.role", "xxhash64(said.text)")
 _FACTS = {
     "parting": ("start + nullif(array_position(zip_with(chosen, rejected, (a, b) -> a <=> b), false), 0) - 1", "min"),
     "end": ("start + size(chosen)", "max"),
+    "last_start": ("start", "max"),
     **{
         f"{side}_answer": (f"array_max(array(-1) || transform({side}, (a, n) -> IF(a.trained, start + n, -1)))", "max")
         for side in SIDES
@@ -73,10 +74,11 @@ def format_preferences(
 ) -> DataFrame:
     """Render the conversations with one id in two tables of ``turn``, ``role`` and ``text`` as a training pair.
 
-    Returns the id, ``part``, ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
-    ``rejected_mask``, and ``usable``, whether both completions have a turn to train on. A pair is one row, part 0,
+    Returns the id, ``part``, ``n_parts``, ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
+    ``rejected_mask``, and ``usable``, whether both completions have a turn to train on. A pair is one row, part 0 of 1,
     unless it has more than ``turns_per_part`` turns: then its strings continue in further parts, each with its own
-    masks, so that no row grows without bound.
+    masks, so that no row grows without bound. ``n_prompt_turns`` and ``usable`` speak of the whole pair, so a row is a
+    training example by itself only if it is usable and ``n_parts`` is 1.
 
     Turns are ordered by ``turn``, null last, and ties by role and a hash of the text; repeated rows are repeated
     turns. Two turns are equal if role and text are. A null text is empty and a null role is ``unknown``. Rows without
@@ -106,6 +108,7 @@ def format_preferences(
     return parts.withColumn("n_prompt_turns", F.coalesce("parting", "end")).select(
         column("id").alias(conv_id),
         F.expr(f"start DIV {turns_per_part} AS part"),
+        F.expr(f"last_start DIV {turns_per_part} + 1 AS n_parts"),
         "n_prompt_turns",
         *named({name: template.render(said) for name, said in sections.items()}),
         *named({f"{side}_mask": template.mask(sections[side]) for side in SIDES}),

@@ -50,6 +50,7 @@ def test_random_pairs_and_a_dominant_one_equal_plain_python(spark):
         shared = next((at for at, (a, b) in enumerate(zip(*sides)) if a != b), min(map(len, sides)))
         answers = [[f"{text}$" for role, text in turns[shared:] if role == "a"] for turns in sides]
         assert {(row.n_prompt_turns, row.usable) for row in parts} == {(shared, all(answers))}
+        assert [(row.part, row.n_parts) for row in parts] == [(part, len(parts)) for part in range(len(parts))]
         assert "".join(row.prompt for row in parts) == render(sides[0][:shared])
         for side, turns, trained in zip(("chosen", "rejected"), sides, answers):
             assert "".join(row[side] for row in parts) == render(turns[shared:])
