@@ -9,6 +9,9 @@ from riskframe.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_MIXING_STEPS = (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Turn lengths into the positions at which the owners begin, followed by the total."""
@@ -44,8 +47,8 @@ def distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit integers one to one, with the finalizer of SplitMix64."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB):
+    mixed = values.astype(np.uint64) + np.uint64(_GOLDEN_RATIO)
+    for shift, factor in _MIXING_STEPS:
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)
     return mixed ^ mixed >> np.uint64(31)
@@ -87,6 +90,17 @@ class PairTable:
             probing = probing[(found != keys[probing]) & (found != -1)]
         return self._values[slots].reshape(firsts.shape)
 
+    def get_one(self, first: int, second: int) -> int:
+        """Look up a single pair, without the fixed cost of array operations."""
+        key = first << 32 | second
+        mixed = (key + _GOLDEN_RATIO) % 2**64
+        for shift, factor in _MIXING_STEPS:
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        slot = (mixed ^ mixed >> 31) >> int(self._shift)
+        while self._keys.item(slot) not in (key, -1):
+            slot = (slot + 1) & self._mask
+        return self._values.item(slot)
+
     def _locate(self, firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = (firsts.astype(np.int64) << 32 | seconds).ravel()
         return keys, (scramble(keys) >> self._shift).view(np.int64)

@@ -1,34 +1,33 @@
 """Finding and removing benchmark text in training documents.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. The benchmark becomes a
-suffix automaton that every document is streamed through where it lies, so the corpus is never shuffled.
+suffix automaton that every document is streamed through where it lies, so the corpus is never shuffled. A large
+benchmark becomes several, which tasks build and store, and which are applied in turn within the same single scan.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import column, named, quoted
 from riskframe.llm.frames import pack, unpack
-from riskframe.llm.spans import merge_overlaps, replace_spans
-from riskframe.llm.suffix_automaton import SuffixAutomaton
+from riskframe.llm.mapped_files import build_and_share
+from riskframe.llm.spans import replace_spans
+from riskframe.llm.suffix_automaton import SuffixAutomaton, scan
 from riskframe.llm.texts import batch_function
-from riskframe.runtime import materialize
+from riskframe.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _SPANS = "array<struct<start: int, end: int>>"
 _MATCHES = f"""n_words bigint, longest_match bigint, item_ids array<string>,
     word_spans {_SPANS}, spans {_SPANS}, matches_again boolean"""
-_UNITED = f"""named_struct(
-    'n_words', found.n_words,
-    'longest_match', greatest(found.longest_match, more.longest_match),
-    'item_ids', found.item_ids || more.item_ids,
-    'word_spans', {merge_overlaps("sort_array(found.word_spans || more.word_spans)")},
-    'spans', {merge_overlaps("sort_array(found.spans || more.spans)")})"""
 _HIT_WORDS = "aggregate(found.word_spans, 0L, (total, span) -> total + span.end - span.start)"
 
 
@@ -37,7 +36,7 @@ class Benchmark:
 
     Items without words match nothing, an item without an id is matched but not named, and an empty benchmark leaves
     all documents clean. Building an automaton takes about a hundred times its items' size in memory, so items beyond
-    ``automaton_bytes`` are dealt into further automata, each of which takes a pass of its own.
+    ``automaton_bytes`` are dealt into further automata.
     """
 
     def __init__(
@@ -53,14 +52,14 @@ class Benchmark:
         self._items = items.select(column(item_id).cast("string"), column(text).cast("string")).toDF("id", "text")
         size = self._items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', id, text))), 0)").first()[0]
         self._window, self._shares = window, max(1, math.ceil(size / automaton_bytes))
-        self._scanner = lru_cache(maxsize=1)(self._build_scanner)
 
     def find(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Mark where documents repeat the benchmark.
 
         Adds ``n_words``, ``n_hit`` (the words inside matches), ``longest_match`` (in words, however short),
         ``item_ids`` (distinct, as sorted strings) and the ``spans`` of hit words, replacing columns of those names.
-        Null and empty texts have no words. Each row is judged alone, repeated or not, so an empty table stays empty.
+        Null and empty texts have no words, and very long ones are read whole in linear time. Each row is judged alone,
+        repeated or not, so an empty table stays empty.
         """
         outputs = {
             "n_words": "found.n_words",
@@ -76,26 +75,23 @@ class Benchmark:
         """Cut the spans of :meth:`find` out of the texts; clean rows and other columns stay as they are.
 
         A document goes altogether if more than ``max_coverage`` of its words are hit, or if the cuts bring words
-        together that match again.
+        together that match again. Null and empty texts are clean, and an empty table stays empty.
         """
         found, row = self._scan(pack(docs, text=column(text).cast("string"))), column("row")
-        clean = found.where(f"{_HIT_WORDS} <= {max_coverage} * found.n_words")
-        shortened = F.expr(f"IF(size(found.spans) > 0, {replace_spans('text', 'found.spans', repr(''))}, NULL) AS text")
-        if self._shares == 1:
-            clean = clean.where("NOT found.matches_again").select("row", shortened)
-        else:
-            clean = self._scan(clean.select("row", shortened)).where("size(found.spans) = 0")
-        return unpack(clean.select(row.withField(quoted(text), F.coalesce("text", row[text])).alias("row")))
+        clean = found.where(f"{_HIT_WORDS} <= {max_coverage} * found.n_words AND NOT found.matches_again")
+        shortened = F.expr(f"IF(size(found.spans) > 0, {replace_spans('text', 'found.spans', repr(''))}, NULL)")
+        return unpack(clean.select(row.withField(quoted(text), F.coalesce(shortened, row[text])).alias("row")))
 
     def _scan(self, rows: DataFrame) -> DataFrame:
         """Add what is ``found`` in the ``text`` of rows."""
-        scanned = rows.withColumn("found", self._scanner(0)(column("text")))
-        for share in range(1, self._shares):
-            scanned = materialize(scanned).withColumn("more", self._scanner(share)(column("text")))
-            scanned = scanned.withColumn("found", F.expr(_UNITED)).drop("more")
-        return scanned
-
-    def _build_scanner(self, share: int) -> Callable[[Column], Column]:
-        items = self._items.where(f"pmod(xxhash64(id, text), {self._shares}) = {share}").distinct().toArrow()
-        ids, texts = (values.combine_chunks() for values in items.columns)
-        return batch_function(SuffixAutomaton(ids, texts, self._window).scan, _MATCHES)
+        return rows.withColumn("found", self._scanner(column("text")))
+
+    @cached_property
+    def _scanner(self) -> Callable[[Column], Column]:
+        items, build = self._items.distinct(), partial(_build_automaton, self._window)
+        automata = [build(items.toArrow())] if self._shares == 1 else build_and_share(items, self._shares, build)
+        return batch_function(partial(scan, automata), _MATCHES)
+
+
+def _build_automaton(window: int, items: pa.Table) -> SuffixAutomaton:
+    return SuffixAutomaton(items["id"].combine_chunks(), items["text"].combine_chunks(), window)

@@ -6,7 +6,8 @@ item. The states that stand for windows of items are marked, so it also knows wh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -19,6 +20,8 @@ from riskframe.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 ROOT, NONE = 0, -1
+# Fewer stretches than this are walked faster one word at a time than side by side.
+MIN_PARALLEL_STRETCHES = 32
 
 
 class _States:
@@ -94,21 +97,8 @@ class SuffixAutomaton:
             nearest = further
         return nearest
 
-    def scan(self, texts: pa.Array) -> pa.StructArray:
-        """For each text: its words, longest match, items found, and the hit spans in words and in code points.
-
-        ``matches_again`` tells whether cutting those spans out would bring words together that form a window.
-        """
-        found, left = self._find(texts), [None] * len(texts)
-        for place in np.flatnonzero(found["spans"].value_lengths()):
-            text = texts[place].cast(pa.binary()).as_py().decode(errors="replace")
-            edges = [0, *(edge for span in found["spans"][place].as_py() for edge in span.values()), len(text)]
-            left[place] = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        again = self._find(pa.array(left, pa.string()))["spans"].value_lengths()
-        return structs(**found, matches_again=again.to_numpy() > 0)
-
-    def _find(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        words = Words(texts, NOT_ALPHANUMERIC)
+    def match(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Whether each word is hit and the length of the match there; then pairs of a text and an item id in it."""
         states, matched = self._walk(words)
         owners, depth = owners_of(words.bounds), np.zeros(len(states) + 1, np.int32)
         finders, found = [owners[:0]], [states[:0]]
@@ -121,13 +111,7 @@ class SuffixAutomaton:
         counts = self.item_bounds[found + 1] - self.item_bounds[found]
         items = self.marked_items[ranges(self.item_bounds[found], counts)]
         finders, items = distinct_pairs(finders.repeat(counts), items)
-        longest = np.maximum.reduceat(np.append(matched, 0), words.bounds[:-1]) * (words.counts > 0)
-        return dict(
-            n_words=words.counts,
-            longest_match=longest.astype(np.int64),
-            item_ids=lists(self.item_ids.take(items), np.searchsorted(finders, np.arange(len(texts) + 1))),
-            **_spans(words, owners, np.flatnonzero(depth.cumsum())),
-        )
+        return depth.cumsum()[:-1] > 0, matched, finders, self.item_ids.take(items)
 
     def _walk(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The state and the length of the match after each word.
@@ -144,7 +128,7 @@ class SuffixAutomaton:
         continues[seconds] = self.moves.get(states[seconds - 1], labels[seconds]) != NONE
         continues[words.bounds] = False
         places = np.flatnonzero(continues[1:] & ~continues[:-1]) + 1
-        while len(places):
+        while len(places) >= MIN_PARALLEL_STRETCHES:
             state, length, label = states[places - 1], matched[places - 1], labels[places]
             target = self.moves.get(state, label)
             while len(stuck := np.flatnonzero(target == NONE)):
@@ -153,8 +137,21 @@ class SuffixAutomaton:
                 target[stuck] = self.moves.get(state[stuck], label[stuck])
             states[places], matched[places] = target, length + 1
             places = places[continues[places + 1]] + 1
+        stops = np.flatnonzero(~continues)
+        for start, end in zip(places, stops[np.searchsorted(stops, places)]):
+            steps = self._walk_alone(int(states[start - 1]), int(matched[start - 1]), labels[start:end].tolist())
+            states[start:end], matched[start:end] = zip(*steps)
         return states, matched
 
+    def _walk_alone(self, state: int, length: int, labels: Sequence[int]) -> Iterator[tuple[int, int]]:
+        move = lru_cache(maxsize=4096)(self.moves.get_one)
+        for label in labels:
+            while (target := move(state, label)) == NONE:
+                state = self.links.item(state)
+                length = self.lengths.item(state)
+            state, length = target, length + 1
+            yield state, length
+
     def _windows(self, states: np.ndarray, matched: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions at which windows end and those windows' states, the longest at each position first."""
         ends = np.flatnonzero(self.nearest_marked[states])
@@ -166,6 +163,36 @@ class SuffixAutomaton:
             ends, marks = ends[marks != ROOT], marks[marks != ROOT]
 
 
+def scan(automata: Iterable[SuffixAutomaton], texts: pa.Array) -> pa.StructArray:
+    """For each text: its words, longest match, items found, and the hit spans in words and in code points.
+
+    ``matches_again`` tells whether cutting those spans out would bring words together that form a window.
+    """
+    found, left = _find(automata, texts), [None] * len(texts)
+    for place in np.flatnonzero(found["spans"].value_lengths()):
+        text = texts[place].cast(pa.binary()).as_py().decode(errors="replace")
+        edges = [0, *(edge for span in found["spans"][place].as_py() for edge in span.values()), len(text)]
+        left[place] = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    again = _find(automata, pa.array(left, pa.string()))["spans"].value_lengths()
+    return structs(**found, matches_again=again.to_numpy() > 0)
+
+
+def _find(automata: Iterable[SuffixAutomaton], texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    words, hit, matched, findings = Words(texts, NOT_ALPHANUMERIC), False, 0, []
+    for automaton in automata:
+        own_hits, own_lengths, *found = automaton.match(words)
+        hit, matched = hit | own_hits, np.maximum(matched, own_lengths)
+        findings.append(found)
+    finders, item_ids = (join(parts) for join, parts in zip((np.concatenate, pa.concat_arrays), zip(*findings)))
+    longest = np.maximum.reduceat(np.append(matched, 0), words.bounds[:-1]) * (words.counts > 0)
+    return dict(
+        n_words=words.counts,
+        longest_match=longest.astype(np.int64),
+        item_ids=lists(item_ids.take(np.argsort(finders)), bounds_of(np.bincount(finders, minlength=len(texts)))),
+        **_spans(words, owners_of(words.bounds), np.flatnonzero(hit)),
+    )
+
+
 def _spans(words: Words, owners: np.ndarray, hit: np.ndarray) -> dict[str, pa.Array]:
     """Join hit words that follow each other in a text."""
     apart = np.diff(hit + owners[hit], prepend=-2, append=-2) != 1

@@ -1,15 +1,18 @@
 import re
+import time
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskframe.llm import jobs
+from riskframe.llm import jobs, suffix_automaton
 from riskframe.llm.decontamination import Benchmark
-from riskframe.llm.suffix_automaton import SuffixAutomaton
+from riskframe.llm.suffix_automaton import SuffixAutomaton, scan
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.builders import by_id, documents, prose, with_clashing_columns
+from tests.plans import plan_of
 
 WORDS = st.sampled_from(["a", "B", "b,", "é", "c"])
 TEXTS = st.lists(st.none() | st.lists(WORDS, max_size=14).map(" ".join), max_size=6)
@@ -42,10 +45,13 @@ def benchmark(spark, rows, **options):
 
 
 @settings(max_examples=500, deadline=None)
-@given(TEXTS, TEXTS.filter(len), st.integers(1, 5))
-def test_the_automaton_equals_brute_force(items, texts, window):
+@given(TEXTS, TEXTS.filter(len), st.integers(1, 5), st.integers(1, 4), st.integers(0, 6))
+def test_the_automaton_equals_brute_force(items, texts, window, parallel_stretches, cut):
     ids = pa.array(map(str, range(len(items))), pa.string())
-    scanned = SuffixAutomaton(ids, pa.array(items, pa.string()), window).scan(pa.array(texts, pa.string()))
+    shares = slice(cut), slice(cut, None)
+    automata = [SuffixAutomaton(ids[share], pa.array(items[share], pa.string()), window) for share in shares]
+    with patch.object(suffix_automaton, "MIN_PARALLEL_STRETCHES", parallel_stretches):
+        scanned = scan(automata, pa.array(texts, pa.string()))
     for text, found in zip(texts, scanned.to_pylist()):
         hit = {place for span in found["word_spans"] for place in range(span["start"], span["end"])}
         expected = by_brute_force(text, items, window)
@@ -84,6 +90,19 @@ def test_spans_are_cut_and_hopeless_documents_dropped(spark, automaton_bytes):
     assert {key: row.text for key, row in by_id(cleaned).items()} == expected
 
 
+def test_a_long_matching_run_takes_linear_time():
+    automaton, started = SuffixAutomaton(pa.array(["zeros"]), pa.array(["0 0"]), 10), time.process_time()
+    (found,) = scan([automaton], pa.array(["0 " * 200_000])).to_pylist()
+    assert found["word_spans"] == [{"start": 0, "end": 200_000}] and time.process_time() - started < 2
+
+
+def test_several_automata_share_one_scan_of_the_corpus(spark, data_dir):
+    docs, items = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    cleaned = Benchmark(items, automaton_bytes=3000).remove(docs)
+    assert re.findall(r"Scan \w+|Exchange|ArrowEvalPython", plan_of(cleaned)) == ["ArrowEvalPython", "Scan parquet"]
+    assert_same_table(cleaned.toArrow(), Benchmark(items).remove(docs).toArrow())
+
+
 def test_empty_tables(spark):
     assert benchmark(spark, [(0, QUESTION)]).find(documents(spark, [])).collect() == []
     assert benchmark(spark, []).find(documents(spark, [QUESTION])).first().n_hit == 0
