@@ -34,6 +34,13 @@ FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Words that only say what sort of box an element is, or where. A name of these and the above names furniture.
+BOX_WORDS = frozenset(
+    """area bar block body bottom box buttons container inner item left links list main page panel post posts primary
+    right secondary section site slot top unit wrap wrapper""".split()
+)
+# Layouts also give these names, and the tag form, to boxes that hold the article itself.
+LAYOUT_WORDS = frozenset("header menu modal nav sidebar widget".split())
 ARTICLE_WORDS = frozenset({"article", "articlebody", "main"})
 
 # Shares of a page's own text: less is a teaser and not the article, and more is surely part of it.
@@ -48,23 +55,45 @@ _MARKUP = re.compile(
 )
 # Python refuses to read numbers of thousands of digits, which stand for no character anyway.
 _ENDLESS_NUMBER = re.compile("&#[0-9]{1000,};?")
-_NAMES = re.compile(r"""\s(?:class|id|itemprop|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMES = re.compile(r"""\s(class|id|itemprop|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # A name such as has-sidebar describes the surroundings, not the element.
-_NAME_WORDS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|([a-z]+)")
+_NAME_WORDS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|[a-z]+")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
 
 
 class Element:
-    """A node of a page. ``hash`` covers the tags and the text of its subtree, and is None if there is no text."""
-
-    __slots__ = ("tag", "parent", "words", "is_furniture", "is_article", "parts", "hash")
-
-    def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
-        self.tag, self.parent, self.parts, self.hash = tag, parent, [], None
-        self.words = words = {word for name in _NAMES.findall(attributes) for word in _NAME_WORDS.findall(name)}
-        is_named = tag not in ("html", "body", "main") and not FURNITURE_WORDS.isdisjoint(words)
-        self.is_furniture = tag in FURNITURE_TAGS or is_named or bool(attributes and _HIDDEN.search(attributes))
-        self.is_article = not self.is_furniture and (tag in ARTICLE_WORDS or bool(words) and words <= ARTICLE_WORDS)
+    """A node of a page. ``hash`` covers the tags and the text of its subtree, and is None if there is no text.
+
+    Its tag or a whole name can mark it as furniture. If only a part of a name hints at that, as in ``market-share``, it
+    is merely a suspect. A suspect class is hashed as the ``shape``, which recurs on a host even if the text rotates.
+    """
+
+    __slots__ = ("tag", "parent", "words", "is_furniture", "is_suspect", "is_article", "parts", "hash", "shape")
+
+    def __init__(self, tag: str, parent: Element | None, attributes: str = "", in_listing: bool = False):
+        self.tag, self.parent, self.parts, self.hash, self.shape = tag, parent, [], None, None
+        self.words, self.is_suspect = set(), False
+        self.is_furniture = tag in FURNITURE_TAGS or bool(attributes and _HIDDEN.search(attributes))
+        for attribute, names in _NAMES.findall(attributes):
+            for name in names.split():
+                self.words |= (words := set(_NAME_WORDS.findall(name)))
+                if words & FURNITURE_WORDS and not in_listing and tag not in ("html", "body", "main"):
+                    self._weigh_name(attribute, words)
+        is_named_article = bool(self.words) and self.words <= ARTICLE_WORDS
+        self.is_article = not self.is_furniture and (tag in ARTICLE_WORDS or is_named_article)
+
+    def _weigh_name(self, attribute: str, words: set[str]) -> None:
+        if self.tag in HEADINGS and (attribute == "id" or "header" in words):
+            return
+        self.is_furniture |= words <= FURNITURE_WORDS | BOX_WORDS
+        self.is_suspect = True
+        if attribute == "class":
+            self.shape = xxhash.xxh3_64_intdigest(" ".join([self.tag, *sorted(words)])) >> 1
+
+    @property
+    def marks(self) -> set[str]:
+        """Its tag and the words of its names, as far as they speak of furniture."""
+        return {self.tag} & FURNITURE_TAGS | self.words & FURNITURE_WORDS
 
     def looks_like(self, other: Element) -> bool:
         """Tell whether two elements have the same tag and names, as the sections of one article do."""
@@ -116,7 +145,7 @@ class Page:
         elif tag == "br":
             self._run.append(" ")
         if tag not in VOID and (tag in BLOCKS or not attributes.endswith("/")):
-            element = Element(tag, self._open[-1], attributes)
+            element = Element(tag, self._open[-1], attributes, in_listing=self._open_tags["pre"] > 0)
             element.is_furniture |= tag not in BLOCKS and self._open_tags[tag] > 0
             if tag in BLOCKS or element.is_furniture:
                 self.elements.append(element)
@@ -159,7 +188,7 @@ class Page:
             self._subtrees([element for element in self.elements if element.hash in hashes])
             for hashes in (recurring, site_wide)
         )
-        furniture = self._furniture()
+        furniture = self._furniture(template, recurring)
         blocks = [block for block in self.blocks if block.element not in furniture]
         own = [block for block in blocks if block.element not in template and not block.is_links]
         if article := self._declared_article(blocks, own):
@@ -179,8 +208,8 @@ class Page:
                     found.add(element)
         return found
 
-    def _furniture(self) -> set[Element]:
-        """All that is marked as such, except for wrappers of the whole content and an article's own headline."""
+    def _furniture(self, template: Collection[Element], recurring: Collection[int]) -> set[Element]:
+        """What is marked as such, and the suspects that recur or are mostly links, but for boxes around the article."""
         wrappers, headlines = set(), set()
         for tag in "main", "h1":
             first = next((element for element in self.elements if element.tag == tag), None)
@@ -188,8 +217,50 @@ class Page:
             if article := next((element for element in lineage if element.is_article), None):
                 wrappers.update(article.lineage())
                 headlines.add(first)
-        marked = [element for element in self.elements if element.is_furniture and element not in wrappers]
-        return self._subtrees(marked) - headlines
+        marked = {element for element in self.elements if element.is_furniture and element not in wrappers}
+        marked -= self._layout_boxes(marked, template)
+        if suspects := [each for each in self.elements if each.is_suspect and not each.is_furniture]:
+            marked |= self._confirm(suspects, self._subtrees(marked), template, recurring)
+        return self._subtrees(marked) - headlines - self._section_headings(marked)
+
+    def _layout_boxes(self, marked: Collection[Element], template: Collection[Element]) -> set[Element]:
+        """The forms that hold most of the page's own prose, and such layout boxes if there is no prose beside them."""
+        boxes = {each for each in marked if each.tag == "form" or set() < each.marks <= LAYOUT_WORDS - {each.tag}}
+        if not boxes:
+            return boxes
+        prose = self._prose(self._subtrees([each for each in marked if each not in boxes]))
+        own, boxed = self._totals([block for block in prose if block.element not in template]), self._subtrees(boxes)
+        nothing_beside = all(block.element in boxed or block.element.tag in HEADINGS for block in prose)
+        return {each for each in boxes if 2 * own[each] > own[None] and (nothing_beside or each.tag == "form")}
+
+    def _confirm(
+        self, suspects: list[Element], gone: set[Element], template: Collection[Element], recurring: Collection[int]
+    ) -> set[Element]:
+        """The suspects whose text or shape recurs, or that are mostly links, unless they hold the article."""
+        prose = self._totals([block for block in self._prose(gone) if block.element not in template])
+        text, links = self._totals(self.blocks), self._totals([block for block in self.blocks if block.is_links])
+        leads = (each for each in self.elements if each not in gone and (each.is_article or each.tag == "h1"))
+        held = self._add_up(Counter(leads))
+        return {
+            each
+            for each in suspects
+            if not held[each] and 2 * prose[each] <= prose[None]
+            if each in template or each.shape in recurring or 2 * links[each] > text[each]
+        }
+
+    def _section_headings(self, marked: Collection[Element]) -> set[Element]:
+        """The headings in the headers of articles and sections."""
+        headers = {each for each in marked if each.marks == {"header"}}
+        if not headers:
+            return headers
+        sections = self._subtrees([each for each in self.elements if each.is_article or each.tag == "section"])
+        kept = self._subtrees(headers & sections) - self._subtrees(set(marked) - (headers & sections))
+        return {each for each in kept if each.tag in HEADINGS}
+
+    def _prose(self, gone: Collection[Element]) -> list[Block]:
+        """The paragraphs outside some elements, or all such text but links if the page has no paragraphs."""
+        blocks = [block for block in self.blocks if block.element not in gone and not block.is_links]
+        return [block for block in blocks if block.element.tag in PARAGRAPHS] or blocks
 
     def _declared_article(self, blocks: Sequence[Block], own: Sequence[Block]) -> Element | None:
         """The article, or else main, element with the most text of the page's own, if that is no mere teaser."""
@@ -239,16 +310,17 @@ def _size(blocks: Collection[Block]) -> int:
 
 
 def subtree_hashes(sources: pa.Array) -> pa.ListArray:
-    """The sorted, distinct hashes of each page's subtrees that hold text."""
-    hashes = ({element.hash for element in Page(source).elements} - {None} for source in sources.to_pylist())
+    """The sorted, distinct hashes of each page's subtrees that hold text, and the shapes of its suspects."""
+    pages = (Page(source).elements for source in sources.to_pylist())
+    hashes = ({code for element in elements for code in (element.hash, element.shape)} - {None} for elements in pages)
     return pa.array(map(sorted, hashes), pa.list_(pa.int64()))
 
 
 def main_texts(pages: pa.StructArray) -> pa.StringArray:
-    """The main text of each ``html``, given the hashes that are ``recurring`` and ``site_wide`` on its host."""
-    templates = (pages.field(name).to_numpy(zero_copy_only=False) for name in ("recurring", "site_wide"))
-    texts = (
-        Page(source).main_text(set(recurring.tolist()), set(site_wide.tolist()))
-        for source, recurring, site_wide in zip(pages.field("html").to_pylist(), *templates)
-    )
+    """The main text of each ``html``, given the hashes that are ``recurring`` and ``site_wide`` on its ``host``."""
+    templates, texts = {}, []
+    for place, (source, host) in enumerate(zip(pages.field("html").to_pylist(), pages.field("host").to_pylist())):
+        if host not in templates:
+            templates[host] = [set(pages.field(name)[place].as_py()) for name in ("recurring", "site_wide")]
+        texts.append(Page(source).main_text(*templates[host]))
     return pa.array(texts, pa.string())

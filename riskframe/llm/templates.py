@@ -56,13 +56,14 @@ def extract_main_text(
     ``templates`` come from :func:`site_templates`, by default of these pages. Character references are decoded,
     white space within a block becomes one space, and blocks are joined by an empty line. A null or empty page, or
     one without an article, gives an empty text. A page without a usable URL is judged by its markup alone.
-    Repeated rows get the same text each, and an empty table gives an empty result.
+    A very long page is read whole, in linear time. Repeated rows get the same text each, other columns are carried
+    along, and an empty table gives an empty result.
     """
     templates = site_templates(pages, html=html, url=url) if templates is None else templates
     size = "octet_length(host) + 8 * (size(recurring) + size(site_wide))"
     rows = attach(pack(pages, host=url_host(column(url))), templates, ["host"], extra_bytes=size)
     known = (F.expr(f"coalesce({name}, array()) AS {name}") for name in ("recurring", "site_wide"))
-    page = F.struct(F.make_valid_utf8(column("row")[html].cast("string")).alias("html"), *known)
+    page = F.struct(F.make_valid_utf8(column("row")[html].cast("string")).alias("html"), "host", *known)
     return unpack(rows.withColumn("text", batch_function(main_texts, "string")(page)), "text")
 
 

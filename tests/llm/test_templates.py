@@ -1,5 +1,7 @@
 import html
 import re
+from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from riskframe.llm import jobs
 from riskframe.llm.html_tree import Page
-from riskframe.llm.templates import extract_main_text
+from riskframe.llm.templates import extract_main_text, site_templates
 from tests.llm.builders import by_id, prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -31,6 +33,17 @@ SINGLE_PAGES = {
         "most of the story is here\n\nend"
     ),
     "<td><p>most of the story is here</p><ul><li>item</ul></td><div><p>remark": "most of the story is here\n\nitem",
+    "<article class='post comments-open'><h1>T</h1><p>story</p><ol class=comment-list><li>remark": "T\n\nstory",
+    "<div class=layout-sidebar-right><div><h1>T</h1><p>story</div><div class=sidebar-right><p>side": "T\n\nstory",
+    "<form><nav>menu</nav><div><h1>T</h1><p>story</p></div><footer><p>a long line of small print</form>": "T\n\nstory",
+    "<h1>Site</h1><div class=content-sidebar-wrap><article><h2>T</h2><p>story</article></div>": "T\n\nstory",
+    "<div class=widget><h3>T</h3><p>the whole story</div><div class=widget><p>tags</div>": "T\n\nthe whole story",
+    "<article><p>the longer opening</p><section id=market-share><p>up</section></article>": "the longer opening\n\nup",
+    "<article><h2 id=related-work>A</h2><h2 class=section-header>B</h2><h2 id=cookies>C</h2><p>x": "A\n\nB\n\nC\n\nx",
+    "<header><h2>Site</h2></header><article><section><header><h2>A</h2></header><p>x</section></article>": "A\n\nx",
+    "<article><pre>x <span class=hljs-comment># a</span> <span class='token comment'># b</span></pre>": "x # a # b",
+    "<article><p>story</p><div class=related-reading><a href=/a>Another</a></div></article>": "story",
+    "<div><p>story</div><div id=comments><p>a remark far longer than the story</div>": "story",
     "<nav>only a menu</nav>": "",
     "plain text": "plain text",
     "<p>cut off <a href='": "cut off",
@@ -76,6 +89,30 @@ def test_counting_finds_the_templates_that_markup_does_not_name(spark):
     assert "\n\n".join(articles[1]) + "\n\nLike us!" in found[200].text
 
 
+def test_a_suspect_box_goes_if_its_shape_recurs_although_its_text_rotates(spark):
+    def page(number):
+        advert = f"<div class=partner-promo>{prose(-1 - number, 5)}</div>"
+        return f"<div class=content-sidebar-wrap><article><p>{prose(number, 30)}</p>{advert}</article></div>"
+
+    rows = [(number, f"//{'many' if number else 'single'}.example/", page(number)) for number in range(5)]
+    found = by_id(extract_main_text(spark.createDataFrame(rows, PAGES)), "page_id")
+    assert all(found[number].text == prose(number, 30) for number in range(1, 5))
+    assert found[0].text == f"{prose(0, 30)}\n\n{prose(-1, 5)}"
+
+
+def test_templates_equal_a_plain_recount(spark, large_data_dir):
+    pages, contents = spark.read.parquet(f"{large_data_dir}/pages.parquet"), defaultdict(set)
+    for page in pages.collect():
+        codes = {code for element in Page(page.html).elements for code in (element.hash, element.shape)}
+        contents[urlsplit(page.url).hostname].add(frozenset(codes - {None}))
+    found = by_id(site_templates(pages), "host")
+    assert found.keys() == contents.keys()
+    for host, distinct in contents.items():
+        counts = Counter(code for codes in distinct for code in codes)
+        for name, least in ("recurring", max(2, len(distinct) / 100)), ("site_wide", max(10, 0.8 * len(distinct))):
+            assert sorted(found[host][name]) == sorted(code for code, count in counts.items() if count >= least)
+
+
 def test_odd_rows(spark):
     long_text = prose(0, 300_000)
     rows = [(0, None, "<p>a"), (1, "//h/", None), (2, "?", ""), (None, "//h/", "<p>b"), (4, "//h/", f"<p>{long_text}")]
