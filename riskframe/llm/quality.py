@@ -1,6 +1,8 @@
 """Scoring document quality from the text and from the site that it comes from.
 
-A logistic classifier on text statistics gives each document's own evidence. Sites lend a prior to it: the share
+A logistic classifier gives each document's own evidence, from text statistics and from how typical its hashed byte
+trigrams are of the good and the bad examples. Scrambled copies of the good ones count as further bad ones, so that
+the right letters in the wrong order do not pass. Sites lend a prior to that evidence: the share
 of good documents under the document's path, shrunk toward that of its host, which in turn is shrunk toward
 that of the corpus. How hard each level shrinks is estimated from how much its groups really differ, as in
 empirical Bayes, so a site with a handful of pages says almost nothing and a large one speaks for itself.
@@ -10,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import column, named, number
-from riskframe.llm.arrays import distinct_pairs, lists, owners_of
+from riskframe.llm.arrays import distinct_pairs, lists, owners_of, structs
 from riskframe.llm.frames import attach, url_host, url_section
 from riskframe.llm.texts import WHITE_SPACE, Words, batch_function
-from riskframe.operators.models.logistic import LogisticModel, fit_logistic
+from riskframe.llm.trigrams import TrigramEvidence, scramble_words
+from riskframe.operators.models.logistic import LogisticModel, LogisticProblem, fit_logistic
 from riskframe.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,7 +42,9 @@ BYTE_CLASSES = {
     "line_breaks": b"\n",
     "non_ascii": bytes(range(128, 256)),
 }
-FEATURES = (*BYTE_CLASSES, "log_words", "log_word_length", "distinct_words", "echoed_words", "compressed_share")
+STATISTICS = (*BYTE_CLASSES, "log_words", "log_word_length", "distinct_words", "echoed_words", "compressed_share")
+FEATURES = (*STATISTICS, "trigram_familiarity", "trigram_contrast")
+SCRAMBLED_WEIGHT = 0.25
 
 ROWS_PER_FIT_TASK = 100_000
 MAX_PRIOR_STRENGTH = 1e6
@@ -63,10 +69,12 @@ def score_quality(
     ``text_score`` from the classifier alone, ``site_prior`` from the other documents of its groups, and ``score``
     from both. Other columns are ignored. A null text counts as empty, and a null group inherits the prior of the
     level above. Labels that are null, neither 0 nor 1, contradictory or without an id are not used; without any,
-    all scores are 0.5. Repeated rows each count and get the same scores. An empty table gives an empty result.
+    all scores are 0.5. Very long texts are read whole. Repeated rows each count and get the same scores. An empty table
+    gives an empty result.
     """
+    id_type = docs.select(column(doc_id)).schema[0].dataType
     known = (
-        labels.select(column(doc_id).alias("id"), column(label).try_cast("double").alias("label"))
+        labels.select(column(doc_id).try_cast(id_type).alias("id"), column(label).try_cast("double").alias("label"))
         .where("id IS NOT NULL AND label IN (0, 1)")
         .groupBy("id")
         .agg(F.avg("label").alias("label"))
@@ -76,10 +84,15 @@ def score_quality(
         F.when(level.isNotNull(), F.xxhash64(*levels[: depth + 1])).alias(f"group{depth}")
         for depth, level in enumerate(levels)
     ]
-    features = batch_function(text_statistics, "array<double>")(column(text).cast("string"))
-    described = materialize(docs.select(column(doc_id).alias("id"), *groups, features.alias("features")))
-    rows = materialize(attach(described, known, ["id"], extra_bytes="octet_length(STRING(id))"))
-    model, base_rate = _fit_classifier(rows.where("label IS NOT NULL"))
+    texts = docs.select(column(doc_id).alias("id"), *groups, column(text).cast("string").alias("text"))
+    id_bytes = "octet_length(STRING(id))"
+    examples = attach(texts.select("id", "text"), known, ["id"], "inner", id_bytes, sparse=True)
+    examples = materialize(examples.select("label", "text"))
+    trigrams = TrigramEvidence.fit(examples)
+    model, base_rate = _fit_classifier(examples, trigrams)
+    features = batch_function(partial(text_features, trigrams), "array<double>")("text")
+    described = materialize(texts.withColumn("features", features).drop("text"))
+    rows = materialize(attach(described, known, ["id"], extra_bytes=id_bytes))
     probability = model.probability([f"features[{index}]" for index in range(len(FEATURES))])
     scored = rows.withColumn("text_score", F.expr(probability)).withColumn("good", F.coalesce("label", "text_score"))
     # The classifier's odds already hold the base rate, which the site's prior replaces.
@@ -93,7 +106,7 @@ def score_quality(
     )
 
 
-def text_statistics(texts: pa.Array) -> pa.ListArray:
+def text_features(trigrams: TrigramEvidence, texts: pa.Array) -> pa.ListArray:
     """The ``FEATURES`` of whole texts."""
     words, compress = Words(texts, WHITE_SPACE), zstandard.ZstdCompressor(level=1).compress
     bodies = [words.data[start:end] for start, end in pairwise(words.text_bounds.tolist())]
@@ -109,20 +122,32 @@ def text_statistics(texts: pa.Array) -> pa.ListArray:
             np.bincount(distinct_pairs(owners, words.ids)[0], minlength=len(texts)) / counts,
             np.bincount(echoes, minlength=len(texts)) / counts,
             np.minimum([len(compress(body)) for body in bodies] / sizes, 1),
+            *trigrams.weigh(texts),
         ]
     )
     return lists(matrix.ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 
 
-def _fit_classifier(examples: DataFrame) -> tuple[LogisticModel, float]:
+def _plain_and_scrambled(trigrams: TrigramEvidence, texts: pa.Array) -> pa.StructArray:
+    return structs(plain=text_features(trigrams, texts), scrambled=text_features(trigrams, scramble_words(texts)))
+
+
+def _fit_classifier(examples: DataFrame, trigrams: TrigramEvidence) -> tuple[LogisticModel, float]:
     """The classifier, and the share of good documents that it was shown."""
     size, good = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     base_rate = (good + 1) / (size + 2)
     model = LogisticModel([0.0] * len(FEATURES), math.log(base_rate / (1 - base_rate)))
     if 0 < good < size:
         tasks = math.ceil(size / ROWS_PER_FIT_TASK)
-        rows = examples.selectExpr("label AS _label", "1D AS _weight", "features AS _features")
-        model = fit_logistic(materialize(rows.repartition(tasks)), tasks, model, C=100, tol=1e-6)
+        two_ways = "plain array<double>, scrambled array<double>"
+        describe = batch_function(partial(_plain_and_scrambled, trigrams), two_ways)
+        rows = examples.select("label", describe("text").alias("seen")).selectExpr(
+            "posexplode(array(seen.plain, seen.scrambled)) AS (is_scrambled, _features)", "label"
+        )
+        weight = f"IF(is_scrambled = 1, label * {SCRAMBLED_WEIGHT}D, 1D)"
+        rows = rows.selectExpr("label * (1 - is_scrambled) AS _label", f"array({weight}) AS _weights", "_features")
+        problem = LogisticProblem(model, range(len(FEATURES)))
+        (model,) = fit_logistic(materialize(rows.repartition(tasks)), tasks, [problem], C=100, tol=1e-6)
     return model, base_rate
 
 

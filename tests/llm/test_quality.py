@@ -1,9 +1,14 @@
+import random
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm import jobs
 from riskframe.llm.quality import score_quality, url_levels
+from riskframe.llm.trigrams import BUCKETS, UNSEEN_SHARE, TrigramEvidence
 from tests.builders import auc
 from tests.llm.builders import by_id, prose, with_clashing_columns
 
@@ -44,6 +49,35 @@ def test_text_decides_where_sites_do_not_differ_and_odd_rows_get_scores(spark):
     assert len({row.score for row in found if row.doc_id == 0}) == 1
 
 
+def test_trigram_evidence_equals_plain_counting(spark):
+    def trigrams(text):
+        return [text.encode()[start : start + 3] for start in range(len(text.encode()) - 2)]
+
+    def log_share(trigram, counts):
+        return np.log((1 - UNSEEN_SHARE) * BUCKETS * counts[trigram] / counts.total() + UNSEEN_SHARE)
+
+    examples = [(1.0, "the thé"), (1.0, "then"), (0.0, "$$$$ the"), (0.0, None)]
+    good, bad = Counter(trigrams("the thé") + trigrams("then")), Counter(trigrams("$$$$ the"))
+    evidence = TrigramEvidence.fit(spark.createDataFrame(examples, "label double, text string"))
+    texts = ["the $$$", "", "ab", "thé new"]
+    for text, familiarity, contrast in zip(texts, *evidence.weigh(pa.array(texts))):
+        shares = np.mean([[log_share(each, good), log_share(each, bad)] for each in trigrams(text)] or [[0, 0]], axis=0)
+        assert (familiarity, contrast) == pytest.approx((shares[0], shares[0] - shares[1]), abs=1e-5)
+
+
+def test_good_documents_are_rejected_once_their_letters_are_scrambled(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    draw = random.Random(0)
+    # Deliberately corrupted copies.
+    copies = [
+        (-1 - row.doc_id, " ".join("".join(draw.sample(word, len(word))) for word in row.text.split(" ")))
+        for row in docs.join(labels.where("quality = 1"), "doc_id").collect()
+    ]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(copies))
+    verdicts = score_quality(table, labels, []).where("doc_id < 0").selectExpr("score < 0.5").collect()
+    assert len(verdicts) > 200 and np.mean(verdicts) > 0.98
+
+
 def test_empty_tables(spark):
     no_labels = spark.createDataFrame([], LABELS)
     assert score_quality(spark.createDataFrame([], PAGES), no_labels, url_levels()).collect() == []
