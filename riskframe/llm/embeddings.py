@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import column, number
 from riskframe.llm.components import group_leaders
 from riskframe.llm.frames import attach
-from riskframe.llm.projections import SHORTLIST, SHORTLISTED, HashTables
+from riskframe.llm.projections import SHORTLIST, SHORTLISTED, HashTables, unrelated_distances
 from riskframe.llm.spans import let
 from riskframe.llm.texts import batch_function
 from riskframe.llm.tiles import TILE, deal_into_tiles, map_groups
@@ -26,6 +27,7 @@ from riskframe.operators.ordering import with_row_numbers
 from riskframe.runtime import materialize
 
 VECTORS_PER_BLOCK = 1024
+SAMPLED_VECTORS = 256
 
 _BUCKET = ["space", "cell"]
 _IS_USABLE = "forall(vector, x -> coalesce(abs(x) < DOUBLE('inf'), false)) AND exists(vector, x -> x != 0)"
@@ -65,8 +67,7 @@ def near_duplicate_vectors(
         .agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS copies"), F.expr("first(vector) AS vector")),
         "node",
     )
-    largest_space = nodes.groupBy("space").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    findings = materialize(_find_links(nodes, HashTables.plan(largest_space, threshold, recall, seed)))
+    findings = materialize(_find_links(nodes, _plan_tables(nodes, threshold, recall, seed)))
     links = findings.where("node != root").selectExpr("node AS source", "root AS target").distinct()
     leaders = group_leaders(nodes, links)
     answers = (
@@ -83,6 +84,16 @@ def near_duplicate_vectors(
     )
 
 
+def _plan_tables(nodes: DataFrame, threshold: float, recall: float, seed: int) -> HashTables:
+    """Fit the tables to the largest space. Its vectors may share a direction, which a sample of them shows."""
+    largest = nodes.groupBy("space").count().orderBy(F.desc("count"), "space").first()
+    if largest is None:
+        return HashTables.plan(0, threshold, recall, seed)
+    sample = nodes.where(F.col("space") == largest.space).orderBy("digest").select("vector").head(SAMPLED_VECTORS)
+    distances = unrelated_distances(np.array([row.vector for row in sample]), threshold)
+    return HashTables.plan(largest["count"], threshold, recall, seed, distances)
+
+
 def _find_links(nodes: DataFrame, tables: HashTables) -> DataFrame:
     """Rows of a ``node``, some of its ``links`` as a count, and a ``root`` that it is connected to."""
     place = batch_function(tables.locate, "cells array<bigint>, signature binary")("vector")

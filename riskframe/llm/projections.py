@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -20,6 +20,8 @@ ship_with_tasks(__name__)
 WIDTH_PER_DISTANCE = 4
 # Comparing a pair costs hundreds of times less than shuffling a vector, so few tables of full buckets are best.
 VECTORS_PER_BUCKET = 256
+# Another projection needs more tables, and is not worth them unless it spares this share of all comparisons.
+MIN_SAVING = 0.1
 # A signature holds the signs of so many projections, and hides a pair right at the threshold with this chance.
 SIGNATURE_BITS, SIGNATURE_RISK = 256, 1e-9
 CELLS_PER_STEP = 2**20
@@ -34,6 +36,14 @@ def collision_chance(width: float, distance: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
+def unrelated_distances(sample: np.ndarray, threshold: float) -> list[float]:
+    """A hundred quantiles of the distances between those sampled vectors, normalised, that are not linked."""
+    units = _normalised(sample)
+    cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+    unlinked = cosines[cosines < threshold] if (cosines < threshold).any() else [0.0]
+    return np.sqrt(2 - 2 * np.quantile(unlinked, np.arange(0.005, 1, 0.01))).tolist()
+
+
 def most_differing_signs(threshold: float) -> int:
     """In how many bits the signatures of two vectors with that cosine can differ, up to ``SIGNATURE_RISK``."""
     bits, share = SIGNATURE_BITS, math.acos(threshold) / math.pi
@@ -54,15 +64,24 @@ class HashTables:
     _drawn: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
-    def plan(cls, vectors: int, threshold: float, recall: float, seed: int) -> HashTables:
-        """Take enough projections to part unrelated vectors, and enough tables to reach ``recall`` at the threshold."""
+    def plan(
+        cls, vectors: int, threshold: float, recall: float, seed: int, unrelated: Sequence[float] = (math.sqrt(2),)
+    ) -> HashTables:
+        """Take enough projections to part unrelated vectors, and enough tables to reach ``recall`` at the threshold.
+
+        ``unrelated`` are equally likely distances between such vectors, by default that of orthogonal ones.
+        """
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError(f"threshold and recall must lie between 0 and 1, not {threshold} and {recall}")
         distance = math.sqrt(2 - 2 * threshold)
         width = WIDTH_PER_DISTANCE * distance
-        thinning = math.log(VECTORS_PER_BUCKET / max(vectors, 1)) / math.log(collision_chance(width, math.sqrt(2)))
-        projections = max(1, math.ceil(thinning))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-(collision_chance(width, distance) ** projections)))
+        near, far = collision_chance(width, distance), np.array([collision_chance(width, each) for each in unrelated])
+        projections = 1
+        while vectors * (share := np.mean(far**projections)) > VECTORS_PER_BUCKET:
+            if np.mean(far ** (projections + 1)) > (1 - MIN_SAVING) * near * share:
+                break
+            projections += 1
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
         return cls(threshold, width, projections, tables, most_differing_signs(threshold), seed)
 
     def locate(self, vectors: pa.ListArray) -> pa.StructArray:

@@ -6,7 +6,7 @@ import pytest
 
 from riskframe.llm import embeddings, jobs, projections
 from riskframe.llm.embeddings import near_duplicate_vectors
-from riskframe.llm.projections import HashTables, collision_chance
+from riskframe.llm.projections import HashTables, collision_chance, unrelated_distances
 from tests.builders import INF, NAN
 from tests.llm.builders import by_id, smallest_connected, with_clashing_columns
 
@@ -60,6 +60,19 @@ def test_tables_keep_their_recall_at_every_size(vectors):
     assert vectors * far <= projections.VECTORS_PER_BUCKET
 
 
+def test_tables_part_vectors_that_share_a_direction_and_keep_their_recall():
+    draw, size = np.random.default_rng(4), 160_000
+    points = units(np.hstack([np.full((size, 1), 0.7**0.5), 0.3**0.5 * units(draw.normal(size=(size, 63)))]))
+    sideways = draw.normal(size=(2000, 64))
+    sideways = units(sideways - points[:2000] * (points[:2000] * sideways).sum(axis=1, keepdims=True))
+    points[2000:4000] = 0.93 * points[:2000] + (1 - 0.93**2) ** 0.5 * sideways
+    tables = HashTables.plan(size, 0.93, 0.999, 0, unrelated_distances(points[-256:], 0.93))
+    cells = tables.locate(pa.array(list(points[:10_000]))).field("cells").flatten().to_numpy().reshape(10_000, -1)
+    assert (cells[:2000] == cells[2000:4000]).any(axis=1).mean() >= 0.99
+    buckets = np.concatenate([np.unique(table, return_counts=True)[1] for table in cells[4000:].T])
+    assert buckets @ (buckets - 1) < 6000 * 5999 / 5
+
+
 def test_only_vectors_with_a_near_copy_are_brought_together_and_each_once(spark, monkeypatch):
     map_groups = Mock(wraps=embeddings.map_groups)
     monkeypatch.setattr(embeddings, "map_groups", map_groups)
