@@ -61,12 +61,16 @@ class PiiModel:
 
         They are all matches of the base kinds that pass their rule, and the other candidates that the classifier
         accepts, unless these lie within an earlier span. Positions are code points from 0, the end excluded.
-        Null and empty texts have no spans, each row is judged alone, and an existing ``spans`` column is replaced.
+        Null and empty texts have no spans, and very long ones are read whole. Each row is judged alone, repeated or
+        not, an empty table stays empty, and an existing ``spans`` column is replaced.
         """
         return unpack(pack(docs, spans=F.expr(self._spans(text))), "spans")
 
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Replace each span by a tag such as ``[EMAIL]``, overlapping ones by the first tag. All else is kept."""
+        """Replace each span by a tag such as ``[EMAIL]``, overlapping ones by the first tag.
+
+        All else is kept: null and empty texts, other columns and repeated rows. An empty table stays empty.
+        """
         merged = merge_overlaps(self._spans(text), carried=("kind",))
         masked = replace_spans(f"STRING({quoted(text)})", merged, "'[' || upper(span.kind) || ']'")
         return docs.withColumn(text, F.expr(masked))

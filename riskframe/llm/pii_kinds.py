@@ -21,6 +21,11 @@ susan thomas ursula wei william"""
 SURNAMES = """anderson becker bernard brown chen davis doe dubois dupont fernandez fischer garcia gonzalez jackson
 johnson jones khan kim kumar lee lopez martin martinez meyer miller moore moreau müller nguyen patel perez petit
 rodriguez sanchez schmidt schneider singh smith taylor thompson wagner wang weber williams wilson zhang"""
+# Endings of surnames in many languages, and words of the capitalised names of things and places.
+SURNAME_ENDINGS = "aka berg enko escu evich ini mann moto mura oglu opoulos ova ovic ska ski sky sson stein wicz"
+THING_WORDS = """act agreement bank center city college commons company corporation county customer department east
+foundation group inc institute island kingdom lake license ltd national new north office page park policy reserved
+river sales school service services software south states support team terms united university version west"""
 MAIL_HOSTS = "aol gmail gmx hotmail icloud mail outlook proton yahoo"
 TOP_LEVEL_DOMAINS = "com de edu es fr gov info io net org uk"
 IBAN_COUNTRIES = """ad ae al at az ba be bg bh br by ch cr cy cz de dk do ee eg es fi fo fr gb ge gi gl gr gt hr hu ie
@@ -33,6 +38,7 @@ NAME_OPENERS = "Ask Call Contact Dear Dr Email Frau Hello Herr Hi Madame Monsieu
 
 # Cue words, which announce a kind of value or show that a number is something else.
 MAIL_CUES = "contact correo courriel email mail reach write"
+NAME_CUES = r"ask call contact dear dr frau herr madame monsieur mr mrs ms name name\sis prof sincerely"
 PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone whatsapp"
 HOST_CUES = "addr address client host ip ipv6 server"
 OTHER_NUMBER_CUES = "build invoice isbn order part release serial sku tracking version"
@@ -183,9 +189,9 @@ KINDS = (
         r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}++ (?=\p{Lu})"
         rf"(?<!\b{_any_of(NAME_OPENERS)} )"
         r"(?:\p{Lu}\. )?\p{Lu}\p{Ll}++",
-        regex=_vote(_matches(r"\. "), _matches(r"^(\S+) \1$")),
-        gazetteer=_vote(f"{_KNOWN_GIVEN_NAME} AND {_KNOWN_SURNAME}", f"NOT ({_KNOWN_GIVEN_NAME} OR {_KNOWN_SURNAME})"),
-        context=_vote(_cued_by(r"dear dr frau herr madame monsieur mr mrs ms name name\sis prof sincerely", 0)),
+        regex=_vote(_matches(rf"\. |\p{{L}}{{3}}{_any_of(SURNAME_ENDINGS)}$"), _matches(r"^(\S+) \1$")),
+        gazetteer=_vote(f"{_KNOWN_GIVEN_NAME} OR {_KNOWN_SURNAME}", _matches(rf"(?i)\b{_any_of(THING_WORDS)}\b")),
+        context=_vote(_cued_by(NAME_CUES, 0), _cued_by("a an our the", 0)),
         needs="true",
     ),
 )

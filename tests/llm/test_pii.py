@@ -43,6 +43,7 @@ PERSONAL = {
     "Contact Maria Garcia or Mr. John Q. Public.": "Contact [PERSON] or Mr. [PERSON].",
     "😀 Ring +1 (415) 555-0134 or a@b.org": "😀 Ring [PHONE] or [EMAIL]",
     "4111 1111 1111 1111@pay.example.com": "[CARD]",
+    "Yuki Tanaka met John Kowalski. Contact Chinedu Okafor": "[PERSON] met [PERSON]. Contact [PERSON]",
 }
 HARMLESS = [
     "Order 415-555-0134 has shipped.",
@@ -102,6 +103,14 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     assert np.mean((model.posterior(votes) > 0.5) == (truth[:, 0] > 0)) > np.mean(votes.sum(axis=1) * truth[:, 0] > 0)
 
 
+def test_a_labeler_that_the_corpus_shows_to_be_unreliable_is_overruled(spark):
+    # Here an article before a name keeps contradicting the two other labelers, until it counts for less than one.
+    corpus = documents(spark, ["the John Kowalski"] * 300)
+    asked = documents(spark, ["the Yuki Tanaka"])
+    fitted, assumed = (PiiModel.fit(docs).redact(asked).first().text for docs in (corpus, corpus.limit(0)))
+    assert (fitted, assumed) == ("the [PERSON]", "the Yuki Tanaka")
+
+
 def test_a_model_fitted_to_an_empty_table_trusts_clear_votes(spark):
     untrained = PiiModel.fit(documents(spark, []))
     assert untrained.find(documents(spark, [])).collect() == []
