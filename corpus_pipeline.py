@@ -3,8 +3,11 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``,
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given, with ``n_chars``
 following any change to the text. Rows with a null or empty text pass every stage and end without tokens, nulls in
-other columns are carried along, repeated rows are reduced to one with the near duplicates, and an empty table
-stays empty. Unless the session has chosen a size for Arrow batches, the stages set a small one.
+other columns are carried along, whatever those are called, and very long texts are processed whole. Repeated rows
+are reduced to one with the near duplicates unless their text is null or blank, and an empty table stays empty.
+
+Unless the session has chosen a size for Arrow batches, a stage sets a small one, which must hold until its result is
+written. :func:`run` takes it back at the end.
 """
 
 from __future__ import annotations
@@ -74,8 +77,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored under the stage's name and read back for the next."""
     folder, docs = output_dir or new_folder(spark, "corpus"), read_spread(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    has_own_size = spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    finally:
+        if not has_own_size:
+            spark.conf.unset(BATCH_SETTING)
     return docs
 
 

@@ -59,7 +59,10 @@ class Tokenizer:
         return cls(dict(zip(map(base64.b64decode, entries[::2]), map(int, entries[1::2]), strict=True)), pattern)
 
     def encode(self, text: Column) -> Column:
-        """The token ids of whole texts. Special tokens are ordinary text, and null and empty texts have no ids."""
+        """The token ids of whole texts. Special tokens are ordinary text, and null and empty texts have no ids.
+
+        Each row is encoded alone, however long and whether repeated or not, so an empty table stays empty.
+        """
         return batch_function(self.encode_batch, "array<int>", PORTION_BYTES)(text.cast("string"))
 
     def decode(self, ids: Column) -> Column:

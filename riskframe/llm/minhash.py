@@ -44,7 +44,7 @@ def near_duplicates(
     Returns a row for each input row: the id, ``n_shingles``, ``component_id``, the smallest id in the group, and
     ``kept``, whether that is the row's own. Other columns are ignored. A null or blank text has no shingles and is
     a group of its own. Ids only name the groups: repeated rows get the same answer each, and a null id counts as the
-    largest. An empty table gives an empty result.
+    largest. Very long texts are shingled whole. An empty table gives an empty result.
     """
     texts, leaders = _group_texts(docs, resemblance, text, doc_id)
     rows = materialize(docs.select(column(doc_id).alias("id"), text_digest(text).alias("digest")))
@@ -63,7 +63,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of :func:`near_duplicates`.
 
-    It is the row with the smallest id, or any one of them if that row is repeated. Null and blank texts all stay.
+    It is the row with the smallest id, or any one of them if that row is repeated. Null and blank texts all stay,
+    and an empty table stays empty.
     """
     texts, leaders = _group_texts(docs, resemblance, text, doc_id)
     verdicts = materialize(

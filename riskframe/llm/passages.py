@@ -35,7 +35,7 @@ def remove_repeated_passages(
     occurrences included), ``n_removed`` and the ``removed_spans`` of the given text, replacing columns of those
     names. Null and empty texts stay as they are. A null id counts as the largest, and rows that share an id are
     ordered by a hash of their text. Rows equal in id and text are one document and get the same result each.
-    An empty table gives an empty result.
+    Very long texts are chunked whole. An empty table gives an empty result.
     """
     content = column(text).cast("string")
     rows = pack(docs, id=column(doc_id), variant=F.xxhash64(content))

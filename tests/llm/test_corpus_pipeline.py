@@ -26,6 +26,12 @@ SURVIVORS = {key: PLANTED[key] for key in (1001, 1007, 1008, 1009, None)}
 SURVIVORS |= {1004: f"{prose(-5, 80)} ", 1006: f"{prose(-6, 80)} [EMAIL]"}
 
 
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    yield
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
@@ -39,6 +45,7 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder, tmp_path):
     tokens = corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
     given = spark.read.parquet(f"{folder}/documents.parquet")
     stored = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.dtypes == given.dtypes for table in stored)
@@ -52,6 +59,14 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder, tmp_pa
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in decoded.values())
 
 
+def test_repeated_null_and_blank_texts_pass_every_stage(spark, folder):
+    docs = spark.createDataFrame([(1, None, None, None, None), (2, " ", None, None, 1)] * 2, COLUMNS)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        docs = spark.createDataFrame(docs.collect(), docs.schema)
+    assert sorted(docs.select("doc_id", "n_tokens").collect()) == [(1, 0), (1, 0), (2, 1), (2, 1)]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_an_empty_table_stays_empty(spark, folder, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, spark.createDataFrame([], COLUMNS), folder).collect() == []

@@ -87,3 +87,13 @@ def test_the_report_equals_going_through_the_documents_in_order(spark, data_dir)
     texts = [row.text for _, row in sorted(by_id(spark.read.parquet(f"{data_dir}/documents.parquet")).items())]
     found = by_id(jobs.deduplicated_passages(spark, data_dir))
     assert [row.text for _, row in sorted(found.items())] == list(one_by_one(texts))
+
+
+def test_the_report_cuts_every_document_in_which_a_plain_scan_finds_fifty_earlier_words(spark, data_dir):
+    report, seen, repeating = by_id(jobs.deduplicated_passages(spark, data_dir)), set(), []
+    for key, doc in sorted(by_id(spark.read.parquet(f"{data_dir}/documents.parquet")).items()):
+        words = doc.text.split()
+        passages = {hash(tuple(words[start : start + 50])) for start in range(len(words) - 49)}
+        repeating += [key] * (not passages.isdisjoint(seen))
+        seen |= passages
+    assert len(repeating) > 50 and all(report[key].n_removed > 0 for key in repeating)
