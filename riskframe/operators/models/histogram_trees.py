@@ -8,7 +8,7 @@ a tree can be grown from them without seeing a row.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -83,8 +83,8 @@ class TreeShape:
                 histograms[leaf[:depth]] = histograms.get(leaf[:depth], 0) + histogram
         best_splits: dict[Path, Split | None] = {}
         while True:
-            for path in histograms.keys() - best_splits.keys():
-                best_splits[path] = self._best_split(features, histograms[path])
+            fresh = list(histograms.keys() - best_splits.keys())
+            best_splits |= zip(fresh, self._best_splits(features, np.stack([histograms[path] for path in fresh], 1)))
             splits, examined = self._best_first(best_splits)
             parents = list(dict.fromkeys(path[:-1] for path in examined if path not in histograms))
             if not parents:
@@ -110,17 +110,19 @@ class TreeShape:
             fresh = [(*path, step) for step in splits[path][1:]]
         return splits, examined
 
-    def _best_split(self, features: Sequence[int], histogram: np.ndarray) -> Split | None:
-        below = histogram.cumsum(axis=2)
-        total = below[:, :, -1:]
+    def _best_splits(self, features: Sequence[int], sums: np.ndarray) -> Iterator[Split | None]:
+        """The best split, if there is any, of each node whose histogram is stacked along the second axis."""
+        below = sums.cumsum(axis=-1)
+        total = below[..., -1:]
         above = total - below
-        _, curvature, rows = np.minimum(below, above)
+        curvature, rows = np.minimum(below[1:], above[1:])
         gains = self._worth(below) + self._worth(above) - self._worth(total)
         gains[(rows < max(1, self.min_rows)) | (curvature < self.min_curvature)] = 0
-        place, edge = map(int, np.unravel_index(gains.argmax(), gains.shape))
-        fewer_above = bool(above[2, place, edge] < below[2, place, edge])
-        steps = ((features[place], edge, side) for side in (fewer_above, not fewer_above))
-        return Split(float(gains[place, edge]), *steps) if gains[place, edge] > 1e-9 else None
+        for node, best in enumerate(gains.reshape(len(gains), -1).argmax(axis=1).tolist()):
+            _, place, edge = cell = node, *divmod(best, gains.shape[-1])
+            fewer_above = bool(above[2][cell] < below[2][cell])
+            steps = ((features[place], edge, side) for side in (fewer_above, not fewer_above))
+            yield Split(float(gains[cell]), *steps) if gains[cell] > 1e-9 else None
 
     def _value(self, sums: np.ndarray) -> np.ndarray:
         """The Newton step for rows with these sums."""
