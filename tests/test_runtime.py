@@ -42,7 +42,7 @@ def test_workers_of_the_test_session_cannot_import_the_library(spark):
 
 def test_task_code_runs_without_the_library_only_because_it_is_shipped(tmp_path):
     def run_elsewhere():
-        task = cloudpickle.dumps((geometry.nearest, np.zeros((1, 1)), np.ones(1), np.ones((1, 1)), 1, 1.0))
+        task = cloudpickle.dumps((geometry.nearest, np.zeros((1, 1)), np.ones(1), np.ones((1, 1)), 1))
         script = "import pickle, sys; find, *given = pickle.load(sys.stdin.buffer); find(*given)"
         return subprocess.run([sys.executable, "-I", "-c", script], input=task, cwd=tmp_path, capture_output=True)
 
