@@ -10,6 +10,8 @@
 4. What that leaves open, pairs of different groups in a long list, is then compared in full. The shingles that a
    group shares with other groups bound its similarity to them exactly, which rules out texts that merely quote a
    common passage.
+5. Where that would still compare many groups with each other, as among form letters, exact prefix filters split the
+   long lists by the texts' rarest shingles. Only the groups that they cannot settle meet all the others.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.expressions import column, named
 from riskframe.llm.components import connected_components, group_leaders
 from riskframe.llm.frames import attach, pack, text_digest, unpack
+from riskframe.llm.prefixes import shortlist
 from riskframe.llm.shingles import Comparer, Resemblance
 from riskframe.llm.texts import batch_function
 from riskframe.llm.tiles import TILE, deal_into_tiles, map_groups
@@ -136,8 +139,8 @@ def _links(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
         return links
     grouped = crowd.join(groups, "node", "left").withColumn("clique", F.coalesce("component", "node"))
     members = materialize(attach(sets, grouped.select("node", "clique"), ["node"], "inner", sparse=True))
-    undecided = _postings(_undecided(grouped, members, resemblance), common_values)
-    return links.union(_compare(undecided, members.drop("clique"), resemblance))
+    postings = _open_postings(_undecided(grouped, members, resemblance), common_values, members, resemblance)
+    return links.union(_compare(postings, members.drop("clique"), resemblance))
 
 
 def _with_shared_values(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -180,6 +183,26 @@ def _undecided(grouped: DataFrame, members: DataFrame, resemblance: Resemblance)
     return materialize(bounded.where(f"shareable * {denominator} >= size * {numerator}"))
 
 
+def _open_postings(undecided: DataFrame, values: str, members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """List the undecided texts, and split the lists that have over a block of them outside their largest clique."""
+    postings = _postings(undecided, values)
+    loads = postings.groupBy("value", "clique").count()
+    outside = loads.groupBy("value").agg(F.expr("sum(count) - max(count) AS outside"))
+    overfull = materialize(outside.where(f"outside > {TEXTS_PER_BLOCK}"))
+    if overfull.isEmpty():
+        return postings
+    cliques = attach(loads, overfull, ["value"], "inner").select("clique").distinct()
+    crowded = attach(undecided, cliques, ["clique"], "inner").select("node")
+    entries, settled = shortlist(attach(members, crowded, ["node"], "inner", sparse=True), resemblance.fraction)
+    split = entries.join(undecided.select("node", "size", "sketch", "clique"), "node")
+    # The settled cliques meet each other in the split lists, so in the long ones they count as one.
+    merged = settled.withColumn("merged", F.lit(-1))
+    still_open = attach(loads, merged, ["clique"]).where("merged IS NULL").select("value").distinct()
+    unsplit = attach(attach(postings, still_open, ["value"], "inner"), merged, ["clique"])
+    unsplit = unsplit.withColumn("clique", F.coalesce("merged", "clique")).drop("merged")
+    return unsplit.unionByName(split.withColumn("earlier", F.array().cast("array<bigint>")))
+
+
 def _compare(postings: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Link the near copies among members of a list that are in different cliques."""
     comparer, keys = Comparer(resemblance), ["value", *TILE]

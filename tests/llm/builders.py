@@ -47,3 +47,13 @@ def smallest_connected(size, links):
                 smallest[first] = smallest[second] = min(smallest[first], smallest[second])
                 changed = True
     return smallest
+
+
+def form_letters(count, choices, fields=14, words=200):
+    """Copies of one made-up letter, with each of its evenly spaced fields filled by one of ``choices`` words."""
+    draw, template, letters = random.Random(choices), prose(-choices, words).split(), []
+    for _ in range(count):
+        for field in range(fields):
+            template[(2 * field + 1) * words // (2 * fields)] = f"entry{draw.randrange(choices)}"
+        letters.append(" ".join(template))
+    return letters

@@ -7,11 +7,20 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskframe.llm import jobs, minhash
+from riskframe.llm import jobs, minhash, prefixes
 from riskframe.llm.minhash import drop_near_duplicates, near_duplicates
 from riskframe.llm.shingles import Resemblance
 from tests.comparison import assert_same_table, run_sql
-from tests.llm.builders import DOCUMENTS, by_id, documents, edited, prose, smallest_connected, with_clashing_columns
+from tests.llm.builders import (
+    DOCUMENTS,
+    by_id,
+    documents,
+    edited,
+    form_letters,
+    prose,
+    smallest_connected,
+    with_clashing_columns,
+)
 
 
 def shingles(text):
@@ -80,6 +89,27 @@ def test_twins_that_all_quote_one_passage_are_not_compared_with_each_other(spark
     assert compare.call_count == 2 and compare.call_args.args[0].isEmpty()
 
 
+@pytest.mark.parametrize("depth", [1, 5])
+def test_split_lists_of_form_letters_lose_no_link(spark, monkeypatch, depth):
+    monkeypatch.setattr(minhash, "LONG_LIST", 1)
+    monkeypatch.setattr(minhash, "TEXTS_PER_BLOCK", 64)
+    monkeypatch.setattr(prefixes, "SHORT_LIST", 12)
+    monkeypatch.setattr(prefixes, "MAX_DEPTH", depth)
+    letters = [*form_letters(250, 4), *form_letters(250, 30)]
+    variants = [edited(letter, seed, 1 + seed % 7) for seed, letter in enumerate(letters[::9])]
+    shortened = [" ".join(letter.split()[: 148 + seed % 6]) for seed, letter in enumerate(letters[::23])]
+    assert_equals_brute_force(spark, letters + variants + shortened)
+
+
+def test_form_letters_reach_the_last_comparison_only_with_their_near_copies(spark, monkeypatch):
+    deal = Mock(wraps=minhash.deal_into_tiles)
+    monkeypatch.setattr(minhash, "deal_into_tiles", deal)
+    letters = form_letters(4000, 25)
+    found = near_duplicates(documents(spark, [*letters, *(f"{letter} regards" for letter in letters[:50])]))
+    assert found.where("component_id != doc_id % 4000").count() == 0
+    assert 0 < deal(*deal.call_args.args).count() < len(letters)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(5, first), (5, first), (None, first), (9, edited(first, 0, 1)), (5, second), (None, third), (None, third)]
