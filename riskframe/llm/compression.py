@@ -137,7 +137,10 @@ class Contrast:
     thresholds: tuple[tuple[int, int], ...]
 
     def count_hits(self, texts: pa.Array) -> pa.StructArray:
-        """For each text, its number of distinct ``windows`` and of ``hits`` among them by threshold."""
+        """For each text its number of distinct ``windows``, and by threshold the ``hits`` and their ``leads``.
+
+        A lead is the number of bytes by which the toxic dictionary beats the ordinary one, over all hits.
+        """
         holders, places, windows = windows_of(texts, self.width)
         windows = windows.to_numpy(zero_copy_only=False)
         lengths = self.toxic.lengths(windows)
@@ -145,11 +148,14 @@ class Contrast:
         near = excess <= max(slack for slack, _ in self.thresholds)
         lead[near] = self.ordinary.lengths(windows[near]) - lengths[near]
         suspect_holders, suspects = holders[near[places]], places[near[places]]
-        hits = [
-            np.bincount(suspect_holders[(excess[suspects] <= slack) & (lead[suspects] >= margin)], minlength=len(texts))
-            for slack, margin in self.thresholds
-        ]
+        hits, leads = np.zeros((2, len(texts), len(self.thresholds)), np.int64)
+        for choice, (slack, margin) in enumerate(self.thresholds):
+            is_hit = (excess[suspects] <= slack) & (lead[suspects] >= margin)
+            hits[:, choice] = np.bincount(suspect_holders[is_hit], minlength=len(texts))
+            leads[:, choice] = np.bincount(suspect_holders[is_hit], lead[suspects[is_hit]], len(texts))
+        bounds = np.arange(len(texts) + 1) * len(self.thresholds)
         return structs(
             windows=np.bincount(holders, minlength=len(texts)),
-            hits=lists(np.column_stack(hits).ravel(), np.arange(len(texts) + 1) * len(hits)),
+            hits=lists(hits.ravel(), bounds),
+            leads=lists(leads.ravel(), bounds),
         )

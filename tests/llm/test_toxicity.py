@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskframe.llm import jobs
+from riskframe.llm import jobs, toxicity
 from riskframe.llm.compression import Dictionary, windows_of
 from riskframe.llm.toxicity import ToxicityModel
 from tests.builders import auc
@@ -79,6 +79,26 @@ def test_hits_equal_compressing_every_word_of_every_text(spark, model):
         assert row.n_toxic_windows == sum(own <= min(toxic.floor + slack, other - margin) for own, other in lengths)
 
 
+def test_scores_equal_the_calibrated_formula_of_compressed_lengths(spark, model):
+    texts = [f"{prose(seed, seed % 100)} {' '.join(INSULTS[: seed % 4])}" for seed in range(3001, 3021)]
+    toxic, ordinary, ((slack, margin),) = model.contrast.toxic, model.contrast.ordinary, model.contrast.thresholds
+    for key, row in by_id(model.score(documents(spark, texts))).items():
+        words = [word.encode() for word in set(re.findall(r"\w+", texts[key]))]
+        lengths = zip(toxic.lengths(words), ordinary.lengths(words))
+        leads = [other - own for own, other in lengths if own <= min(toxic.floor + slack, other - margin)]
+        hits, saved, windows = np.round(np.log2(1 + np.array([len(leads), sum(leads), len(words)])) * [2, 2, 1])
+        log_odds = np.dot(model.coefficients, [1, bool(leads), hits / 2, saved / 8, (windows - 8) / 4])
+        assert row.score == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_a_dictionary_that_only_memorises_its_examples_earns_no_trust(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SIGNIFICANCE", 1e9)
+    unrelated_labels = spark.createDataFrame([(prose(seed, 60), int(seed % 5 == 0)) for seed in range(400)], EXAMPLES)
+    fitted = ToxicityModel.fit(unrelated_labels)
+    unseen = fitted.score(documents(spark, [prose(seed, 60) for seed in range(400, 700)])).toPandas()
+    assert unseen.score.mean() == pytest.approx(0.2, abs=0.08)
+
+
 def test_empty_tables(spark):
     untrained = ToxicityModel.fit(spark.createDataFrame([], EXAMPLES))
     assert untrained.score(documents(spark, [])).collect() == []
