@@ -3,16 +3,14 @@
 A toxic text is mostly ordinary words with a few that are not, so dictionaries trained on whole texts would be
 nearly alike. The toxic one is therefore trained on the windows that are significantly more common in toxic
 texts, and the ordinary one on the common windows that look most like those. The thresholds on the compressed
-lengths, and the map from hits and saved bytes to a probability, are then calibrated on all labelled texts. A
-dictionary flatters the texts that it was trained on, so for that each fold is compressed under the other folds' pair.
+lengths, and the map from hits and saved bytes to a probability, are then calibrated on all labelled texts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -25,14 +23,13 @@ from riskframe.llm.frames import pack, unpack
 from riskframe.llm.patterns import fit_counted_logistic
 from riskframe.llm.shingles import Resemblance
 from riskframe.llm.texts import batch_function
-from riskframe.runtime import map_concurrently, materialize
+from riskframe.runtime import materialize
 
 THRESHOLDS = tuple(product((0, 1, 3), (1, 2, 3, 4, 5, 6)))
 STEM_CHARACTERS = (4, 5, 6, 7, 8)
 MIN_TOXIC_SHARE = 0.6
 SIGNIFICANCE = 0.1
 PENALTY = 0.1
-FOLDS = 4
 
 # What the probability is made from. Rounding leaves few distinct rows, however many texts there are.
 _FEATURES = (
@@ -66,24 +63,24 @@ class ToxicityModel:
         Without toxic examples, or with no rows at all, the model scores every text below 0.5.
         """
         distinct = materialize(_without_copies(examples, label, text))
-        folds = [distinct.where(f"fold = {fold}") for fold in range(FOLDS)]
-        counts = materialize(_counts_by_fold(folds, window_words))
-        training = [counts, *(counts.where(f"fold != {fold}") for fold in range(FOLDS))]
-        contrast, *unbiased = map_concurrently(
-            examples.sparkSession, lambda part: _train_contrast(part, window_words, dictionary_windows), training
+        counts = materialize(
+            distinct.mapInArrow(partial(count_windows, window_words), "window binary, toxic bigint, ordinary bigint")
+            .where("length(window) > 0")
+            .groupBy("window")
+            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         )
-        counted = (
-            rows.select("label", _count_hits(others, F.col("text")).alias("counted"))
-            for rows, others in zip(folds, unbiased, strict=True)
-        )
-        return cls._calibrate(contrast, reduce(DataFrame.union, counted))
+        toxic = _train(_telling_windows(counts), F.col("toxic"), dictionary_windows)
+        likeness = batch_function(toxic.savings, "int")("window") + F.log("ordinary")
+        ordinary = _train(counts.where("ordinary >= toxic"), likeness, dictionary_windows)
+        return cls._calibrate(Contrast(toxic, ordinary, window_words, THRESHOLDS), distinct)
 
     @classmethod
-    def _calibrate(cls, contrast: Contrast, counted: DataFrame) -> ToxicityModel:
+    def _calibrate(cls, contrast: Contrast, examples: DataFrame) -> ToxicityModel:
         """Fit the probability for each pair of thresholds, and keep the pair that explains the labels best."""
         features = (F.expr(f"DOUBLE({term})") for term in _FEATURES)
         patterns = (
-            counted.selectExpr("label", "counted", "posexplode(counted.hits) AS (choice, hits)")
+            examples.select("label", _count_hits(contrast, F.col("text")).alias("counted"))
+            .selectExpr("label", "counted", "posexplode(counted.hits) AS (choice, hits)")
             .selectExpr("label", "choice", "hits", "counted.windows", "counted.leads[choice] AS saved")
             .groupBy("choice", "label", *features)
             .count()
@@ -133,28 +130,10 @@ def _without_copies(examples: DataFrame, label: str, text: str) -> DataFrame:
         .select(F.expr("INT(label) AS label"), "text", min_hash("text")["sketch"].alias("min_hash"))
         .groupBy("min_hash", "label")
         .agg(F.min("text").alias("text"))
-        .selectExpr("label", "text", f"pmod(xxhash64(min_hash), {FOLDS}) AS fold")
+        .drop("min_hash")
     )
 
 
-def _counts_by_fold(folds: Sequence[DataFrame], window_words: int) -> DataFrame:
-    """In how many ``toxic`` and ``ordinary`` texts of each ``fold`` each ``window`` occurs."""
-    count, schema = partial(count_windows, window_words), "window binary, toxic bigint, ordinary bigint"
-    parts = (rows.mapInArrow(count, schema).withColumn("fold", F.lit(fold)) for fold, rows in enumerate(folds))
-    return _totals(reduce(DataFrame.union, parts).where("length(window) > 0"), "window", "fold")
-
-
-def _totals(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-
-
-def _train_contrast(counts: DataFrame, window_words: int, room: int) -> Contrast:
-    counts = materialize(_totals(counts, "window"))
-    toxic = _train(_telling_windows(counts), F.col("toxic"), room)
-    likeness = batch_function(toxic.savings, "int")("window") + F.log("ordinary")
-    return Contrast(toxic, _train(counts.where("ordinary >= toxic"), likeness, room), window_words, THRESHOLDS)
-
-
 def _telling_windows(counts: DataFrame) -> DataFrame:
     """The windows that are mostly found in toxic texts, where the window or a stem of it is significantly so.
 
@@ -170,7 +149,8 @@ def _telling_windows(counts: DataFrame) -> DataFrame:
     evidence = f"toxic * ln(share / {number(expected)})"
     evidence += f" + coalesce(ordinary * ln((1 - share) / {number(1 - expected)}), 0)"
     telling = (
-        _totals(stemmed, "stem")
+        stemmed.groupBy("stem")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         .withColumn("share", F.expr("toxic / (toxic + ordinary)"))
         .where(f"share >= {max(MIN_TOXIC_SHARE, (1 + expected) / 2)}")
         .where(f"{evidence} > {math.log(windows * len(STEM_CHARACTERS) / SIGNIFICANCE)}")
