@@ -34,6 +34,8 @@ LONG_LIST = 32
 HUBS_PER_TEXT = 3
 TEXTS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 2**20
+# Splitting shuffles every shingle of its texts and takes dozens of stages. A list of a few blocks is cheaper whole.
+MAX_UNSPLIT_BLOCKS = 4
 
 # Several rows of a text have its smallest id if the first and the last of them differ.
 _IS_TIED = "min_by(serial, struct(isnull(id), id, serial)) != min_by(serial, struct(isnull(id), id, -serial))"
@@ -184,11 +186,11 @@ def _undecided(grouped: DataFrame, members: DataFrame, resemblance: Resemblance)
 
 
 def _open_postings(undecided: DataFrame, values: str, members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """List the undecided texts, and split the lists that have over a block of them outside their largest clique."""
+    """List the undecided texts, and split the lists that have many blocks of them outside their largest clique."""
     postings = _postings(undecided, values)
     loads = postings.groupBy("value", "clique").count()
     outside = loads.groupBy("value").agg(F.expr("sum(count) - max(count) AS outside"))
-    overfull = materialize(outside.where(f"outside > {TEXTS_PER_BLOCK}"))
+    overfull = materialize(outside.where(f"outside > {MAX_UNSPLIT_BLOCKS * TEXTS_PER_BLOCK}"))
     if overfull.isEmpty():
         return postings
     cliques = attach(loads, overfull, ["value"], "inner").select("clique").distinct()

@@ -56,6 +56,7 @@ def test_odd_texts_chains_and_pairs_right_at_the_threshold(spark):
 def test_long_lists_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(minhash, "LONG_LIST", 3)
     monkeypatch.setattr(minhash, "TEXTS_PER_BLOCK", 16)
+    monkeypatch.setattr(minhash, "MAX_UNSPLIT_BLOCKS", 1)
     base, passage = prose(5, 120), prose(6, 80)
     texts = [edited(base, seed, 1 + seed % 5) for seed in range(150)]
     texts += [f"{passage} {prose(100 + seed // 2, 5 + seed)}" for seed in range(100)]
@@ -93,6 +94,7 @@ def test_twins_that_all_quote_one_passage_are_not_compared_with_each_other(spark
 def test_split_lists_of_form_letters_lose_no_link(spark, monkeypatch, depth):
     monkeypatch.setattr(minhash, "LONG_LIST", 1)
     monkeypatch.setattr(minhash, "TEXTS_PER_BLOCK", 64)
+    monkeypatch.setattr(minhash, "MAX_UNSPLIT_BLOCKS", 1)
     monkeypatch.setattr(prefixes, "SHORT_LIST", 12)
     monkeypatch.setattr(prefixes, "MAX_DEPTH", depth)
     letters = [*form_letters(250, 4), *form_letters(250, 30)]
@@ -110,6 +112,15 @@ def test_form_letters_reach_the_last_comparison_only_with_their_near_copies(spar
     assert 0 < deal(*deal.call_args.args).count() < len(letters)
 
 
+def test_lists_of_a_few_blocks_are_compared_whole(spark, monkeypatch):
+    split = Mock(wraps=minhash.shortlist)
+    monkeypatch.setattr(minhash, "shortlist", split)
+    monkeypatch.setattr(minhash, "TEXTS_PER_BLOCK", 64)
+    letters = form_letters(200, 30)
+    assert_equals_brute_force(spark, [*letters, *(edited(letter, 0, 2) for letter in letters[::9])])
+    split.assert_not_called()
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(5, first), (5, first), (None, first), (9, edited(first, 0, 1)), (5, second), (None, third), (None, third)]
