@@ -196,7 +196,8 @@ def _rough_distances(askers: np.ndarray, visitors: np.ndarray, points: np.ndarra
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("...j,...j->...", vectors, vectors)
+    # einsum would add the axes in an order that depends on the processor, and so settle near ties differently.
+    return np.square(vectors).sum(axis=-1)
 
 
 def _closest(matches: list[Matches], count: int) -> Matches:

@@ -31,6 +31,12 @@ def test_a_block_is_searched_exactly(points, count):
     assert found.reshape(10, count).tolist() == nearest_by_brute_force(points, range(30, 40), range(30), count)
 
 
+def test_a_far_asker_tells_apart_points_that_differ_in_the_last_bit_of_their_distance():
+    points = np.array([[0, -7, 0.1], [0, 0, 0.1]])
+    _, found, _ = geometry.nearest(np.array([[-7, 0, 1e9]]), np.full(1, np.inf), points, 1)
+    assert found.tolist() == [1]
+
+
 def test_pivots_spare_more_comparisons_of_real_features_than_boxes_could(large_data_dir, monkeypatch):
     points = pd.read_parquet(f"{large_data_dir}/feature_matrix.parquet").filter(like="x_").to_numpy()
     compare, compared, probes = geometry._rough_distances, [], np.arange(0, len(points), 30)
