@@ -92,9 +92,7 @@ class Boosting:
 
     def fit(self, rows: DataFrame, size: int, width: int, tasks: int, intercept: float) -> BoostedTrees:
         """Fit to ``size`` rows of ``_label``, ``_weight``, ``width`` ``_features`` and a random 64-bit ``_draw``."""
-        share = min(MAX_SAMPLE_ROWS, MAX_SAMPLE_VALUES // width) / size
-        drawn = rows.where(f"shiftrightunsigned(_draw, 11) / {2**53}D < {share}D").toArrow()
-        edges = [_bin_edges(values, self.maxBins) for values in as_matrix(drawn["_features"], width).T]
+        drawn, edges = sample_and_edges(rows, size, width, self.maxBins)
         sample, gains, trees = Block.of(drawn, edges, intercept), np.zeros(width), []
         limits = self.maxLeaves or math.inf, self.maxDepth or math.inf
         shape = TreeShape(*limits, self.minInstancesPerNode, self.minCurvature, self.regParam)
@@ -181,9 +179,7 @@ class _CachedBlocks:
     """All rows as blocks in executor storage, with a lineage that leads back to a checkpoint."""
 
     def __init__(self, rows: DataFrame, tasks: int, edges: Sequence[np.ndarray], intercept: float):
-        schema = ", ".join(f"{name} binary" for name in Block.TYPES)
-        blocks = rows.repartition(tasks, "_draw").mapInArrow(partial(_make_blocks, edges, intercept), schema)
-        self._tasks, self._cached = tasks, [materialize(blocks).persist()]
+        self._tasks, self._cached = tasks, [in_blocks(rows, tasks, edges, intercept).persist()]
         self._pending: list[Tree] = []
         self._reapplied = self._renewals = 0
 
@@ -214,6 +210,19 @@ class _CachedBlocks:
             self._cached.pop(0).unpersist()
 
 
+def sample_and_edges(rows: DataFrame, size: int, width: int, bins: int) -> tuple[pa.Table, list[np.ndarray]]:
+    """A bounded sample of the training rows, and the cuts between each feature's bins that follow from it."""
+    share = min(MAX_SAMPLE_ROWS, MAX_SAMPLE_VALUES // width) / size
+    drawn = rows.where(f"shiftrightunsigned(_draw, 11) / {2**53}D < {share}D").toArrow()
+    return drawn, [_bin_edges(values, bins) for values in as_matrix(drawn["_features"], width).T]
+
+
+def in_blocks(rows: DataFrame, tasks: int, edges: Sequence[np.ndarray], intercept: float) -> DataFrame:
+    """All training rows as packed blocks, checkpointed in so many partitions."""
+    schema = ", ".join(f"{name} binary" for name in Block.TYPES)
+    return materialize(rows.repartition(tasks, "_draw").mapInArrow(partial(_make_blocks, edges, intercept), schema))
+
+
 def _make_blocks(
     edges: Sequence[np.ndarray], intercept: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

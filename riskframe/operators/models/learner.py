@@ -8,12 +8,7 @@ from contextlib import nullcontext
 from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    ProbabilisticClassificationModel,
-    ProbabilisticClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +18,7 @@ from riskframe.functions.draws import DEFAULT_SEED, random_key
 from riskframe.functions.expressions import column, quoted
 from riskframe.operators.examples import Examples, feature_array, shared_rows
 from riskframe.operators.models.boosting import BoostedTrees, Boosting
+from riskframe.operators.models.forest import MIN_TREES_PER_WAVE, Bagging, RandomForest
 from riskframe.operators.models.logistic import LogisticModel, LogisticProblem, fit_logistic
 from riskframe.operators.models.risk_model import CLASSIFIER_COLUMNS, RiskModel
 from riskframe.operators.sampling.weights import balanced_weights, listed_weight
@@ -33,11 +29,13 @@ MIN_VALUES_PER_TASK = 250_000
 MAX_VALUES_PER_TASK = 4_000_000
 
 _SHARED_PARAMETERS = ("class_weight", "max_rows", "tasks")
+# How each ensemble is fitted, and how many of its trees share a scan.
+_ENSEMBLES = {BoostedTrees: (Boosting, 1), RandomForest: (Bagging, MIN_TREES_PER_WAVE)}
 
 
 @dataclass(frozen=True, eq=False)
 class Learner:
-    """``LogisticModel``, ``BoostedTrees`` or any Spark ML classifier that gives probabilities, with its parameters.
+    """``LogisticModel``, ``BoostedTrees``, ``RandomForest`` or a probabilistic Spark ML classifier, with parameters.
 
     Besides the classifier's own parameters there is ``class_weight``: ``"balanced"`` for equal class
     totals, ``"odds"`` to weigh positives by negatives over positives, or a weight per class.
@@ -47,7 +45,7 @@ class Learner:
     """
 
     model_type: str
-    classifier: type[ProbabilisticClassifier] | type[LogisticModel] | type[BoostedTrees]
+    classifier: type[ProbabilisticClassifier] | type[LogisticModel] | type[BoostedTrees] | type[RandomForest]
     parameters: Mapping[str, Any] = field(default_factory=dict)
 
     @staticmethod
@@ -67,7 +65,7 @@ class Learner:
         examples = stratified_sample(examples, self.parameters.get("max_rows"), seed)
         if self.classifier is LogisticModel:
             return self._fit_logistic([examples.subset("true", examples.class_counts)], [similar])[0]
-        fit = self._fit_boosted if self.classifier is BoostedTrees else self._fit_with_spark_ml
+        fit = self._fit_ensemble if self.classifier in _ENSEMBLES else self._fit_with_spark_ml
         return RiskModel(fit(examples), list(examples.features), self.model_type, self.parameters)
 
     def fit_many(self, subsets: Sequence[Examples], similar: Sequence[RiskModel] | None = None) -> list[RiskModel]:
@@ -120,14 +118,15 @@ class Learner:
             for model, subset in zip(fitted, subsets, strict=True)
         ]
 
-    def _fit_boosted(self, examples: Examples) -> BoostedTrees:
+    def _fit_ensemble(self, examples: Examples) -> BoostedTrees | RandomForest:
+        method, trees_per_scan = _ENSEMBLES[self.classifier]
         for name in self._settings:
-            require_choice(name, [known.name for known in fields(Boosting)], f"option of {self.model_type}")
-        boosting, weights = Boosting(**self._settings), self._weights(examples)
-        draw = F.expr(random_key(boosting.seed, "boosting", quoted(examples.row_id))).alias("_draw")
+            require_choice(name, [known.name for known in fields(method)], f"option of {self.model_type}")
+        fitting, weights = method(**self._settings), self._weights(examples)
+        draw = F.expr(random_key(fitting.seed, method.__name__.lower(), quoted(examples.row_id))).alias("_draw")
         rows = _training_rows(examples, examples.table, weights, draw)
-        intercept = _starting_point(examples, weights, None).intercept
-        return boosting.fit(rows, examples.size, len(examples.features), self._tasks(examples, 1), intercept)
+        intercept, tasks = _starting_point(examples, weights, None).intercept, self._tasks(examples, trees_per_scan)
+        return fitting.fit(rows, examples.size, len(examples.features), tasks, intercept)
 
     def _fit_with_spark_ml(self, examples: Examples) -> ProbabilisticClassificationModel:
         settings, weights = self._settings, self._weights(examples)
@@ -193,8 +192,8 @@ MODEL_TYPES = {
         Learner("decision_tree", DecisionTreeClassifier, {"maxDepth": 10, **_DEEP_TREES}),
         Learner(
             "random_forest",
-            RandomForestClassifier,
-            {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "sqrt", "cacheNodeIds": True, **_DEEP_TREES},
+            RandomForest,
+            {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "sqrt", **_DEEP_TREES},
         ),
         Learner(
             "boosted_depthwise",

@@ -25,6 +25,7 @@ from riskframe.operators.cleaning.subsets import clean_side_by_side, cleaned_nam
 from riskframe.operators.evaluation.classification import DEFAULT_THRESHOLD
 from riskframe.operators.examples import Examples, feature_array, feature_value, shared_rows
 from riskframe.operators.models.boosting import BoostedTrees
+from riskframe.operators.models.forest import RandomForest
 from riskframe.operators.models.logistic import LogisticModel
 from riskframe.runtime import unique_name
 from riskframe.sources import filesystem
@@ -47,7 +48,7 @@ _FORMULA = "coefficients array<double>, intercept double, places array<int>, thr
 class RiskModel:
     """A classifier, its features, the cleaning that produces them, and its decision threshold."""
 
-    classifier: classification.ProbabilisticClassificationModel | LogisticModel | BoostedTrees
+    classifier: classification.ProbabilisticClassificationModel | LogisticModel | BoostedTrees | RandomForest
     features: Sequence[str]
     model_type: str
     parameters: Mapping[str, Any]
@@ -63,7 +64,7 @@ class RiskModel:
         """Add the probability of 1 to rows that are already clean."""
         if isinstance(self.classifier, LogisticModel):
             return project(df, {output: self.classifier.probability(list(map(feature_value, self.features)))})
-        if isinstance(self.classifier, BoostedTrees):
+        if isinstance(self.classifier, BoostedTrees | RandomForest):
             return df.withColumn(output, self.classifier.probability(F.expr(feature_array(self.features))))
         vectors = df.withColumn("_features", array_to_vector(F.expr(feature_array(self.features))))
         classified = self.classifier.transform(vectors)
@@ -94,6 +95,8 @@ class RiskModel:
             filesystem.write_json(spark, f"{folder}/classifier", asdict(self.classifier))
         elif isinstance(self.classifier, BoostedTrees):
             filesystem.write_json(spark, f"{folder}/classifier", self.classifier.to_json(), indent=None)
+        elif isinstance(self.classifier, RandomForest):
+            self.classifier.save(spark, f"{folder}/classifier")
         else:
             self.classifier.save(f"{folder}/classifier")
         if self.cleaner is not None:
@@ -132,6 +135,8 @@ class RiskModel:
             classifier = LogisticModel(**filesystem.read_json(spark, f"{folder}/classifier"))
         elif metadata["classifier_class"] == BoostedTrees.__name__:
             classifier = BoostedTrees.from_json(filesystem.read_json(spark, f"{folder}/classifier"))
+        elif metadata["classifier_class"] == RandomForest.__name__:
+            classifier = RandomForest.load(spark, f"{folder}/classifier")
         else:
             classifier = getattr(classification, metadata["classifier_class"]).load(f"{folder}/classifier")
         return cls(
