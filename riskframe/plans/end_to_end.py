@@ -25,7 +25,7 @@ from riskframe.operators.selection import SelectionReport, select_features
 from riskframe.operators.splits import SPLIT, split_at_random
 from riskframe.plans.features import AS_OF
 from riskframe.plans.selection import FILTER_STAGES
-from riskframe.runtime import map_concurrently, new_folder
+from riskframe.runtime import compilable_code, map_concurrently, new_folder
 from riskframe.sources.schemas import APPLICATION_TABLES, HISTORY_TABLES
 from riskframe.sources.sinks import store, store_partitioned
 from riskframe.sources.tables import read_tables
@@ -71,12 +71,13 @@ def raw_tables_to_scores(
     """
     folder = output_dir or new_folder(spark, "modelling")
     learner = Learner.of(**config.model)
-    clients = store_partitioned(_split_client_table(spark, data_dir, config), f"{folder}/client_features", SPLIT)
-    training = clients.where(f"{SPLIT} = 'train'").drop(SOURCE_TABLE, SPLIT)
-    cleaner, selection = _clean_and_select(training, config)
-    fitted = learner.fit(rebalance(selection.examples, **config.rebalancing).examples)
-    model = replace(fitted, cleaner=cleaner.without_trimming(), threshold=config.threshold)
-    run = TrainingRun.of(model, selection.examples.with_rows(clients.where(f"{SPLIT} <> '{NEW}'")))
+    with compilable_code(spark):
+        clients = store_partitioned(_split_client_table(spark, data_dir, config), f"{folder}/client_features", SPLIT)
+        training = clients.where(f"{SPLIT} = 'train'").drop(SOURCE_TABLE, SPLIT)
+        cleaner, selection = _clean_and_select(training, config)
+        fitted = learner.fit(rebalance(selection.examples, **config.rebalancing).examples)
+        model = replace(fitted, cleaner=cleaner.without_trimming(), threshold=config.threshold)
+        run = TrainingRun.of(model, selection.examples.with_rows(clients.where(f"{SPLIT} <> '{NEW}'")))
 
     def report() -> None:
         store(selection.audit(), f"{folder}/feature_selection")

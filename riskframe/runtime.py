@@ -24,10 +24,12 @@ MAX_CONCURRENT_JOBS = 8
 MIN_SPREAD_ROWS = 5000
 MAX_SPREAD_ROWS = 2_000_000
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 # No result depends on these. They release unused checkpoints, and speed up wide tables and tree ensembles.
 RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": True,
-    "spark.sql.codegen.hugeMethodLimit": 8000,  # The JVM only interprets longer methods.
+    _METHOD_LIMIT: 8000,  # The JVM only interprets longer methods.
     "spark.sql.codegen.cache.maxEntries": 1000,
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
@@ -93,6 +95,22 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """Keep generated methods short enough for the JVM to compile, for actions on wide rows in the ``with`` block.
+
+    A session that has its own limit keeps it.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, RECOMMENDED_SETTINGS[_METHOD_LIMIT])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return the number of tasks that keeps the session's cores busy."""
     return spark.sparkContext.defaultParallelism

@@ -16,7 +16,7 @@ from pyspark.errors import PythonException
 
 from riskframe.operators.sampling import geometry
 from riskframe.plans import cleaning, evaluation, features
-from riskframe.runtime import cached, map_concurrently, materialize, new_folder, shared_root, ship_with_tasks
+from riskframe.runtime import cached, compilable_code, map_concurrently, materialize, new_folder, shared_root, ship_with_tasks
 from tests.plans import plan_of
 
 
@@ -101,3 +101,15 @@ def test_a_two_level_rollup_shuffles_only_partial_aggregates(spark, data_dir):
     lines = plan_of(features.pos_client_features(spark, data_dir)).splitlines()
     feeding = [lines[index + 1] for index, line in enumerate(lines) if "Exchange" in line]
     assert len(feeding) == 2 and all("partial_" in line for line in feeding)
+
+
+def test_the_limit_on_generated_methods_is_only_lent_to_a_session_without_one(spark):
+    session, limit = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(limit)
+    with compilable_code(session):
+        assert session.conf.get(limit) == "8000"
+    assert session.conf.get(limit) == "65535"
+    session.conf.set(limit, 20_000)
+    with compilable_code(session):
+        assert session.conf.get(limit) == "20000"
+    assert session.conf.get(limit) == "20000"
