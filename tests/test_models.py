@@ -105,6 +105,11 @@ def test_the_default_forest_is_stored_with_measures_that_agree_with_its_scores(s
     assert read_metadata(spark, f"{tmp_path}/random_forest")["model_parameters"]["numTrees"] == 100
 
 
+def test_a_forest_is_stored_as_one_row_per_tree(spark, split, tmp_path):
+    paths = train_and_measure(split, Learner.of("random_forest", numTrees=3)).save(f"{tmp_path}/model")
+    assert values_of(spark.read.parquet(f"{paths['model_path']}/classifier/trees"), "number", "number") == [0, 1, 2]
+
+
 def test_weighted_boosting_presets_score_higher_than_the_plain_one(spark, loans):
     by_preset = models.train_boosted(spark, loans).where("split = 'val'").toPandas().groupby("preset")
     assert by_preset["score"].mean().idxmin() == "plain"
