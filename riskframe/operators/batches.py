@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +54,16 @@ def sum_over_batches(
 
 
 def sum_dense(
-    df: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], partitions: int
+    df: DataFrame,
+    summand: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    partitions: int,
+    max_fetched: float = math.inf,
 ) -> np.ndarray:
     """Like :func:`sum_over_batches` for sums that are taken again and again, over a known number of ``partitions``.
 
-    Each task's sum travels as one value. They are merged in as many rounds as keep every receiver's share bounded.
+    Each task's sum travels as one value. They are merged in as many rounds as keep every receiver's share bounded,
+    and leave at most ``max_fetched`` for the driver.
     """
 
     def add_up(term: Callable[[pa.RecordBatch], np.ndarray], rows: DataFrame) -> DataFrame:
@@ -67,12 +72,16 @@ def sum_dense(
 
         return rows.mapInArrow(sum_partition, "total binary")
 
-    def merge(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in sums["total"]), np.zeros(shape))
+    def merge(totals: Iterable[bytes | pa.Buffer]) -> np.ndarray:
+        return sum((np.frombuffer(total).reshape(shape) for total in totals), np.zeros(shape))
+
+    def merge_batch(sums: pa.RecordBatch) -> np.ndarray:
+        return merge(total.as_buffer() for total in sums["total"])
 
     sums, fan_in = add_up(summand, df), max(2, MAX_GATHERED_VALUES // math.prod(shape))
-    while partitions > fan_in:
+    while partitions > max(1, min(fan_in, max_fetched)):
         partitions = math.ceil(partitions / fan_in)
         numbered = sums.selectExpr("total", f"spark_partition_id() % {partitions} AS receiver")
-        sums = add_up(merge, numbered.repartitionById(partitions, "receiver"))
-    return merge(sums.toArrow())
+        sums = add_up(merge_batch, numbered.repartitionById(partitions, "receiver"))
+    # Unlike Arrow batches, collected rows travel compressed, so empty cells cost next to nothing.
+    return merge(row.total for row in sums.collect())

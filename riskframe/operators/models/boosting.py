@@ -35,6 +35,9 @@ GRADIENT_GRID = 2.0**-20
 MAX_REAPPLIED_TREES = 20
 CACHES_PER_CHECKPOINT = 4
 
+# A fit takes hundreds of scans, so the histograms of more tasks than these are added up before they are fetched.
+MAX_FETCHED_SUMS = 2
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -192,7 +195,8 @@ class _CachedBlocks:
     def histograms(self, draw: Draw, paths: Sequence[Path]) -> np.ndarray:
         """Like ``Block.histograms`` over all rows, in one scan."""
         shape = len(paths), 3, len(draw.features), draw.bins
-        sums = sum_dense(self._cached[-1], partial(_measure_blocks, self._pending, draw, paths), shape, self._tasks)
+        measure = partial(_measure_blocks, self._pending, draw, paths)
+        sums = sum_dense(self._cached[-1], measure, shape, self._tasks, MAX_FETCHED_SUMS)
         self._reapplied += len(self._pending)
         self._release(keep=1)
         return sums

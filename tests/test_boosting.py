@@ -93,3 +93,21 @@ def test_constant_features_give_the_base_rate_and_bad_parameters_are_refused(spa
     assert model.score(flat.rows).first().score == pytest.approx(0.25) and model.importances == {"f0": 0}
     with pytest.raises(ValueError, match="limit on its trees"):
         Learner.of("boosted_leafwise", maxLeaves=None).fit(flat)
+
+
+def test_a_scan_brings_back_one_sum_however_many_tasks_share_it(examples, monkeypatch):
+    frame, fetched = type(examples.rows), []
+
+    def counting(action):
+        def run(df):
+            result = action(df)
+            if df.columns == ["total"]:
+                fetched.append(len(result))
+            return result
+
+        return run
+
+    for name in "collect", "toArrow":
+        monkeypatch.setattr(frame, name, counting(getattr(frame, name)))
+    Learner.of("boosted_plain", maxIter=2, tasks=12).fit(examples)
+    assert set(fetched) == {1}
