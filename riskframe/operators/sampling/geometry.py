@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -92,21 +92,46 @@ class Boxes:
         return self.near(points, np.full(len(points), -np.inf))
 
 
-def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int) -> Matches:
+class PointIndex:
+    """The ways in which some points have been grouped, kept so that askers can come a few at a time."""
+
+    def __init__(self, points: np.ndarray, count: int):
+        self._points, self._count = points, count
+        self._pivots, self._boxes = None, {}
+
+    def by_pivots(self) -> tuple[PivotGroups, list[np.ndarray]]:
+        """The pivots' groups, and the positions of the points in each."""
+        if self._pivots is None:
+            eligible = _without_surplus_copies(self._points, self._count)
+            groups = PivotGroups(self._points[eligible], POINTS_PER_PIVOT)
+            self._pivots = groups, [eligible[rows] for rows in groups.members]
+        return self._pivots
+
+    def by_boxes(self, seeds: Sequence[int]) -> list[tuple[Boxes, dict[int, np.ndarray]]]:
+        """The boxes under each seed, and the positions of the points in each box."""
+        if missing := [seed for seed in seeds if seed not in self._boxes]:
+            eligible = _without_surplus_copies(self._points, self._count)
+            for seed in missing:
+                boxes = Boxes(self._points[eligible], POINTS_PER_BOX, seed)
+                self._boxes[seed] = boxes, {box: eligible[rows] for box, rows in boxes.holding(self._points[eligible])}
+        return [self._boxes[seed] for seed in seeds]
+
+
+def nearest(
+    askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int, index: PointIndex | None = None
+) -> Matches:
     """Find each asker's ``count`` nearest points within its limit, ties going to the earlier point.
 
     Returns asker positions, point positions and distances, sorted by asker and then nearness.
+    Calls with the same points and count may share an ``index``.
     """
     if not len(askers) or not len(points):
         return _NO_MATCHES
-    eligible = _without_surplus_copies(points, count)
-    groups, results = PivotGroups(points[eligible], POINTS_PER_PIVOT), []
-    members = [eligible[rows] for rows in groups.members]
+    (groups, members), results = (index or PointIndex(points, count)).by_pivots(), []
     for some in groups.portions(np.arange(len(askers))):
         search, (homes, bounds) = _Shortlist(askers[some], limits[some], points, count), groups.bounds(askers[some])
         for group, inside in enumerate(members):
             search.lower_limits(np.flatnonzero(homes == group), inside)
-        bounds = np.ascontiguousarray(bounds.T)
         pending = np.ones(bounds.shape, bool)
         for share in _INNER_SHARE, 1 + _SLACK:
             due = pending & ~(bounds > share * search.limits)
@@ -119,18 +144,22 @@ def nearest(askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: i
 
 
 def nearest_in_own_boxes(
-    askers: np.ndarray, limits: np.ndarray, points: np.ndarray, count: int, seeds: Iterable[int]
+    askers: np.ndarray,
+    limits: np.ndarray,
+    points: np.ndarray,
+    count: int,
+    seeds: Sequence[int],
+    index: PointIndex | None = None,
 ) -> Matches:
     """Like :func:`nearest` among the points that share an asker's box under any seed, at a fixed cost per asker."""
     if not len(askers) or not len(points):
         return _NO_MATCHES
-    eligible, matches = _without_surplus_copies(points, count), []
-    for seed in seeds:
-        boxes, search = Boxes(points[eligible], POINTS_PER_BOX, seed), _Shortlist(askers, limits, points, count)
-        members = dict(boxes.holding(points[eligible]))
+    matches = []
+    for boxes, members in (index or PointIndex(points, count)).by_boxes(seeds):
+        search = _Shortlist(askers, limits, points, count)
         for box, visitors in boxes.holding(askers):
-            search.lower_limits(visitors, eligible[members[box]])
-            search.compare(visitors, eligible[members[box]])
+            search.lower_limits(visitors, members[box])
+            search.compare(visitors, members[box])
         matches.append(search.settle())
     rows, found, distances = map(np.concatenate, zip(*matches, strict=True))
     firsts = np.unique(rows * len(points) + found, return_index=True)[1]

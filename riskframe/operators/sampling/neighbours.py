@@ -5,7 +5,8 @@ searches its own cell, which bounds how far its neighbours can be, and then visi
 cells within that distance. Candidates that fit a single cell need only the first pass. A busy cell
 is copied to several tasks that share its visitors, and identical candidates are reduced beforehand
 to the few that can win a tie, so neither a crowded region nor a mass of copies slows one task.
-Within a cell, pivots rule out most candidates before any distance to them is taken.
+Within a cell, pivots rule out most candidates before any distance to them is taken. A task holds
+one cell and a few thousand visitors at a time, however many there are.
 
 With many features, more and more cells lie within that distance as the table grows. The approximate
 search instead stays in a row's own small box, under one random rotation of the space after another,
@@ -15,13 +16,14 @@ until the finds dwindle. Its cost per row hardly depends on the size of the tabl
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -32,7 +34,7 @@ from riskframe.functions.expressions import named, number, quoted
 from riskframe.operators.batches import as_lists, as_matrix
 from riskframe.operators.examples import Examples, feature_array
 from riskframe.operators.joins import skew_safe_join
-from riskframe.operators.sampling.geometry import Boxes, nearest, nearest_in_own_boxes
+from riskframe.operators.sampling.geometry import Boxes, PointIndex, nearest, nearest_in_own_boxes
 from riskframe.runtime import local_frame, materialize, parallelism, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -41,6 +43,7 @@ VALUES_PER_CELL = 1_000_000
 SAMPLES_PER_BOX = 32
 MAX_SAMPLED_VALUES = 8_000_000
 MIN_VISITORS_PER_TASK = 1000
+VISITORS_AT_A_TIME = 5000
 MAX_TASKS = 100_000
 
 # The share of the true neighbours that an approximate search may be estimated to miss.
@@ -101,16 +104,37 @@ class _Search:
         """SQL for the squared distance within which a host could still improve a row's ``neighbours``."""
         return f"coalesce(get(neighbours, {self.count - 1}).squared_distance, DOUBLE('inf')) AS radius"
 
-    def match(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        """The visitors of one block that found something, with their ``neighbours`` there."""
-        hosts = hosts.sort_by("id")
-        askers, points = (as_matrix(table["point"], self.width) for table in (visitors, hosts))
-        asked = askers, visitors["radius"].to_numpy(), points, self.count
-        rows, found, distances = nearest_in_own_boxes(*asked, self.rotations) if self.rotations else nearest(*asked)
-        entries = hosts.select(self.fields).take(found).add_column(0, "squared_distance", [distances])
+    def match(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The visitors that found something, with their ``neighbours`` in their block.
+
+        Each block comes as its hosts in order of id, which are held, and then its visitors, which only pass through.
+        """
+        for _, pieces in groupby(_pieces(batches), lambda piece: piece["block"][0].as_py()):
+            hosts = None
+            for is_visitor, alike in groupby(pieces, lambda piece: piece["is_visitor"][0].as_py()):
+                if not is_visitor:
+                    hosts = pa.concat_batches([piece.select(["id", "label", "point"]) for piece in alike])
+                elif hosts is not None:
+                    index = PointIndex(as_matrix(hosts["point"], self.width), self.count)
+                    for visitors in alike:
+                        yield self._match_some(visitors, hosts, index).select(schema.names).cast(schema)
+
+    def _match_some(self, visitors: pa.RecordBatch, hosts: pa.RecordBatch, index: PointIndex) -> pa.RecordBatch:
+        askers, points = (as_matrix(batch["point"], self.width) for batch in (visitors, hosts))
+        find = partial(nearest_in_own_boxes, seeds=self.rotations) if self.rotations else nearest
+        rows, found, distances = find(askers, visitors["radius"].to_numpy(), points, self.count, index=index)
+        entries = hosts.select(self.fields).take(found).add_column(0, "squared_distance", pa.array(distances))
         matched, owners = np.unique(rows, return_inverse=True)
-        lists = as_lists(entries.to_struct_array().combine_chunks(), owners, len(matched))
-        return visitors.drop_columns(["radius", "block"]).take(matched).append_column("neighbours", lists)
+        lists = as_lists(entries.to_struct_array(), owners, len(matched))
+        return visitors.take(matched).append_column("neighbours", lists)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches into pieces of bounded size, each of the hosts or of the visitors of one block."""
+    for batch in filter(len, batches):
+        kinds = 2 * batch["block"].to_numpy() + batch["is_visitor"].to_numpy(zero_copy_only=False)
+        cuts = np.union1d(np.flatnonzero(np.diff(kinds)) + 1, range(0, len(batch), VISITORS_AT_A_TIME))
+        yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
 
 
 class _Cells:
@@ -237,14 +261,15 @@ def _visit(
     # One row per box, and the size of the sample bounds the number of boxes.
     layout = local_frame(spark, zip(loads, firsts, copies, strict=True), "box bigint, first int, copies int")
 
-    def in_blocks(rows: DataFrame, copy: str) -> GroupedData:
+    def in_blocks(rows: DataFrame, copy: str, is_visitor: bool) -> DataFrame:
         placed = rows.join(F.broadcast(layout), "box").selectExpr("*", f"{copy} AS copy")
-        blocks = placed.selectExpr(*rows.columns, "first + shard * copies + copy AS block")
-        return blocks.repartitionById(min(max(total, 1), MAX_TASKS), "block").groupBy("block")
-
-    dealt = in_blocks(visitors, f"INT({random_index('copies', 0, 'blocks', 'id')})")
-    copied = in_blocks(hosts, "explode(sequence(0, copies - 1))")
-    entry = StructType([StructField("squared_distance", DoubleType()), *hosts.select(*search.fields).schema])
-    schema = StructType([*visitors.drop("radius").schema, StructField("neighbours", ArrayType(entry))]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-    return dealt.cogroup(copied).applyInArrow(lambda some, cell: search.match(some, cell).cast(arrow_schema), schema)
+        return placed.selectExpr(*rows.columns, "first + shard * copies + copy AS block", f"{is_visitor} AS is_visitor")
+
+    dealt = in_blocks(visitors, f"INT({random_index('copies', 0, 'blocks', 'id')})", is_visitor=True)
+    copied = in_blocks(hosts, "explode(sequence(0, copies - 1))", is_visitor=False)
+    blocks = dealt.unionByName(copied, allowMissingColumns=True).repartitionById(min(max(total, 1), MAX_TASKS), "block")
+    entry = StructType([StructField("squared_distance", DoubleType()), *blocks.select(*search.fields).schema])
+    carried = blocks.select(*visitors.drop("radius").columns).schema
+    schema = StructType([*carried, StructField("neighbours", ArrayType(entry))]).toNullable()
+    match = partial(search.match, to_arrow_schema(schema))
+    return blocks.sortWithinPartitions("block", "is_visitor", "id").mapInArrow(match, schema)

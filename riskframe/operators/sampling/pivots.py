@@ -16,7 +16,8 @@ ship_with_tasks(__name__)
 
 SAMPLES_PER_PIVOT, CENTRING_ROUNDS = 16, 4
 MAX_PIVOTS = 1024
-DISTANCES_AT_A_TIME = 2**22
+# So many bounds are held at a time. They are worked out in small steps, as each takes several temporary arrays.
+DISTANCES_AT_A_TIME, DISTANCES_PER_STEP = 2**22, 2**16
 
 
 class PivotGroups:
@@ -33,7 +34,7 @@ class PivotGroups:
         # For each group and other pivot, the least by which a member is nearer to its own pivot, in squared distance.
         self._leads = np.full((len(self._pivots),) * 2, np.inf)
         for own, members in enumerate(self.members):
-            for rows in self.portions(members):
+            for rows in self._steps(members):
                 distances, errors = self._distances(points[rows])
                 leads = (distances - distances[:, own, None] - errors).min(axis=0)
                 self._leads[:, own] = np.minimum(self._leads[:, own], leads)
@@ -44,21 +45,27 @@ class PivotGroups:
         return np.array_split(rows, math.ceil(len(rows) * len(self._pivots) / DISTANCES_AT_A_TIME))
 
     def bounds(self, askers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each asker's own group, and for every group a squared distance that none of its members is within.
+        """Each asker's own group, and a line per group of squared distances that none of its members is within.
 
         The difference of the squared distances to two pivots changes by at most twice their distance per unit of
         way. So the triangle inequality turns the difference between an asker's and a group's into a distance.
         """
-        distances, errors = self._distances(askers)
-        homes = distances.argmin(axis=1)
-        gaps = self._leads[homes] + distances - distances.min(axis=1, keepdims=True) - errors
-        with np.errstate(divide="ignore", invalid="ignore"):
-            return homes, np.where(gaps > 0, gaps / self._spans[homes], 0) ** 2
+        homes, bounds = np.empty(len(askers), np.intp), np.empty((len(self._pivots), len(askers)))
+        for rows in self._steps(np.arange(len(askers))):
+            distances, errors = self._distances(askers[rows])
+            homes[rows] = own = distances.argmin(axis=1)
+            gaps = self._leads[own] + distances - distances.min(axis=1, keepdims=True) - errors
+            with np.errstate(divide="ignore", invalid="ignore"):
+                bounds[:, rows] = np.where(gaps > 0, gaps / self._spans[own], 0).T ** 2
+        return homes, bounds
+
+    def _steps(self, rows: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(rows, math.ceil(len(rows) * len(self._pivots) / DISTANCES_PER_STEP))
 
     def _group(self, points: np.ndarray) -> list[np.ndarray]:
         """Group points by their nearest pivot, and forget the pivots that get none."""
-        portions = self.portions(np.arange(len(points)))
-        homes = np.concatenate([self._distances(points[rows])[0].argmin(axis=1) for rows in portions])
+        steps = self._steps(np.arange(len(points)))
+        homes = np.concatenate([self._distances(points[rows])[0].argmin(axis=1) for rows in steps])
         used, sizes = np.unique(homes, return_counts=True)
         self._pivots = self._pivots[used]
         return np.split(np.argsort(homes, kind="stable"), sizes.cumsum()[:-1])

@@ -1,5 +1,8 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -125,3 +128,13 @@ def test_a_rotation_costs_the_same_per_row_at_any_size(monkeypatch):
         per_row.append(0)
         geometry.nearest_in_own_boxes(points, np.full(rows, np.inf), points, 6, [0])
     assert per_row[1] == pytest.approx(per_row[0], rel=0.1)
+
+
+def test_the_bounds_of_many_askers_take_little_more_memory_than_their_result():
+    points = np.random.default_rng(0).normal(size=(10_000, 16))
+    groups = pivots.PivotGroups(points, 40)
+    tracemalloc.start()
+    _, bounds = groups.bounds(points)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * bounds.nbytes
