@@ -138,3 +138,23 @@ def test_the_bounds_of_many_askers_take_little_more_memory_than_their_result():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 1.5 * bounds.nbytes
+
+
+def block_rows(block, is_visitor, ids):
+    """Hosts or visitors of a block, on a line on which each stands at its id."""
+    shared = {"block": block, "is_visitor": is_visitor, "label": 0, "radius": np.inf}
+    return pa.RecordBatch.from_pylist([{"id": place, "point": [float(place)], **shared} for place in ids])
+
+
+def matches_in(batches):
+    entry = pa.struct({"squared_distance": pa.float64(), "id": pa.int64()})
+    return neighbours._Search(1, 1, ["id"]).match(pa.schema({"id": pa.int64(), "neighbours": pa.list_(entry)}), batches)
+
+
+def test_a_task_answers_visitors_before_it_reads_more_and_indexes_its_cell_once(monkeypatch):
+    built = []
+    monkeypatch.setattr(geometry, "PivotGroups", lambda *given: built.append(given) or pivots.PivotGroups(*given))
+    batches = iter([block_rows(0, False, [0, 10]), *(block_rows(0, True, [place]) for place in (1, 9, 2, 8))])
+    matches = matches_in(batches)
+    assert [next(matches)["neighbours"][0][0]["id"].as_py() for _ in range(2)] == [0, 10]
+    assert (len(list(batches)), len(built)) == (2, 1)
