@@ -8,10 +8,12 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from riskframe.__main__ import main
 from riskframe.plans import features, loading
-from riskframe.sources.catalog import load_catalog
+from riskframe.sources import csv_files
+from riskframe.sources.catalog import land_delivery, load_catalog
 from riskframe.sources.csv_files import open_csv, read_csv
 from riskframe.sources.csv_layout import MISSING_MARKERS
 from riskframe.sources.schemas import APPLICATION_FIELDS, APPLICATION_TABLES, HISTORY_TABLES
@@ -216,3 +218,26 @@ def test_a_delivery_with_gaps_is_reported_and_one_without_keys_refused(spark, tm
     write(tmp_path, "SK_ID_BUREAU\n7\n", "in/bureau.csv")
     with pytest.raises(ValueError, match="bureau.csv lacks the required columns"):
         features.csv_folder_to_features(spark, f"{tmp_path}/in")
+
+
+def test_the_records_of_a_sound_delivery_are_parsed_once(spark, tmp_path, monkeypatch):
+    parsed, split_fields = spark.sparkContext.accumulator(0), csv_files._split_fields
+    note = F.udf(lambda record: parsed.add(1) or record, "string").asNondeterministic()
+
+    def counted(records, *others):
+        return split_fields(records.withColumn("record", note("record")), *others)
+
+    monkeypatch.setattr(csv_files, "_split_fields", counted)
+    write(tmp_path, "SK_ID_BUREAU,SK_ID_CURR\n7,1\n8,1\n9,2\n", "in/bureau.csv")
+    write(tmp_path, "SK_ID_BUREAU,STATUS\n", "in/bureau_balance.csv")
+    tables = land_delivery(spark, f"{tmp_path}/in", f"{tmp_path}/out", ["bureau", "bureau_balance"])
+    assert sorted(tables["bureau"].collect()) == [(7, 1), (8, 1), (9, 2)] and tables["bureau_balance"].isEmpty()
+    assert parsed.value == 3
+
+
+@pytest.mark.parametrize("sep", ["|", ".", "\t", "d"])
+def test_records_with_and_without_quotes_are_cut_alike(spark, tmp_path, sep):
+    records = [["a", "b", "c"], [" x", "", "NA"], ['" x"', '""', "NA"], ["x", "", "", ""], ['"x"', "", "", ""], ["x"]]
+    write(tmp_path, "".join(sep.join(fields) + "\n" for fields in records), "table.csv")
+    table = open_csv(spark, f"{tmp_path}/table.csv", "a string, b string, c string", sep=sep, missing_markers=())
+    assert table.rows.collect() == [(" x", None, "NA")] * 2 and table.count() == (2, 3)
