@@ -158,3 +158,11 @@ def test_a_task_answers_visitors_before_it_reads_more_and_indexes_its_cell_once(
     matches = matches_in(batches)
     assert [next(matches)["neighbours"][0][0]["id"].as_py() for _ in range(2)] == [0, 10]
     assert (len(list(batches)), len(built)) == (2, 1)
+
+
+def test_a_batch_of_several_blocks_is_answered_in_bounded_pieces(monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITORS_AT_A_TIME", 3)
+    parts = [(0, False, range(4)), (0, True, range(10, 17)), (1, True, [20]), (2, False, [30]), (3, False, [50])]
+    matches = list(matches_in([pa.concat_batches([block_rows(*part) for part in [*parts, (3, True, [31])]])]))
+    found = {row["id"]: row["neighbours"][0]["id"] for batch in matches for row in batch.to_pylist()}
+    assert found == dict.fromkeys(range(10, 17), 3) | {31: 50} and max(map(len, matches)) == 3
