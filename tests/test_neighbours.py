@@ -166,3 +166,11 @@ def test_a_batch_of_several_blocks_is_answered_in_bounded_pieces(monkeypatch):
     matches = list(matches_in([pa.concat_batches([block_rows(*part) for part in [*parts, (3, True, [31])]])]))
     found = {row["id"]: row["neighbours"][0]["id"] for batch in matches for row in batch.to_pylist()}
     assert found == dict.fromkeys(range(10, 17), 3) | {31: 50} and max(map(len, matches)) == 3
+
+
+def test_neighbours_carry_their_points_when_visitors_come_in_pieces(spark, crowded, monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITORS_AT_A_TIME", 100)
+    examples, everyone = examples_of(spark, crowded, np.zeros(len(crowded))), np.arange(len(crowded))
+    rows = sorted(find_neighbours(examples, examples, 3, with_points=True).collect(), key=lambda row: row.row_id)
+    expected = crowded[nearest_by_brute_force(crowded, everyone, everyone, 3)]
+    assert [[other.point for other in row.neighbours] for row in rows] == expected.tolist()
