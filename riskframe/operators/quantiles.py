@@ -107,7 +107,7 @@ def order_statistics(
         return found.low < found.high and found.size > rank_error * counts[found.column_index]
 
     while wide := sorted(set(filter(too_wide, ranges.values()))):
-        finer = _split_ranges(values, wide)
+        finer = _split_ranges(df, columns, wide)
         for (index, rank), found in ranges.items():
             if found in finer:
                 ranges[index, rank] = _range_holding(rank, finer[found], index, found.below)
@@ -117,11 +117,13 @@ def order_statistics(
     return {name: RankedValues(counts[index], rows, by_rank[index]) for index, name in enumerate(columns)}
 
 
-def _split_ranges(values: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
-    """Count finer buckets inside the ranges, of which there are at most two per wanted quantile."""
+def _split_ranges(df: DataFrame, columns: Sequence[str], ranges: Sequence[_Range]) -> dict[_Range, pd.DataFrame]:
+    """Count finer buckets inside the ranges, at most two per wanted quantile, reading only their columns."""
+    places = {index: place for place, index in enumerate(dict.fromkeys(found.column_index for found in ranges))}
+    values = stack_cells(df, [columns[index] for index in places])
     wanted = local_frame(
-        values.sparkSession,
-        [(number, *found[:4]) for number, found in enumerate(ranges)],
+        df.sparkSession,
+        [(number, places[found.column_index], *found[1:4]) for number, found in enumerate(ranges)],
         "range int, column_index int, low double, high double, size bigint",
     )
     inside = values.join(F.broadcast(wanted), "column_index").where("value BETWEEN low AND high")

@@ -170,3 +170,10 @@ def test_folds_are_stratified_and_know_their_sizes(spark, seed):
         in_id_order = pd.concat(held).query(f"target == {label}").sort_values("row_id")["fold"].tolist()
         stretches = [5 * place // len(in_id_order) for place in range(len(in_id_order))]
         assert (in_id_order == stretches) == (seed is None)
+
+
+def test_later_scans_for_quantiles_skip_the_columns_that_are_settled(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "stack_cells", stacked := Mock(wraps=quantiles.stack_cells))
+    table = spark.range(5001).selectExpr("DOUBLE(id % 2) AS flag", "IF(id = 0, DOUBLE('nan'), id) AS amount")
+    assert column_quantiles(table, ["flag", "amount"], [0.5]) == {"flag": (5001, [0]), "amount": (5000, [2500.5])}
+    assert [call.args[1] for call in stacked.call_args_list] == [["flag", "amount"], ["amount"]]

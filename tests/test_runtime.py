@@ -16,7 +16,15 @@ from pyspark.errors import PythonException
 
 from riskframe.operators.sampling import geometry
 from riskframe.plans import cleaning, evaluation, features
-from riskframe.runtime import cached, compilable_code, map_concurrently, materialize, new_folder, shared_root, ship_with_tasks
+from riskframe.runtime import (
+    cached,
+    compilable_code,
+    map_concurrently,
+    materialize,
+    new_folder,
+    shared_root,
+    ship_with_tasks,
+)
 from tests.plans import plan_of
 
 
