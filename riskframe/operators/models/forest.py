@@ -1,9 +1,9 @@
 """A random forest in which every tree learns from a bootstrap of all rows, at a cost in proportion to the table.
 
 Near the root, nodes are few and large, so Spark sums their histograms over cached blocks of binned rows, one scan per
-level. Further down, the histograms of all nodes would far outweigh the rows. So once a node is small enough, its rows
-are shuffled into one group, which grows the rest below it. Trees are grown in waves, and each wave's shuffle is
-released before the next. Only histograms of large nodes and the finished nodes reach the driver.
+level of all trees. Further down, the histograms of all nodes would far outweigh the rows. So once a node is small
+enough, its rows are shuffled into one group, which grows the rest below it. Trees are finished in waves, and each
+wave's shuffle is released before the next. Only histograms of large nodes and the finished nodes reach the driver.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ MAX_SUBTREE_ROWS, MAX_SUBTREE_VALUES = 2**18, 2**23
 # A wave has as many trees as draw from so many values between them, but at least a few.
 VALUES_PER_WAVE, MIN_TREES_PER_WAVE = 2**29, 10
 VALUES_PER_TASK = 2**25
+# A scan serves as many trees as have so many histogram cells between them, but at least as many as the smallest wave.
+CELLS_PER_SCAN = 2**21
 
 _LOT_BITS = 16
 _PIECE_TYPES = {"bins": np.uint8, "labels": np.uint8, "weights": np.float32, "copies": np.uint8}
@@ -105,9 +107,9 @@ class Bagging:
         roots, lots, trees = splitter.roots(keys, size, 1 / (1 + math.exp(-intercept))), self._lots(), []
         waves = math.ceil(self.numTrees / max(MIN_TREES_PER_WAVE, VALUES_PER_WAVE // (size * width)))
         with cached(in_blocks(rows, tasks, edges, intercept)) as blocks:
-            for wave in np.array_split(roots, waves):
-                tops = _grow_tops(blocks, tasks, splitter, lots, np.split(wave, len(wave)))
-                trees += _grow_subtrees(blocks, splitter, lots, tops)
+            tops = _grow_tops(blocks, tasks, splitter, lots, np.split(roots, len(roots)))
+            for wave in np.array_split(range(len(tops)), waves):
+                trees += _grow_subtrees(blocks, splitter, lots, [tops[tree] for tree in wave])
         return RandomForest(trees, edges)
 
     def _tries(self, width: int) -> int:
@@ -162,11 +164,13 @@ class _Rows(NamedTuple):
 def _grow_tops(
     blocks: DataFrame, tasks: int, splitter: Splitter, lots: np.ndarray, roots: Sequence[np.ndarray]
 ) -> list[np.ndarray]:
-    """Split the nodes that are too large for one group, a level of all trees in each scan."""
+    """Split the nodes that are too large for one group, in each scan a level of all trees that fit into it."""
     tops, room = list(roots), min(MAX_SUBTREE_ROWS, MAX_SUBTREE_VALUES // splitter.width)
     while growing := [tree for tree, nodes in enumerate(tops) if nodes["pending"].max() > room]:
         frontiers = [_Frontier(tops[tree], np.flatnonzero(tops[tree]["pending"] > room)) for tree in growing]
-        *cuts, total = np.cumsum([len(places) for _, places in frontiers]).tolist()
+        ends = np.cumsum([len(places) for _, places in frontiers])
+        served = max(MIN_TREES_PER_WAVE, np.count_nonzero(3 * ends * splitter.tries * splitter.bins <= CELLS_PER_SCAN))
+        growing, frontiers, (*cuts, total) = growing[:served], frontiers[:served], ends[:served].tolist()
         measure = partial(_measure_blocks, splitter, lots, frontiers)
         sums = sum_dense(blocks, measure, (3, total, splitter.tries, splitter.bins), tasks)
         for tree, frontier, histograms in zip(growing, frontiers, np.split(sums, cuts, axis=1), strict=True):
@@ -181,8 +185,9 @@ def _grow_subtrees(
     frontiers = [_Frontier(nodes, np.flatnonzero(nodes["pending"])) for nodes in tops]
     pending, grown = np.concatenate([nodes[places] for nodes, places in frontiers]), []
     if len(pending):
-        needed = math.ceil(pending["pending"].sum() * splitter.width / VALUES_PER_TASK)
-        tasks = min(len(pending), max(needed, parallelism(blocks.sparkSession)))
+        cores = parallelism(blocks.sparkSession)
+        per_core = math.ceil(pending["pending"].sum() * splitter.width / VALUES_PER_TASK / cores)
+        tasks = min(len(pending), per_core * cores)
         schema = f"number int, {', '.join(f'{name} binary' for name in _PIECE_TYPES)}"
         pieces = blocks.mapInArrow(partial(_cut_blocks, lots, frontiers), schema).repartitionById(tasks, "number")
         finish = partial(_finish_subtree, splitter, pending)

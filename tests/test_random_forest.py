@@ -62,6 +62,19 @@ def test_small_nodes_take_no_scan_of_the_table_per_level(spark, examples):
     assert deep <= shallow + 1
 
 
+def test_waves_share_the_scans_for_large_nodes_as_far_as_their_histograms_fit(examples, monkeypatch):
+    sum_dense, scans = forest.sum_dense, []
+    monkeypatch.setattr(forest, "sum_dense", lambda *given: scans.append(given) or sum_dense(*given))
+    for name in "MAX_SUBTREE_ROWS", "VALUES_PER_WAVE", "MIN_TREES_PER_WAVE":
+        monkeypatch.setattr(forest, name, 1)
+    learner = Learner.of("random_forest", numTrees=3, maxDepth=2)
+    together = learner.fit(examples)
+    assert len(scans) == 2
+    monkeypatch.setattr(forest, "CELLS_PER_SCAN", 1)
+    one_by_one = learner.fit(examples)
+    assert len(scans) == 2 + 3 * 2 and scores_of(one_by_one, examples) == scores_of(together, examples)
+
+
 def test_tiny_and_constant_tables_are_fitted_and_bad_parameters_refused(spark, tmp_path):
     flat = examples_of(spark, np.ones((2, 1)), [0, 1])
     Learner.of("random_forest").fit(flat).save(spark, f"{tmp_path}/model")
