@@ -6,7 +6,8 @@ cells within that distance. Candidates that fit a single cell need only the firs
 is copied to several tasks that share its visitors, and identical candidates are reduced beforehand
 to the few that can win a tie, so neither a crowded region nor a mass of copies slows one task.
 Within a cell, pivots rule out most candidates before any distance to them is taken. A task holds
-one cell and a few thousand visitors at a time, however many there are.
+one cell and a few thousand visitors at a time, however many there are. Visits are planned a bounded
+number at a time too, and a visitor is stored once, with the list of the cells that it will visit.
 
 With many features, more and more cells lie within that distance as the table grows. The approximate
 search instead stays in a row's own small box, under one random rotation of the space after another,
@@ -16,7 +17,7 @@ until the finds dwindle. Its cost per row hardly depends on the size of the tabl
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, groupby, pairwise
@@ -44,6 +45,7 @@ SAMPLES_PER_BOX = 32
 MAX_SAMPLED_VALUES = 8_000_000
 MIN_VISITORS_PER_TASK = 1000
 VISITORS_AT_A_TIME = 5000
+VISITS_AT_A_TIME = 2**18
 MAX_TASKS = 100_000
 
 # The share of the true neighbours that an approximate search may be estimated to miss.
@@ -157,17 +159,29 @@ class _Cells:
             self._inner = materialize(inner)
             self.shards = self._inner.selectExpr("coalesce(max(cells), 1)").first()[0]
 
-    def route(self, rows: DataFrame, radius: str = "DOUBLE('-inf')") -> DataFrame:
-        """Repeat each row for the ``box`` and ``shard`` of its own cell and of all within its squared radius."""
-        outer, inner = partial(_boxes_near, self._width, self._boxes), partial(_cells_near, self._width)
-        boxes = F.arrow_udf(lambda points, radii: outer(points, radii), "array<bigint>")("point", F.expr(radius))
-        routed = rows.withColumn("box", F.explode_outer(boxes))
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Give each row the ``box`` and ``shard`` of its own cell."""
+        return self.visits(self.within(rows, "DOUBLE('-inf')"))
+
+    def within(self, rows: DataFrame, radius: str) -> DataFrame:
+        """List as ``reached`` each row's own cell and all within its squared radius, by box if boxes are cut again."""
+        schema = rows.selectExpr("*", "array(0L) AS reached").schema.toNullable()
+        outer = partial(_list_boxes, self._width, self._boxes, to_arrow_schema(schema))
+        listed = rows.selectExpr("*", f"{radius} AS reach").mapInArrow(outer, schema)
         if self._inner is None:
-            return routed.withColumn("shard", F.lit(0))
+            return listed
+        inner = partial(_cells_near, self._width)
         cells = F.arrow_udf(lambda cuts, points, radii: inner(cuts, points, radii), "array<bigint>")
-        routed = skew_safe_join(routed, self._inner.drop("cells"), ["box"], unique_right=True)
-        shards = cells("cuts", "point", F.expr(radius)).cast("array<int>")
-        return routed.withColumn("shard", F.explode_outer(shards)).drop("cuts")
+        by_box = listed.withColumn("box", F.explode_outer("reached")).drop("reached")
+        by_box = skew_safe_join(by_box, self._inner.drop("cells"), ["box"], unique_right=True)
+        return by_box.withColumn("reached", cells("cuts", "point", F.expr(radius)).cast("array<int>")).drop("cuts")
+
+    def visits(self, listed: DataFrame) -> DataFrame:
+        """Repeat each row from :meth:`within` for the ``box`` and ``shard`` of every cell that it has reached."""
+        each = F.explode_outer("reached")
+        if self._inner is None:
+            return listed.withColumn("box", each).withColumn("shard", F.lit(0)).drop("reached")
+        return listed.withColumn("shard", each).drop("reached")
 
 
 def _draw_boxes(width: int, seed: int | None, sample: pa.Table) -> Boxes:
@@ -179,9 +193,26 @@ def _cut_again(width: int, seed: int | None, sample: pa.Table) -> pa.Table:
     return pa.table({"box": sample["box"][:1], "cuts": [cells.to_bytes()], "cells": [len(cells)]})
 
 
-def _boxes_near(width: int, boxes: Boxes, points: pa.Array, radii: pa.Array) -> pa.Array:
-    """For each point, the boxes within its squared radius."""
-    visits = dict(boxes.near(as_matrix(points, width), radii.to_numpy()))
+def _list_boxes(
+    width: int, boxes: Boxes, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add the boxes within each row's ``reach``. A batch is halved for as long as it has too many visits to hold."""
+    for batch in filter(len, batches):
+        half = len(batch) // 2
+        reached = _boxes_near(width, boxes, batch["point"], batch["reach"], VISITS_AT_A_TIME if half else math.inf)
+        if reached is None:
+            yield from _list_boxes(width, boxes, schema, [batch[:half], batch[half:]])
+        else:
+            yield batch.append_column("reached", reached).select(schema.names).cast(schema)
+
+
+def _boxes_near(width: int, boxes: Boxes, points: pa.Array, radii: pa.Array, room: float = math.inf) -> pa.Array | None:
+    """For each point, the boxes within its squared radius; or None if there is no ``room`` for so many in all."""
+    visits = {}
+    for box, rows in boxes.near(as_matrix(points, width), radii.to_numpy()):
+        visits[box], room = rows, room - len(rows)
+        if room < 0:
+            return None
     rows = np.concatenate(list(visits.values()))
     numbers = np.repeat(list(visits), list(map(len, visits.values())))
     order = np.argsort(rows)
@@ -204,8 +235,8 @@ def _search_across_cells(search: _Search, visitors: DataFrame, hosts: DataFrame,
     cells = _Cells(search, hosts, rows)
     hosts = materialize(cells.route(hosts))
     at_home = materialize(_visit(search, materialize(cells.route(visitors)), hosts, cells.shards))
-    away = cells.route(at_home.selectExpr("id", "point", search.radius, "struct(box, shard) AS home"), "radius")
-    away = materialize(away.where("struct(box, shard) <> home").drop("home"))
+    away = cells.within(at_home.selectExpr("id", "point", search.radius, "struct(box, shard) AS home"), "radius")
+    away = cells.visits(materialize(away)).where("struct(box, shard) <> home").drop("home")
     return _merge(search, at_home.unionByName(_visit(search, away, hosts, cells.shards)))
 
 

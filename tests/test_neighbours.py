@@ -174,3 +174,25 @@ def test_neighbours_carry_their_points_when_visitors_come_in_pieces(spark, crowd
     rows = sorted(find_neighbours(examples, examples, 3, with_points=True).collect(), key=lambda row: row.row_id)
     expected = crowded[nearest_by_brute_force(crowded, everyone, everyone, 3)]
     assert [[other.point for other in row.neighbours] for row in rows] == expected.tolist()
+
+
+def test_visitors_are_stored_once_however_many_cells_they_reach(spark, monkeypatch):
+    materialize, stored = neighbours.materialize, []
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    monkeypatch.setattr(neighbours, "VALUES_PER_CELL", 1200)
+    monkeypatch.setattr(neighbours, "VISITS_AT_A_TIME", 5)
+    points, everyone = np.random.default_rng(5).normal(size=(600, 12)), np.arange(600)
+    examples = examples_of(spark, points, np.zeros(600))
+    assert ids_found(examples, examples, 10) == nearest_by_brute_force(points, everyone, everyone, 10)
+    assert max(rows.count() for rows in stored) == len(points)
+
+
+def test_a_batch_that_reaches_every_box_is_planned_in_bounded_pieces():
+    points = np.arange(2000.0).reshape(-1, 1)
+    boxes = geometry.Boxes(points, 4)
+    batch = pa.record_batch({"point": points.tolist(), "reach": np.full(len(points), np.inf)})
+    schema = batch.schema.append(pa.field("reached", pa.list_(pa.int64())))
+    pieces = list(neighbours._list_boxes(1, boxes, schema, [batch]))
+    visits = [len(piece["reached"].flatten()) for piece in pieces]
+    assert max(visits) <= neighbours.VISITS_AT_A_TIME < sum(visits) == len(points) * len(boxes)
+    assert pa.concat_batches(pieces)["point"] == batch["point"]
