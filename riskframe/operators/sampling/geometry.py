@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator, Sequence
 
@@ -15,6 +16,8 @@ ship_with_tasks(__name__)
 POINTS_PER_BOX = 512
 POINTS_PER_PIVOT = 256
 ROWS_PER_PRODUCT = 512
+# No pivot parts points that differ only by rounding, so a group may be large and all of it pass the rough comparison.
+PAIRS_PER_PRODUCT, VALUES_PER_STEP = 2**18, 2**17
 
 # Widens every pruning test beyond the reach of rounding errors.
 _SLACK = 1e-9
@@ -184,11 +187,15 @@ class _Shortlist:
 
     def compare(self, visitors: np.ndarray, members: np.ndarray) -> None:
         """Note those of these points that may lie within each visitor's limit."""
-        inside = self._points[members]
+        if not len(visitors):
+            return
+        inside, step = self._points[members], math.ceil(VALUES_PER_STEP / self._points.shape[1])
         for rows, rough, offset, error in _rough_distances(self._askers, visitors, inside):
             bounds = (self.limits[rows] * (1 + _SLACK) - offset + error).clip(max=np.finfo(rough.dtype).max)
             row, place = np.divmod(np.flatnonzero(rough <= bounds.astype(rough.dtype)[:, None]), len(inside))
-            self._matches.append((rows[row], members[place], _squares(self._askers[rows[row]] - inside[place])))
+            for start in range(0, len(row), step):
+                asking, places = rows[row[start : start + step]], place[start : start + step]
+                self._matches.append((asking, members[places], _squares(self._askers[asking] - inside[places])))
             self._unsettled += len(row)
             if self._unsettled > 8 * self._count * len(self._askers):
                 self.settle()
@@ -214,8 +221,9 @@ def _rough_distances(askers: np.ndarray, visitors: np.ndarray, points: np.ndarra
     local = points - points[0]
     norms = _squares(local)
     factors = np.vstack([-2 * local.T, norms])
-    for start in range(0, len(visitors), ROWS_PER_PRODUCT):
-        rows = visitors[start : start + ROWS_PER_PRODUCT]
+    step = min(ROWS_PER_PRODUCT, math.ceil(PAIRS_PER_PRODUCT / len(points)))
+    for start in range(0, len(visitors), step):
+        rows = visitors[start : start + step]
         shifted = askers[rows] - points[0]
         offset = _squares(shifted)
         magnitude = offset + norms.max()

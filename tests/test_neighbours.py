@@ -196,3 +196,20 @@ def test_a_batch_that_reaches_every_box_is_planned_in_bounded_pieces():
     visits = [len(piece["reached"].flatten()) for piece in pieces]
     assert max(visits) <= neighbours.VISITS_AT_A_TIME < sum(visits) == len(points) * len(boxes)
     assert pa.concat_batches(pieces)["point"] == batch["point"]
+
+
+def with_peak_memory(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("copies", [1000, 4000])
+def test_a_mass_of_near_copies_is_searched_exactly_in_bounded_memory(copies):
+    points = np.random.default_rng(6).normal(3, size=(3 * copies, 16))
+    points[:copies] *= 1e-30
+    (_, found, _), peak = with_peak_memory(lambda: geometry.nearest(points[:300], np.full(300, np.inf), points, 2))
+    assert found.reshape(-1, 2)[:, 1:].tolist() == nearest_by_brute_force(points, range(300), range(len(points)), 1)
+    assert peak < 50 * 2**20
