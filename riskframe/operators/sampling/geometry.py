@@ -106,7 +106,8 @@ class PointIndex:
         """The pivots' groups, and the positions of the points in each."""
         if self._pivots is None:
             eligible = _without_surplus_copies(self._points, self._count)
-            groups = PivotGroups(self._points[eligible], POINTS_PER_PIVOT)
+            points = self._points if len(eligible) == len(self._points) else self._points[eligible]
+            groups = PivotGroups(points, POINTS_PER_PIVOT)
             self._pivots = groups, [eligible[rows] for rows in groups.members]
         return self._pivots
 
@@ -211,9 +212,14 @@ class _Shortlist:
 
 def _without_surplus_copies(points: np.ndarray, count: int) -> np.ndarray:
     """The positions of the points that can win a tie, which of equal ones are the first ``count``."""
-    whole_rows = np.ascontiguousarray(points).view(f"V{points[0].nbytes}").ravel()
-    order = np.argsort(whole_rows, kind="stable")
-    return np.setdiff1d(order, order[count:][whole_rows[order[count:]] == whole_rows[order[:-count]]])
+    bits = np.ascontiguousarray(points).view(f"u{points.itemsize}")
+    order = np.argsort(bits.view(f"V{bits[0].nbytes}").ravel(), kind="stable")
+    earlier, later = order[:-count], order[count:]
+    # An axis at a time, since sorted copies of whole rows would triple the memory that a cell takes.
+    for values in bits.T:
+        is_equal = values[earlier] == values[later]
+        earlier, later = earlier[is_equal], later[is_equal]
+    return np.delete(np.arange(len(points)), later)
 
 
 def _rough_distances(askers: np.ndarray, visitors: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

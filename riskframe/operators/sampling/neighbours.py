@@ -112,7 +112,7 @@ class _Search:
         Each block comes as its hosts in order of id, which are held, and then its visitors, which only pass through.
         """
         for _, pieces in groupby(_pieces(batches), lambda piece: piece["block"][0].as_py()):
-            hosts = None
+            hosts = index = None
             for is_visitor, alike in groupby(pieces, lambda piece: piece["is_visitor"][0].as_py()):
                 if not is_visitor:
                     hosts = pa.concat_batches([piece.select(["id", "label", "point"]) for piece in alike])

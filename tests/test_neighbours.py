@@ -213,3 +213,12 @@ def test_a_mass_of_near_copies_is_searched_exactly_in_bounded_memory(copies):
     (_, found, _), peak = with_peak_memory(lambda: geometry.nearest(points[:300], np.full(300, np.inf), points, 2))
     assert found.reshape(-1, 2)[:, 1:].tolist() == nearest_by_brute_force(points, range(300), range(len(points)), 1)
     assert peak < 50 * 2**20
+
+
+def test_indexing_a_cell_takes_less_memory_than_a_copy_of_it():
+    points = np.random.default_rng(7).normal(size=(60_000, 16))
+    (_, members), peak = with_peak_memory(geometry.PointIndex(points, 2).by_pivots)
+    assert peak < points.nbytes and sum(map(len, members)) == len(points)
+    points[:5], points[5, :-1] = points[0], points[0, :-1]
+    _, members = geometry.PointIndex(points, 2).by_pivots()
+    assert sorted(np.concatenate(members)) == [0, 1, *range(5, len(points))]
